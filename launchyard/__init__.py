@@ -1,3 +1,10 @@
 """Rocket-launch data on Spark: from a paged JSON feed to a star schema and its reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

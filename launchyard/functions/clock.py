@@ -26,3 +26,9 @@ def start_of_hour(time: str) -> Column:
 def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds, fractions included."""
     return F.expr(f"CAST(CAST({end} - {start} AS decimal(18, 6)) AS double)")
+
+
+def utc_clock(instant: str) -> Column:
+    """What a clock in UTC shows at a zoned timestamp."""
+    elapsed = f"unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {elapsed}")

@@ -41,7 +41,8 @@ def _refusals(leaf: Field, raw: str) -> dict[str, str]:
     if leaf.type != "string":
         return {"malformed": f"{_present(leaf, raw)} AND {_value(leaf, raw)} IS NULL"}
     if leaf.limit:
-        return {"too_long": f"length(rtrim({raw})) > {leaf.limit}"}
+        may_exceed = f"octet_length({raw}) > {leaf.limit}"
+        return {"too_long": f"{may_exceed} AND length(rtrim({raw})) > {leaf.limit}"}
     return {}
 
 
@@ -72,14 +73,21 @@ def is_missing(leaf: Field) -> Column:
     return F.expr(_missing(leaf, leaf.path))
 
 
-def refusals(leaf: Field) -> dict[str, Column]:
-    """The ways in which the leaf's column can refuse it ('malformed', 'too_long'), with tests."""
-    return {problem: F.expr(test) for problem, test in _refusals(leaf, leaf.path).items()}
+def refused_values() -> Column:
+    """A record's malformed and too long leaves, as `(column_name, problem, raw_value)` entries."""
+    entries = (
+        f"IF({test}, struct('{leaf.name}' AS column_name, '{problem}' AS problem,"
+        f" {leaf.path} AS raw_value), NULL)"
+        for leaf in LEAVES
+        for problem, test in _refusals(leaf, leaf.path).items()
+    )
+    return F.expr(f"array_compact(array({', '.join(entries)}))")
 
 
 def is_faulty() -> Column:
     """Whether a record has a refused value or lacks a required id. Never null."""
-    return F.expr(f"({' OR '.join(f'({test})' for test in _faults().values())}) IS TRUE")
+    # Chained with OR, the tests compile to one method too large for the JIT, at half the speed.
+    return F.expr(f"exists(array({', '.join(_faults().values())}), test -> test IS TRUE)")
 
 
 def fault_reasons() -> Column:

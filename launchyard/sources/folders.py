@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 _COMPLETE = "_COMPLETE"
+_VERSION_DIGITS = 9
+_VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS + "-*"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,19 +28,15 @@ def _glob(spark: SparkSession, pattern: str) -> Any:
     return files.globStatus(location) or []
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with the scheme that Spark would assume for it."""
+def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toString()
+    return files.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme that Spark would assume for it."""
     files, location = _locate(spark, path)
-    files.mkdirs(location)
-
-
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return files.makeQualified(location).toString()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,11 +78,10 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-        """`keep`, which also works out some aggregates during the write, at no extra pass."""
-        observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        return self.keep(rows.observe(observation, *named)), observation.get
+
+class Version(NamedTuple):
+    number: int
+    path: str
 
 
 class VersionedFolder:
@@ -98,27 +96,27 @@ class VersionedFolder:
         self._spark = spark
         self._root = root
 
-    def _current_name(self) -> str | None:
-        markers = _glob(self._spark, f"{self._root}/v*/{_COMPLETE}")
-        return markers[len(markers) - 1].getPath().getParent().getName() if markers else None
+    def history(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
+        for marker in reversed(_glob(self._spark, f"{self._root}/{_VERSION_PATTERN}/{_COMPLETE}")):
+            name = marker.getPath().getParent().getName()
+            yield Version(int(name[1 : 1 + _VERSION_DIGITS]), f"{self._root}/{name}")
+
+    def newest(self) -> Version | None:
+        return next(self.history(), None)
 
     def current(self) -> str | None:
         """The path of the newest complete version, if there is one."""
-        name = self._current_name()
-        return name and f"{self._root}/{name}"
-
-    def superseded(self) -> list[str]:
-        """The paths of versions that a later one has replaced."""
-        current = self._current_name() or ""
-        names = (found.getPath().getName() for found in _glob(self._spark, f"{self._root}/v*"))
-        return [f"{self._root}/{name}" for name in names if name < current]
+        newest = self.newest()
+        return newest.path if newest else None
 
     @contextmanager
-    def next_version(self) -> Iterator[str]:
+    def next_version(self, number: int | None = None) -> Iterator[str]:
         """Give the path to write. It becomes current if the block ends without an error."""
-        current = self._current_name()
-        number = int(current[1:].partition("-")[0]) + 1 if current else 1
-        path = f"{self._root}/v{number:09d}-{uuid4().hex[:8]}"
+        if number is None:
+            newest = self.newest()
+            number = newest.number + 1 if newest else 0
+        path = f"{self._root}/v{number:0{_VERSION_DIGITS}d}-{uuid4().hex[:8]}"
         yield path
         files, marker = _locate(self._spark, f"{path}/{_COMPLETE}")
         files.create(marker, False).close()

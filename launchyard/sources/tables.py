@@ -1,22 +1,27 @@
-"""Input tables: one `<name>.parquet` file or folder each, side by side in a data folder."""
+"""Input tables. A data folder holds one `<name>.parquet` file or folder each, or is a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.model import Table
+from launchyard.sources.folders import VersionedFolder
 
 # Input per micro-batch and core: enough to keep every core busy for several tasks.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+
+def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    written = VersionedFolder(spark, f"{data_dir}/{table.name}").current()
+    return written or f"{data_dir}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table. Its schema is declared, so no job is spent on inferring it."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    return spark.read.schema(table.schema).parquet(table_path(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -28,8 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table as a stream of its files, both present and future ones."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    parent, _, name = table_path(spark, data_dir, table).rpartition("/")
     # A stream's plain path must be a folder, whereas a pattern may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return reader.options(**KEEP_LATE_FILES).parquet(f"{parent}/{{{name}}}")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -38,7 +44,18 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave half of the cores or more without a task."""
+    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits for costly per-row work; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if has_few_splits(scan) else scan
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

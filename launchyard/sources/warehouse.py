@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.model import SOURCE_SEQ, STAR, Table
-from launchyard.sources.folders import Scratch, VersionedFolder, qualified
+from launchyard.session import side_by_side
+from launchyard.sources.folders import Scratch, VersionedFolder, exists, qualified
 from launchyard.sources.tables import empty_table, table_path
 
 
@@ -16,40 +20,39 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _database_name(root: str) -> str:
+    """The folder's name plus a digest of its path, so that two warehouses never share a name."""
+    name = re.sub("[^a-z0-9]+", "_", root.rpartition("/")[2].lower())
+    return f"{name}_{hashlib.sha256(root.encode()).hexdigest()[:8]}"
+
+
 class Warehouse:
     """Reads, replaces and appends to the tables under `root`.
 
     The folders are the state, so a new session carries on from them with or without a metastore.
-    The six star tables are also external tables of the catalog database `database`, which is
-    named after the root unless given.
+    The six star tables are also external tables of the catalog database `database`. Without a
+    root, the warehouse lies in scratch space and lasts as long as the application.
 
     `seed` is a data folder with star tables to start from. It is only ever read: a seeded table
     is copied under the root when it first changes.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, database: str | None = None, seed: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, seed: str | None = None):
         self.spark = spark
-        self.root = qualified(spark, root)
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self.database = database or f"launchyard_{digest[:12]}"
+        self.root = qualified(spark, root or Scratch(spark).path("warehouse"))
+        self.database = _database_name(self.root)
         self._seed = seed and qualified(spark, seed)
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, seed: str | None = None) -> Warehouse:
-        """A warehouse in scratch space, which lasts as long as the application."""
-        return cls(spark, Scratch(spark).path("warehouse"), seed=seed)
-
     def versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{name}")
 
     def folder(self, table: Table) -> str | None:
         """Where the table's rows are now; None if it was never written."""
         written = self.versions(table.name).current()
-        if written is None and self._seed and table in STAR:
-            return table_path(self._seed, table)
-        return written
+        if written or not self._seed or table not in STAR:
+            return written
+        seeded = table_path(self.spark, self._seed, table)
+        return seeded if exists(self.spark, seeded) else None
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, unaffected by later writes; empty if it was never written."""
@@ -60,24 +63,45 @@ class Warehouse:
         return self._read(self.folder(table), table.extended(table.name, **{SOURCE_SEQ: "bigint"}))
 
     def replace(
-        self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as read back.
 
-        `rows` may be derived from the table itself. Columns beyond the table's own are stored and
-        returned, but other readers do not see them. If `verify` raises on the written rows, the
-        old table stays.
+        `rows` may be derived from the table itself. Audit columns beyond the table's own are stored
+        and returned, but other readers do not see them. If `verify` raises on the written rows,
+        the old table stays.
         """
         with self.versions(table.name).next_version() as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, partitionBy=partition_by)
             written = self.spark.read.schema(rows.schema).parquet(folder)
             if verify:
                 verify(written)
-        if table in STAR:
-            self._drop_table(table)
-            self._create_table(table, folder)
+        self._recreate(table, folder)
         return written
 
+    def replace_together(self, *waves: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, none of them before all have been written.
+
+        The tables of one wave are written side by side. Waves are written, and then take effect,
+        in the order given.
+        """
+        tables = [table for wave in waves for table in wave]
+        with ExitStack() as pending:
+            folders = {
+                table: pending.enter_context(self.versions(table.name).next_version())
+                for table in reversed(tables)
+            }
+            for wave in waves:
+                writes = [partial(wave[table].write.parquet, folders[table]) for table in wave]
+                side_by_side(self.spark, writes)
+        for table in tables:
+            self._recreate(table, folders[table])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if there is none."""
         folder = self.versions(table.name).current()
@@ -93,14 +117,14 @@ class Warehouse:
         return f"`{self.database}`.{name}"
 
     def register(self, table: Table) -> str:
-        """Make sure that the catalog knows a table, and return its name there."""
+        """Make sure that the catalog knows a star table, and return its name there."""
         name = self.name_of(table.name)
         if not self.spark.catalog.tableExists(name):
             folder = self.folder(table)
             if folder is None:
                 self.replace(table, empty_table(self.spark, table))
             else:
-                self._create_table(table, folder)
+                self._recreate(table, folder)
         return name
 
     def _read(self, folder: str | None, table: Table) -> DataFrame:
@@ -108,20 +132,20 @@ class Warehouse:
             return empty_table(self.spark, table)
         return self.spark.read.schema(table.schema).parquet(folder)
 
-    def _create_table(self, table: Table, folder: str) -> None:
-        if not self.spark.catalog.databaseExists(f"`{self.database}`"):
+    def _recreate(self, table: Table, folder: str) -> None:
+        """Drop a star table's catalog entry and create it anew over `folder`."""
+        if table not in STAR:
+            return
+        catalog, name = self.spark.catalog, self.name_of(table.name)
+        if not catalog.databaseExists(f"`{self.database}`"):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_text(self.root)}"
             )
-        self.spark.sql(
-            f"CREATE TABLE {self.name_of(table.name)} ({table.schema})"
-            f" USING parquet LOCATION {_sql_text(folder)}"
-        )
-
-    def _drop_table(self, table: Table) -> None:
-        """Drop a catalog entry. Only external tables qualify, since their files are kept."""
-        name = self.name_of(table.name)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        elif catalog.tableExists(name):
+            # Dropping an external table keeps its files. Any other kind is somebody else's.
+            if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and does not belong to this warehouse.")
             self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {_sql_text(folder)}"
+        )
