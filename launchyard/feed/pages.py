@@ -13,25 +13,20 @@ from launchyard.functions.conversions import fault_reasons_of_each
 from launchyard.functions.strict_json import if_json_type, keep_number_text, parse_object
 from launchyard.model import LEAVES, PAGE_SIZE, RECORD
 
-_RECORD_TYPE = f"struct<{RECORD.schema}>"
+RECORD_TYPE = f"struct<{RECORD.schema}>"
 
+_LEAF_KEYS = sorted({leaf.path.rpartition(".")[2] for leaf in LEAVES})
 
-def first_ordinal() -> Column:
-    """The ordinal of the first record that belongs on page `page_no`."""
-    return F.expr(f"(page_no - 1) * {PAGE_SIZE} + 1")
 
+def _once(value: Column, name: str) -> Column:
+    """Name a costly value so that it is worked out once per row, whatever is done with it next.
 
-def last_ordinal() -> Column:
-    """The ordinal of the last record that belongs on page `page_no`."""
-    return F.expr(f"page_no * {PAGE_SIZE}")
-
-
-def page_of(ordinal: str) -> Column:
-    """The page on which a record ordinal belongs."""
-    return F.expr(f"({ordinal} + pmod(-{ordinal}, {PAGE_SIZE})) div {PAGE_SIZE}")
+    Spark copies a projection into each filter on it, but never a generator.
+    """
+    return F.explode(F.array(value)).alias(name)
 
 
-def entries(body: Column, entry_type: str) -> Column:
+def _entries(body: Column, entry_type: str) -> Column:
     """A page's `results`; null unless the page is readable and every entry fits the type."""
     return parse_object(body, f"results array<{entry_type}>")["results"]
 
@@ -43,11 +38,11 @@ def page_records(body: Column) -> Column:
     is not an object, entries are converted one by one, so that only that part turns null. The
     last resort is for such pages that also repeat a key, which variants do not allow.
     """
-    text = keep_number_text(body)
+    text = keep_number_text(body, _LEAF_KEYS)
     return F.coalesce(
-        entries(text, _RECORD_TYPE),
-        F.transform(entries(text, "variant"), lambda entry: entry.try_cast(_RECORD_TYPE)),
-        F.transform(entries(text, "string"), lambda entry: F.from_json(entry, _RECORD_TYPE)),
+        _entries(text, RECORD_TYPE),
+        F.transform(_entries(text, "variant"), lambda entry: entry.try_cast(RECORD_TYPE)),
+        F.transform(_entries(text, "string"), lambda entry: F.from_json(entry, RECORD_TYPE)),
     )
 
 
@@ -59,11 +54,11 @@ def read_envelopes(pages: DataFrame) -> DataFrame:
     are null unless the page is readable.
     """
     body, page = F.col("body"), F.col("page")
+    parsed = parse_object(body, "count variant, next variant, results array<string>")
     readable = page["results"].isNotNull()
     is_object = parse_object(body, "results string").isNotNull()
-    parsed = parse_object(body, "count variant, next variant, results array<string>")
     has_next = page["next"].isNotNull() & ~F.is_variant_null(page["next"])
-    return pages.select("page_no", F.explode(F.array(parsed)).alias("page")).select(
+    return pages.select("page_no", "body", _once(parsed, "page")).select(
         "page_no",
         F.when(readable, "ok").when(is_object, "no_results").otherwise("malformed").alias("state"),
         F.when(readable, if_json_type(page["count"], "BIGINT")).alias("feed_count"),
@@ -93,12 +88,8 @@ def validate(pages: DataFrame) -> DataFrame:
     run into the next page's) or 'faulty_record', and `faults` lists the distinct faults of its
     records. `records`, `faulty_records` and `first_faulty_position` give the figures behind that.
     """
-    # Spark copies a projection into each filter on it, but not a generator. The one-row explodes
-    # thus keep decoding and checking at once per page, whatever the caller does next.
-    decoded = pages.select("*", F.explode(F.array(page_records(F.col("body")))).alias("results"))
-    checked = decoded.select(
-        "*", F.explode(F.array(fault_reasons_of_each("results"))).alias("reasons")
-    )
+    decoded = pages.select("*", _once(page_records(F.col("body")), "results"))
+    checked = decoded.select("*", _once(fault_reasons_of_each("results"), "reasons"))
     return checked.selectExpr(
         *decoded.columns,
         f"""CASE WHEN results IS NULL THEN 'unreadable'
