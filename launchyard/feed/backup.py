@@ -21,6 +21,9 @@ from launchyard.sources.warehouse import Warehouse
 ARCHIVE = "page_archive"
 EXPORT = "page_export"
 
+# Over a hundred times the size of a usual page.
+_LARGEST_WHOLE_FILE = 16 * 1024 * 1024
+
 
 def back_up(warehouse: Warehouse, pages: DataFrame) -> str:
     """Replace the warehouse's archive by these pages, and return the folder that holds them."""
@@ -30,16 +33,19 @@ def back_up(warehouse: Warehouse, pages: DataFrame) -> str:
 
 
 def export_records(warehouse: Warehouse, records: DataFrame) -> str:
-    """Replace the warehouse's export by these records, encoded as pages, and return its folder."""
+    """Replace the warehouse's export by these records, encoded as pages, and return its folder.
+
+    Each record takes one line, and is streamed to its file, so no page is ever held in memory.
+    """
     feed_count = records.select("seq").distinct().count()
     entry = F.to_json(F.struct(*RECORD.columns), {"ignoreNullFields": "false"})
     entries = without_copies(records).select("page_no", "seq", entry.alias("entry"))
     on_page = Window.partitionBy("page_no").orderBy("seq")
     is_first, is_last = F.lag("seq").over(on_page).isNull(), F.lead("seq").over(on_page).isNull()
     piece = F.concat(
-        F.when(is_first, f'{{"count":{feed_count},"results":[').otherwise(","),
+        F.when(is_first, f'{{"count":{feed_count},"results":[\n').otherwise(""),
         "entry",
-        F.when(is_last, "]}").otherwise(""),
+        F.when(is_last, "\n]}").otherwise(",\n"),
     )
     pieces = entries.select("page_no", "seq", piece.alias("piece"), is_last.alias("ends_file"))
     with warehouse.versions(EXPORT).next_version() as folder:
@@ -47,9 +53,47 @@ def export_records(warehouse: Warehouse, records: DataFrame) -> str:
     return folder
 
 
+def read_export(
+    spark: SparkSession, folder: str, largest_whole_file: int = _LARGEST_WHOLE_FILE
+) -> DataFrame:
+    """`(file_name, position, feed_count, record)` for every record of an export.
+
+    Files are parsed whole, with the page schema. One that is too large for that, because very many
+    records carried the same page number, is parsed line by line.
+    """
+    is_small = F.col("_metadata.file_size") <= largest_whole_file
+    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    page = F.from_json("value", f"count bigint, results array<{RECORD_TYPE}>")
+    records = (
+        pages.where(is_small)
+        .select("_metadata.file_name", page.alias("page"))
+        .selectExpr("file_name", "page.count", "posexplode_outer(page.results) AS (index, record)")
+        .selectExpr("file_name", "index + 1 AS position", "count AS feed_count", "record")
+    )
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
+    return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines))
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    in_file = Window.partitionBy("file_name").orderBy("file_block_start", "line")
+    opening = F.first("value").over(in_file)
+    return (
+        lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
+        .withColumn("line", F.monotonically_increasing_id())
+        .where("value <> ']}'")
+        .select(
+            "file_name",
+            (F.row_number().over(in_file) - 1).alias("position"),
+            F.regexp_extract(opening, r"\d+", 0).cast("bigint").alias("feed_count"),
+            F.from_json("value", RECORD_TYPE).alias("record"),
+        )
+        .where("position > 0")
+    )
+
+
 def archive_pages(spark: SparkSession, source: str, warehouse_dir: str | None = None) -> DataFrame:
     """Back up every raw page byte for byte, and list the files with their sizes and checksums."""
-    folder = back_up(Warehouse(spark, warehouse_dir), read_pages(spark, source, spread=False))
+    folder = back_up(Warehouse(spark, warehouse_dir), read_pages(spark, source))
     return read_page_files(spark, folder).select(
         "page_no",
         "file_name",
@@ -65,20 +109,15 @@ def export_record_pages(
 ) -> DataFrame:
     """Encode decoded records back into page files that can be replayed, and read them back."""
     records = read_table(spark, data_dir, LAUNCH_RECORDS)
-    files = read_page_files(spark, export_records(Warehouse(spark, warehouse_dir), records))
-    page = F.from_json("body", f"count bigint, results array<{RECORD_TYPE}>")
-    return (
-        files.select("file_name", page.alias("page"))
-        .selectExpr("file_name", "page.count", "posexplode_outer(page.results) AS (index, record)")
-        .selectExpr(
-            "file_name",
-            "index + 1 AS position",
-            "count AS feed_count",
-            "record.name",
-            "record.net",
-            "record.rocket.id AS rocket_id",
-            "record.mission.description AS mission_description",
-            "record.pad.latitude",
-            "record.mission IS NOT NULL AS has_mission",
-        )
+    folder = export_records(Warehouse(spark, warehouse_dir), records)
+    return read_export(spark, folder).selectExpr(
+        "file_name",
+        "position",
+        "feed_count",
+        "record.name",
+        "record.net",
+        "record.rocket.id AS rocket_id",
+        "record.mission.description AS mission_description",
+        "record.pad.latitude",
+        "record.mission IS NOT NULL AS has_mission",
     )

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from launchyard.feed.pages import flatten, read_envelopes
 from launchyard.functions.paging import first_ordinal, last_ordinal
-from launchyard.model import PAGE_SIZE
+from launchyard.model import PAGE_SIZE, REQUESTS_PER_HOUR
 from launchyard.operators.graph import follow_links
+from launchyard.operators.ordered import numbered
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
-from launchyard.sources.page_files import read_pages
+from launchyard.sources.page_files import read_distinct_pages, read_pages
+from launchyard.sources.tables import on_all_cores
 
 _OFFSET_IN_URL = r"offset=(\d{1,18})\z"
 
 
 def _envelopes(spark: SparkSession, source: str) -> DataFrame:
     """One envelope per page. Copies go after parsing, so that no body has to be shuffled."""
-    return read_envelopes(read_pages(spark, source)).distinct()
+    return read_envelopes(on_all_cores(read_pages(spark, source))).distinct()
 
 
 def scan_pages(spark: SparkSession, source: str) -> DataFrame:
@@ -28,7 +30,7 @@ def scan_pages(spark: SparkSession, source: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, source: str) -> DataFrame:
     """Unnest the pages into one row per record, with the 25 stored leaves as uncleaned text."""
-    return flatten(read_pages(spark, source, spread=False).dropDuplicates(["page_no"]))
+    return flatten(read_distinct_pages(spark, source))
 
 
 def page_manifest(spark: SparkSession, source: str) -> DataFrame:
@@ -85,3 +87,27 @@ def follow_next_links(spark: SparkSession, source: str) -> DataFrame:
     return lookup(walks, endings, ["last"], spread_by="node").selectExpr(
         "node AS page_no", "coalesce(ending, 'loop') AS ending", "last AS last_page_no", "hops"
     )
+
+
+def recrawl_plan(
+    spark: SparkSession, source: str, requests_per_hour: int = REQUESTS_PER_HOUR
+) -> DataFrame:
+    """List the runs of pages to fetch again, so that a crawl is mended instead of started anew.
+
+    A page qualifies if it is missing, unreadable or of the wrong size. Each run comes with the
+    `first_offset` to request, and with the `hours` that it takes at the feed's rate limit.
+    """
+    wanted = page_manifest(spark, source).where("expected_records > 0 AND state <> 'complete'")
+    # Within a run, the page number and the number of pages wanted so far rise in step.
+    counted = numbered(wanted, ["page_no"], "wanted_so_far", Scratch(spark))
+    return (
+        counted.groupBy(F.expr("page_no - wanted_so_far AS run"))
+        .agg(
+            F.min("page_no").alias("first_page_no"),
+            F.max("page_no").alias("last_page_no"),
+            (F.min("first_id") - 1).alias("first_offset"),
+            F.sum("expected_records").alias("expected_records"),
+            (F.count("*") / requests_per_hour).alias("hours"),
+        )
+        .drop("run")
+    )

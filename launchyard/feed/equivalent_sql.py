@@ -193,3 +193,15 @@ SELECT path, count(DISTINCT (page_no, position)) AS records_present,
 FROM nodes WHERE json_type(node) IS DISTINCT FROM 'OBJECT'
 GROUP BY path
 """
+
+RECRAWL_PLAN = f"""
+WITH wanted AS (
+    SELECT *, page_no - 1 IS DISTINCT FROM lag(page_no) OVER (ORDER BY page_no) AS starts_run
+    FROM ({PAGE_MANIFEST}) WHERE expected_records > 0 AND state <> 'complete'
+)
+SELECT min(page_no) AS first_page_no, max(page_no) AS last_page_no,
+       (min(page_no) - 1) * 100 AS first_offset, sum(expected_records)::bigint AS expected_records,
+       count(*) / 15 AS hours
+FROM (SELECT *, count(*) FILTER (starts_run) OVER (ORDER BY page_no) AS run FROM wanted)
+GROUP BY run
+"""

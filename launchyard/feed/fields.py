@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchyard.model import LEAVES
-from launchyard.sources.page_files import Batches, read_pages
+from launchyard.sources.page_files import Batches, read_distinct_pages, read_pages
+from launchyard.sources.tables import on_all_cores
 
 # Paths beyond this many, the rarest first, go into one map column instead of columns of their own.
 MAX_COLUMNS = 1_000
@@ -49,8 +50,9 @@ def _leaves(record: Any) -> dict[str, Any]:
         for key, value in members.items():
             if type(value) is dict:
                 pending.append((f"{prefix}{key}.", value))
-            else:
-                leaves[prefix + key] = value
+            elif leaves.setdefault(path := prefix + key, value) in (None, ""):
+                # Keys with dots can give one path twice. The filled value is the one to keep.
+                leaves[path] = value
     return leaves
 
 
@@ -99,14 +101,14 @@ def _spread_leaves(paths: list[str], batches: Batches) -> Batches:
         )
 
 
-def _distinct_pages(spark: SparkSession, source: str) -> DataFrame:
-    pages = read_pages(spark, source, spread=False).select("page_no", "body")
-    return pages.dropDuplicates(["page_no"]).withColumn("body", F.make_valid_utf8("body"))
+def _bodies(pages: DataFrame) -> DataFrame:
+    return pages.select("page_no", F.make_valid_utf8("body").alias("body"))
 
 
 def _kinds_by_page(pages: DataFrame) -> DataFrame:
+    """Count each page's values by path and kind. Copies go afterwards, so no body is shuffled."""
     schema = "page_no bigint, path string, kind string, records bigint"
-    return pages.mapInArrow(_count_kinds, schema)
+    return _bodies(on_all_cores(pages)).mapInArrow(_count_kinds, schema).distinct()
 
 
 def _column_type(kinds: list[str]) -> str:
@@ -119,7 +121,7 @@ def _column_type(kinds: list[str]) -> str:
 def feed_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """List every path in the feed, how often it is filled, and whether the warehouse stores it."""
     return (
-        _kinds_by_page(_distinct_pages(spark, source))
+        _kinds_by_page(read_pages(spark, source))
         .groupBy("path")
         .agg(
             F.sum("records").alias("records_present"),
@@ -139,16 +141,15 @@ def flatten_all_fields(
     are, and else text, with arrays as JSON. If there are more than `max_columns` paths, or one is
     named like a column that is added here, those go into the map column `other_fields`.
     """
-    pages = _distinct_pages(spark, source)
     commonest = (
-        _kinds_by_page(pages)
+        _kinds_by_page(read_pages(spark, source))
         .groupBy("path")
         .agg(F.collect_set("kind").alias("kinds"), F.sum("records").alias("records"))
         .orderBy(F.desc("records"), "path")
         .take(max_columns + 1)
     )
     fields = sorted(field for field in commonest[:max_columns] if field.path not in _OWN_COLUMNS)
-    rows = pages.mapInArrow(
+    rows = _bodies(read_distinct_pages(spark, source)).mapInArrow(
         partial(_spread_leaves, [field.path for field in fields]),
         "page_no bigint, position int, leaves array<string>, other_fields map<string, string>",
     )

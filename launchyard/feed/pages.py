@@ -6,44 +6,37 @@ function here works on one page at a time, so it needs no shuffle and accepts st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from launchyard.functions.conversions import fault_reasons_of_each
-from launchyard.functions.strict_json import if_json_type, keep_number_text, parse_object
+from launchyard.functions.conversions import fault_reasons
+from launchyard.functions.strict_json import keep_number_text, parse_object, string_only
 from launchyard.model import LEAVES, PAGE_SIZE, RECORD
 
 RECORD_TYPE = f"struct<{RECORD.schema}>"
 
-_LEAF_KEYS = sorted({leaf.path.rpartition(".")[2] for leaf in LEAVES})
 
-
-def _once(value: Column, name: str) -> Column:
+def _once(value: str, name: str) -> str:
     """Name a costly value so that it is worked out once per row, whatever is done with it next.
 
     Spark copies a projection into each filter on it, but never a generator.
     """
-    return F.explode(F.array(value)).alias(name)
-
+    return f"explode(array({value})) AS {name}"
 
-def _entries(body: Column, entry_type: str) -> Column:
-    """A page's `results`; null unless the page is readable and every entry fits the type."""
-    return parse_object(body, f"results array<{entry_type}>")["results"]
 
-
-def page_records(body: Column) -> Column:
-    """A page's records with every leaf as raw text; null if the page is not readable.
+def _records() -> str:
+    """The records in `body`, with every leaf as raw text; null if the page is not readable.
 
     Nearly all pages fit the record schema and are parsed once. Where an entry or one of its parts
-    is not an object, entries are converted one by one, so that only that part turns null. The
-    last resort is for such pages that also repeat a key, which variants do not allow.
+    is not an object, entries are parsed one by one, so that only that part turns null.
     """
-    text = keep_number_text(body, _LEAF_KEYS)
-    return F.coalesce(
-        _entries(text, RECORD_TYPE),
-        F.transform(_entries(text, "variant"), lambda entry: entry.try_cast(RECORD_TYPE)),
-        F.transform(_entries(text, "string"), lambda entry: F.from_json(entry, RECORD_TYPE)),
-    )
+    text = keep_number_text("body", sorted({leaf.path.rpartition(".")[2] for leaf in LEAVES}))
+    at_once = parse_object(text, f"results array<{RECORD_TYPE}>")
+    entries = parse_object(text, "results array<string>")
+    # As text, a string can look like an object. With a space after every quote, it no longer can.
+    spaced = parse_object("""replace(body, '"', '" ')""", "` results` array<string>")
+    one_by_one = f"""zip_with({entries}.results, {spaced}.` results`, (entry, spaced) ->
+                              IF(spaced LIKE '{{%', from_json(entry, '{RECORD_TYPE}'), NULL))"""
+    return f"coalesce({at_once}.results, {one_by_one})"
 
 
 def read_envelopes(pages: DataFrame) -> DataFrame:
@@ -53,27 +46,38 @@ def read_envelopes(pages: DataFrame) -> DataFrame:
     response, and 'malformed' for anything else. `feed_count`, `next_url`, `has_next` and `records`
     are null unless the page is readable.
     """
-    body, page = F.col("body"), F.col("page")
-    parsed = parse_object(body, "count variant, next variant, results array<string>")
-    readable = page["results"].isNotNull()
-    is_object = parse_object(body, "results string").isNotNull()
-    has_next = page["next"].isNotNull() & ~F.is_variant_null(page["next"])
-    return pages.select("page_no", "body", _once(parsed, "page")).select(
+
+    def envelope(count: str, link: str, has_link: str, results: str) -> str:
+        fields = f"""{count} AS feed_count, {string_only(link)} AS next_url,
+                     {has_link} AS has_next, array_size({results}) AS records"""
+        return f"IF({results} IS NULL, NULL, struct({fields}))"
+
+    def alone(name: str, json_type: str) -> str:
+        return f"{parse_object('body', f'{name} {json_type}')}.{name}"
+
+    # A usual page is parsed once, skipping over its records. Others are read field by field.
+    page = parse_object("body", "count bigint, next variant, results array<struct<_none int>>")
+    usual = envelope("p.count", "p.next", "string(p.next) IS NOT NULL", "p.results")
+    unusual = envelope(
+        alone("count", "bigint"),
+        alone("next", "variant"),
+        f"{alone('next', 'string')} IS NOT NULL",
+        alone("results", "array<string>"),
+    )
+    either = f"coalesce(transform(array({page}), p -> {usual})[0], {unusual})"
+    return pages.selectExpr("page_no", "body", _once(either, "envelope")).selectExpr(
         "page_no",
-        F.when(readable, "ok").when(is_object, "no_results").otherwise("malformed").alias("state"),
-        F.when(readable, if_json_type(page["count"], "BIGINT")).alias("feed_count"),
-        F.when(readable, if_json_type(page["next"], "STRING")).alias("next_url"),
-        F.when(readable, has_next).alias("has_next"),
-        F.array_size(page["results"]).alias("records"),
+        f"""CASE WHEN envelope IS NOT NULL THEN 'ok'
+                 WHEN {parse_object("body", "results string")} IS NOT NULL THEN 'no_results'
+                 ELSE 'malformed' END AS state""",
+        "envelope.*",
     )
 
 
 def flatten(pages: DataFrame) -> DataFrame:
     """One row per record of every readable page: its `position` from 1, and its leaves as text."""
     # An inner explode makes Spark add a filter on the array, which would parse each page again.
-    records = pages.select(
-        "page_no", F.posexplode_outer(page_records(F.col("body"))).alias("index", "record")
-    )
+    records = pages.selectExpr("page_no", f"posexplode_outer({_records()}) AS (index, record)")
     return records.where("index IS NOT NULL").selectExpr(
         "page_no",
         "index + 1 AS position",
@@ -88,17 +92,17 @@ def validate(pages: DataFrame) -> DataFrame:
     run into the next page's) or 'faulty_record', and `faults` lists the distinct faults of its
     records. `records`, `faulty_records` and `first_faulty_position` give the figures behind that.
     """
-    decoded = pages.select("*", _once(page_records(F.col("body")), "results"))
-    checked = decoded.select("*", _once(fault_reasons_of_each("results"), "reasons"))
-    return checked.selectExpr(
-        *decoded.columns,
-        f"""CASE WHEN results IS NULL THEN 'unreadable'
-                 WHEN array_size(results) > {PAGE_SIZE} THEN 'oversized'
-                 WHEN exists(reasons, r -> r <> '') THEN 'faulty_record' END AS reason""",
-        "array_size(results) AS records",
-        "array_size(array_remove(reasons, '')) AS faulty_records",
-        """int(nullif(array_position(transform(reasons, r -> r <> ''), true), 0))
+    each = f"transform({_records()}, e -> struct(e AS record, {fault_reasons('e.')} AS reasons))"
+    return pages.selectExpr("*", _once(each, "checked")).selectExpr(
+        *pages.columns,
+        "checked.record AS results",
+        f"""CASE WHEN checked IS NULL THEN 'unreadable'
+                 WHEN array_size(checked) > {PAGE_SIZE} THEN 'oversized'
+                 WHEN array_max(checked.reasons) <> '' THEN 'faulty_record' END AS reason""",
+        "array_size(checked) AS records",
+        "array_size(array_remove(checked.reasons, '')) AS faulty_records",
+        """int(array_position(checked.reasons, get(array_remove(checked.reasons, ''), 0)))
            AS first_faulty_position""",
-        """array_sort(array_except(split(array_join(reasons, ','), ','), array('')))
+        """sort_array(array_except(split(array_join(checked.reasons, ','), ','), array('')))
            AS faults""",
     )

@@ -21,13 +21,13 @@ def without_copies(records: DataFrame) -> DataFrame:
 
 def convert(records: DataFrame, *carried: str) -> DataFrame:
     """Flatten to `seq`, the typed leaves and the load stamp, plus any `carried` columns."""
-    stamp = ceil_to_second("fetched_at").alias("last_updated_db")
-    return records.select("seq", *map(converted, LEAVES), stamp, *carried)
+    stamp = f"{ceil_to_second('fetched_at')} AS last_updated_db"
+    return records.selectExpr("seq", *map(converted, LEAVES), stamp, *carried)
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The sound records, converted. Copies remain, as most uses are not affected by them."""
-    return convert(records.where(~is_faulty()))
+    return convert(records.where(f"NOT {is_faulty()}"))
 
 
 def newest_versions(converted_records: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Column expressions. All are made of Spark built-ins and run in the JVM."""
+"""Column and SQL expressions. All are made of Spark built-ins and run in the JVM."""

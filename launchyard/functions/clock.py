@@ -1,34 +1,31 @@
-"""Arithmetic on timestamps without a time zone.
+"""Arithmetic on timestamps without a time zone, as SQL expressions.
 
-`date_trunc` and `unix_micros` pass through the session time zone and shift times that fall in a
-daylight-saving gap, so these expressions stay with intervals and calendar fields.
+`date_trunc` and casts to `timestamp` pass through the session time zone and shift times that fall
+in a daylight-saving gap, so these expressions stay with intervals and calendar fields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_MICROS_PER_SECOND = 1_000_000
 
-MICROS_PER_SECOND = 1_000_000
 
-
-def ceil_to_second(time: str) -> Column:
+def ceil_to_second(time: str) -> str:
     """The next whole second, or the time itself if it has no fraction."""
-    micros = f"CAST(extract(SECOND FROM {time}) * {MICROS_PER_SECOND} AS int)"
-    return F.expr(f"timestampadd(MICROSECOND, pmod(-{micros}, {MICROS_PER_SECOND}), {time})")
+    micros = f"CAST(extract(SECOND FROM {time}) * {_MICROS_PER_SECOND} AS int)"
+    return f"timestampadd(MICROSECOND, pmod(-{micros}, {_MICROS_PER_SECOND}), {time})"
 
 
-def start_of_hour(time: str) -> Column:
+def start_of_hour(time: str) -> str:
     """The beginning of the clock hour."""
-    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(CAST({time} AS date) AS timestamp_ntz))")
+    return f"timestampadd(HOUR, hour({time}), CAST(CAST({time} AS date) AS timestamp_ntz))"
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """`end` minus `start` in seconds, fractions included."""
-    return F.expr(f"CAST(CAST({end} - {start} AS decimal(18, 6)) AS double)")
+    return f"CAST(CAST({end} - {start} AS decimal(18, 6)) AS double)"
 
 
-def utc_clock(instant: str) -> Column:
+def utc_clock(instant: str) -> str:
     """What a clock in UTC shows at a zoned timestamp."""
     elapsed = f"unix_micros({instant}) * INTERVAL '0.000001' SECOND"
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {elapsed}")
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {elapsed}"

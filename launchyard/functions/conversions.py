@@ -1,14 +1,11 @@
 """Converting the raw text of a record's leaves, and finding what a column would refuse.
 
-The rules are kept as SQL text, so that the same rule applies to top-level columns and, inside a
+The rules are SQL expressions, so that the same rule applies to top-level columns and, inside a
 lambda, to the entries of a page's array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from launchyard.model import LEAVES, REQUIRED, Field
 
 # Spark's casts also take '1f', 'Infinity', '2020' and tabs, so the form is tested first.
@@ -16,6 +13,17 @@ _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
 _TIME = r"\A *((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)? *\z"
 
+# Everyday spellings that are sure to convert. Anything else, even 29 February, gets the full test.
+_EVERYDAY = {
+    "bigint": r"\d{1,18}",
+    "int": r"\d{1,9}",
+    "float": r"-?\d{1,9}(?:\.\d+)?",
+    "timestamp_ntz": (
+        r"[12]\d{3}-(?!02-29|02-30|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+        r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
+    ),
+}
+
 
 def _value(leaf: Field, raw: str) -> str:
     if leaf.type == "string":
@@ -33,47 +41,66 @@ def _present(leaf: Field, raw: str) -> str:
     return f"{raw} NOT IN ('', 'NaN')" if leaf.type == "float" else f"{raw} <> ''"
 
 
-def _missing(leaf: Field, raw: str) -> str:
-    return f"({_present(leaf, raw)}) IS NOT TRUE"
+def is_too_long(field: Field, text: str) -> str:
+    """Whether text has more code points than the field's limit, trailing spaces aside."""
+    return f"length(rtrim({text})) > {field.limit}"
 
 
 def _refusals(leaf: Field, raw: str) -> dict[str, str]:
+    """The ways in which a leaf's column can refuse it, each with its test."""
     if leaf.type != "string":
         return {"malformed": f"{_present(leaf, raw)} AND {_value(leaf, raw)} IS NULL"}
     if leaf.limit:
-        may_exceed = f"octet_length({raw}) > {leaf.limit}"
-        return {"too_long": f"{may_exceed} AND length(rtrim({raw})) > {leaf.limit}"}
+        return {"too_long": is_too_long(leaf, raw)}
     return {}
 
 
-def _faults(prefix: str = "") -> dict[str, str]:
-    """Map each '<column>:<problem>' that a record can have to its test, in alphabetical order."""
-    tests = {f"{leaf.name}:missing": _missing(leaf, prefix + leaf.path) for leaf in REQUIRED}
-    for leaf in LEAVES:
-        for problem, test in _refusals(leaf, prefix + leaf.path).items():
-            tests[f"{leaf.name}:{problem}"] = test
-    return dict(sorted(tests.items()))
-
-
-def _reasons(prefix: str = "") -> str:
-    labels = ", ".join(f"IF({test}, '{label}', NULL)" for label, test in _faults(prefix).items())
-    return f"concat_ws(',', {labels})"
+def _is_plainly_sound(prefix: str = "") -> str:
+    """One pattern and two length tests that clear nearly all records at a quarter of the cost."""
+    typed = [leaf for leaf in LEAVES if leaf.type in _EVERYDAY]
+    values = ", ',', ".join(prefix + leaf.path for leaf in typed)
+    forms = ",".join(f"(?:{_EVERYDAY[f.type]}){'' if f in REQUIRED else '?'}" for f in typed)
+    tests = [rf"concat_ws('', {values}) RLIKE r'\A{forms}\z'"]
+    for limit in sorted({leaf.limit for leaf in LEAVES if leaf.limit}):
+        sizes = (f"octet_length({prefix}{leaf.path})" for leaf in LEAVES if leaf.limit == limit)
+        tests.append(f"greatest(0, {', '.join(sizes)}) <= {limit}")
+    return " AND ".join(tests)
 
 
-def converted(leaf: Field) -> Column:
+def converted(leaf: Field) -> str:
     """The leaf under its column's name and type; null if it is missing or malformed.
 
     Text is never trimmed or cut. A time keeps its written clock value, whatever zone follows it.
     """
-    return F.expr(f"{_value(leaf, leaf.path)} AS {leaf.name}")
+    return f"{_value(leaf, leaf.path)} AS {leaf.name}"
 
 
-def is_missing(leaf: Field) -> Column:
+def is_missing(leaf: Field, prefix: str = "") -> str:
     """Whether the leaf is null, the empty string or a coordinate 'NaN'."""
-    return F.expr(_missing(leaf, leaf.path))
+    return f"({_present(leaf, prefix + leaf.path)}) IS NOT TRUE"
+
+
+def fault_reasons(prefix: str = "") -> str:
+    """A record's faults as '<column>:<problem>', sorted and comma-joined; '' if it has none.
+
+    `prefix` leads to the record, as 'entry.' does inside a lambda over `entry`.
+    """
+    tests = {f"{leaf.name}:missing": is_missing(leaf, prefix) for leaf in REQUIRED}
+    for leaf in LEAVES:
+        for problem, test in _refusals(leaf, prefix + leaf.path).items():
+            tests[f"{leaf.name}:{problem}"] = test
+    labels = ", ".join(f"IF({tests[label]}, '{label}', NULL)" for label in sorted(tests))
+    # The lambda keeps these tests out of the whole-stage method, which the JIT would find too big.
+    found = f"filter(array({labels}), label -> label IS NOT NULL)"
+    return f"IF({_is_plainly_sound(prefix)}, '', array_join({found}, ','))"
+
+
+def is_faulty() -> str:
+    """Whether a record has a refused value or lacks a required id. Never null."""
+    return f"({fault_reasons()} <> '')"
 
 
-def refused_values() -> Column:
+def refused_values() -> str:
     """A record's malformed and too long leaves, as `(column_name, problem, raw_value)` entries."""
     entries = (
         f"IF({test}, struct('{leaf.name}' AS column_name, '{problem}' AS problem,"
@@ -81,20 +108,4 @@ def refused_values() -> Column:
         for leaf in LEAVES
         for problem, test in _refusals(leaf, leaf.path).items()
     )
-    return F.expr(f"array_compact(array({', '.join(entries)}))")
-
-
-def is_faulty() -> Column:
-    """Whether a record has a refused value or lacks a required id. Never null."""
-    # Chained with OR, the tests compile to one method too large for the JIT, at half the speed.
-    return F.expr(f"exists(array({', '.join(_faults().values())}), test -> test IS TRUE)")
-
-
-def fault_reasons() -> Column:
-    """A record's faults as '<column>:<problem>', sorted and comma-joined; '' if it has none."""
-    return F.expr(_reasons())
-
-
-def fault_reasons_of_each(records: str) -> Column:
-    """`fault_reasons` for every entry of the named array column."""
-    return F.expr(f"transform({records}, entry -> {_reasons('entry.')})")
+    return f"IF({_is_plainly_sound()}, NULL, array_compact(array({', '.join(entries)})))"

@@ -46,9 +46,12 @@ def fit_log_odds(
 
     fit = np.array([np.log(failures.sum() / (trials - failures).sum()), 0.0])
     for _ in range(_MAX_STEPS):
-        p = _probability(design @ fit)
-        curvature = design.T @ (design * (trials * p * (1 - p))[:, None])
-        step = np.linalg.lstsq(curvature, design.T @ (failures - trials * p))[0]
+        odds = design @ fit
+        p, not_p = _probability(odds), _probability(-odds)
+        curvature = design.T @ (design * (trials * p * not_p)[:, None])
+        step = np.linalg.solve(curvature, design.T @ (failures * not_p - (trials - failures) * p))
+        # A long step could land where the likelihood is too flat to lead back.
+        step /= max(1, np.max(np.abs(design @ step) / (2 + np.abs(odds) / 2)))
         while loss(fit + step) > loss(fit) * (1 + _NOISE):
             step /= 2
         fit += step

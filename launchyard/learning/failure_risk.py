@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from launchyard.functions.outcomes import is_completed, is_failed, launch_year
 from launchyard.operators.star import Reader, launches_with
-from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 
@@ -21,8 +20,8 @@ MODEL = "failure_risk_model"
 
 _TRAITS = ["rocket_family", "type", "country_code"]
 _FEATURE_SLOTS = 2**14
-# Before any evidence, a trait is expected to move the log odds by about this much.
-_PRIOR_SPREAD = 0.5
+# A ridge penalty, which keeps rare families and countries from being judged on a few launches.
+_PENALTY = 0.03
 
 
 def launch_traits(read: Reader, first_scored_year: int) -> DataFrame:
@@ -52,17 +51,10 @@ def train(launches: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=[*_TRAITS, "era"], outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    with Scratch(spark) as scratch:
-        cells = scratch.keep(observed.unionByName(prior, allowMissingColumns=True))
-        total = cells.agg(F.sum("count")).first()[0]
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (_PRIOR_SPREAD**2 * total),
-            standardization=False,
-            tol=1e-4,
-        )
-        labelled = cells.withColumn("label", F.col("failed").cast("double"))
-        return PipelineModel([hasher, regression.fit(hasher.transform(labelled))])
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
+    cells = observed.unionByName(prior, allowMissingColumns=True)
+    labelled = hasher.transform(cells.withColumn("label", F.col("failed").cast("double")))
+    return PipelineModel([hasher, regression.fit(labelled)])
 
 
 def score(model: PipelineModel, launches: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from launchyard.model import MISSIONS
 from launchyard.operators.star import union_all
 from launchyard.session import side_by_side
-from launchyard.sources.tables import read_table
+from launchyard.sources.tables import on_all_cores, read_table
 from launchyard.sources.warehouse import Warehouse
 
 TYPED_MISSIONS = MISSIONS.extended(
@@ -22,37 +22,44 @@ TYPED_MISSIONS = MISSIONS.extended(
 # The model has one weight per word slot and type. These two bounds keep it under 35 MB.
 _WORD_SLOTS = 2**14
 _MOST_TYPES = 256
-# Most slots stay empty, so a count of one in each would outweigh the evidence of a small table.
-_SMOOTHING = 0.1
 
 
 def _with_features(missions: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "mission_name", "mission_description"))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    orbit = F.concat_ws(":", F.lit("orbit"), "orbit_name")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    return hashing.transform(missions.withColumn("words", F.array_append(words, orbit)))
+    terms = F.array_append(words, F.concat_ws(":", F.lit("orbit"), "orbit_name"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS)
+    return hashing.setBinary(True).transform(missions.withColumn("terms", terms))
+
+
+def _fit(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit a softmax regression. Its lasso share drops the many words that say nothing."""
+    examples = examples.select("label", "features").persist()
+    try:
+        return LogisticRegression(regParam=0.1, elasticNetParam=0.1, maxIter=10).fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def _predict_fold(missions: DataFrame, fold: int) -> DataFrame:
-    """Predict one fold's missions with a naive Bayes model of the typed missions of the others."""
+    """Predict one fold's missions with a model of the typed missions in the other folds."""
     held_out = missions.where(F.col("fold") == fold)
-    training = missions.where(F.col("fold") != fold).dropna(subset="type")
+    training = missions.where(F.col("fold") != fold).where("type IS NOT NULL")
     commonest = training.groupBy("type").count().orderBy(F.desc("count"), "type").take(_MOST_TYPES)
     if len(commonest) < 2:
         only_type = commonest[0].type if commonest else None
         return held_out.withColumn("predicted_type", F.lit(only_type).cast("string"))
     types = F.lit([row.type for row in commonest])
     labelled = training.withColumn("label", F.array_position(types, F.col("type")) - 1.0)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(labelled.where("label >= 0"))
     predicted = F.get(types, F.col("prediction").cast("int"))
+    model = _fit(labelled.where("label >= 0"))
     return model.transform(held_out).withColumn("predicted_type", predicted)
 
 
 def predict_types(missions: DataFrame, folds: int = 2) -> DataFrame:
     """Add `predicted_type`, which never comes from a model that was trained on that mission."""
     fold = F.pmod(F.xxhash64("mission_id"), F.lit(folds))
-    prepared = _with_features(missions.withColumn("fold", fold))
+    prepared = _with_features(on_all_cores(missions).withColumn("fold", fold))
     parts = side_by_side(
         missions.sparkSession, [partial(_predict_fold, prepared, index) for index in range(folds)]
     )

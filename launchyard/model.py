@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The feed delivers this many records to a page, and allows this many requests.
 PAGE_SIZE = 100
+REQUESTS_PER_HOUR = 15
 
 # Status ids with a known outcome. Every other status means that the launch has not finished.
 SUCCESSFUL = (3,)

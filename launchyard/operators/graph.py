@@ -36,7 +36,8 @@ def follow_links(links: DataFrame, scratch: Scratch, block_bits: int = BLOCK_BIT
 
     Each node appears once, and its target is another of the nodes, itself, or null. `last` and
     `hops` are null where the walk runs into a loop. Links between near ids are followed inside
-    tasks. The rest take pointer doubling, in which each pass doubles the reach of every walk.
+    tasks, a block at a time. Only the nodes at which walks cross into another block then take
+    pointer doubling, in which each pass doubles the reach of every walk.
     """
     first_steps = links.selectExpr(
         "node",
@@ -46,21 +47,29 @@ def follow_links(links: DataFrame, scratch: Scratch, block_bits: int = BLOCK_BIT
         f"shiftright(node, {block_bits}) AS block",
     )
     walks = scratch.keep(first_steps.groupBy("block").applyInArrow(_walk_block, _WALK_SCHEMA))
-    still_moving = None
-    # Unless all that still move are in loops, each pass brings at least one walk to its end.
-    while (moving := walks.where("NOT stopped").count()) not in (0, still_moving):
-        walks, still_moving = scratch.keep(_double(walks)), moving
+    moving = walks.where("NOT stopped")
+    if not moving.isEmpty():
+        crossings = walks.join(moving.selectExpr("reached AS node").distinct(), "node")
+        walks = _extend(walks, _double_to_the_end(crossings, scratch))
     return walks.selectExpr(
         "node", "IF(stopped, reached, NULL) AS last", "IF(stopped, hops, NULL) AS hops"
     )
 
 
-def _double(walks: DataFrame) -> DataFrame:
-    onward = walks.selectExpr("node AS reached", "struct(reached, hops, stopped) AS onward")
-    advanced = lookup(walks.where("NOT stopped"), onward, ["reached"], "inner", spread_by="node")
-    return walks.where("stopped").unionByName(
-        advanced.selectExpr("node", "onward.reached", "hops + onward.hops AS hops", "onward.stopped")
-    )
+def _double_to_the_end(walks: DataFrame, scratch: Scratch) -> DataFrame:
+    walks, moved = scratch.keep(walks), None
+    # Unless all that still move are in loops, each pass brings at least one walk to its end.
+    while (moving := walks.where("NOT stopped").count()) not in (0, moved):
+        walks, moved = scratch.keep(_extend(walks, walks)), moving
+    return walks
+
+
+def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    """Lengthen each walk that still moves by the onward walk from the node that it has reached."""
+    legs = onward.selectExpr("node AS reached", "struct(reached, hops, stopped) AS leg")
+    joined = lookup(walks.where("NOT stopped"), legs, ["reached"], "inner", spread_by="node")
+    extended = joined.selectExpr("node", "leg.reached", "hops + leg.hops AS hops", "leg.stopped")
+    return walks.where("stopped").unionByName(extended)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:

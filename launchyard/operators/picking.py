@@ -6,21 +6,17 @@ with very many rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    also: dict[str, Column],
+    rows: DataFrame, key: Sequence[str], by: str, order: Sequence[str], also: Mapping[str, Column]
 ) -> DataFrame:
     carried = [column for column in rows.columns if column not in key and column not in also]
-    chosen = choose(F.struct(*carried), F.struct(*order)).alias("_chosen")
+    chosen = F.expr(f"{by}(struct({', '.join(carried)}), struct({', '.join(order)})) AS _chosen")
     grouped = rows.groupBy(*key).agg(chosen, *(also[name].alias(name) for name in also))
     columns = dict.fromkeys([*rows.columns, *also])
     return grouped.selectExpr(*(f"_chosen.{c} AS {c}" if c in carried else c for c in columns))
@@ -29,12 +25,12 @@ def _pick(
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **also: Column
 ) -> DataFrame:
-    """Each key's lowest row in `order`, nulls included, plus any aggregates named in `also`."""
-    return _pick(F.min_by, rows, key, order, also)
+    """Each key's lowest row in `order`, where null is lowest, plus any aggregates in `also`."""
+    return _pick(rows, key, "min_by", order, also)
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **also: Column
 ) -> DataFrame:
     """Each key's highest row in `order`, where null is lowest, plus any aggregates in `also`."""
-    return _pick(F.max_by, rows, key, order, also)
+    return _pick(rows, key, "max_by", order, also)

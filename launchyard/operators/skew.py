@@ -13,8 +13,10 @@ from launchyard.sources.tables import fits_broadcast
 
 # The sketch's counts are off by at most 3.5 / (items tracked) of all rows.
 _SKETCH_ERROR = 3.5
+# Sketches are merged in this many groups first, so that no task has to read those of all others.
+_MERGE_GROUPS = 512
 # Bounds the list of hot keys, whatever the number of shuffle partitions.
-_LEAST_HOT_SHARE = 1e-4
+_LEAST_HOT_SHARE = 0.001
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: float) -> DataFrame:
@@ -26,14 +28,23 @@ def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: flo
     error = tolerance / 2
     most = math.ceil(1 / (share - tolerance))
     tracked = max(most, math.ceil(_SKETCH_ERROR / error))
-    summary = (
+    sketches = (
         rows.select(value.alias("value"))
-        .dropna()
-        .selectExpr(f"approx_top_k(value, {most}, {tracked}) AS top", "count(*) AS total")
+        .where("value IS NOT NULL")
+        .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"),
+            F.expr("count(*) AS counted"),
+        )
+    )
+    # Spark cannot combine no sketches at all. With a constant key, empty input has no group.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"),
+        F.expr("sum(counted) AS total"),
     )
     return (
-        summary.selectExpr("inline(top) AS (value, approx_rows)", "total")
-        .where(F.col("approx_rows") >= F.col("total") * (share - error))
+        merged.selectExpr("inline(top) AS (value, approx_rows)", "total")
+        .where(f"approx_rows >= total * {share - error}D")
         .drop("total")
     )
 

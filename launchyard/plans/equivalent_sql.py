@@ -119,9 +119,8 @@ FROM verdicts
 QUARANTINE_BAD_RECORDS = f"""
 WITH {RECORDS}
 SELECT seq, page_no, NOT faulty AS accepted,
-       nullif(array_to_string(list_sort([p.column_name || ':' || p.problem FOR p IN problems]), ','),
-              '') AS reasons
-FROM typed
+       nullif(array_to_string(list_sort(labels), ','), '') AS reasons
+FROM (SELECT *, [p.column_name || ':' || p.problem FOR p IN problems] AS labels FROM typed)
 """
 
 DELETE_MISSIONS = """
@@ -163,8 +162,8 @@ WITH {RECORDS}, updated AS (
 )
 SELECT *, 'unchanged' AS action FROM launches ANTI JOIN updated USING (launch_id)
 UNION ALL SELECT launch_id, {_FACTS}, 'updated' FROM updated
-UNION ALL
-SELECT {_NEXT_ID}, {_FACTS}, 'inserted' FROM newest ANTI JOIN launches USING (launch_name, rocket_id)
+UNION ALL SELECT {_NEXT_ID}, {_FACTS}, 'inserted'
+FROM newest ANTI JOIN launches USING (launch_name, rocket_id)
 """
 
 REMOVE_DUPLICATE_LAUNCHES = """

@@ -14,7 +14,7 @@ from launchyard.plans.append import append_records
 from launchyard.session import side_by_side
 from launchyard.sources.database import Database, trial_database
 from launchyard.sources.folders import Scratch
-from launchyard.sources.tables import read_table
+from launchyard.sources.tables import on_all_cores, read_table
 from launchyard.sources.warehouse import Warehouse
 
 JDBC_SETTINGS = "spark.launchyard.jdbc."
@@ -27,7 +27,7 @@ def copy_to_database(warehouse: Warehouse, database: Database) -> None:
         warehouse.spark,
         [partial(database.insert_new, table, warehouse.read(table)) for table in DIMENSIONS],
     )
-    database.insert_new(LAUNCHES, warehouse.read(LAUNCHES))
+    database.insert_new(LAUNCHES, on_all_cores(warehouse.read(LAUNCHES)))
 
 
 def database_load(

@@ -14,7 +14,7 @@ from launchyard.functions.paging import first_ordinal
 from launchyard.model import FEED_PAGES, LAUNCH_RECORDS
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
-from launchyard.sources.page_files import read_pages
+from launchyard.sources.page_files import read_distinct_pages
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 
@@ -45,14 +45,16 @@ class ScreenedRecords(NamedTuple):
 
 
 class ScreenedPages(NamedTuple):
-    """The converted `records` of accepted pages, the `rejected` pages, and all pages' `verdicts`."""
+    """Accepted pages' converted `records`, the `rejected` pages, and all pages' `verdicts`."""
 
     records: DataFrame
     rejected: DataFrame
     verdicts: DataFrame
 
 
-def screen_records(records: DataFrame, scratch: Scratch, reject: Reject = "page") -> ScreenedRecords:
+def screen_records(
+    records: DataFrame, scratch: Scratch, reject: Reject = "page"
+) -> ScreenedRecords:
     """Validate raw records.
 
     Only the numbers of the rejected pages or records are stored. Each table that is loaded next
@@ -62,8 +64,8 @@ def screen_records(records: DataFrame, scratch: Scratch, reject: Reject = "page"
     bad = scratch.keep(records.where(is_faulty()).select(unit).distinct())
     accepted = lookup(records, bad, [unit], "left_anti", spread_by="seq")
     rejected = without_copies(lookup(records, bad, [unit], "left_semi", spread_by="seq"))
-    reasons = F.coalesce(F.nullif(fault_reasons(), F.lit("")), F.lit(FAULTY_PAGE))
-    return ScreenedRecords(convert(accepted), rejected.withColumn("reasons", reasons))
+    explained = rejected.selectExpr("*", f"{fault_reasons()} AS reasons")
+    return ScreenedRecords(convert(accepted), explained.replace("", FAULTY_PAGE, "reasons"))
 
 
 def screen_pages(pages: DataFrame, scratch: Scratch) -> ScreenedPages:
@@ -106,8 +108,7 @@ def reject_bad_pages(
     One pass writes the pages whole to the `accepted=true` and `accepted=false` folders of the
     `screened_pages` table.
     """
-    pages = read_pages(spark, source, spread=False).dropDuplicates(["page_no"])
-    judged = validate(pages).withColumn("accepted", F.col("reason").isNull())
+    judged = validate(read_distinct_pages(spark, source)).selectExpr("*", "reason IS NULL accepted")
     written = Warehouse(spark, warehouse_dir).replace(
         SCREENED_PAGES, judged.select(*SCREENED_PAGES.columns), partition_by="accepted"
     )
@@ -125,8 +126,8 @@ def quarantine_bad_records(
     folder is the quarantine.
     """
     records = without_copies(read_table(spark, data_dir, LAUNCH_RECORDS))
-    judged = records.withColumn("accepted", ~is_faulty()).withColumn(
-        "reasons", F.when(~F.col("accepted"), fault_reasons())
+    judged = records.selectExpr("*", f"{fault_reasons()} AS faults").selectExpr(
+        *LAUNCH_RECORDS.columns, "nullif(faults, '') AS reasons", "faults = '' AS accepted"
     )
     written = Warehouse(spark, warehouse_dir).replace(
         SCREENED_RECORDS, judged, partition_by="accepted"

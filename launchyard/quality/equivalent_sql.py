@@ -1,7 +1,7 @@
 """The data checks stated in DuckDB SQL. Tests compare the two."""
 
 from launchyard.feed.equivalent_sql import RECORDS
-from launchyard.model import DIMENSIONS
+from launchyard.model import DIMENSIONS, STAR, Table
 
 CHECK_DOMAINS = f"""
 WITH {RECORDS}
@@ -51,6 +51,20 @@ SELECT launch_name, rocket_id,
 FROM held h FULL JOIN newest n USING (launch_name, rocket_id)
 """
 
+
+def _overlong(table: Table) -> str:
+    return " OR ".join(f"len(rtrim({f.name}, ' ')) > {f.limit}" for f in table.fields if f.limit)
+
+
+CHECK_STORED_TABLES = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, count(*) AS row_count,
+               count(*) - count({table.key}) AS null_keys,
+               count({table.key}) - count(DISTINCT {table.key}) AS surplus_rows,
+               count(*) FILTER ({_overlong(table)}) AS overlong_rows
+        FROM {table.name}"""
+    for table in STAR
+)
+
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     f"""SELECT launch_id, '{table.key}' AS column_name, {table.key} AS key_value
         FROM launches ANTI JOIN {table.name} USING ({table.key}) WHERE {table.key} IS NOT NULL"""

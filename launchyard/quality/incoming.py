@@ -25,14 +25,14 @@ from launchyard.sources.tables import read_table, read_tables
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every raw value that its column would refuse as malformed or too long."""
     records = read_table(spark, data_dir, LAUNCH_RECORDS)
-    return records.select("seq", F.inline(refused_values())).distinct()
+    return records.selectExpr("seq", f"inline({refused_values()})").distinct()
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys that a plain append would leave in each dimension."""
     read = partial(read_table, spark, data_dir)
     keys = [converted(dimension.fields[0]) for dimension in DIMENSIONS]
-    records = read(LAUNCH_RECORDS).select("seq", *keys, is_missing(MISSION_ID).alias("no_mission"))
+    records = read(LAUNCH_RECORDS).selectExpr("seq", *keys, f"{is_missing(MISSION_ID)} no_mission")
     offered = (
         records.distinct()
         .select(keys_by_table(DIMENSIONS), "no_mission")
@@ -91,11 +91,13 @@ def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def versions(rows: DataFrame, arrival: str, side: str) -> DataFrame:
         version = f"struct(last_updated_api, {arrival} AS arrival, status_id, launch_time)"
-        return rows.dropna(subset=LAUNCH_IDENTITY).selectExpr(*LAUNCH_IDENTITY, f"{version} {side}")
+        identified = rows.dropna(subset=LAUNCH_IDENTITY)
+        return identified.selectExpr(*LAUNCH_IDENTITY, f"{version} AS {side}")
 
-    both = [versions(sound_records(records), "seq", "feed"), versions(launches, "launch_id", "held")]
-    newest = union_all(both).groupBy(*LAUNCH_IDENTITY)
-    return newest.agg(F.max("feed").alias("feed"), F.max("held").alias("held")).selectExpr(
+    feed = versions(sound_records(records), "seq", "feed")
+    held = versions(launches, "launch_id", "held")
+    by_launch = union_all([feed, held]).groupBy(*LAUNCH_IDENTITY)
+    return by_launch.agg(F.max("feed").alias("feed"), F.max("held").alias("held")).selectExpr(
         *LAUNCH_IDENTITY,
         """CASE WHEN held IS NULL THEN 'new'
                 WHEN feed IS NULL THEN 'stored_only'

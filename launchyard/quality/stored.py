@@ -7,13 +7,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchyard.functions.conversions import is_too_long
 from launchyard.functions.outcomes import is_completed
-from launchyard.model import DIMENSIONS, LAUNCHES, LOCATIONS, PADS, Table
+from launchyard.model import DIMENSIONS, LAUNCHES, LOCATIONS, PADS, STAR, Table
 from launchyard.operators.skew import lookup
 from launchyard.operators.star import by_table, union_all
 from launchyard.sources.tables import read_table, read_tables
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each of the six tables, the rows that a database would have refused.
+
+    `null_keys` and `surplus_rows` break the primary key; the latter are all rows of a key but one.
+    `overlong_rows` hold text beyond a column's limit. Sound tables show zeros.
+    """
+
+    def audit(table: Table) -> DataFrame:
+        too_long = " OR ".join(is_too_long(f, f.name) for f in table.fields if f.limit)
+        per_key = (
+            read_table(spark, data_dir, table)
+            .groupBy(F.col(table.key).alias("key"))
+            .agg(F.expr("count(*) AS n"), F.expr(f"count_if({too_long}) AS overlong"))
+        )
+        return per_key.selectExpr(
+            "sum(n) AS row_count",
+            "sum(n) FILTER (WHERE key IS NULL) AS null_keys",
+            "sum(n - 1) FILTER (WHERE key IS NOT NULL) AS surplus_rows",
+            "sum(overlong) AS overlong_rows",
+        )
+
+    return by_table({table: audit(table) for table in STAR}).fillna(0)
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find launches that name a rocket, mission, site, pad or status that is not stored."""
     read = partial(read_table, spark, data_dir)

@@ -38,7 +38,8 @@ WITH marked AS (
               AS takes_lead
     FROM ({LEADING_COUNTRY}) WHERE year IS NOT NULL
 ), spells AS (
-    SELECT *, max(year) FILTER (takes_lead) OVER (PARTITION BY country_code ORDER BY year) first_year
+    SELECT *, max(year) FILTER (takes_lead) OVER (PARTITION BY country_code ORDER BY year)
+              AS first_year
     FROM marked
 )
 SELECT country_code, first_year, max(year) AS last_year, count(*)::int AS years,

@@ -62,7 +62,7 @@ def approx_fleet_size(
 
 def approx_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per status, how long after launch time the feed last touched a record."""
-    lag = seconds_between("launch_time", "last_updated_api")
+    lag = F.expr(seconds_between("launch_time", "last_updated_api"))
     return (
         read_table(spark, data_dir, LAUNCHES)
         .where("launch_time IS NOT NULL AND last_updated_api IS NOT NULL")
@@ -82,11 +82,12 @@ def approx_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_rockets(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the few rockets that carry at least a given share of all launches, by default 1 %."""
+    """Find the few rockets that carry at least one percent, or another share, of all launches."""
     launches, rockets = read_tables(spark, data_dir, LAUNCHES, ROCKETS)
     frequent = frequent_values(launches, F.col("rocket_id"), share, tolerance=share / 10)
-    return (
-        frequent.toDF("rocket_id", "approx_launches")
-        .join(rockets, "rocket_id", "left")
-        .select("rocket_id", "rocket_name", "approx_launches")
+    # There are about 1 / share of these at most, so the rockets need not be shuffled to meet them.
+    found = frequent.toDF("rocket_id", "approx_launches")
+    named = rockets.join(F.broadcast(found), "rocket_id", "left_semi")
+    return found.join(named, "rocket_id", "left").select(
+        "rocket_id", "rocket_name", "approx_launches"
     )

@@ -39,7 +39,7 @@ def pad_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     launches, pads = read_tables(spark, data_dir, LAUNCHES, PADS)
     flown = launches.where(is_completed()).where("launch_time IS NOT NULL AND pad_id IS NOT NULL")
     instants = successive_values(flown, "pad_id", "launch_time", Scratch(spark))
-    gaps = instants.select("pad_id", seconds_between("previous", "launch_time").alias("gap"))
+    gaps = instants.selectExpr("pad_id", f"{seconds_between('previous', 'launch_time')} AS gap")
     extremes = gaps.groupBy("pad_id").agg(
         F.count("*").alias("launch_times"), F.min("gap").alias("least"), F.max("gap").alias("most")
     )

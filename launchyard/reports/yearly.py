@@ -62,12 +62,14 @@ def failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(failed) / sum(completed) AS failure_rate_5y"),
         )
     )
+    # Multiplying out compares the two rates exactly.
     change = "failed_launches * completed_before - failed_before * completed_launches"
+    direction = f"CASE sign({change}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'flat' END"
     return pools.where("completed_launches > 0").orderBy("year").selectExpr(
         "year",
         "completed_launches",
         "failed_launches",
         "failed_launches / completed_launches AS failure_rate",
         "failure_rate_5y",
-        f"CASE sign({change}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'flat' END direction",
+        f"{direction} AS direction",
     )

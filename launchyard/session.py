@@ -12,6 +12,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The jobs give the same results without these settings.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Pages are 100 kB files, and feed tables unpack to ten times their size. At the default of
+    # 4 MB, a task gets only thirty pages, and a small table gets only one task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load compiles more than the default 100 classes, and would compile them again per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each column's Python call site doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -20,7 +32,7 @@ def build_session(
     builder = SparkSession.builder.appName("launchyard")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

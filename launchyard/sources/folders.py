@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,6 +40,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def path_digest(spark: SparkSession, path: str) -> str:
+    """A short name that stands for a path, however that is spelled."""
+    return hashlib.sha256(qualified(spark, path).encode()).hexdigest()[:8]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

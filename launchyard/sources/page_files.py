@@ -25,13 +25,7 @@ from launchyard.functions.paging import FILE_NAME_GLOB, page_file_name, page_of_
 from launchyard.model import FEED_PAGES
 from launchyard.session import side_by_side
 from launchyard.sources.folders import exists, qualified
-from launchyard.sources.tables import (
-    KEEP_LATE_FILES,
-    fits_broadcast,
-    on_all_cores,
-    read_table,
-    table_path,
-)
+from launchyard.sources.tables import KEEP_LATE_FILES, fits_broadcast, read_table, table_path
 
 # About 200 MB of pages: a fair share for one task, and few enough entries for any file system.
 _PAGES_PER_SUBFOLDER = 2_000
@@ -172,9 +166,9 @@ def _body_and_file_name() -> list[Column]:
 
 def as_pages(files: DataFrame, folder: str) -> DataFrame:
     """Turn a folder's binary file rows into `(page_no, fetched_at, body, file_name)`."""
-    pages = files.select(utc_clock("modificationTime").alias("modified_at"), *_body_and_file_name())
+    pages = files.select("modificationTime", *_body_and_file_name())
     pages = pages.withColumn("page_no", page_of_file(F.col("file_name"))).dropna(subset="page_no")
-    fetched_at = F.col("modified_at")
+    fetched_at = F.expr(utc_clock("modificationTime"))
     if (index := _read_index(files.sparkSession, folder)) is not None:
         pages = pages.join(index, "page_no", "left")
         fetched_at = F.coalesce("fetched_at", fetched_at)
@@ -208,13 +202,13 @@ def has_page_table(spark: SparkSession, source: str) -> bool:
     return exists(spark, table_path(spark, source, FEED_PAGES))
 
 
-def read_pages(spark: SparkSession, source: str, spread: bool = True) -> DataFrame:
-    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files.
+def read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files."""
+    if has_page_table(spark, source):
+        return read_table(spark, source, FEED_PAGES)
+    return read_page_files(spark, source).select(*FEED_PAGES.columns)
 
-    Pages compress so well that a small table makes too few tasks for parsing them. `spread` deals
-    them over all cores in that case; turn it off if they are shuffled or only copied next.
-    """
-    if not has_page_table(spark, source):
-        return read_page_files(spark, source).select(*FEED_PAGES.columns)
-    pages = read_table(spark, source, FEED_PAGES)
-    return on_all_cores(pages) if spread else pages
+
+def read_distinct_pages(spark: SparkSession, source: str) -> DataFrame:
+    """`read_pages` with one row per page. Rows with the same number are taken to be copies."""
+    return read_pages(spark, source).dropDuplicates(["page_no"])

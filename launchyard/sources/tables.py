@@ -29,11 +29,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table as a stream of its files, both present and future ones."""
+def stream_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read the table at `path` as a stream of its files, both present and future ones."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    parent, _, name = table_path(spark, data_dir, table).rpartition("/")
+    parent, _, name = path.rpartition("/")
     # A stream's plain path must be a folder, whereas a pattern may match a single file too.
     return reader.options(**KEEP_LATE_FILES).parquet(f"{parent}/{{{name}}}")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.model import SOURCE_SEQ, STAR, Table
 from launchyard.session import side_by_side
-from launchyard.sources.folders import Scratch, VersionedFolder, exists, qualified
+from launchyard.sources.folders import Scratch, VersionedFolder, exists, path_digest, qualified
 from launchyard.sources.tables import empty_table, table_path
 
 
@@ -20,10 +19,10 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _database_name(root: str) -> str:
-    """The folder's name plus a digest of its path, so that two warehouses never share a name."""
+def _database_name(spark: SparkSession, root: str) -> str:
+    """The folder's name plus a digest of its path, so that two warehouses do not share a name."""
     name = re.sub("[^a-z0-9]+", "_", root.rpartition("/")[2].lower())
-    return f"{name}_{hashlib.sha256(root.encode()).hexdigest()[:8]}"
+    return f"{name}_{path_digest(spark, root)}"
 
 
 class Warehouse:
@@ -40,7 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, seed: str | None = None):
         self.spark = spark
         self.root = qualified(spark, root or Scratch(spark).path("warehouse"))
-        self.database = _database_name(self.root)
+        self.database = _database_name(spark, self.root)
         self._seed = seed and qualified(spark, seed)
 
     def versions(self, name: str) -> VersionedFolder:

@@ -12,9 +12,9 @@ from launchyard.functions.outcomes import sums
 from launchyard.model import LAUNCHES, LOCATIONS, ROCKETS, Table
 from launchyard.reports.countries import country_years, yearly_leaders
 from launchyard.reports.families import family_outcomes, with_success_rate
-from launchyard.sources.tables import read_table, stream_table
+from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import LiveTable, run_stream
+from launchyard.streaming.runner import LiveTable, follow_table
 
 FAMILY_STATS = Table.of(
     "live_family_stats",
@@ -50,8 +50,8 @@ def stream_family_stats(
         outcomes = family_outcomes(launches, read_table(spark, data_dir, ROCKETS))
         stats.upsert(batch_id, with_success_rate(outcomes))
 
-    stream = stream_table(spark, data_dir, LAUNCHES).select("rocket_id", "status_id")
-    run_stream(warehouse, FAMILY_STATS.name, stream, on_batch, every)
+    job, stream = follow_table(warehouse, FAMILY_STATS.name, data_dir, LAUNCHES, every)
+    job.run(stream.select("rocket_id", "status_id"), on_batch)
     return stats.read()
 
 
@@ -69,7 +69,6 @@ def stream_leading_country(
         counts.upsert(batch_id, country_years(launches, read_table(spark, data_dir, LOCATIONS)))
         warehouse.replace(LEADING_COUNTRIES, yearly_leaders(counts.read()))
 
-    stream = stream_table(spark, data_dir, LAUNCHES)
-    stream = stream.select("launch_id", "location_id", "status_id", "launch_time")
-    run_stream(warehouse, LEADING_COUNTRIES.name, stream, on_batch, every)
+    job, stream = follow_table(warehouse, LEADING_COUNTRIES.name, data_dir, LAUNCHES, every)
+    job.run(stream.select("launch_id", "location_id", "status_id", "launch_time"), on_batch)
     return warehouse.read(LEADING_COUNTRIES)

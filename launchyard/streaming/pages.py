@@ -14,9 +14,9 @@ from launchyard.plans.paged import load_pages
 from launchyard.plans.views import publish_views
 from launchyard.session import overriding
 from launchyard.sources.page_files import as_pages, read_empty_page_files, stream_page_files
-from launchyard.sources.tables import has_few_splits, read_table, stream_table
+from launchyard.sources.tables import has_few_splits, read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import run_stream
+from launchyard.streaming.runner import StreamJob, follow_table
 
 FEED_HEALTH = Table.of(
     "live_feed_health",
@@ -50,7 +50,7 @@ def stream_ingest(
 
     with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         stream = stream_page_files(spark, landing_dir, pages_per_batch)
-        run_stream(warehouse, "ingest", stream, on_batch, every)
+        StreamJob(warehouse, "ingest", landing_dir, every).run(stream, on_batch)
     if not (empty := read_empty_page_files(spark, landing_dir)).isEmpty():
         load_pages(warehouse, empty)
     publish_views(warehouse)
@@ -66,14 +66,14 @@ def stream_feed_health(
     or a late page may come at any time; the state is one number per page.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    pages = stream_table(spark, data_dir, FEED_PAGES)
+    job, pages = follow_table(warehouse, FEED_HEALTH.name, data_dir, FEED_PAGES, every)
     if has_few_splits(read_table(spark, data_dir, FEED_PAGES)):
         pages = pages.repartition(spark.sparkContext.defaultParallelism)
     hourly = (
         validate(pages)
         .select("page_no", "fetched_at", "records", "faulty_records")
         .dropDuplicates(["page_no"])
-        .groupBy(start_of_hour("fetched_at").alias("hour_start"))
+        .groupBy(F.expr(start_of_hour("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("pages"),
             F.count_if(F.col("records").isNull()).alias("unreadable_pages"),
@@ -85,5 +85,5 @@ def stream_feed_health(
     def on_batch(all_hours: DataFrame, _: int) -> None:
         warehouse.replace(FEED_HEALTH, all_hours)
 
-    run_stream(warehouse, FEED_HEALTH.name, hourly, on_batch, every, output_mode="complete")
+    job.run(hourly, on_batch, mode="complete")
     return warehouse.read(FEED_HEALTH)

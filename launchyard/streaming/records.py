@@ -13,9 +13,9 @@ from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, MISSIONS, Table
 from launchyard.operators.picking import first_per_key
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch
-from launchyard.sources.tables import read_table, stream_table
+from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import LiveTable, run_stream
+from launchyard.streaming.runner import LiveTable, follow_table
 
 LAUNCH_STATES = Table.of(
     "live_launch_states",
@@ -53,10 +53,6 @@ def new_missions(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse, NEW_MISSIONS, _first_mentions, _REWRITE_EVERY)
 
 
-def _sound_stream(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return sound_records(stream_table(spark, data_dir, LAUNCH_RECORDS)).select(*columns)
-
-
 def _first_mentions(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["mission_id"], ["first_seq"], records=F.sum("records"))
 
@@ -82,8 +78,8 @@ def stream_latest_launch_state(
     def on_batch(records: DataFrame, batch_id: int) -> None:
         states.upsert(batch_id, records)
 
-    stream = _sound_stream(spark, data_dir, LAUNCH_STATES.columns)
-    run_stream(warehouse, LAUNCH_STATES.name, stream, on_batch, every)
+    job, stream = follow_table(warehouse, LAUNCH_STATES.name, data_dir, LAUNCH_RECORDS, every)
+    job.run(sound_records(stream).select(*LAUNCH_STATES.columns), on_batch)
     return states.read()
 
 
@@ -112,8 +108,8 @@ def stream_launches_per_year(
                 ],
             )
 
-    stream = _sound_stream(spark, data_dir, COUNTED_STATES.columns)
-    run_stream(warehouse, YEARLY_COUNTS.name, stream, on_batch, every)
+    job, stream = follow_table(warehouse, YEARLY_COUNTS.name, data_dir, LAUNCH_RECORDS, every)
+    job.run(sound_records(stream).select(*COUNTED_STATES.columns), on_batch)
     return counts.read()
 
 
@@ -143,6 +139,7 @@ def stream_new_missions(
                 ],
             )
 
-    stream = _sound_stream(spark, data_dir, ["seq", *MISSIONS.columns])
-    run_stream(warehouse, NEW_MISSIONS.name, stream.dropna(subset="mission_id"), on_batch, every)
+    job, stream = follow_table(warehouse, NEW_MISSIONS.name, data_dir, LAUNCH_RECORDS, every)
+    with_mission = sound_records(stream).where("mission_id IS NOT NULL")
+    job.run(with_mission.select("seq", *MISSIONS.columns), on_batch)
     return missions.read()

@@ -8,35 +8,43 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 
 from launchyard.model import Table
-from launchyard.sources.tables import empty_table
+from launchyard.sources.folders import exists, path_digest
+from launchyard.sources.tables import empty_table, stream_table, table_path
 from launchyard.sources.warehouse import Warehouse
 
 
-def run_stream(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Feed a stream to `on_batch`, carrying on from the progress that the warehouse has saved.
+class StreamJob:
+    """A stream over one source path, whose progress the warehouse saves under the job's name.
 
-    The call ends once all input that has arrived is done. Given an interval such as '5 minutes' as
-    `every`, it keeps looking for more until the query is stopped.
+    A run ends once all input that has arrived is done. Given an interval such as '5 minutes' as
+    `every`, it keeps looking for more until its query is stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(self, warehouse: Warehouse, name: str, source: str, every: str | None):
+        spark, home = warehouse.spark, f"{warehouse.root}/_progress/{name}"
+        self._progress = f"{home}/{path_digest(spark, source)}"
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        # A rewritten table has a new path and all new files, which would be counted a second time.
+        if exists(spark, home) and not exists(spark, self._progress):
+            raise ValueError(f"{name} has followed another source than {source}. Use a new folder.")
+
+    def run(
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**self._trigger)
+        query = writer.start(outputMode=mode, checkpointLocation=self._progress)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def follow_table(
+    warehouse: Warehouse, name: str, data_dir: str, table: Table, every: str | None
+) -> tuple[StreamJob, DataFrame]:
+    """A job over one table of a data folder, and the stream of that table's rows."""
+    path = table_path(warehouse.spark, data_dir, table)
+    return StreamJob(warehouse, name, path, every), stream_table(warehouse.spark, path, table)
 
 
 class LiveTable:
