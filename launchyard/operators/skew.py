@@ -72,7 +72,7 @@ def lookup(
     """Join `rows`, whose keys may be very uneven, to a `table` with one row per key.
 
     The table is broadcast if its size allows. Otherwise each hot key is salted: its rows are
-    dealt over all partitions by their `spread_by` column, and its table row is copied to each.
+    dealt over all partitions by the expression `spread_by`, and its table row is copied to each.
     Hot keys are looked for in `keys_from`, if that has the same keys and is cheaper to read.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
@@ -83,7 +83,7 @@ def lookup(
         return rows.join(table, [*key], how)
     # Several salts per partition, since hashing does not deal them out evenly.
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    one_salt = F.when(is_hot, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_rows = rows.withColumn("_salt", one_salt)
     salted_table = table.withColumn("_salt", every_salt)

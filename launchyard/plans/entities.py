@@ -8,7 +8,6 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchyard.feed.records import without_copies
 from launchyard.model import (
     LAUNCH_RECORDS,
     LAUNCHES,
@@ -48,7 +47,7 @@ def unseen_launches(records: DataFrame, stored: DataFrame) -> DataFrame:
     Ordinals start again with each crawl, so a record is recognised by its ordinal together with
     the time at which it was fetched.
     """
-    facts = launch_facts(without_copies(records))
+    facts = launch_facts(records).distinct()
     return facts.join(stored, [SOURCE_SEQ, "last_updated_db"], "left_anti")
 
 
@@ -70,7 +69,7 @@ def greatest_launch_id(launches: DataFrame) -> int:
 def replace_table(warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch) -> None:
     """Drop and create a star table, holding just what the records give."""
     if table is LAUNCHES:
-        rows = launches_in_series(launch_facts(without_copies(records)), scratch)
+        rows = launches_in_series(launch_facts(records).distinct(), scratch)
     else:
         rows = dimension_rows(records, table)
     warehouse.replace(table, rows)

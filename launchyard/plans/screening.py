@@ -15,7 +15,7 @@ from launchyard.model import FEED_PAGES, LAUNCH_RECORDS
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 from launchyard.sources.page_files import read_distinct_pages
-from launchyard.sources.tables import read_table
+from launchyard.sources.tables import fits_broadcast, read_table
 from launchyard.sources.warehouse import Warehouse
 
 REJECTED_PAGES = FEED_PAGES.extended("rejected_pages", reason="string", faults="array<string>")
@@ -57,15 +57,23 @@ def screen_records(
 ) -> ScreenedRecords:
     """Validate raw records.
 
-    Only the numbers of the rejected pages or records are stored. Each table that is loaded next
-    thus reads just its own columns from the input, and repeats none of the tests.
+    Usually only the numbers of the rejected pages or records are stored, and each table that is
+    loaded next reads just its own columns from the input. If they are too many to broadcast, the
+    records meet them in one shuffle and are stored, instead of being shuffled once per table.
     """
     unit = _UNITS[reject]
-    bad = scratch.keep(records.where(is_faulty()).select(unit).distinct())
-    accepted = lookup(records, bad, [unit], "left_anti", spread_by="seq")
-    rejected = without_copies(lookup(records, bad, [unit], "left_semi", spread_by="seq"))
-    explained = rejected.selectExpr("*", f"{fault_reasons()} AS reasons")
-    return ScreenedRecords(convert(accepted), explained.replace("", FAULTY_PAGE, "reasons"))
+    bad = scratch.keep(records.where(is_faulty()).selectExpr(unit, "true AS is_bad").distinct())
+    # Copies of a record differ in nothing but the part of the input in which they lie.
+    marked = lookup(records, bad, [unit], spread_by="struct(seq, spark_partition_id())")
+    if not fits_broadcast(bad):
+        marked = scratch.keep(marked)
+    rejected = without_copies(marked.where("is_bad")).selectExpr(
+        *records.columns, f"{fault_reasons()} AS reasons"
+    )
+    return ScreenedRecords(
+        accepted=convert(marked.where("is_bad IS NULL")),
+        rejected=rejected.replace("", FAULTY_PAGE, "reasons"),
+    )
 
 
 def screen_pages(pages: DataFrame, scratch: Scratch) -> ScreenedPages:

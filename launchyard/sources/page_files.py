@@ -122,6 +122,7 @@ def _find_empty_files(folder: str, batches: Batches) -> Batches:
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's file sources pass over empty files, so tasks look for them subfolder by subfolder."""
+    folder = qualified(spark, folder)
     files, root = _open_folder(folder)
     entries = files.get_file_info(fs.FileSelector(root))
     subfolders = [e.path for e in entries if not e.is_file and e.base_name[0] not in "_."]
@@ -165,7 +166,8 @@ def _body_and_file_name() -> list[Column]:
 
 
 def as_pages(files: DataFrame, folder: str) -> DataFrame:
-    """Turn a folder's binary file rows into `(page_no, fetched_at, body, file_name)`."""
+    """Turn binary file rows, and the folder's empty files, into `read_page_files` rows."""
+    files = files.unionByName(_empty_files(files.sparkSession, folder))
     pages = files.select("modificationTime", *_body_and_file_name())
     pages = pages.withColumn("page_no", page_of_file(F.col("file_name"))).dropna(subset="page_no")
     fetched_at = F.expr(utc_clock("modificationTime"))
@@ -182,13 +184,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     if index is not None and not fits_broadcast(index):
         return _read_by_index(index, folder)
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    return as_pages(files.unionByName(_empty_files(spark, folder)), folder)
-
-
-def read_empty_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that a stream of the folder never delivers, because their files are empty."""
-    folder = qualified(spark, folder)
-    return as_pages(_empty_files(spark, folder), folder)
+    return as_pages(files, folder)
 
 
 def stream_page_files(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:

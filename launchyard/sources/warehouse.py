@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from functools import partial
@@ -107,7 +108,9 @@ class Warehouse:
         if folder is None:
             self.replace(table, rows.unionByName(self.read(table), allowMissingColumns=True))
             return
-        rows.write.mode("append").parquet(folder)
+        # Under the default attempt id, a commit would also publish what a killed append left.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.options(**attempt).parquet(folder, mode="append")
         if table in STAR:
             self.spark.catalog.refreshTable(self.register(table))
 

@@ -13,7 +13,7 @@ from launchyard.plans.append import SAMPLE_ATTRIBUTES
 from launchyard.plans.paged import load_pages
 from launchyard.plans.views import publish_views
 from launchyard.session import overriding
-from launchyard.sources.page_files import as_pages, read_empty_page_files, stream_page_files
+from launchyard.sources.page_files import as_pages, stream_page_files
 from launchyard.sources.tables import has_few_splits, read_table
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.runner import StreamJob, follow_table
@@ -27,32 +27,41 @@ FEED_HEALTH = Table.of(
     faulty_records="bigint",
 )
 
+# About 10 GB of JSON.
+PAGES_PER_BATCH = 100_000
+
 # Spark looks a batch's files up again in a job of its own, by default with one task per file.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def ingest_pages(
+    warehouse: Warehouse, landing_dir: str, every: str | None, pages_per_batch: int
+) -> None:
+    """Load a folder's page files in micro-batches, carrying on from the saved progress."""
+
+    def on_batch(files: DataFrame, _: int) -> None:
+        load_pages(warehouse, as_pages(files, landing_dir))
+
+    spark = warehouse.spark
+    with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        stream = stream_page_files(spark, landing_dir, pages_per_batch)
+        StreamJob(warehouse, "ingest", landing_dir, every).run(stream, on_batch)
+
+
 def stream_ingest(
     spark: SparkSession,
     landing_dir: str,
     warehouse_dir: str | None = None,
     every: str | None = None,
-    pages_per_batch: int = 100_000,
+    pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Load page files into the star schema as they land, and return all launches loaded so far.
 
-    Restarts, repeated pages and pages out of order all lead to the tables of a full refresh. Spark
-    does not deliver empty files, so those are added to the rejected pages when a run ends.
+    Restarts, repeated pages and pages out of order all lead to the tables of a full refresh. An
+    empty file starts no batch of its own, and is rejected as part of the next one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-
-    def on_batch(files: DataFrame, _: int) -> None:
-        load_pages(warehouse, as_pages(files, landing_dir))
-
-    with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        stream = stream_page_files(spark, landing_dir, pages_per_batch)
-        StreamJob(warehouse, "ingest", landing_dir, every).run(stream, on_batch)
-    if not (empty := read_empty_page_files(spark, landing_dir)).isEmpty():
-        load_pages(warehouse, empty)
+    ingest_pages(warehouse, landing_dir, every, pages_per_batch)
     publish_views(warehouse)
     return launches_with(warehouse.read, SAMPLE_ATTRIBUTES)
 

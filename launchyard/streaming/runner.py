@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
 from launchyard.model import Table
-from launchyard.sources.folders import exists, path_digest
+from launchyard.sources.folders import Version, VersionedFolder, exists, path_digest
 from launchyard.sources.tables import empty_table, stream_table, table_path
 from launchyard.sources.warehouse import Warehouse
 
@@ -53,8 +53,9 @@ class LiveTable:
     `merge` reduces any rows of the table to one per key. A batch's write is stored under the
     batch's number, so a batch that Spark replays after a restart is recognised and skipped.
 
-    Every `rewrite_every` batches the whole merged table is written. In between only a batch's own
-    rows are, and `read` merges them in, which spares a large table a rewrite per batch.
+    Every `rewrite_every` batches the whole merged table is written as a new version. In between,
+    only a batch's own rows are, in that version's `_changes` folder, and `read` merges them in.
+    This spares a large table a rewrite per batch.
     """
 
     def __init__(
@@ -70,36 +71,38 @@ class LiveTable:
         self._merge = merge
         self._rewrite_every = rewrite_every
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         parts = self._parts(before)
         rows = self._rows(parts)
         return self._merge(rows).select(*self._table.columns) if len(parts) > 1 else rows
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        newest = self._versions.newest()
-        if newest and newest.number > batch_id:
+        parts = self._parts()
+        if parts and parts[0].number > batch_id:
             raise RuntimeError(f"{self._table.name} is ahead of the stream's saved progress.")
-        if newest and newest.number == batch_id:
+        if parts and parts[0].number == batch_id:
             return
         rows = rows.select(*self._table.columns)
-        if self._is_rewrite(batch_id):
-            rows = rows.unionByName(self._rows(self._parts(batch_id)))
-        with self._versions.next_version(batch_id) as folder:
+        if 0 < len(parts) < self._rewrite_every:
+            target = self._changes_to(parts[-1])
+        else:
+            target, rows = self._versions, rows.unionByName(self._rows(parts))
+        with target.next_version(batch_id) as folder:
             self._merge(rows).write.parquet(folder)
 
-    def _is_rewrite(self, batch_id: int) -> bool:
-        return batch_id % self._rewrite_every == 0
+    def _changes_to(self, whole: Version) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{whole.path}/_changes")
 
-    def _parts(self, before: float) -> list[str]:
-        parts = []
-        for version in dropwhile(lambda v: v.number >= before, self._versions.history()):
-            parts.append(version.path)
-            if self._is_rewrite(version.number):
-                break
-        return parts
+    def _parts(self, before: float = math.inf) -> list[Version]:
+        """The writes that make the table up, from the newest back to the last whole one."""
+        for whole in self._versions.history():
+            if whole.number < before:
+                changes = self._changes_to(whole).history()
+                return [*(change for change in changes if change.number < before), whole]
+        return []
 
-    def _rows(self, parts: list[str]) -> DataFrame:
+    def _rows(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._table)
-        return self._spark.read.schema(self._table.schema).parquet(*parts)
+        return self._spark.read.schema(self._table.schema).parquet(*(part.path for part in parts))

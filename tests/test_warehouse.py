@@ -30,6 +30,14 @@ def test_sql_and_new_readers_see_each_write_but_earlier_readers_do_not(spark, wa
     assert tuples(earlier, "status_id") == [(1,)]
 
 
+def test_the_leftovers_of_a_killed_append_are_never_published(spark, warehouse):
+    warehouse.replace(STATUSES, statuses(spark, 1))
+    finished_task = f"{warehouse.folder(STATUSES)}/_temporary/0/task_0_0000_m_000000"
+    statuses(spark, 2).write.parquet(finished_task)
+    warehouse.append(STATUSES, statuses(spark, 2))
+    assert_rows(warehouse.read(STATUSES).select("status_id"), [(1,), (2,)])
+
+
 def test_a_rewrite_that_fails_its_check_changes_nothing(spark, warehouse):
     def refuse(_):
         raise RuntimeError("refused")
