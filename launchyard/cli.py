@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     spark = build_session(given.master, dict(given.conf))
     if given.command == "sql":
-        result = _query(spark, given.warehouse_dir, given.statement)
+        result = _query(spark, given.input, given.statement)
     else:
         job = JOBS[given.command]
         result = job(spark, given.input, **{name: getattr(given, name) for name in _options(job)})
@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.rows, truncate=40)
 
 
-def _query(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    if not exists(spark, warehouse_dir):
-        raise FileNotFoundError(f"There is no warehouse at {warehouse_dir}.")
-    warehouse = Warehouse(spark, warehouse_dir)
+def _query(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    if not exists(spark, data_dir):
+        raise FileNotFoundError(f"There is no folder {data_dir}.")
+    warehouse = Warehouse(spark, seed=data_dir)
     for table in STAR:
         warehouse.register(table)
     publish_views(warehouse)
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("launchyard", None, __doc__, _job_list(), **layout)
     commands = parser.add_subparsers(dest="command", required=True, metavar="{JOB,sql}")
     sql = commands.add_parser("sql", parents=[shared], description="Query tables and views.")
-    sql.add_argument("warehouse_dir")
+    sql.add_argument("input", help="a warehouse, or a folder with the six tables")
     sql.add_argument("statement")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)

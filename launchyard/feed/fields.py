@@ -138,8 +138,8 @@ def flatten_all_fields(
     """Flatten every field of the feed into one wide table, with a column named after each path.
 
     A first pass over all pages infers the columns. One is numeric or boolean if all its values
-    are, and else text, with arrays as JSON. If there are more than `max_columns` paths, or one is
-    named like a column that is added here, those go into the map column `other_fields`.
+    are, and else text, with arrays as JSON. Paths beyond the `max_columns` commonest, and those
+    whose name is already taken, go into the map column `other_fields`.
     """
     commonest = (
         _kinds_by_page(read_pages(spark, source))
@@ -148,7 +148,9 @@ def flatten_all_fields(
         .orderBy(F.desc("records"), "path")
         .take(max_columns + 1)
     )
-    fields = sorted(field for field in commonest[:max_columns] if field.path not in _OWN_COLUMNS)
+    # Spark takes column names that differ only in case to be the same.
+    by_name = {field.path.lower(): field for field in reversed(commonest[:max_columns])}
+    fields = sorted(field for name, field in by_name.items() if name not in _OWN_COLUMNS)
     rows = _bodies(read_distinct_pages(spark, source)).mapInArrow(
         partial(_spread_leaves, [field.path for field in fields]),
         "page_no bigint, position int, leaves array<string>, other_fields map<string, string>",

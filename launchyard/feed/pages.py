@@ -76,9 +76,8 @@ def read_envelopes(pages: DataFrame) -> DataFrame:
 
 def flatten(pages: DataFrame) -> DataFrame:
     """One row per record of every readable page: its `position` from 1, and its leaves as text."""
-    # An inner explode makes Spark add a filter on the array, which would parse each page again.
-    records = pages.selectExpr("page_no", f"posexplode_outer({_records()}) AS (index, record)")
-    return records.where("index IS NOT NULL").selectExpr(
+    records = pages.selectExpr("page_no", f"posexplode({_records()}) AS (index, record)")
+    return records.selectExpr(
         "page_no",
         "index + 1 AS position",
         *(f"record.{leaf.path} AS {leaf.name}" for leaf in LEAVES),

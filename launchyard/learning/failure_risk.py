@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from launchyard.functions.outcomes import is_completed, is_failed, launch_year
 from launchyard.operators.star import Reader, launches_with
+from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 
@@ -51,10 +52,11 @@ def train(launches: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=[*_TRAITS, "era"], outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
-    cells = observed.unionByName(prior, allowMissingColumns=True)
-    labelled = hasher.transform(cells.withColumn("label", F.col("failed").cast("double")))
-    return PipelineModel([hasher, regression.fit(labelled)])
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-3)
+    with Scratch(spark) as scratch:
+        cells = scratch.keep(observed.unionByName(prior, allowMissingColumns=True))
+        labelled = hasher.transform(cells.withColumn("label", F.col("failed").cast("double")))
+        return PipelineModel([hasher, regression.fit(labelled)])
 
 
 def score(model: PipelineModel, launches: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from launchyard.functions.clock import seconds_between
 from launchyard.functions.outcomes import is_completed, launch_year
 from launchyard.model import LAUNCHES, ROCKETS, Table
 from launchyard.operators.skew import frequent_values
+from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table, read_tables
 from launchyard.sources.warehouse import Warehouse
 
@@ -85,9 +86,9 @@ def frequent_rockets(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     """Find the few rockets that carry at least one percent, or another share, of all launches."""
     launches, rockets = read_tables(spark, data_dir, LAUNCHES, ROCKETS)
     frequent = frequent_values(launches, F.col("rocket_id"), share, tolerance=share / 10)
-    # There are about 1 / share of these at most, so the rockets need not be shuffled to meet them.
-    found = frequent.toDF("rocket_id", "approx_launches")
-    named = rockets.join(F.broadcast(found), "rocket_id", "left_semi")
+    # Once these few rows are stored, Spark knows their size and need not shuffle the rockets.
+    found = Scratch(spark).keep(frequent.toDF("rocket_id", "approx_launches"))
+    named = rockets.join(found, "rocket_id", "left_semi")
     return found.join(named, "rocket_id", "left").select(
         "rocket_id", "rocket_name", "approx_launches"
     )

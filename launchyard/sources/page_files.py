@@ -31,56 +31,50 @@ from launchyard.sources.tables import KEEP_LATE_FILES, fits_broadcast, read_tabl
 _PAGES_PER_SUBFOLDER = 2_000
 _INDEX = "_index"
 _INDEX_SCHEMA = "page_no bigint, fetched_at timestamp_ntz"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": FILE_NAME_GLOB}
+# Taking the name from the metadata lets a filter on page numbers skip files without opening them.
+_FILE_COLUMNS = ["_metadata.file_name", "modificationTime AS modified", "string(content) AS body"]
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+def read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files."""
+    if has_page_table(spark, source):
+        return read_table(spark, source, FEED_PAGES)
+    return read_page_files(spark, source).select(*FEED_PAGES.columns)
 
 
-def _path_in_folder() -> Column:
-    subfolder = F.expr(f"'pages_' || (page_no - pmod(page_no, {_PAGES_PER_SUBFOLDER}))")
-    return F.concat_ws("/", subfolder, page_file_name()).alias("path")
+def read_distinct_pages(spark: SparkSession, source: str) -> DataFrame:
+    """`read_pages` with one row per page. Rows with the same number are taken to be copies."""
+    return read_pages(spark, source).dropDuplicates(["page_no"])
 
 
-def _write_files(folder: str, batches: Batches) -> Batches:
-    """Write runs of `(path, piece, ends_file)` rows, holding one piece in memory at a time.
+def has_page_table(spark: SparkSession, source: str) -> bool:
+    return exists(spark, table_path(spark, source, FEED_PAGES))
 
-    A file gets its name only once it is whole, so a lost or repeated task leaves no half page.
-    """
-    files, root = _open_folder(folder)
-    written, subfolders, stream = set(), set(), None
-    for batch in batches:
-        for path, piece, ends_file in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
-            if path in written:
-                continue
-            if stream is None:
-                subfolder = posixpath.dirname(f"{root}/{path}")
-                if subfolder not in subfolders:
-                    files.create_dir(subfolder)
-                    subfolders.add(subfolder)
-                draft = f"{subfolder}/.{uuid4().hex}"
-                stream = files.open_output_stream(draft)
-            if piece.is_valid:
-                stream.write(piece.as_buffer())
-            if ends_file:
-                stream.close()
-                files.move(draft, f"{root}/{path}")
-                written.add(path)
-                stream = None
-    yield pa.record_batch({"files": [len(written)]})
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row `(page_no, fetched_at, body, file_name)` per page file, empty files included."""
+    index = _read_index(spark, folder)
+    if index is not None and not fits_broadcast(index):
+        return _read_by_index(index, qualified(spark, folder))
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder, **_FILE_OPTIONS)
+    return _as_pages(files.selectExpr(*_FILE_COLUMNS), folder, index)
+
+
+def stream_page_files(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
+    """A stream of a folder's page files, oldest first. Pass each batch to `pages_of_batch`."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(**_FILE_OPTIONS, **KEEP_LATE_FILES, maxFilesPerTrigger=pages_per_batch)
+    return reader.load(folder).selectExpr(*_FILE_COLUMNS)
 
-def _write(pieces: DataFrame, folder: str) -> None:
-    task = partial(_write_files, qualified(pieces.sparkSession, folder))
-    pieces.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()
+
+def pages_of_batch(files: DataFrame, folder: str) -> DataFrame:
+    """The pages in one batch of `stream_page_files`, plus all those whose files are empty."""
+    return _as_pages(files, folder, _read_index(files.sparkSession, folder))
 
 
 def write_page_files(pages: DataFrame, folder: str) -> None:
@@ -105,31 +99,17 @@ def write_page_pieces(pieces: DataFrame, order: str, folder: str) -> None:
     _write(ordered.select(_path_in_folder(), "piece", "ends_file"), folder)
 
 
-def _find_empty_files(folder: str, batches: Batches) -> Batches:
-    files, root = _open_folder(folder)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            empty = [
-                entry
-                for entry in files.get_file_info(fs.FileSelector(path, recursive=path != root))
-                if entry.size == 0 and fnmatchcase(entry.base_name, FILE_NAME_GLOB)
-            ]
-            if empty:
-                yield pa.record_batch(
-                    {"path": [e.path for e in empty], "modificationTime": [e.mtime for e in empty]}
-                )
+def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder as Hadoop spells it."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file sources pass over empty files, so tasks look for them subfolder by subfolder."""
-    folder = qualified(spark, folder)
-    files, root = _open_folder(folder)
-    entries = files.get_file_info(fs.FileSelector(root))
-    subfolders = [e.path for e in entries if not e.is_file and e.base_name[0] not in "_."]
-    paths = spark.createDataFrame(pa.table({"path": [root, *subfolders]}))
-    task = partial(_find_empty_files, folder)
-    found = paths.mapInArrow(task, "path string, modificationTime timestamp")
-    return found.selectExpr("*", "0L AS length", "X'' AS content")
+def _path_in_folder() -> Column:
+    subfolder = F.expr(f"'pages_' || (page_no - pmod(page_no, {_PAGES_PER_SUBFOLDER}))")
+    return F.concat_ws("/", subfolder, page_file_name()).alias("path")
 
 
 def _read_index(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -139,72 +119,87 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.schema(_INDEX_SCHEMA).parquet(path).dropDuplicates(["page_no"])
 
 
-def _fetch_bodies(folder: str, batches: Batches) -> Batches:
-    files, root = _open_folder(folder)
-    for batch in batches:
-        for row, path in enumerate(batch["path"].to_pylist()):
-            with files.open_input_stream(f"{root}/{path}") as stream:
-                yield batch.slice(row, 1).append_column("content", pa.array([stream.read()]))
-
-
-def _read_by_index(index: DataFrame, folder: str) -> DataFrame:
-    """Have tasks open the files that the index names, so that nothing lists them all."""
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, index.count() // _PAGES_PER_SUBFOLDER)
-    paths = index.repartition(tasks, "page_no").select("*", _path_in_folder())
-    schema = f"{_INDEX_SCHEMA}, path string, content binary"
-    return paths.mapInArrow(partial(_fetch_bodies, folder), schema).select(
-        "page_no", "fetched_at", *_body_and_file_name()
+def _as_pages(files: DataFrame, folder: str, index: DataFrame | None) -> DataFrame:
+    pages = (
+        files.unionByName(_empty_files(files.sparkSession, qualified(files.sparkSession, folder)))
+        .withColumn("page_no", page_of_file(F.col("file_name")))
+        .where("page_no IS NOT NULL")
     )
+    fetched_at = utc_clock("modified")
+    if index is not None:
+        pages = pages.join(index, "page_no", "left")
+        fetched_at = f"coalesce(fetched_at, {fetched_at})"
+    return pages.selectExpr("page_no", f"{fetched_at} AS fetched_at", "body", "file_name")
 
 
-def _body_and_file_name() -> list[Column]:
-    return [
-        F.col("content").cast("string").alias("body"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-    ]
-
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's file sources pass over empty files, so tasks look for them subfolder by subfolder."""
 
-def as_pages(files: DataFrame, folder: str) -> DataFrame:
-    """Turn binary file rows, and the folder's empty files, into `read_page_files` rows."""
-    files = files.unionByName(_empty_files(files.sparkSession, folder))
-    pages = files.select("modificationTime", *_body_and_file_name())
-    pages = pages.withColumn("page_no", page_of_file(F.col("file_name"))).dropna(subset="page_no")
-    fetched_at = F.expr(utc_clock("modificationTime"))
-    if (index := _read_index(files.sparkSession, folder)) is not None:
-        pages = pages.join(index, "page_no", "left")
-        fetched_at = F.coalesce("fetched_at", fetched_at)
-    return pages.select("page_no", fetched_at.alias("fetched_at"), "body", "file_name")
+    def search(batches: Batches) -> Batches:
+        files, root = _open_folder(folder)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            for file in files.get_file_info(fs.FileSelector(path, recursive=path != root)):
+                if file.size == 0 and fnmatchcase(file.base_name, FILE_NAME_GLOB):
+                    yield pa.record_batch({"file_name": [file.base_name], "modified": [file.mtime]})
 
+    files, root = _open_folder(folder)
+    entries = files.get_file_info(fs.FileSelector(root))
+    subfolders = [e.path for e in entries if not e.is_file and e.base_name[0] not in "_."]
+    paths = spark.createDataFrame(pa.table({"path": [root, *subfolders]}))
+    empty = paths.mapInArrow(search, "file_name string, modified timestamp")
+    return empty.withColumn("body", F.lit(""))
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row `(page_no, fetched_at, body, file_name)` per page file, empty files included."""
-    folder = qualified(spark, folder)
-    index = _read_index(spark, folder)
-    if index is not None and not fits_broadcast(index):
-        return _read_by_index(index, folder)
-    files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    return as_pages(files, folder)
 
+def _read_by_index(index: DataFrame, folder: str) -> DataFrame:
+    """Have tasks open the files that the index names, which are too many to list in one place."""
 
-def stream_page_files(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
-    """A stream of a folder's page files, oldest first. Pass each batch to `as_pages`."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {**_FILE_OPTIONS, **KEEP_LATE_FILES, "maxFilesPerTrigger": pages_per_batch}
-    return reader.options(**options).load(folder)
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        files, root = _open_folder(folder)
+        bodies = []
+        for path in paths.to_pylist():
+            with files.open_input_stream(f"{root}/{path}") as stream:
+                bodies.append(stream.read())
+        return pa.array(bodies, pa.binary())
 
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, index.count() // _PAGES_PER_SUBFOLDER)
+    return index.repartition(tasks, "page_no").select(
+        "page_no",
+        "fetched_at",
+        content(_path_in_folder()).cast("string").alias("body"),
+        page_file_name().alias("file_name"),
+    )
 
-def has_page_table(spark: SparkSession, source: str) -> bool:
-    return exists(spark, table_path(spark, source, FEED_PAGES))
 
+def _write(pieces: DataFrame, folder: str) -> None:
+    task = partial(_write_files, qualified(pieces.sparkSession, folder))
+    pieces.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()
 
-def read_pages(spark: SparkSession, source: str) -> DataFrame:
-    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files."""
-    if has_page_table(spark, source):
-        return read_table(spark, source, FEED_PAGES)
-    return read_page_files(spark, source).select(*FEED_PAGES.columns)
 
+def _write_files(folder: str, batches: Batches) -> Batches:
+    """Write runs of `(path, piece, ends_file)` rows, holding one batch in memory at a time.
 
-def read_distinct_pages(spark: SparkSession, source: str) -> DataFrame:
-    """`read_pages` with one row per page. Rows with the same number are taken to be copies."""
-    return read_pages(spark, source).dropDuplicates(["page_no"])
+    A file gets its name only once it is whole, so a lost or repeated task leaves no half page.
+    """
+    files, root = _open_folder(folder)
+    written, subfolders, stream = set(), set(), None
+    for batch in batches:
+        for path, piece, ends_file in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
+            if path in written:
+                continue
+            if stream is None:
+                subfolder = posixpath.dirname(f"{root}/{path}")
+                if subfolder not in subfolders:
+                    files.create_dir(subfolder)
+                    subfolders.add(subfolder)
+                draft = f"{subfolder}/.{uuid4().hex}"
+                stream = files.open_output_stream(draft)
+            if piece.is_valid:
+                stream.write(piece.as_buffer())
+            if ends_file:
+                stream.close()
+                files.move(draft, f"{root}/{path}")
+                written.add(path)
+                stream = None
+    yield pa.record_batch({"files": [len(written)]})

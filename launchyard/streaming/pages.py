@@ -13,7 +13,7 @@ from launchyard.plans.append import SAMPLE_ATTRIBUTES
 from launchyard.plans.paged import load_pages
 from launchyard.plans.views import publish_views
 from launchyard.session import overriding
-from launchyard.sources.page_files import as_pages, stream_page_files
+from launchyard.sources.page_files import pages_of_batch, stream_page_files
 from launchyard.sources.tables import has_few_splits, read_table
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.runner import StreamJob, follow_table
@@ -40,7 +40,7 @@ def ingest_pages(
     """Load a folder's page files in micro-batches, carrying on from the saved progress."""
 
     def on_batch(files: DataFrame, _: int) -> None:
-        load_pages(warehouse, as_pages(files, landing_dir))
+        load_pages(warehouse, pages_of_batch(files, landing_dir))
 
     spark = warehouse.spark
     with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):

@@ -13,11 +13,11 @@ from tests.support.compare import assert_rows, tuples
 
 def test_columns_and_types_are_inferred_over_all_pages(spark, data):
     first = {"n": 1, "x": 1, "big": 2**60, "on": True, "a": {"b": {"c": "deep"}}, "m": {"id": 1}}
-    second = {"n": "", "x": 2.5, "big": 0.5, "list": [1, {"k": "星"}], "m": "none", "N": None}
+    second = {"n": "", "x": 2.5, "big": 0.5, "list": [1, {"k": "星"}], "m": "none", "O": None}
     pages = [page(1, [first, 7]), page(2, [second]), page(2, [second]), raw_page(3, "{")]
     wide = flatten_all_fields(spark, data(feed_pages=pages))
     assert dict(wide.dtypes[2:]) == {
-        "N": "string",
+        "O": "string",
         "a.b.c": "string",
         "big": "string",
         "list": "string",
@@ -39,9 +39,11 @@ def test_columns_and_types_are_inferred_over_all_pages(spark, data):
 
 def test_paths_that_get_no_column_are_kept_in_a_map(spark, data):
     records = [{"common": 1, "position": "top", "rare": {str(n): n}} for n in range(3)]
-    wide = flatten_all_fields(spark, data(feed_pages=[page(1, records)]), max_columns=2)
-    assert tuples(wide.orderBy("position")) == [
-        (1, n + 1, 1, {"position": "top", f"rare.{n}": str(n)}) for n in range(3)
+    pages = [page(1, records), page(2, [{"COMMON": 2}] * 2)]
+    wide = flatten_all_fields(spark, data(feed_pages=pages), max_columns=3)
+    assert tuples(wide.orderBy("page_no", "position")) == [
+        *((1, n + 1, 1, {"position": "top", f"rare.{n}": str(n)}) for n in range(3)),
+        *((2, position, None, {"COMMON": "2"}) for position in (1, 2)),
     ]
 
 

@@ -18,7 +18,7 @@ from launchyard.model import LAUNCH_RECORDS, MISSIONS
 from launchyard.plans.entities import load_missions
 from launchyard.plans.refresh import restore_from_archive
 from launchyard.session import overriding
-from launchyard.sources.page_files import read_pages
+from launchyard.sources.page_files import read_pages, write_page_pieces
 from launchyard.sources.tables import read_table
 from tests.support.builders import land, local, raw_page, record
 from tests.support.compare import assert_rows, tuples
@@ -65,6 +65,26 @@ def test_pages_come_back_with_their_arrival_times(spark, data, warehouse, broadc
         )
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_range_of_pages_opens_no_other_file(spark, data, warehouse, broadcast_limit):
+    folder = back_up(warehouse, read_pages(spark, data(feed_pages=PAGES)))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pages = read_pages(spark, folder)
+        next(local(folder).rglob("ids_101-200.json")).unlink()
+        assert len(pages.where("page_no BETWEEN 0 AND 1").collect()) == 2
+
+
+def test_a_write_that_breaks_off_leaves_no_half_page_and_can_run_again(spark, tmp_path):
+    pieces = spark.range(3, numPartitions=1).selectExpr(
+        "1L AS page_no", "id", "string(id) AS piece", "id = 2 AS ends_file"
+    )
+    write_page_pieces(pieces.where("id < 2"), "id", str(tmp_path))
+    assert files_in(str(tmp_path)) == {}
+    for _ in range(2):
+        write_page_pieces(pieces, "id", str(tmp_path))
+        assert files_in(str(tmp_path)) == {"ids_1-100.json": b"012"}
+
+
 def test_a_crawlers_folder_needs_no_index(spark, tmp_path):
     pages = [raw_page(11, "late"), raw_page(2, "", datetime(2026, 3, 8, 2, 30))]
     land(tmp_path, pages[:1])

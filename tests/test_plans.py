@@ -5,7 +5,7 @@ import re
 import pytest
 
 from launchyard.feed.crawl import flatten_records, scan_pages
-from launchyard.feed.pages import validate
+from launchyard.feed.pages import flatten, validate
 from launchyard.feed.records import clean_records
 from launchyard.model import LAUNCH_RECORDS, LOCATIONS
 from launchyard.plans.entities import dimension_rows
@@ -54,6 +54,8 @@ def test_a_filter_on_the_verdict_does_not_parse_pages_again(spark, sample_dir, p
     filtered = checked.where("reason IS NULL AND records > 0")
     assert plan(filtered).count("from_json") == plan(checked).count("from_json")
     assert "Exchange" not in plan(filtered)
+    flat = flatten(read_pages(spark, sample_dir))
+    assert plan(flat).count("from_json") == plan(checked).count("from_json")
 
 
 @pytest.mark.parametrize(
