@@ -9,6 +9,9 @@ from launchyard.feed.pages import RECORD_TYPE
 from launchyard.feed.records import without_copies
 from launchyard.functions.paging import first_ordinal, last_ordinal
 from launchyard.model import LAUNCH_RECORDS, RECORD
+from launchyard.operators.ordered import numbered
+from launchyard.operators.skew import lookup
+from launchyard.sources.folders import Scratch
 from launchyard.sources.page_files import (
     read_page_files,
     read_pages,
@@ -75,19 +78,21 @@ def read_export(
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    in_file = Window.partitionBy("file_name").orderBy("file_block_start", "line")
-    opening = F.first("value").over(in_file)
-    return (
-        lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
-        .withColumn("line", F.monotonically_increasing_id())
-        .where("value <> ']}'")
-        .select(
-            "file_name",
-            (F.row_number().over(in_file) - 1).alias("position"),
-            F.regexp_extract(opening, r"\d+", 0).cast("bigint").alias("feed_count"),
-            F.from_json("value", RECORD_TYPE).alias("record"),
-        )
-        .where("position > 0")
+    placed = lines.where("value <> ']}'").selectExpr(
+        "value",
+        "_metadata.file_name",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS id) AS place",
+    )
+    counted = numbered(placed, ["file_name", "place"], "line", Scratch(lines.sparkSession))
+    is_opening = F.col("value").startswith('{"count"')
+    openings = counted.where(is_opening).selectExpr(
+        "file_name", "line AS first_line", "bigint(regexp_substr(value, '[0-9]+')) AS feed_count"
+    )
+    return lookup(counted.where(~is_opening), openings, ["file_name"], spread_by="line").select(
+        "file_name",
+        F.expr("int(line - first_line) AS position"),
+        "feed_count",
+        F.from_json("value", RECORD_TYPE).alias("record"),
     )
 
 

@@ -45,10 +45,12 @@ def unseen_launches(records: DataFrame, stored: DataFrame) -> DataFrame:
     """`launch_facts` for each record that was not loaded before, even if it repeats a launch.
 
     Ordinals start again with each crawl, so a record is recognised by its ordinal together with
-    the time at which it was fetched.
+    the time at which it was fetched. Launches from before the batch thus stay out of the join.
     """
+    earliest = records.agg(F.min("last_updated_db")).scalar()
+    since = stored.where(F.col("last_updated_db") >= earliest)
     facts = launch_facts(records).distinct()
-    return facts.join(stored, [SOURCE_SEQ, "last_updated_db"], "left_anti")
+    return facts.join(since, [SOURCE_SEQ, "last_updated_db"], "left_anti")
 
 
 def launches_by_ordinal(records: DataFrame) -> DataFrame:
@@ -75,15 +77,20 @@ def replace_table(warehouse: Warehouse, table: Table, records: DataFrame, scratc
     warehouse.replace(table, rows)
 
 
-def add_to_table(warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch) -> None:
-    """Append the keys or launches that a star table does not hold yet. Stored rows never change."""
+def rows_to_add(
+    warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The keys or launches among the records that a star table does not hold yet."""
     stored = warehouse.read_traced(table)
     if table is LAUNCHES:
         unseen = unseen_launches(records, stored)
-        rows = launches_in_series(unseen, scratch, after=greatest_launch_id(stored))
-    else:
-        rows = dimension_rows(records, table).join(stored, table.key, "left_anti")
-    warehouse.append(table, rows)
+        return launches_in_series(unseen, scratch, after=greatest_launch_id(stored))
+    return dimension_rows(records, table).join(stored, table.key, "left_anti")
+
+
+def add_to_table(warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch) -> None:
+    """Append `rows_to_add`. Stored rows never change."""
+    warehouse.append(table, rows_to_add(warehouse, table, records, scratch))
 
 
 def load_table(warehouse: Warehouse, table: Table, data_dir: str, mode: Mode) -> DataFrame:

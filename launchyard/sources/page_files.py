@@ -29,7 +29,7 @@ from launchyard.sources.tables import KEEP_LATE_FILES, fits_broadcast, read_tabl
 
 # About 200 MB of pages: a fair share for one task, and few enough entries for any file system.
 _PAGES_PER_SUBFOLDER = 2_000
-_INDEX = "_index"
+_INDEX = "_index/pages"
 _INDEX_SCHEMA = "page_no bigint, fetched_at timestamp_ntz"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

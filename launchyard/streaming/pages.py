@@ -74,10 +74,10 @@ def stream_feed_health(
     A page shrinks to a few numbers before copies are dropped. There is no watermark, since a copy
     or a late page may come at any time; the state is one number per page.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, cores = Warehouse(spark, warehouse_dir), spark.sparkContext.defaultParallelism
     job, pages = follow_table(warehouse, FEED_HEALTH.name, data_dir, FEED_PAGES, every)
     if has_few_splits(read_table(spark, data_dir, FEED_PAGES)):
-        pages = pages.repartition(spark.sparkContext.defaultParallelism)
+        pages = pages.repartition(cores)
     hourly = (
         validate(pages)
         .select("page_no", "fetched_at", "records", "faulty_records")
@@ -94,5 +94,7 @@ def stream_feed_health(
     def on_batch(all_hours: DataFrame, _: int) -> None:
         warehouse.replace(FEED_HEALTH, all_hours)
 
-    job.run(hourly, on_batch, mode="complete")
+    # Every state partition is committed in every batch, and this little state needs few of them.
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        job.run(hourly, on_batch, mode="complete")
     return warehouse.read(FEED_HEALTH)

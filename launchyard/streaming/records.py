@@ -57,6 +57,12 @@ def _first_mentions(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["mission_id"], ["first_seq"], records=F.sum("records"))
 
 
+def _unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Ordinals mostly rise from batch to batch, so their range rules out most files of `seen`."""
+    lowest, highest = records.agg(F.min("seq"), F.max("seq")).first()
+    return records.join(seen.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+
+
 def _count_by_year(states: DataFrame, sign: int) -> DataFrame:
     counts = states.groupBy(launch_year()).agg(
         *outcome_counts(), F.count_if(~is_completed()).alias("other_launches")
@@ -126,8 +132,7 @@ def stream_new_missions(
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            unseen = without_copies(records).join(seen.read(before=batch_id), "seq", "left_anti")
-            fresh = scratch.keep(unseen)
+            fresh = _unseen(scratch.keep(without_copies(records)), seen.read(before=batch_id))
             mentions = _first_mentions(fresh.selectExpr("*", "seq AS first_seq", "1L AS records"))
             stored = read_table(spark, data_dir, MISSIONS)
             unknown = mentions.join(stored, "mission_id", "left_anti")
