@@ -92,7 +92,7 @@ def screen_pages(pages: DataFrame, scratch: Scratch) -> ScreenedPages:
     return ScreenedPages(
         records=staged.where("seq IS NOT NULL").drop(*carried),
         rejected=staged.where("reason IS NOT NULL").select(*REJECTED_PAGES.columns),
-        verdicts=staged.where("index IS NULL OR index = 0").select("page_no", "reason"),
+        verdicts=staged.where("coalesce(index, 0) = 0").select("page_no", "fetched_at", "reason"),
     )
 
 
@@ -116,7 +116,8 @@ def reject_bad_pages(
     One pass writes the pages whole to the `accepted=true` and `accepted=false` folders of the
     `screened_pages` table.
     """
-    judged = validate(read_distinct_pages(spark, source)).selectExpr("*", "reason IS NULL accepted")
+    checked = validate(read_distinct_pages(spark, source))
+    judged = checked.withColumn("accepted", F.col("reason").isNull())
     written = Warehouse(spark, warehouse_dir).replace(
         SCREENED_PAGES, judged.select(*SCREENED_PAGES.columns), partition_by="accepted"
     )

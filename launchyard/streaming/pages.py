@@ -10,13 +10,13 @@ from launchyard.functions.clock import start_of_hour
 from launchyard.model import FEED_PAGES, Table
 from launchyard.operators.star import launches_with
 from launchyard.plans.append import SAMPLE_ATTRIBUTES
-from launchyard.plans.paged import load_pages
+from launchyard.plans.paged import load_pages, settle_late_rows
 from launchyard.plans.views import publish_views
 from launchyard.session import overriding
 from launchyard.sources.page_files import pages_of_batch, stream_page_files
 from launchyard.sources.tables import has_few_splits, read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import StreamJob, follow_table
+from launchyard.streaming.runner import REWRITE_EVERY, StreamJob, follow_table
 
 FEED_HEALTH = Table.of(
     "live_feed_health",
@@ -39,13 +39,16 @@ def ingest_pages(
 ) -> None:
     """Load a folder's page files in micro-batches, carrying on from the saved progress."""
 
-    def on_batch(files: DataFrame, _: int) -> None:
+    def on_batch(files: DataFrame, batch_id: int) -> None:
         load_pages(warehouse, pages_of_batch(files, landing_dir))
+        if (batch_id + 1) % REWRITE_EVERY == 0:
+            settle_late_rows(warehouse)
 
     spark = warehouse.spark
     with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         stream = stream_page_files(spark, landing_dir, pages_per_batch)
         StreamJob(warehouse, "ingest", landing_dir, every).run(stream, on_batch)
+    settle_late_rows(warehouse)
 
 
 def stream_ingest(
@@ -95,6 +98,5 @@ def stream_feed_health(
         warehouse.replace(FEED_HEALTH, all_hours)
 
     # Every state partition is committed in every batch, and this little state needs few of them.
-    with overriding(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-        job.run(hourly, on_batch, mode="complete")
+    job.run(hourly, on_batch, "complete", {"spark.sql.shuffle.partitions": str(cores)})
     return warehouse.read(FEED_HEALTH)

@@ -15,7 +15,7 @@ from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import LiveTable, follow_table
+from launchyard.streaming.runner import REWRITE_EVERY, LiveTable, follow_table
 
 LAUNCH_STATES = Table.of(
     "live_launch_states",
@@ -38,19 +38,17 @@ YEARLY_COUNTS = Table.of(
 NEW_MISSIONS = MISSIONS.extended("live_new_missions", first_seq="bigint", records="bigint")
 SEEN_RECORDS = Table.of("live_new_missions_seen", seq="bigint")
 
-# Tables that grow with the feed are rewritten whole once in this many batches.
-_REWRITE_EVERY = 32
 _OUTCOMES = YEARLY_COUNTS.columns[1:]
 
 
 def launch_states(warehouse: Warehouse) -> LiveTable:
     """The table that `stream_latest_launch_state` keeps."""
-    return LiveTable(warehouse, LAUNCH_STATES, newest_versions, _REWRITE_EVERY)
+    return LiveTable(warehouse, LAUNCH_STATES, newest_versions, REWRITE_EVERY)
 
 
 def new_missions(warehouse: Warehouse) -> LiveTable:
     """The table that `stream_new_missions` keeps."""
-    return LiveTable(warehouse, NEW_MISSIONS, _first_mentions, _REWRITE_EVERY)
+    return LiveTable(warehouse, NEW_MISSIONS, _first_mentions, REWRITE_EVERY)
 
 
 def _first_mentions(rows: DataFrame) -> DataFrame:
@@ -97,7 +95,7 @@ def stream_launches_per_year(
     For the launches that a batch mentions, the counted state is taken out and the newest put in.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    states = LiveTable(warehouse, COUNTED_STATES, newest_versions, _REWRITE_EVERY)
+    states = LiveTable(warehouse, COUNTED_STATES, newest_versions, REWRITE_EVERY)
     counts = LiveTable(warehouse, YEARLY_COUNTS, _add_up_years)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
@@ -128,7 +126,7 @@ def stream_new_missions(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     missions = new_missions(warehouse)
-    seen = LiveTable(warehouse, SEEN_RECORDS, lambda rows: rows, _REWRITE_EVERY)
+    seen = LiveTable(warehouse, SEEN_RECORDS, lambda rows: rows, REWRITE_EVERY)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from launchyard.model import Table
+from launchyard.session import overriding
 from launchyard.sources.folders import Version, VersionedFolder, exists, path_digest
 from launchyard.sources.tables import empty_table, stream_table, table_path
 from launchyard.sources.warehouse import Warehouse
 
+# A table that grows with the feed is rewritten whole only once in this many batches.
+REWRITE_EVERY = 32
+
 
 class StreamJob:
     """A stream over one source path, whose progress the warehouse saves under the job's name.
@@ -29,10 +33,16 @@ class StreamJob:
             raise ValueError(f"{name} has followed another source than {source}. Use a new folder.")
 
     def run(
-        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        on_batch: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
+        """Hand each micro-batch and its number to `on_batch`. `settings` apply to this run only."""
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**self._trigger)
-        query = writer.start(outputMode=mode, checkpointLocation=self._progress)
+        with overriding(stream.sparkSession, settings or {}):
+            query = writer.start(outputMode=mode, checkpointLocation=self._progress)
         try:
             query.awaitTermination()
         finally:

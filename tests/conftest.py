@@ -6,7 +6,7 @@ import pytest
 from launchyard.session import build_session, overriding
 from launchyard.sources.folders import Scratch
 from launchyard.sources.warehouse import Warehouse
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import AS_IF_LARGE, awkward_tables
 from tests.support.builders import write_data
 
 
@@ -30,12 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small input take the paths of a large one: no broadcasts, and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overriding(spark, settings):
+    with overriding(spark, AS_IF_LARGE):
         yield
 
 

@@ -11,6 +11,12 @@ from datetime import datetime, timedelta
 from launchyard.model import DIMENSIONS
 from tests.support.builders import entry, link_to, page, raw_page, record
 
+# Settings that make small input take the paths of a large one: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TEXTS = [None, "Alpha", "ALPHA", "Alpha ", " ", "Ünï 星 🚀", 'a "b"\\\r\n\tc', "￮"]
 _COUNTRIES = [None, "XAA", "xaa", "XAA ", "XBB"]
 _STATUSES = [3, 3, 3, 3, 4, 7, 1, 2]

@@ -76,7 +76,9 @@ def add_rows(folder, name, rows):
     )
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / f"{uuid4().hex}.parquet")
+    draft = table_folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    draft.rename(table_folder / f"{uuid4().hex}.parquet")
 
 
 def write_data(folder, **tables):

@@ -1,13 +1,17 @@
 """Every job whose result SQL can state gives that result, on ordinary, awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from launchyard.jobs import JOBS
 from launchyard.model import FEED_PAGES
+from launchyard.session import overriding
+from launchyard.sources.folders import Scratch
 from launchyard.sources.page_files import write_page_files
 from launchyard.sources.tables import read_table
+from tests.support.awkward import AS_IF_LARGE
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -18,24 +22,25 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, data_dir, tmp_path):
+def compare(spark, name, data_dir):
     source = data_dir
     if name == "stream_ingest":
-        source = str(tmp_path / "landing")
+        source = Scratch(spark).path("landing")
         write_page_files(read_table(spark, data_dir, FEED_PAGES), source)
     assert_matches_sql(JOBS[name](spark, source), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, name, sample_dir, tmp_path):
-    check(spark, name, sample_dir, tmp_path)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_without_broadcasts(spark, name, awkward_dir, as_if_large, tmp_path):
-    check(spark, name, awkward_dir, tmp_path)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Each selected job's comparison. Such small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    settings = AS_IF_LARGE if request.param == "awkward_dir" else {}
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with overriding(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, name, empty_dir, tmp_path):
-    check(spark, name, empty_dir, tmp_path)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

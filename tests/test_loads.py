@@ -102,6 +102,21 @@ def test_a_stream_of_late_and_repeated_pages_ends_like_a_refresh(spark, warehous
     assert_crawl_is_loaded(warehouse)
 
 
+def test_pages_that_are_fetched_again_mend_a_load(spark, warehouse, tmp_path):
+    first_try = [raw_page(1, '{"detail": "busy"}'), page(2, [entry()])]
+    second_try = [
+        page(1, [entry(rocket_family="Earlier")], datetime(2026, 4, 1)),
+        page(2, [entry(), entry()], datetime(2026, 4, 1)),
+    ]
+    for pages in (first_try, second_try):
+        report = load_in_batches(spark, land(tmp_path / "landing", pages), warehouse.root, 1)
+    assert_rows(
+        report.select("page_no", "outcome", "launches", "new_rockets"),
+        [(1, "loaded", 1, 1), (2, "loaded", 2, 0)],
+    )
+    assert tuples(warehouse.read(ROCKETS), "rocket_family") == [("Earlier",)]
+
+
 def test_pages_are_not_mistaken_for_launches_with_serial_ids(spark, data, warehouse):
     load_launches(spark, data(launch_records=[record(50)]), warehouse.root)
     with pytest.raises(Exception, match="serial ids"):

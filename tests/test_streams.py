@@ -1,5 +1,8 @@
 """Streams end with the same result whatever the batches, their order and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from launchyard.functions.outcomes import sums
@@ -10,6 +13,7 @@ from launchyard.streaming import equivalent_sql
 from launchyard.streaming.launches import stream_family_stats, stream_leading_country
 from launchyard.streaming.pages import stream_feed_health
 from launchyard.streaming.records import (
+    launch_states,
     stream_latest_launch_state,
     stream_launches_per_year,
     stream_new_missions,
@@ -45,11 +49,11 @@ def test_a_moved_launch_leaves_its_old_year_and_an_older_version_does_not_move_i
     spark, data, warehouse
 ):
     def version(seq, day, year, status_id):
-        updated, time = f"2020-01-0{day}T00:00:00", f"{year}-01-01T00:00:00"
+        updated, planned = f"2020-01-0{day}T00:00:00", f"{year}-01-01T00:00:00"
         add_rows(
             folder,
             "launch_records",
-            [record(seq, last_updated_api=updated, launch_time=time, status_id=status_id)],
+            [record(seq, last_updated_api=updated, launch_time=planned, status_id=status_id)],
         )
         return tuples(stream_launches_per_year(spark, folder, warehouse.root))
 
@@ -59,6 +63,27 @@ def test_a_moved_launch_leaves_its_old_year_and_an_older_version_does_not_move_i
     assert version(seq=3, day=1, year=2019, status_id=4) == [(2021, 1, 0, 0)]
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, data, warehouse):
+    def wait_for(launches):
+        deadline = time.monotonic() + 120
+        while launch_states(warehouse).read().count() != launches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = data(launch_records=[record(1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_latest_launch_state, spark, folder, warehouse.root, "1 second")
+        try:
+            wait_for(1)
+            add_rows(folder, "launch_records", [record(2, launch_name="Another")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_stream_follows_appends_but_refuses_a_rewritten_table(spark, data, warehouse):
     for seq in (1, 2):
         incremental_append(spark, data(launch_records=[record(seq)]), warehouse.root)
