@@ -61,7 +61,8 @@ def train(launches: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, launches: DataFrame) -> DataFrame:
     """`(launch_id, failed, failure_probability)` for `launch_traits` rows."""
-    probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
+    # Later digits would vary from run to run with the order in which tasks finish.
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("failure_probability")
     return model.transform(launches).select("launch_id", "failed", probability)
 
 

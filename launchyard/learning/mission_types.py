@@ -23,6 +23,9 @@ TYPED_MISSIONS = MISSIONS.extended(
 _WORD_SLOTS = 2**14
 _MOST_TYPES = 256
 
+_FOLDS = 2
+_FEWEST_EXAMPLES = 100
+
 
 def _with_features(missions: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "mission_name", "mission_description"))
@@ -32,38 +35,43 @@ def _with_features(missions: DataFrame) -> DataFrame:
     return hashing.setBinary(True).transform(missions.withColumn("terms", terms))
 
 
-def _fit(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a softmax regression. Its lasso share drops the many words that say nothing."""
-    examples = examples.select("label", "features").persist()
+def _fit_without(examples: DataFrame, fold: int) -> tuple[LogisticRegressionModel, int]:
+    """A softmax regression on the other folds, and how many of this fold's labels it gets right."""
+    # The penalty's lasso share drops the many words that say nothing about the type.
+    regression = LogisticRegression(regParam=0.1, elasticNetParam=0.1, maxIter=10)
+    model = regression.fit(examples.where(f"fold <> {fold}"))
+    held_out = model.transform(examples.where(f"fold = {fold}"))
+    return model, held_out.where("prediction = label").count()
+
+
+def predict_types(missions: DataFrame) -> DataFrame:
+    """Add `predicted_type`, which never comes from a model that was trained on that mission.
+
+    If too few missions have a type, or the models do no better on held-out missions than naming
+    the commonest type would, that type is the prediction.
+    """
+    typed = missions.where("type IS NOT NULL")
+    counts = dict(typed.groupBy("type").count().orderBy(F.desc("count"), "type").take(_MOST_TYPES))
+    commonest = next(iter(counts), None)
+    by_majority = missions.withColumn("predicted_type", F.lit(commonest).cast("string"))
+    if len(counts) < 2 or sum(counts.values()) < _FEWEST_EXAMPLES:
+        return by_majority
+
+    types = F.lit(list(counts))
+    in_folds = on_all_cores(missions).selectExpr("*", f"pmod(hash(mission_id), {_FOLDS}) AS fold")
+    prepared = _with_features(in_folds)
+    label = (F.array_position(types, F.col("type")) - 1.0).alias("label")
+    examples = prepared.select("fold", label, "features").where("label >= 0").persist()
     try:
-        return LogisticRegression(regParam=0.1, elasticNetParam=0.1, maxIter=10).fit(examples)
+        fits = [partial(_fit_without, examples, fold) for fold in range(_FOLDS)]
+        models, hits = zip(*side_by_side(missions.sparkSession, fits))
     finally:
         examples.unpersist()
-
-
-def _predict_fold(missions: DataFrame, fold: int) -> DataFrame:
-    """Predict one fold's missions with a model of the typed missions in the other folds."""
-    held_out = missions.where(F.col("fold") == fold)
-    training = missions.where(F.col("fold") != fold).where("type IS NOT NULL")
-    commonest = training.groupBy("type").count().orderBy(F.desc("count"), "type").take(_MOST_TYPES)
-    if len(commonest) < 2:
-        only_type = commonest[0].type if commonest else None
-        return held_out.withColumn("predicted_type", F.lit(only_type).cast("string"))
-    types = F.lit([row.type for row in commonest])
-    labelled = training.withColumn("label", F.array_position(types, F.col("type")) - 1.0)
-    predicted = F.get(types, F.col("prediction").cast("int"))
-    model = _fit(labelled.where("label >= 0"))
-    return model.transform(held_out).withColumn("predicted_type", predicted)
-
-
-def predict_types(missions: DataFrame, folds: int = 2) -> DataFrame:
-    """Add `predicted_type`, which never comes from a model that was trained on that mission."""
-    fold = F.pmod(F.xxhash64("mission_id"), F.lit(folds))
-    prepared = _with_features(on_all_cores(missions).withColumn("fold", fold))
-    parts = side_by_side(
-        missions.sparkSession, [partial(_predict_fold, prepared, index) for index in range(folds)]
-    )
-    return union_all(part.select(*missions.columns, "predicted_type") for part in parts)
+    if sum(hits) <= counts[commonest]:
+        return by_majority
+    scored = union_all(m.transform(prepared.where(f"fold = {n}")) for n, m in enumerate(models))
+    predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
+    return scored.select(*missions.columns, predicted)
 
 
 def classify_mission_type(

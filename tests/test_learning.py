@@ -2,10 +2,12 @@
 
 import math
 import random
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from launchyard.learning.failure_odds import failure_trend_model, fit_log_odds
@@ -109,6 +111,20 @@ def test_mission_types_are_learned_and_filled_in(spark, sample_dir, warehouse):
     assert filled.join(missions, "type", "left_semi").count() == missions.count()
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_thousand_examples_suffice_and_useless_text_does_no_harm(
+    spark, sample_dir, data, shuffled
+):
+    missions = pq.read_table(f"{sample_dir}/missions.parquet").to_pylist()
+    missions = [mission for mission in missions if mission["type"]][:1000]
+    types = [mission["type"] for mission in missions]
+    if shuffled:
+        random.Random(0).shuffle(types)
+    folder = data(missions=[mission | {"type": kind} for mission, kind in zip(missions, types)])
+    least = max(Counter(types).values()) / len(types) if shuffled else 0.85
+    assert accuracy(classify_mission_type(spark, folder)) >= least
+
+
 def test_no_mission_is_predicted_by_a_model_that_saw_it(spark, data):
     # Types are random and each description is unique, so only memory could beat a coin toss.
     pick = random.Random(0)
@@ -123,7 +139,10 @@ def test_no_mission_is_predicted_by_a_model_that_saw_it(spark, data):
     assert accuracy(classify_mission_type(spark, data(missions=missions))) < 0.62
 
 
-@pytest.mark.parametrize("types", [[], [None], ["Only"] * 20 + [None], [*"ABCDEFGH"] * 3 + [None]])
+@pytest.mark.parametrize(
+    "types",
+    [[], [None], ["Only"] * 20 + [None], [*"ABCDEFGH"] * 3 + [None], ["Most"] * 200 + ["One"]],
+)
 def test_missions_without_any_text(spark, data, types):
     folder = data(missions=[{"mission_id": n, "type": kind} for n, kind in enumerate(types)])
     rows = classify_mission_type(spark, folder).orderBy("mission_id").collect()
