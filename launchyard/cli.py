@@ -18,6 +18,10 @@ from launchyard.sources.warehouse import Warehouse
 
 # A job's parameters of other types, such as connection settings, are given with --conf.
 _OPTION_TYPES = {int: int, float: float, str | None: str}
+_OPTION_HINTS = {
+    "warehouse_dir": "where to keep what the job writes; without it, the run is a trial",
+    "every": "keep running, and look for new input at this interval, such as '5 minutes'",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,5 +94,6 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], description=about, **layout)
         command.add_argument("input", help="the folder to read")
         for option, keywords in _options(job).items():
-            command.add_argument(f"--{option.replace('_', '-')}", **keywords)
+            hint = _OPTION_HINTS.get(option, "default: %(default)s")
+            command.add_argument(f"--{option.replace('_', '-')}", help=hint, **keywords)
     return parser

@@ -25,6 +25,7 @@ from launchyard.sources.tables import on_all_cores
 MAX_COLUMNS = 1_000
 
 _OWN_COLUMNS = ("page_no", "position", "other_fields")
+_UNFILLED = (None, "")
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
@@ -45,19 +46,23 @@ def _pages(batches: Batches) -> Iterator[tuple[int, list[dict[str, Any]]]]:
 
 
 def _leaves(record: Any) -> dict[str, Any]:
-    leaves, pending = {}, [("", record)] if isinstance(record, dict) else []
-    for prefix, members in pending:
+    leaves = {}
+    pending = [("", record)] if isinstance(record, dict) else []
+    while pending:
+        prefix, members = pending.pop()
         for key, value in members.items():
-            if type(value) is dict:
-                pending.append((f"{prefix}{key}.", value))
-            elif leaves.setdefault(path := prefix + key, value) in (None, ""):
-                # Keys with dots can give one path twice. The filled value is the one to keep.
+            path = prefix + key
+            if isinstance(value, dict):
+                pending.append((f"{path}.", value))
+            # Keys with dots can give one path twice. A filled value is then the one to keep.
+            elif leaves.get(path) in _UNFILLED:
                 leaves[path] = value
     return leaves
 
 
 def _kind(value: Any) -> str:
-    if value is None or value == "":
+    """The value's Python type, except that integers are told apart by what can hold them."""
+    if value in _UNFILLED:
         return "missing"
     if type(value) is int and abs(value) > _LARGEST_EXACT_DOUBLE:
         return "long" if value.bit_length() < 64 else "str"
@@ -68,9 +73,7 @@ def _text(value: Any) -> bytes | None:
     """A value as UTF-8. Half a surrogate pair, which JSON can spell, becomes '?' as in Spark."""
     if value is None:
         return None
-    if type(value) is int:
-        return b"%d" % value
-    text = value if type(value) is str else json.dumps(value, ensure_ascii=False)
+    text = str(value) if type(value) in (str, int) else json.dumps(value, ensure_ascii=False)
     return text.encode(errors="replace")
 
 

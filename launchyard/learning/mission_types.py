@@ -19,7 +19,8 @@ TYPED_MISSIONS = MISSIONS.extended(
     "typed_missions", type_is_predicted="boolean", predicted_type="string"
 )
 
-# The model has one weight per word slot and type. These two bounds keep it under 35 MB.
+# The model has one weight per word slot and type. These two bounds keep it under 35 MB. A
+# mission of a type rarer than that keeps it, but such a type is never predicted.
 _WORD_SLOTS = 2**14
 _MOST_TYPES = 256
 

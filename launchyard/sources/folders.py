@@ -116,13 +116,20 @@ class VersionedFolder:
         newest = self.newest()
         return newest.path if newest else None
 
-    @contextmanager
-    def next_version(self, number: int | None = None) -> Iterator[str]:
-        """Give the path to write. It becomes current if the block ends without an error."""
+    def draft(self, number: int | None = None) -> str:
+        """A path at which to write the next version. Readers ignore it until it is completed."""
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 0
-        path = f"{self._root}/v{number:0{_VERSION_DIGITS}d}-{uuid4().hex[:8]}"
-        yield path
-        files, marker = _locate(self._spark, f"{path}/{_COMPLETE}")
+        return f"{self._root}/v{number:0{_VERSION_DIGITS}d}-{uuid4().hex[:8]}"
+
+    def complete(self, draft: str) -> None:
+        files, marker = _locate(self._spark, f"{draft}/{_COMPLETE}")
         files.create(marker, False).close()
+
+    @contextmanager
+    def next_version(self, number: int | None = None) -> Iterator[str]:
+        """Give a draft to write. It becomes current if the block ends without an error."""
+        path = self.draft(number)
+        yield path
+        self.complete(path)

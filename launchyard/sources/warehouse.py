@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,31 +76,31 @@ class Warehouse:
         and returned, but other readers do not see them. If `verify` raises on the written rows,
         the old table stays.
         """
-        with self.versions(table.name).next_version() as folder:
-            rows.write.parquet(folder, partitionBy=partition_by)
-            written = self.spark.read.schema(rows.schema).parquet(folder)
-            if verify:
-                verify(written)
-        self._recreate(table, folder)
+        draft = self.versions(table.name).draft()
+        rows.write.parquet(draft, partitionBy=partition_by)
+        written = self.spark.read.schema(rows.schema).parquet(draft)
+        if verify:
+            verify(written)
+        self._switch_to(table, draft)
         return written
 
-    def replace_together(self, *waves: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables, none of them before all have been written.
+    @contextmanager
+    def replacing(self) -> Iterator[Callable[[Mapping[Table, DataFrame]], None]]:
+        """Give a function that writes new contents for several tables side by side.
 
-        The tables of one wave are written side by side. Waves are written, and then take effect,
-        in the order given.
+        The old tables stay in use until the block ends without an error. They are then replaced in
+        the order in which they were written.
         """
-        tables = [table for wave in waves for table in wave]
-        with ExitStack() as pending:
-            folders = {
-                table: pending.enter_context(self.versions(table.name).next_version())
-                for table in reversed(tables)
-            }
-            for wave in waves:
-                writes = [partial(wave[table].write.parquet, folders[table]) for table in wave]
-                side_by_side(self.spark, writes)
-        for table in tables:
-            self._recreate(table, folders[table])
+        drafts: dict[Table, str] = {}
+
+        def write(contents: Mapping[Table, DataFrame]) -> None:
+            drafts.update({table: self.versions(table.name).draft() for table in contents})
+            writes = [partial(contents[table].write.parquet, drafts[table]) for table in contents]
+            side_by_side(self.spark, writes)
+
+        yield write
+        for table, draft in drafts.items():
+            self._switch_to(table, draft)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if there is none."""
@@ -126,7 +126,7 @@ class Warehouse:
             if folder is None:
                 self.replace(table, empty_table(self.spark, table))
             else:
-                self._recreate(table, folder)
+                self._create_table(table, folder)
         return name
 
     def _read(self, folder: str | None, table: Table) -> DataFrame:
@@ -134,20 +134,26 @@ class Warehouse:
             return empty_table(self.spark, table)
         return self.spark.read.schema(table.schema).parquet(folder)
 
-    def _recreate(self, table: Table, folder: str) -> None:
-        """Drop a star table's catalog entry and create it anew over `folder`."""
-        if table not in STAR:
-            return
-        catalog, name = self.spark.catalog, self.name_of(table.name)
-        if not catalog.databaseExists(f"`{self.database}`"):
+    def _switch_to(self, table: Table, draft: str) -> None:
+        self.versions(table.name).complete(draft)
+        if table in STAR:
+            self._drop_table(table)
+            self._create_table(table, draft)
+
+    def _drop_table(self, table: Table) -> None:
+        """Drop a catalog entry. Only external tables qualify, since their files are kept."""
+        name = self.name_of(table.name)
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and does not belong to this warehouse.")
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _create_table(self, table: Table, folder: str) -> None:
+        if not self.spark.catalog.databaseExists(f"`{self.database}`"):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_text(self.root)}"
             )
-        elif catalog.tableExists(name):
-            # Dropping an external table keeps its files. Any other kind is somebody else's.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and does not belong to this warehouse.")
-            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {_sql_text(folder)}"
+            f"CREATE TABLE {self.name_of(table.name)} ({table.schema})"
+            f" USING parquet LOCATION {_sql_text(folder)}"
         )

@@ -60,10 +60,14 @@ def stream_ingest(
 ) -> DataFrame:
     """Load page files into the star schema as they land, and return all launches loaded so far.
 
-    Restarts, repeated pages and pages out of order all lead to the tables of a full refresh. An
+    Restarts, repeated pages and pages out of order all lead to the tables of a full refresh. The
+    dimension rows of a late page take their place when the run ends, or within 32 batches. An
     empty file starts no batch of its own, and is rejected as part of the next one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    if every:
+        # Such a run has no end that the views could wait for.
+        publish_views(warehouse)
     ingest_pages(warehouse, landing_dir, every, pages_per_batch)
     publish_views(warehouse)
     return launches_with(warehouse.read, SAMPLE_ATTRIBUTES)

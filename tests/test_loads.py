@@ -7,10 +7,11 @@ import pytest
 from launchyard.model import LAUNCHES, MISSIONS, ROCKETS, STAR
 from launchyard.plans.append import incremental_append, strict_append
 from launchyard.plans.entities import insert_if_absent, load_launches, load_rockets
-from launchyard.plans.paged import PAGE_LOG, load_in_batches
+from launchyard.plans.paged import PAGE_LOG, load_in_batches, load_pages, settle_late_rows
 from launchyard.plans.refresh import feed_to_leading_country, full_refresh, restore_from_archive
 from launchyard.plans.screening import FAULTY_PAGE, REJECTED_PAGES, REJECTED_RECORDS
 from launchyard.plans.views import LEADING_COUNTRY, read_view
+from launchyard.sources.page_files import read_pages
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.pages import stream_ingest
 from tests.support.builders import entry, forget_last_commit, land, page, raw_page, record
@@ -117,6 +118,15 @@ def test_pages_that_are_fetched_again_mend_a_load(spark, warehouse, tmp_path):
     assert tuples(warehouse.read(ROCKETS), "rocket_family") == [("Earlier",)]
 
 
+def test_late_rows_of_a_stopped_load_do_not_outlive_a_refresh(spark, data, warehouse):
+    for page_no in (2, 1):
+        old_crawl = data(feed_pages=[page(page_no, [entry(rocket_family="Old")])])
+        load_pages(warehouse, read_pages(spark, old_crawl))
+    full_refresh(spark, data(feed_pages=[page(3, [entry(rocket_family="New")])]), warehouse.root)
+    settle_late_rows(warehouse)
+    assert tuples(warehouse.read(ROCKETS), "rocket_family") == [("New",)]
+
+
 def test_pages_are_not_mistaken_for_launches_with_serial_ids(spark, data, warehouse):
     load_launches(spark, data(launch_records=[record(50)]), warehouse.root)
     with pytest.raises(Exception, match="serial ids"):

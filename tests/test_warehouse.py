@@ -51,8 +51,9 @@ def test_a_rewrite_that_fails_its_check_changes_nothing(spark, warehouse):
 def test_tables_replaced_together_all_stay_if_one_fails(spark, warehouse):
     warehouse.replace(STATUSES, statuses(spark, 1))
     failing = spark.range(1).selectExpr("bigint(raise_error('made-up failure')) AS launch_id")
-    with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace_together({STATUSES: statuses(spark, 2)}, {LAUNCHES: failing})
+    with pytest.raises(Exception, match="made-up failure"), warehouse.replacing() as write:
+        write({STATUSES: statuses(spark, 2)})
+        write({LAUNCHES: failing})
     assert tuples(warehouse.read(STATUSES), "status_id") == [(1,)]
     assert warehouse.folder(LAUNCHES) is None
 
