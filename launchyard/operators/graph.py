@@ -72,26 +72,24 @@ def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
     return walks.where("stopped").unionByName(extended)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(node, component)` for each `node`, naming the lowest node that `(a, b)` edges join it to.
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(node, component)` for the nodes that `(a, b)` edges join, naming each group by its lowest.
 
-    In each pass every node links to its lowest neighbour, and the trees that this forms shrink to
-    their roots. That at least halves the connected nodes every second pass.
+    Every node links to its lowest neighbour, the trees that this forms shrink to their roots, and
+    the smaller graph is solved in the same way. Two such passes at least halve the nodes.
     """
-    components = nodes.selectExpr("node", "node AS component")
-    while not (edges := scratch.keep(_downward(edges))).isEmpty():
-        ends = edges.selectExpr("stack(2, a, b, b, NULL) AS (node, target)")
-        hooks = ends.groupBy("node").agg(F.min("target").alias("target"))
-        roots = follow_links(hooks, scratch).select("node", "last")
-        components = scratch.keep(_to_root(components, "component", roots, spread_by="node"))
-        edges = _to_root(_to_root(edges, "a", roots, spread_by="b"), "b", roots, spread_by="a")
-    return components
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-
-
-def _to_root(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
-    found = lookup(rows, roots.withColumnRenamed("node", column), [column], spread_by=spread_by)
-    return found.withColumn(column, F.coalesce("last", column)).select(*rows.columns)
+    downward = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    edges = scratch.keep(downward.distinct())
+    if edges.isEmpty():
+        return edges.toDF("node", "component").where("false")
+    ends = edges.selectExpr("stack(2, a, b, b, NULL) AS (node, target)")
+    hooks = ends.groupBy("node").agg(F.min("target").alias("target"))
+    trees = follow_links(hooks, scratch).selectExpr("node", "last AS component")
+    shrunk = _relabel(_relabel(edges, "a", trees, spread_by="b"), "b", trees, spread_by="a")
+    return _relabel(trees, "component", connected_components(shrunk, scratch), spread_by="node")
+
+
+def _relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their components, where they have one."""
+    found = lookup(rows, components.toDF(column, "label"), [column], spread_by=spread_by)
+    return found.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

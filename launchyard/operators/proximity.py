@@ -30,8 +30,9 @@ def proximity_clusters(points: DataFrame, radius: float, scratch: Scratch) -> Da
     side = radius * _CELL_SIDE
     cells = scratch.keep(_boxes(points, side))
     edges = _touching_cells(points, cells, side, radius, scratch)
-    components = connected_components(cells.select("node"), edges, scratch)
-    of_cell = cells.join(components, "node").selectExpr("key", "component AS cluster")
+    of_cell = cells.join(connected_components(edges, scratch), "node", "left").selectExpr(
+        "key", "coalesce(component, node) AS cluster"
+    )
     placed = points.select("id", _key(side).alias("key"))
     return lookup(placed, scratch.keep(of_cell), ["key"], "inner", spread_by="id").drop("key")
 

@@ -89,11 +89,11 @@ def screen_pages(pages: DataFrame, scratch: Scratch) -> ScreenedPages:
     carried = [*REJECTED_PAGES.columns, "index"]
     raw = entries.select(*carried, (first_ordinal() + F.col("index")).alias("seq"), "record.*")
     staged = scratch.keep(convert(raw, *carried))
-    return ScreenedPages(
-        records=staged.where("seq IS NOT NULL").drop(*carried),
-        rejected=staged.where("reason IS NOT NULL").select(*REJECTED_PAGES.columns),
-        verdicts=staged.where("coalesce(index, 0) = 0").select("page_no", "fetched_at", "reason"),
-    )
+    records = staged.where("seq IS NOT NULL").drop(*carried)
+    rejected = staged.where("reason IS NOT NULL").select(*REJECTED_PAGES.columns)
+    verdicts = staged.where("index IS NULL OR index = 0").select("page_no", "fetched_at", "reason")
+    # These two are a sliver of each staged file, and would be written as just as many tiny ones.
+    return ScreenedPages(records, rejected.hint("rebalance"), verdicts.hint("rebalance"))
 
 
 def keep_rejected_records(warehouse: Warehouse, rejected: DataFrame) -> None:

@@ -13,7 +13,7 @@ def top_with_share(counts: DataFrame, name: str, places: int) -> DataFrame:
     """
     order = [F.desc("total_launches"), F.asc_nulls_last(name)]
     grand_total = counts.agg(F.sum("total_launches")).scalar()
-    top = counts.orderBy(*order).limit(places).withColumn("grand_total", grand_total)
+    top = counts.withColumn("grand_total", grand_total).orderBy(*order).limit(places)
     down_the_list = Window.partitionBy("grand_total").orderBy(*order)
     so_far = F.sum("total_launches").over(down_the_list)
     return top.select(

@@ -41,12 +41,8 @@ def test_walks_through_chains_trees_and_loops(spark, scratch, block_bits):
 
 def test_components_of_a_shuffled_path_and_a_star(spark, scratch):
     nodes = random.Random(1).sample(range(5000), 400)
-    edges = [*itertools.pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[200:390])]
-    found = connected_components(
-        spark.createDataFrame([(node,) for node in nodes], "node bigint"),
-        spark.createDataFrame(edges, "a bigint, b bigint"),
-        scratch,
-    )
+    edges = [*itertools.pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[200:])]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), scratch)
     assert_rows(found, lowest_connected(nodes, edges).items())
 
 
