@@ -92,6 +92,27 @@ def streaks(rows: DataFrame, group: str, order: Sequence[str], hit: Column) -> D
     Gives `rows`, the `first` and `last` value of the leading order column, the `longest` run, and
     the `current` one, which is the run that the group ends with.
     """
+    across = Window.partitionBy(group).orderBy(SLICE)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    # Positions count through the whole group. A run that crosses cuts reaches from the last miss
+    # of an earlier piece to the end of this piece's head.
+    pieces = (
+        _streaks_by_piece(rows, group, order, hit)
+        .withColumn("upto", F.sum("rows").over(across))
+        .withColumn("last_miss", F.expr("IF(tail < rows, upto - tail, 0)"))
+        .withColumn("earlier_miss", F.coalesce(F.max("last_miss").over(earlier), F.lit(0)))
+    )
+    return pieces.groupBy(group).agg(
+        F.sum("rows").alias("rows"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.expr("max(greatest(longest, upto - rows + head - earlier_miss)) AS longest"),
+        F.expr("max(upto) - max(last_miss) AS current"),
+    )
+
+
+def _streaks_by_piece(rows: DataFrame, group: str, order: Sequence[str], hit: Column) -> DataFrame:
+    """Describe each group's piece of each slice, with the runs at its `head` and its `tail`."""
     piece = Window.partitionBy(group, SLICE).orderBy(*order)
     misses_so_far = F.count_if(~hit).over(piece.rowsBetween(Window.unboundedPreceding, 0))
     runs = (
@@ -105,28 +126,11 @@ def streaks(rows: DataFrame, group: str, order: Sequence[str], hit: Column) -> D
             F.max(order[0]).alias("last"),
         )
     )
-    extent = [
+    return runs.groupBy(group, SLICE).agg(
         F.sum("rows").alias("rows"),
         F.min("first").alias("first"),
         F.max("last").alias("last"),
-    ]
-    pieces = runs.groupBy(group, SLICE).agg(
-        *extent,
         F.max("length").alias("longest"),
         F.expr("max(IF(misses = 0, length, 0)) AS head"),
         F.max_by("length", "misses").alias("tail"),
     )
-
-    # A run that crosses cuts reaches from the last miss of an earlier piece to this piece's first.
-    across = Window.partitionBy(group).orderBy(SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    joined = (
-        pieces.withColumn("upto", F.sum("rows").over(across))
-        .withColumn("last_miss", F.expr("IF(tail < rows, upto - tail, 0)"))
-        .withColumn("earlier_miss", F.coalesce(F.max("last_miss").over(earlier), F.lit(0)))
-    )
-    return joined.groupBy(group).agg(
-        *extent,
-        F.expr("max(greatest(longest, upto - rows + head - earlier_miss)) AS longest"),
-        F.expr("max(upto) - max(last_miss) AS current"),
-    )
