@@ -19,9 +19,14 @@ def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     return written or f"{data_dir}/{table.name}.parquet"
 
 
+def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Read exactly a table's columns, even from partitioned folders. No job infers their types."""
+    rows = spark.read.schema(table.schema).parquet(*paths)
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table. Its schema is declared, so no job is spent on inferring it."""
-    return spark.read.schema(table.schema).parquet(table_path(spark, data_dir, table))
+    return read_parquet(spark, table, table_path(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

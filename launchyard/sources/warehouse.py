@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from launchyard.model import SOURCE_SEQ, STAR, Table
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch, VersionedFolder, exists, path_digest, qualified
-from launchyard.sources.tables import empty_table, table_path
+from launchyard.sources.tables import empty_table, read_parquet, table_path
 
 
 def _sql_text(text: str) -> str:
@@ -132,7 +132,7 @@ class Warehouse:
     def _read(self, folder: str | None, table: Table) -> DataFrame:
         if folder is None:
             return empty_table(self.spark, table)
-        return self.spark.read.schema(table.schema).parquet(folder)
+        return read_parquet(self.spark, table, folder)
 
     def _switch_to(self, table: Table, draft: str) -> None:
         self.versions(table.name).complete(draft)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from launchyard.model import Table
 from launchyard.session import overriding
 from launchyard.sources.folders import Version, VersionedFolder, exists, path_digest
-from launchyard.sources.tables import empty_table, stream_table, table_path
+from launchyard.sources.tables import empty_table, read_parquet, stream_table, table_path
 from launchyard.sources.warehouse import Warehouse
 
 # A table that grows with the feed is rewritten whole only once in this many batches.
@@ -115,4 +115,4 @@ class LiveTable:
     def _rows(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._table)
-        return self._spark.read.schema(self._table.schema).parquet(*(part.path for part in parts))
+        return read_parquet(self._spark, self._table, *(part.path for part in parts))

@@ -58,6 +58,12 @@ def test_tables_replaced_together_all_stay_if_one_fails(spark, warehouse):
     assert warehouse.folder(LAUNCHES) is None
 
 
+def test_a_partitioned_input_table_gains_no_column(spark, tmp_path):
+    for day in (1, 2):
+        statuses(spark, day).write.parquet(f"{tmp_path}/statuses.parquet/day={day}")
+    assert_rows(read_table(spark, str(tmp_path), STATUSES), statuses(spark, 1, 2).collect())
+
+
 def test_the_seed_is_never_written(spark, data):
     seed = data(statuses=[{"status_id": 1}])
     before = sorted(Path(seed).rglob("*"))
