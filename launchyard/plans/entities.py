@@ -19,6 +19,7 @@ from launchyard.model import (
     STATUSES,
     Table,
 )
+from launchyard.operators.batches import absent_from
 from launchyard.operators.ordered import numbered
 from launchyard.operators.picking import first_per_key
 from launchyard.plans.screening import keep_rejected_records, screen_records
@@ -85,7 +86,7 @@ def rows_to_add(
     if table is LAUNCHES:
         unseen = unseen_launches(records, stored)
         return launches_in_series(unseen, scratch, after=greatest_launch_id(stored))
-    return dimension_rows(records, table).join(stored, table.key, "left_anti")
+    return absent_from(dimension_rows(records, table), stored, [table.key], scratch)
 
 
 def add_to_table(warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch) -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from launchyard.feed.records import newest_versions, sound_records
 from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, LAUNCHES, LOCATIONS, SOURCE_SEQ
+from launchyard.operators.batches import absent_from
 from launchyard.operators.picking import last_per_key
 from launchyard.operators.skew import lookup
 from launchyard.plans.entities import greatest_launch_id, launch_facts, launches_in_series
 from launchyard.sources.folders import Scratch
-from launchyard.sources.tables import fits_broadcast, read_table
+from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 
 
@@ -50,11 +51,8 @@ def upsert_launches(
     with Scratch(spark) as scratch:
         versions = records.select("seq", *LAUNCHES.columns[1:])
         newest = scratch.keep(launch_facts(newest_versions(versions)))
-        known = stored.select(*LAUNCH_IDENTITY)
-        if fits_broadcast(newest):
-            # A small batch then gets by without a shuffle of the stored launches.
-            known = known.join(newest, LAUNCH_IDENTITY, "left_semi")
-        unknown = newest.join(known.distinct(), LAUNCH_IDENTITY, "left_anti")
+        known = stored.select(*LAUNCH_IDENTITY).distinct()
+        unknown = absent_from(newest, known, LAUNCH_IDENTITY, scratch)
         inserted = launches_in_series(unknown, scratch, after=greatest_launch_id(stored))
         merged = _apply_newer(stored, newest).unionByName(
             inserted.withColumn("action", F.lit("inserted"))

@@ -19,41 +19,38 @@ from launchyard.reports.shares import top_with_share
 from launchyard.sources.tables import read_tables
 
 
-def family_outcomes(launches: DataFrame, rockets: DataFrame) -> DataFrame:
-    """`(rocket_family, successful_launches, failed_launches)` over launches of known rockets.
+def rocket_outcomes(launches: DataFrame) -> DataFrame:
+    """Count outcomes per rocket, so that a rocket which flies very often joins as a single row."""
+    return launches.groupBy("rocket_id").agg(*outcome_counts())
 
-    Rockets grow with the launches and a few fly very often, so launches are counted per rocket
-    before the join.
-    """
+
+def family_stats(outcomes: DataFrame) -> DataFrame:
+    """Add up outcome counts per `rocket_family`, with its total and whole success percentage."""
     return (
-        launches.groupBy("rocket_id")
-        .agg(*outcome_counts())
-        .join(rockets, "rocket_id")
-        .groupBy("rocket_family")
-        .agg(*sums("successful_launches", "failed_launches"))
+        outcomes.groupBy("rocket_family")
+        .agg(
+            F.expr("sum(successful_launches + failed_launches) AS total_launches"),
+            *sums("successful_launches", "failed_launches"),
+        )
+        .withColumn("success_rate", whole_percent("successful_launches", "total_launches"))
     )
 
 
-def with_success_rate(outcomes: DataFrame) -> DataFrame:
-    """Complete `family_outcomes` with each family's total and whole success percentage."""
-    return outcomes.selectExpr(
-        "rocket_family",
-        "successful_launches + failed_launches AS total_launches",
-        "successful_launches",
-        "failed_launches",
-    ).withColumn("success_rate", whole_percent("successful_launches", "total_launches"))
+def _read_family_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    launches, rockets = read_tables(spark, data_dir, LAUNCHES, ROCKETS)
+    return family_stats(rocket_outcomes(launches).join(rockets, "rocket_id"))
 
 
 def rocket_family_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each rocket family's completed, successful and failed launches, largest first."""
-    stats = with_success_rate(family_outcomes(*read_tables(spark, data_dir, LAUNCHES, ROCKETS)))
+    stats = _read_family_stats(spark, data_dir)
     return stats.orderBy(F.desc("total_launches"), F.asc_nulls_last("rocket_family"))
 
 
 def top_rocket_families(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Name the rocket families with the most completed launches, and their shares of the total."""
-    stats = with_success_rate(family_outcomes(*read_tables(spark, data_dir, LAUNCHES, ROCKETS)))
-    flown = stats.select("rocket_family", "total_launches").where("total_launches > 0")
+    totals = _read_family_stats(spark, data_dir).select("rocket_family", "total_launches")
+    flown = totals.where("total_launches > 0")
     return top_with_share(flown, "rocket_family", places).drop("cumulative_share")
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.functions.outcomes import sums
 from launchyard.model import LAUNCHES, LOCATIONS, ROCKETS, Table
+from launchyard.operators.batches import join_batch
 from launchyard.reports.countries import country_years, yearly_leaders
-from launchyard.reports.families import family_outcomes, with_success_rate
+from launchyard.reports.families import family_stats, rocket_outcomes
+from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.runner import LiveTable, follow_table
@@ -30,11 +32,6 @@ COUNTRY_YEARS = Table.of(
 LEADING_COUNTRIES = COUNTRY_YEARS.extended("live_leading_countries")
 
 
-def _add_up_families(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("rocket_family").agg(*sums("successful_launches", "failed_launches"))
-    return with_success_rate(totals)
-
-
 def _add_up_countries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("year", "country_code").agg(*sums("country_launches"))
 
@@ -44,11 +41,13 @@ def stream_family_stats(
 ) -> DataFrame:
     """Keep the rocket family statistics current in `live_family_stats`."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stats = LiveTable(warehouse, FAMILY_STATS, _add_up_families)
+    stats = LiveTable(warehouse, FAMILY_STATS, family_stats)
 
     def on_batch(launches: DataFrame, batch_id: int) -> None:
-        outcomes = family_outcomes(launches, read_table(spark, data_dir, ROCKETS))
-        stats.upsert(batch_id, with_success_rate(outcomes))
+        families = read_table(spark, data_dir, ROCKETS).select("rocket_id", "rocket_family")
+        with Scratch(spark) as scratch:
+            known = join_batch(rocket_outcomes(launches), families, ["rocket_id"], "inner", scratch)
+            stats.upsert(batch_id, family_stats(known))
 
     job, stream = follow_table(warehouse, FAMILY_STATS.name, data_dir, LAUNCHES, every)
     job.run(stream.select("rocket_id", "status_id"), on_batch)

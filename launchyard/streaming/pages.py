@@ -78,8 +78,9 @@ def stream_feed_health(
 ) -> DataFrame:
     """Monitor a running crawl: pages, unreadable pages, records and faulty records per hour.
 
-    A page shrinks to a few numbers before copies are dropped. There is no watermark, since a copy
-    or a late page may come at any time; the state is one number per page.
+    A page shrinks to a few numbers before copies are dropped. A stream drops them only after a
+    shuffle, so a salted first step spreads the copies of one page over the tasks. There is no
+    watermark, since a copy or a late page may come at any time; the state is two keys per page.
     """
     warehouse, cores = Warehouse(spark, warehouse_dir), spark.sparkContext.defaultParallelism
     job, pages = follow_table(warehouse, FEED_HEALTH.name, data_dir, FEED_PAGES, every)
@@ -88,6 +89,8 @@ def stream_feed_health(
     hourly = (
         validate(pages)
         .select("page_no", "fetched_at", "records", "faulty_records")
+        .withColumn("salt", F.spark_partition_id() % cores)
+        .dropDuplicates(["page_no", "salt"])
         .dropDuplicates(["page_no"])
         .groupBy(F.expr(start_of_hour("fetched_at")).alias("hour_start"))
         .agg(

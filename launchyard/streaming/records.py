@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from launchyard.feed.records import newest_versions, sound_records, without_copies
 from launchyard.functions.outcomes import is_completed, launch_year, outcome_counts, sums
 from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, MISSIONS, Table
+from launchyard.operators.batches import absent_from
 from launchyard.operators.picking import first_per_key
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch
@@ -133,7 +134,7 @@ def stream_new_missions(
             fresh = _unseen(scratch.keep(without_copies(records)), seen.read(before=batch_id))
             mentions = _first_mentions(fresh.selectExpr("*", "seq AS first_seq", "1L AS records"))
             stored = read_table(spark, data_dir, MISSIONS)
-            unknown = mentions.join(stored, "mission_id", "left_anti")
+            unknown = absent_from(mentions, stored, ["mission_id"], scratch)
             side_by_side(
                 spark,
                 [

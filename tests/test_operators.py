@@ -7,9 +7,11 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from launchyard.operators.batches import absent_from
 from launchyard.operators.ordered import exact_median, numbered, streaks, successive_values
 from launchyard.operators.periods import periods
 from launchyard.operators.skew import hot_key_test, lookup
+from launchyard.session import overriding
 from tests.support.compare import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -93,5 +95,16 @@ def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, skewed):
     assert max(sizes) < 1.6 * statistics.mean(sizes)
 
 
+def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, scratch, capsys):
+    stored = scratch.keep(spark.range(0, 100_000, 2))
+    batch = spark.range(99_997, 100_002, numPartitions=1)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        absent = absent_from(batch, stored.distinct(), ["id"], scratch)
+        absent.explain()
+        assert_rows(absent, [(99_997,), (99_999,), (100_000,), (100_001,)])
+    below_the_join = capsys.readouterr().out.split("LeftSemi, BuildRight")[1]
+    assert "Exchange hashpartitioning" not in below_the_join
+
+
 def test_even_keys_are_not_salted(spark):
     assert hot_key_test(spark.range(10_000), ["id"]) is None
