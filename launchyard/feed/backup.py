@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchyard.feed.pages import RECORD_TYPE
@@ -12,11 +14,12 @@ from launchyard.model import LAUNCH_RECORDS, RECORD
 from launchyard.operators.ordered import numbered
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
+from launchyard.sources.named_files import write_lists, write_long_lists
 from launchyard.sources.page_files import (
+    path_in_folder,
     read_page_files,
     read_pages,
     write_page_files,
-    write_page_pieces,
 )
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
@@ -24,7 +27,9 @@ from launchyard.sources.warehouse import Warehouse
 ARCHIVE = "page_archive"
 EXPORT = "page_export"
 
-# Over a hundred times the size of a usual page.
+# Nothing stops very many records from carrying one page number. From about a hundred times the
+# usual size, such a page is written and read by many tasks.
+_RECORDS_OF_HUGE_PAGE = 10_000
 _LARGEST_WHOLE_FILE = 16 * 1024 * 1024
 
 
@@ -35,24 +40,27 @@ def back_up(warehouse: Warehouse, pages: DataFrame) -> str:
     return folder
 
 
-def export_records(warehouse: Warehouse, records: DataFrame) -> str:
+def export_records(
+    warehouse: Warehouse, records: DataFrame, huge_page: int = _RECORDS_OF_HUGE_PAGE
+) -> str:
     """Replace the warehouse's export by these records, encoded as pages, and return its folder.
 
     Each record takes one line, and is streamed to its file, so no page is ever held in memory.
     """
-    feed_count = records.select("seq").distinct().count()
     entry = F.to_json(F.struct(*RECORD.columns), {"ignoreNullFields": "false"})
-    entries = without_copies(records).select("page_no", "seq", entry.alias("entry"))
-    on_page = Window.partitionBy("page_no").orderBy("seq")
-    is_first, is_last = F.lag("seq").over(on_page).isNull(), F.lead("seq").over(on_page).isNull()
-    piece = F.concat(
-        F.when(is_first, f'{{"count":{feed_count},"results":[\n').otherwise(""),
-        "entry",
-        F.when(is_last, "\n]}").otherwise(",\n"),
+    entries = without_copies(records).select(
+        "page_no", path_in_folder(), F.col("seq").alias("order"), entry.alias("item")
     )
-    pieces = entries.select("page_no", "seq", piece.alias("piece"), is_last.alias("ends_file"))
-    with warehouse.versions(EXPORT).next_version() as folder:
-        write_page_pieces(pieces, "seq", folder)
+    sizes = records.select("page_no", "seq").distinct().groupBy("page_no").count()
+    feed_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    envelope = f'{{"count":{feed_count},"results":[', "]}"
+    with Scratch(warehouse.spark) as scratch, warehouse.versions(EXPORT).next_version() as folder:
+        if largest and largest >= huge_page:
+            huge = scratch.keep(sizes.where(F.col("count") >= huge_page))
+            split = partial(lookup, entries, huge, ["page_no"], spread_by="order")
+            write_long_lists(split("left_semi"), *envelope, folder)
+            entries = split("left_anti")
+        write_lists(entries, *envelope, folder)
     return folder
 
 
@@ -61,8 +69,7 @@ def read_export(
 ) -> DataFrame:
     """`(file_name, position, feed_count, record)` for every record of an export.
 
-    Files are parsed whole, with the page schema. One that is too large for that, because very many
-    records carried the same page number, is parsed line by line.
+    Files are parsed whole, with the page schema. One that is too large is parsed line by line.
     """
     is_small = F.col("_metadata.file_size") <= largest_whole_file
     pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
@@ -92,7 +99,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         F.expr("int(line - first_line) AS position"),
         "feed_count",
-        F.from_json("value", RECORD_TYPE).alias("record"),
+        F.from_json(F.btrim("value", F.lit(",")), RECORD_TYPE).alias("record"),
     )
 
 

@@ -142,11 +142,10 @@ STAR = (*DIMENSIONS, LAUNCHES)
 REQUIRED = (ROCKET_ID, LOCATION_ID, PAD_ID, STATUS_ID)
 
 # The 25 leaves of a record that the star schema stores.
+_DIMENSION_LEAVES = dict.fromkeys(field for table in DIMENSIONS for field in table.fields)
 LEAVES = (
-    LAUNCH_NAME,
-    LAUNCH_TIME,
-    LAST_UPDATED,
-    *dict.fromkeys(field for table in DIMENSIONS for field in table.fields),
+    *(field for field in LAUNCHES.fields if field.path and field not in _DIMENSION_LEAVES),
+    *_DIMENSION_LEAVES,
 )
 
 # Every leaf is read as text, so that a value of the wrong type can be reported as it came.

@@ -1,19 +1,14 @@
 """Folders of raw pages, one JSON file each.
 
-Spark's writers can neither name a file nor leave its text untouched, so tasks write the files
-through Arrow's file systems. A folder written here spreads them over subfolders, and keeps each
-page's arrival time in an `_index` table. Any other folder of page files can be read too; its
-pages count as fetched when their files were last modified.
+A folder written here spreads the files over subfolders, and keeps each page's arrival time in an
+index. Any other folder of page files can be read too; its pages count as fetched when their files
+were last modified.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +20,7 @@ from launchyard.functions.paging import FILE_NAME_GLOB, page_file_name, page_of_
 from launchyard.model import FEED_PAGES
 from launchyard.session import side_by_side
 from launchyard.sources.folders import exists, qualified
+from launchyard.sources.named_files import Batches, open_folder, write_texts
 from launchyard.sources.tables import KEEP_LATE_FILES, fits_broadcast, read_table, table_path
 
 # About 200 MB of pages: a fair share for one task, and few enough entries for any file system.
@@ -37,8 +33,6 @@ _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": FILE_NAME_GLOB
 # Taking the name from the metadata lets a filter on page numbers skip files without opening them.
 _FILE_COLUMNS = ["_metadata.file_name", "modificationTime AS modified", "string(content) AS body"]
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
     """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files."""
@@ -82,32 +76,16 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
     Bodies are not shuffled to drop repeated rows, since a repeat only writes the same file again.
     """
-    bodies = pages.select(_path_in_folder(), "body", F.lit(True).alias("ends_file"))
+    bodies = pages.select(path_in_folder(), "body")
     index = pages.select("page_no", "fetched_at").distinct().write.mode("append")
     side_by_side(
         pages.sparkSession,
-        [partial(_write, bodies, folder), partial(index.parquet, f"{folder}/{_INDEX}")],
+        [partial(write_texts, bodies, folder), partial(index.parquet, f"{folder}/{_INDEX}")],
     )
 
 
-def write_page_pieces(pieces: DataFrame, order: str, folder: str) -> None:
-    """Write one file per `page_no` from the rows' `piece` texts, without ever joining them up.
-
-    The rows must be partitioned by page, and `ends_file` must mark each page's last in `order`.
-    """
-    ordered = pieces.sortWithinPartitions("page_no", order)
-    _write(ordered.select(_path_in_folder(), "piece", "ends_file"), folder)
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
-def _path_in_folder() -> Column:
+def path_in_folder() -> Column:
+    """Where the file of page `page_no` lies within its folder."""
     subfolder = F.expr(f"'pages_' || (page_no - pmod(page_no, {_PAGES_PER_SUBFOLDER}))")
     return F.concat_ws("/", subfolder, page_file_name()).alias("path")
 
@@ -136,13 +114,13 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's file sources pass over empty files, so tasks look for them subfolder by subfolder."""
 
     def search(batches: Batches) -> Batches:
-        files, root = _open_folder(folder)
+        files, root = open_folder(folder)
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             for file in files.get_file_info(fs.FileSelector(path, recursive=path != root)):
                 if file.size == 0 and fnmatchcase(file.base_name, FILE_NAME_GLOB):
                     yield pa.record_batch({"file_name": [file.base_name], "modified": [file.mtime]})
 
-    files, root = _open_folder(folder)
+    files, root = open_folder(folder)
     entries = files.get_file_info(fs.FileSelector(root))
     subfolders = [e.path for e in entries if not e.is_file and e.base_name[0] not in "_."]
     paths = spark.createDataFrame(pa.table({"path": [root, *subfolders]}))
@@ -155,7 +133,7 @@ def _read_by_index(index: DataFrame, folder: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
-        files, root = _open_folder(folder)
+        files, root = open_folder(folder)
         bodies = []
         for path in paths.to_pylist():
             with files.open_input_stream(f"{root}/{path}") as stream:
@@ -167,39 +145,6 @@ def _read_by_index(index: DataFrame, folder: str) -> DataFrame:
     return index.repartition(tasks, "page_no").select(
         "page_no",
         "fetched_at",
-        content(_path_in_folder()).cast("string").alias("body"),
+        content(path_in_folder()).cast("string").alias("body"),
         page_file_name().alias("file_name"),
     )
-
-
-def _write(pieces: DataFrame, folder: str) -> None:
-    task = partial(_write_files, qualified(pieces.sparkSession, folder))
-    pieces.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()
-
-
-def _write_files(folder: str, batches: Batches) -> Batches:
-    """Write runs of `(path, piece, ends_file)` rows, holding one batch in memory at a time.
-
-    A file gets its name only once it is whole, so a lost or repeated task leaves no half page.
-    """
-    files, root = _open_folder(folder)
-    written, subfolders, stream = set(), set(), None
-    for batch in batches:
-        for path, piece, ends_file in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
-            if path in written:
-                continue
-            if stream is None:
-                subfolder = posixpath.dirname(f"{root}/{path}")
-                if subfolder not in subfolders:
-                    files.create_dir(subfolder)
-                    subfolders.add(subfolder)
-                draft = f"{subfolder}/.{uuid4().hex}"
-                stream = files.open_output_stream(draft)
-            if piece.is_valid:
-                stream.write(piece.as_buffer())
-            if ends_file:
-                stream.close()
-                files.move(draft, f"{root}/{path}")
-                written.add(path)
-                stream = None
-    yield pa.record_batch({"files": [len(written)]})

@@ -18,7 +18,8 @@ from launchyard.model import LAUNCH_RECORDS, MISSIONS
 from launchyard.plans.entities import load_missions
 from launchyard.plans.refresh import restore_from_archive
 from launchyard.session import overriding
-from launchyard.sources.page_files import read_pages, write_page_pieces
+from launchyard.sources.named_files import write_lists
+from launchyard.sources.page_files import read_pages
 from launchyard.sources.tables import read_table
 from tests.support.builders import land, local, raw_page, record
 from tests.support.compare import assert_rows, tuples
@@ -75,14 +76,14 @@ def test_a_range_of_pages_opens_no_other_file(spark, data, warehouse, broadcast_
 
 
 def test_a_write_that_breaks_off_leaves_no_half_page_and_can_run_again(spark, tmp_path):
-    pieces = spark.range(3, numPartitions=1).selectExpr(
-        "1L AS page_no", "id", "string(id) AS piece", "id = 2 AS ends_file"
-    )
-    write_page_pieces(pieces.where("id < 2"), "id", str(tmp_path))
+    items = spark.range(3).selectExpr("'list.json' AS path", "-id AS order", "string(id) AS item")
+    # Half a surrogate pair cannot be encoded, which makes the task fail at the file's last line.
+    with pytest.raises(Exception, match="surrogate"):
+        write_lists(items, "[", "\ud83d", str(tmp_path))
     assert files_in(str(tmp_path)) == {}
     for _ in range(2):
-        write_page_pieces(pieces, "id", str(tmp_path))
-        assert files_in(str(tmp_path)) == {"ids_1-100.json": b"012"}
+        write_lists(items, "[", "]", str(tmp_path))
+        assert files_in(str(tmp_path)) == {"list.json": b"[\n2\n,1\n,0\n]"}
 
 
 def test_a_crawlers_folder_needs_no_index(spark, tmp_path):
@@ -111,6 +112,12 @@ def test_an_export_is_plain_json_with_explicit_nulls(spark, data, warehouse):
     ]
 
 
+def test_a_huge_page_is_exported_in_parts_to_the_same_bytes(spark, data, warehouse, as_if_large):
+    records = read_table(spark, data(launch_records=RECORDS_TO_EXPORT), LAUNCH_RECORDS)
+    in_parts = export_records(warehouse, records, huge_page=100)
+    assert files_in(in_parts) == files_in(export_records(warehouse, records))
+
+
 def test_a_huge_exported_page_is_read_back_in_pieces(spark, data, warehouse):
     records = read_table(spark, data(launch_records=RECORDS_TO_EXPORT), LAUNCH_RECORDS)
     folder = export_records(warehouse, records)
