@@ -66,28 +66,30 @@ def write_long_lists(items: DataFrame, opening: str, closing: str, folder: str)
 
     All tasks write sorted parts, which leaves each file's one writer only bytes to copy.
     """
-
-    def part_bytes(name: str) -> Iterator[bytes]:
-        store, root = open_folder(parts_folder)
-        parts = store.get_file_info(fs.FileSelector(f"{root}/file={name}"))
-        numbered = [(int(p.base_name.split("-")[1]), p.path) for p in parts if p.extension == "txt"]
-        for _, path in sorted(numbered):
-            with store.open_input_stream(path) as stream:
-                while chunk := stream.read(_COPY_BYTES):
-                    yield chunk
-
-    def files(rows: _Rows) -> _Files:
-        for path, name in rows:
-            yield path, _enclosed(opening, part_bytes(name.decode()), closing)
-
     named = items.withColumn("file", F.hex("path"))
     with Scratch(items.sparkSession) as scratch:
-        parts_folder = qualified(items.sparkSession, scratch.path("parts"))
+        parts = qualified(items.sparkSession, scratch.path("parts"))
         lines = named.orderBy("file", "order").selectExpr("file", "',' || item")
-        lines.write.partitionBy("file").text(parts_folder, compression="none")
+        lines.write.partitionBy("file").text(parts, compression="none")
+
+        def files(rows: _Rows) -> _Files:
+            for path, name in rows:
+                chunks = _read_parts(f"{parts}/file={name.decode()}")
+                yield path, _enclosed(opening, chunks, closing)
+
         _write(named.select("path", "file").distinct(), folder, files)
 
 
+def _read_parts(folder: str) -> Iterator[bytes]:
+    """The bytes of the text files that Spark wrote to a folder, in the order of their tasks."""
+    store, root = open_folder(folder)
+    parts = [part for part in store.get_file_info(fs.FileSelector(root)) if part.extension == "txt"]
+    for part in sorted(parts, key=lambda part: (int(part.base_name.split("-")[1]), part.path)):
+        with store.open_input_stream(part.path) as stream:
+            while chunk := stream.read(_COPY_BYTES):
+                yield chunk
+
+
 def _enclosed(opening: str, lines: Iterator[bytes], closing: str) -> Iterator[bytes]:
     """Put lines that each start with a comma between two others, dropping the first comma."""
     yield f"{opening}\n".encode() + next(lines)[1:]
