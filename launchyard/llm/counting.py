@@ -1,0 +1,59 @@
+"""Exact corpus-wide counts of 64-bit keys, such as words or n-grams.
+
+Tasks add up their own keys first, so a very common key costs one entry per task. They send the
+sums as packed arrays, one per shard of the keys, which takes a fraction of the bytes and time of a
+row per key. The number of shards follows the size of the corpus.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from launchyard.llm.arrays import distinct, pack, pair_hash, runs, unpack
+from launchyard.llm.batching import Batches, gathered, slices
+
+# A shard gets the keys of this much text, and a task holds this many bytes of keys at a time.
+_TEXT_PER_SHARD = 8 * 1024 * 1024
+_HELD_BYTES = 24 * 1024 * 1024
+
+
+def count_keys(
+    docs: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
+    corpus_bytes: int,
+    at_least: int = 1,
+) -> DataFrame:
+    """`(key, count)` for the keys that `keys_of` gives `at_least` times over all the texts."""
+    shards = max(corpus_bytes // _TEXT_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def tally(batches: Batches) -> Batches:
+        found = (
+            pa.record_batch({"key": keys_of(batch[rows]).view(np.uint64)})
+            for batch in batches
+            for rows in slices(batch["text"])
+        )
+        for held in gathered(found, _HELD_BYTES):
+            keys, offsets = runs(np.sort(held["key"].to_numpy()))
+            shard_of = (pair_hash(keys, 0) % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard_of, kind="stable")
+            shard, cuts = runs(shard_of[order])
+            counts = np.diff(offsets).astype(np.uint32)
+            yield pa.record_batch(
+                [shard.astype(np.int64), pack(keys[order], cuts), pack(counts[order], cuts)],
+                ["shard", "keys", "counts"],
+            )
+
+    def add_up(batches: Batches) -> Batches:
+        keys, totals = np.empty(0, np.int64), np.empty(0)
+        for held in gathered(batches, _HELD_BYTES):
+            keys, places = distinct(np.append(keys, unpack(held["keys"], np.int64)[0]))
+            totals = np.bincount(places, np.append(totals, unpack(held["counts"], np.uint32)[0]))
+        wanted = totals >= at_least
+        yield pa.record_batch({"key": keys[wanted], "count": totals[wanted].astype(np.int64)})
+
+    tallies = docs.mapInArrow(tally, "shard bigint, keys binary, counts binary")
+    return tallies.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
