@@ -10,16 +10,16 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.jobs import GROUPS, JOBS, Job
-from launchyard.model import STAR
-from launchyard.plans.views import publish_views
+from launchyard.plans.views import publish_all
 from launchyard.session import build_session
 from launchyard.sources.folders import exists
 from launchyard.sources.warehouse import Warehouse
 
 # A job's parameters of other types, such as connection settings, are given with --conf.
-_OPTION_TYPES = {int: int, float: float, str | None: str}
+_OPTION_TYPES = {int: int, int | None: int, float: float, str: str, str | None: str}
 _OPTION_HINTS = {
     "warehouse_dir": "where to keep what the job writes; without it, the run is a trial",
+    "database": "the name under which SQL finds the tables and views",
     "every": "keep running, and look for new input at this interval, such as '5 minutes'",
 }
 
@@ -42,9 +42,7 @@ def _query(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     if not exists(spark, data_dir):
         raise FileNotFoundError(f"There is no folder {data_dir}.")
     warehouse = Warehouse(spark, seed=data_dir)
-    for table in STAR:
-        warehouse.register(table)
-    publish_views(warehouse)
+    publish_all(warehouse)
     spark.sql(f"USE `{warehouse.database}`")
     return spark.sql(statement)
 

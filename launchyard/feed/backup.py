@@ -16,6 +16,8 @@ from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 from launchyard.sources.named_files import write_lists, write_long_lists
 from launchyard.sources.page_files import (
+    ARCHIVE,
+    EXPORT,
     path_in_folder,
     read_page_files,
     read_pages,
@@ -24,9 +26,6 @@ from launchyard.sources.page_files import (
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 
-ARCHIVE = "page_archive"
-EXPORT = "page_export"
-
 # Nothing stops very many records from carrying one page number. From about a hundred times the
 # usual size, such a page is written and read by many tasks.
 _RECORDS_OF_HUGE_PAGE = 10_000

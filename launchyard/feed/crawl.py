@@ -9,7 +9,7 @@ from launchyard.feed.pages import flatten, read_envelopes
 from launchyard.functions.paging import first_ordinal, last_ordinal
 from launchyard.model import PAGE_SIZE, REQUESTS_PER_HOUR
 from launchyard.operators.graph import follow_links
-from launchyard.operators.ordered import numbered
+from launchyard.operators.ordered import successive_values
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 from launchyard.sources.page_files import read_distinct_pages, read_pages
@@ -33,19 +33,29 @@ def flatten_records(spark: SparkSession, source: str) -> DataFrame:
     return flatten(read_distinct_pages(spark, source))
 
 
-def page_manifest(spark: SparkSession, source: str) -> DataFrame:
-    """List the pages that make a full load, and say which are missing or of the wrong size.
-
-    The feed grows while it is crawled, so its size is the greatest count that any page reports.
-    """
+def _landed(spark: SparkSession, source: str) -> tuple[DataFrame, int, int]:
+    """The landed pages with their `found_records`, and the feed's size in records and in pages."""
     envelopes = _envelopes(spark, source).selectExpr(
         "page_no", "feed_count", "records AS found_records", "true AS landed"
     )
     landed = Scratch(spark).keep(envelopes)
     feed_size = max(landed.agg(F.max("feed_count")).first()[0] or 0, 0)
-    page_count = (feed_size + PAGE_SIZE - 1) // PAGE_SIZE
+    return landed, feed_size, (feed_size + PAGE_SIZE - 1) // PAGE_SIZE
+
+
+def _due(feed_size: int, page_no: str) -> str:
+    """How many records one of the feed's pages should hold."""
+    return f"int(least({feed_size} - ({page_no} - 1) * {PAGE_SIZE}, {PAGE_SIZE}))"
+
+
+def page_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """List the pages that make a full load, and say which are missing or of the wrong size.
+
+    The feed grows while it is crawled, so its size is the greatest count that any page reports.
+    """
+    landed, feed_size, page_count = _landed(spark, source)
     planned = spark.range(1, page_count + 1).selectExpr(
-        "id AS page_no", f"int(least({feed_size} - (id - 1) * {PAGE_SIZE}, {PAGE_SIZE})) AS due"
+        "id AS page_no", f"{_due(feed_size, 'id')} AS due"
     )
     state = """CASE WHEN landed IS NULL THEN 'missing'
                     WHEN found_records IS NULL THEN 'unreadable'
@@ -97,17 +107,21 @@ def recrawl_plan(
     A page qualifies if it is missing, unreadable or of the wrong size. Each run comes with the
     `first_offset` to request, and with the `hours` that it takes at the feed's rate limit.
     """
-    wanted = page_manifest(spark, source).where("expected_records > 0 AND state <> 'complete'")
-    # Within a run, the page number and the number of pages wanted so far rise in step.
-    counted = numbered(wanted, ["page_no"], "wanted_so_far", Scratch(spark))
+    landed, feed_size, page_count = _landed(spark, source)
+    is_complete = f"found_records = {_due(feed_size, 'page_no')}"
+    good = landed.where(f"IF(page_no BETWEEN 1 AND {page_count}, {is_complete}, false)")
+    # The runs are the gaps between good pages and the feed's ends, so missing pages need no rows.
+    ends = spark.sql(f"SELECT explode(array(0L, {page_count + 1}L))")
+    posts = good.select("page_no").union(ends).withColumn("crawl", F.lit(0))
+    last_id = f"IF(last_page_no = {page_count}, {feed_size}, last_page_no * {PAGE_SIZE})"
     return (
-        counted.groupBy(F.expr("page_no - wanted_so_far AS run"))
-        .agg(
-            F.min("page_no").alias("first_page_no"),
-            F.max("page_no").alias("last_page_no"),
-            (F.min("first_id") - 1).alias("first_offset"),
-            F.sum("expected_records").alias("expected_records"),
-            (F.count("*") / requests_per_hour).alias("hours"),
+        successive_values(posts, "crawl", "page_no", Scratch(spark))
+        .where("page_no > previous + 1")
+        .selectExpr(
+            "previous + 1 AS first_page_no",
+            "page_no - 1 AS last_page_no",
+            f"previous * {PAGE_SIZE} AS first_offset",
+            f"{last_id} - first_offset AS expected_records",
+            f"(last_page_no - previous) / {requests_per_hour} AS hours",
         )
-        .drop("run")
     )

@@ -8,9 +8,13 @@ the records in Python.
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import count
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -21,28 +25,58 @@ from launchyard.model import LEAVES
 from launchyard.sources.page_files import Batches, read_distinct_pages, read_pages
 from launchyard.sources.tables import on_all_cores
 
-# Paths beyond this many, the rarest first, go into one map column instead of columns of their own.
-MAX_COLUMNS = 1_000
-
 _OWN_COLUMNS = ("page_no", "position", "other_fields")
 _UNFILLED = (None, "")
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
 def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    raise json.JSONDecodeError("This is not JSON", name, 0)
+
+
+@contextmanager
+def _without_parser_limits() -> Iterator[None]:
+    """Lift Python's limits on the depth of calls and on the digits of an integer."""
+    depth, digits = sys.getrecursionlimit(), sys.get_int_max_str_digits()
+    sys.setrecursionlimit(2**31 - 1)
+    sys.set_int_max_str_digits(0)
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(depth)
+        sys.set_int_max_str_digits(digits)
+
+
+def _decode(body: str) -> Any:
+    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        # The fast scanner's depth is bound by the machine's stack, and the plain one's is not.
+        decoder.scan_once = py_make_scanner(decoder)
+        return decoder.decode(body)
+
+
+def _encode(value: Any) -> str:
+    """JSON text for a value of any depth."""
+    if isinstance(value, list):
+        return f"[{', '.join([_encode(item) for item in value])}]"
+    if isinstance(value, dict):
+        return f"{{{', '.join([f'{_encode(key)}: {_encode(value[key])}' for key in value])}}}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _pages(batches: Batches) -> Iterator[tuple[int, list[dict[str, Any]]]]:
     """Each readable page's number, and the leaves of each of its records by path."""
-    for batch in batches:
-        for page_no, body in zip(batch["page_no"].to_pylist(), batch["body"]):
-            try:
-                page = json.loads(body.as_py() or "", parse_constant=_refuse_constant)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(page, dict) and isinstance(page.get("results"), list):
-                yield page_no, [_leaves(record) for record in page["results"]]
+    with _without_parser_limits():
+        for batch in batches:
+            for page_no, body in zip(batch["page_no"].to_pylist(), batch["body"]):
+                try:
+                    page = _decode(body.as_py() or "")
+                except json.JSONDecodeError:
+                    continue
+                if isinstance(page, dict) and isinstance(page.get("results"), list):
+                    yield page_no, [_leaves(record) for record in page["results"]]
 
 
 def _leaves(record: Any) -> dict[str, Any]:
@@ -73,7 +107,10 @@ def _text(value: Any) -> bytes | None:
     """A value as UTF-8. Half a surrogate pair, which JSON can spell, becomes '?' as in Spark."""
     if value is None:
         return None
-    text = str(value) if type(value) in (str, int) else json.dumps(value, ensure_ascii=False)
+    try:
+        text = str(value) if type(value) in (str, int) else json.dumps(value, ensure_ascii=False)
+    except RecursionError:
+        text = _encode(value)
     return text.encode(errors="replace")
 
 
@@ -135,32 +172,43 @@ def feed_field_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _column_names(paths: list[str]) -> dict[str, str]:
+    """Name each path's column after it, adding '~2' and so on to a name that is already taken."""
+    # Spark takes column names that differ only in case to be the same.
+    names, taken = {}, set(_OWN_COLUMNS)
+    for path in paths:
+        spellings = (f"{path}~{number}" if number > 1 else path for number in count(1))
+        names[path] = next(name for name in spellings if name.lower() not in taken)
+        taken.add(names[path].lower())
+    return names
+
+
 def flatten_all_fields(
-    spark: SparkSession, source: str, max_columns: int = MAX_COLUMNS
+    spark: SparkSession, source: str, max_columns: int | None = None
 ) -> DataFrame:
     """Flatten every field of the feed into one wide table, with a column named after each path.
 
     A first pass over all pages infers the columns. One is numeric or boolean if all its values
-    are, and else text, with arrays as JSON. Paths beyond the `max_columns` commonest, and those
-    whose name is already taken, go into the map column `other_fields`.
+    are, and else text, with arrays as JSON. Give `max_columns` for a feed that uses data as keys.
+    Paths beyond that many of the commonest, and those whose name is already taken, then go into
+    the map column `other_fields`.
     """
-    commonest = (
+    ranked = (
         _kinds_by_page(read_pages(spark, source))
         .groupBy("path")
         .agg(F.collect_set("kind").alias("kinds"), F.sum("records").alias("records"))
         .orderBy(F.desc("records"), "path")
-        .take(max_columns + 1)
     )
-    # Spark takes column names that differ only in case to be the same.
-    by_name = {field.path.lower(): field for field in reversed(commonest[:max_columns])}
-    fields = sorted(field for name, field in by_name.items() if name not in _OWN_COLUMNS)
+    found = ranked.collect() if max_columns is None else ranked.take(max_columns + 1)
+    names = _column_names([field.path for field in found])
+    fields = sorted(f for f in found[:max_columns] if max_columns is None or names[f.path] == f.path)
     rows = _bodies(read_distinct_pages(spark, source)).mapInArrow(
         partial(_spread_leaves, [field.path for field in fields]),
         "page_no bigint, position int, leaves array<string>, other_fields map<string, string>",
     )
     columns = [
-        F.expr(f"try_cast(leaves[{index}] AS {_column_type(field.kinds)})").alias(field.path)
+        F.expr(f"try_cast(leaves[{index}] AS {_column_type(field.kinds)})").alias(names[field.path])
         for index, field in enumerate(fields)
     ]
-    overflow = ["other_fields"] if len(fields) < len(commonest) else []
+    overflow = ["other_fields"] if len(fields) < len(found) else []
     return rows.select("page_no", "position", *columns, *overflow)

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from launchyard.functions.conversions import fault_reasons
-from launchyard.functions.strict_json import keep_number_text, parse_object, string_only
+from launchyard.functions.strict_json import (
+    entries_of,
+    leaf_fields,
+    leaves_of,
+    parse_object,
+    parse_usual,
+    spellings,
+    string_only,
+)
 from launchyard.model import LEAVES, PAGE_SIZE, RECORD
 
 RECORD_TYPE = f"struct<{RECORD.schema}>"
@@ -26,17 +34,14 @@ def _once(value: str, name: str) -> str:
 def _records() -> str:
     """The records in `body`, with every leaf as raw text; null if the page is not readable.
 
-    Nearly all pages fit the record schema and are parsed once. Where an entry or one of its parts
-    is not an object, entries are parsed one by one, so that only that part turns null.
+    Nearly all pages fit the record schema and are parsed once. The entries of others are parsed one
+    by one, so that a part which is not an object turns only that part null.
     """
-    text = keep_number_text("body", sorted({leaf.path.rpartition(".")[2] for leaf in LEAVES}))
-    at_once = parse_object(text, f"results array<{RECORD_TYPE}>")
-    entries = parse_object(text, "results array<string>")
-    # As text, a string can look like an object. With a space after every quote, it no longer can.
-    spaced = parse_object("""replace(body, '"', '" ')""", "` results` array<string>")
-    one_by_one = f"""zip_with({entries}.results, {spaced}.` results`, (entry, spaced) ->
-                              IF(spaced LIKE '{{%', from_json(entry, '{RECORD_TYPE}'), NULL))"""
-    return f"coalesce({at_once}.results, {one_by_one})"
+    paths = [leaf.path for leaf in LEAVES]
+    keys = (path.rpartition(".")[2] for path in paths)
+    at_once = parse_usual("body", f"results array<struct<{leaf_fields(paths)}>>", keys)
+    entries = entries_of(spellings("body"), "results")
+    return f"coalesce({at_once}.results, transform({entries}, one -> {leaves_of('one', paths)}))"
 
 
 def read_envelopes(pages: DataFrame) -> DataFrame:

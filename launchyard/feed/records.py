@@ -12,6 +12,7 @@ from launchyard.functions.clock import ceil_to_second
 from launchyard.functions.conversions import converted, is_faulty
 from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, LEAVES
 from launchyard.operators.picking import last_per_key
+from launchyard.operators.sieve import last_of_repeated
 from launchyard.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def without_copies(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["seq"])
 
 
+def read_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's raw records without copies. Only those that have copies are shuffled."""
+    return last_of_repeated(read_table(spark, data_dir, LAUNCH_RECORDS), ["seq"], ["fetched_at"])
+
+
 def convert(records: DataFrame, *carried: str) -> DataFrame:
     """Flatten to `seq`, the typed leaves and the load stamp, plus any `carried` columns."""
     stamp = f"{ceil_to_second('fetched_at')} AS last_updated_db"
@@ -42,4 +48,4 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Empty strings, 'NaN' coordinates and values that do not convert become null. No record is
     dropped, so this is the view to explore a crawl in before deciding how to load it.
     """
-    return convert(without_copies(read_table(spark, data_dir, LAUNCH_RECORDS)))
+    return convert(read_distinct_records(spark, data_dir))

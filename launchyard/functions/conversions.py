@@ -25,7 +25,8 @@ _EVERYDAY = {
 }
 
 
-def _value(leaf: Field, raw: str) -> str:
+def value_of(leaf: Field, raw: str) -> str:
+    """Raw text in a column's type; null if it is missing or malformed."""
     if leaf.type == "string":
         return f"IF({raw} = '', NULL, {raw})"
     if leaf.type == "timestamp_ntz":
@@ -49,7 +50,7 @@ def is_too_long(field: Field, text: str) -> str:
 def _refusals(leaf: Field, raw: str) -> dict[str, str]:
     """The ways in which a leaf's column can refuse it, each with its test."""
     if leaf.type != "string":
-        return {"malformed": f"{_present(leaf, raw)} AND {_value(leaf, raw)} IS NULL"}
+        return {"malformed": f"{_present(leaf, raw)} AND {value_of(leaf, raw)} IS NULL"}
     if leaf.limit:
         return {"too_long": is_too_long(leaf, raw)}
     return {}
@@ -72,7 +73,7 @@ def converted(leaf: Field) -> str:
 
     Text is never trimmed or cut. A time keeps its written clock value, whatever zone follows it.
     """
-    return f"{_value(leaf, leaf.path)} AS {leaf.name}"
+    return f"{value_of(leaf, leaf.path)} AS {leaf.name}"
 
 
 def is_missing(leaf: Field, prefix: str = "") -> str:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from launchyard.model import COMPLETED, FAILED, SUCCESSFUL
 
 
+def status_in(statuses: tuple[int, ...]) -> str:
+    """A test for these statuses, in SQL that any database takes."""
+    return f"status_id IN ({', '.join(map(str, statuses))})"
+
+
 def is_successful() -> Column:
     return F.col("status_id").isin(*SUCCESSFUL)
 

@@ -13,11 +13,14 @@ from launchyard.feed import backup, crawl, fields, records
 from launchyard.learning import failure_odds, failure_risk, mission_types
 from launchyard.plans import (
     append,
+    constraints,
     deletes,
     entities,
     layout,
     merges,
     paged,
+    programs,
+    publishing,
     refresh,
     relational,
     screening,
@@ -70,7 +73,10 @@ GROUPS: dict[str, list[Job]] = {
         entities.load_statuses,
         entities.load_launches,
         entities.insert_if_absent,
+        programs.load_providers_and_programs,
+        relational.feed_to_database,
         relational.database_load,
+        relational.database_views,
     ],
     "Check": [
         screening.reject_bad_pages,
@@ -91,7 +97,9 @@ GROUPS: dict[str, list[Job]] = {
         merges.remove_duplicate_launches,
         deletes.delete_missions,
         deletes.delete_restricted,
+        constraints.enforce_constraints,
         layout.cluster_by_key,
+        publishing.publish_warehouse,
         views.leading_country_view,
         views.rocket_family_stats_view,
     ],

@@ -1,17 +1,18 @@
-"""Telling a mission's type from its name, orbit and description."""
+"""Telling a mission's type from its name, orbit and description, by naive Bayes.
 
-from __future__ import annotations
+The model is a table of weights by term and type, and missions are scored by a join with it. So
+there may be any number of terms and of types.
+"""
 
-from functools import partial
+from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchyard.functions.outcomes import sums
 from launchyard.model import MISSIONS
-from launchyard.operators.star import union_all
-from launchyard.session import side_by_side
+from launchyard.operators.skew import lookup
+from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import on_all_cores, read_table
 from launchyard.sources.warehouse import Warehouse
 
@@ -19,60 +20,71 @@ TYPED_MISSIONS = MISSIONS.extended(
     "typed_missions", type_is_predicted="boolean", predicted_type="string"
 )
 
-# The model has one weight per word slot and type. These two bounds keep it under 35 MB. A
-# mission of a type rarer than that keeps it, but such a type is never predicted.
-_WORD_SLOTS = 2**14
-_MOST_TYPES = 256
-
-_FOLDS = 2
-_FEWEST_EXAMPLES = 100
+_FOLDS = 5
+# A term counts for a type if it is this much likelier there than by chance, as a log-likelihood.
+_LEAST_EVIDENCE = 3
 
 
-def _with_features(missions: DataFrame) -> DataFrame:
+def _terms(missions: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "mission_name", "mission_description"))
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
     terms = F.array_append(words, F.concat_ws(":", F.lit("orbit"), "orbit_name"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS)
-    return hashing.setBinary(True).transform(missions.withColumn("terms", terms))
+    return on_all_cores(missions).select("mission_id", "fold", "type", F.explode(terms).alias("term"))
 
 
-def _fit_without(examples: DataFrame, fold: int) -> tuple[LogisticRegressionModel, int]:
-    """A softmax regression on the other folds, and how many of this fold's labels it gets right."""
-    # The penalty's lasso share drops the many words that say nothing about the type.
-    regression = LogisticRegression(regParam=0.1, elasticNetParam=0.1, maxIter=10)
-    model = regression.fit(examples.where(f"fold <> {fold}"))
-    held_out = model.transform(examples.where(f"fold = {fold}"))
-    return model, held_out.where("prediction = label").count()
+def _counts_outside_fold(rows: DataFrame, *key: str) -> DataFrame:
+    """For each fold and key, the `count` of typed rows in all the other folds."""
+    counts = rows.where("type IS NOT NULL").groupBy("fold", *key).count()
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold))")
+    return counts.withColumn("fold", other_folds).groupBy("fold", *key).agg(*sums("count"))
+
+
+def _weights(terms: DataFrame, priors: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(fold, term, votes)`: how much the term raises the log-odds of each type that it hints at.
+
+    Terms that say nothing about the type, as most common words do, get no row.
+    """
+    together = scratch.keep(_counts_outside_fold(terms, "term", "type"))
+    uses = together.groupBy("fold", "term").agg(F.sum("count").alias("uses"))
+    # One more use, shared out by the priors, keeps the odds finite.
+    weight = "ln((count + prior) / (uses - count + 1 - prior) * (1 - prior) / prior)"
+    return (
+        lookup(together, priors, ["fold", "type"], spread_by="term")
+        .join(uses, ["fold", "term"])
+        .withColumn("chance", F.expr("uses * prior"))
+        .where(f"count > chance AND count * ln(count / chance) - count + chance >= {_LEAST_EVIDENCE}")
+        .groupBy("fold", "term")
+        .agg(F.expr(f"collect_list(struct(type, prior, {weight} AS weight)) AS votes"))
+    )
 
 
 def predict_types(missions: DataFrame) -> DataFrame:
     """Add `predicted_type`, which never comes from a model that was trained on that mission.
 
-    If too few missions have a type, or the models do no better on held-out missions than naming
-    the commonest type would, that type is the prediction.
+    A mission without a telling term gets the commonest type. So do all, if the model does no better
+    than that on held-out missions.
     """
-    typed = missions.where("type IS NOT NULL")
-    counts = dict(typed.groupBy("type").count().orderBy(F.desc("count"), "type").take(_MOST_TYPES))
-    commonest = next(iter(counts), None)
-    by_majority = missions.withColumn("predicted_type", F.lit(commonest).cast("string"))
-    if len(counts) < 2 or sum(counts.values()) < _FEWEST_EXAMPLES:
-        return by_majority
-
-    types = F.lit(list(counts))
-    in_folds = on_all_cores(missions).selectExpr("*", f"pmod(hash(mission_id), {_FOLDS}) AS fold")
-    prepared = _with_features(in_folds)
-    label = (F.array_position(types, F.col("type")) - 1.0).alias("label")
-    examples = prepared.select("fold", label, "features").where("label >= 0").persist()
-    try:
-        fits = [partial(_fit_without, examples, fold) for fold in range(_FOLDS)]
-        models, hits = zip(*side_by_side(missions.sparkSession, fits))
-    finally:
-        examples.unpersist()
-    if sum(hits) <= counts[commonest]:
-        return by_majority
-    scored = union_all(m.transform(prepared.where(f"fold = {n}")) for n, m in enumerate(models))
-    predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    return scored.select(*missions.columns, predicted)
+    scratch = Scratch(missions.sparkSession)
+    in_folds = missions.withColumn("fold", F.pmod(F.hash("mission_id"), F.lit(_FOLDS)))
+    sizes = _counts_outside_fold(in_folds, "type")
+    totals = sizes.groupBy("fold").agg(F.sum("count").alias("total"))
+    priors = sizes.join(totals, "fold").selectExpr("fold", "type", "count / total AS prior")
+    terms = scratch.keep(_terms(in_folds))
+    weights = scratch.keep(_weights(terms, scratch.keep(priors), scratch))
+    guesses = scratch.keep(
+        lookup(terms, weights, ["fold", "term"], "inner", spread_by="mission_id")
+        .selectExpr("mission_id", "type AS known", "inline(votes)")
+        .groupBy("mission_id", "known", "type", "prior")
+        .agg(F.expr("round(ln(prior) + sum(weight), 9) AS score"))
+        .groupBy("mission_id", "known")
+        .agg(F.expr("min_by(type, (-score, type)) AS guess"))
+    )
+    by_type = missions.where("type IS NOT NULL").groupBy("type").count()
+    commonest, most = by_type.selectExpr("min_by(type, (-count, type))", "max(count)").first()
+    if guesses.where("guess = known").count() <= (most or 0):
+        guesses = guesses.where("false")
+    predicted = F.coalesce("guess", F.lit(commonest)).alias("predicted_type")
+    return missions.join(guesses, "mission_id", "left").select(*missions.columns, predicted)
 
 
 def classify_mission_type(

@@ -5,7 +5,10 @@ Projection, conversion, validation and DDL are all driven by these descriptions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 
 # The feed delivers this many records to a page, and allows this many requests.
 PAGE_SIZE = 100
@@ -21,6 +24,8 @@ LAUNCH_IDENTITY = ["launch_name", "rocket_id"]
 
 # Stored beside each loaded row: the ordinal of the record that the row came from.
 SOURCE_SEQ = "source_seq"
+# Stored beside a launch once an update has changed its load stamp: the stamp that it came with.
+SOURCE_STAMP = "source_stamp"
 
 
 @dataclass(frozen=True)
@@ -35,10 +40,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of columns. In the star schema the first column is the primary key."""
+    """A named list of columns. In the star schema the first column is the primary key.
+
+    A table that is stored as a base and later changes has a `merge`, which reduces any of its rows
+    to one per key.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of(cls, name: str, /, **types: str) -> Table:
@@ -49,6 +59,9 @@ class Table:
         """Describe a table that has this one's columns and some more."""
         return Table(name, self.fields + Table.of(name, **types).fields)
 
+    def merged_by(self, merge: Callable[[DataFrame], DataFrame]) -> Table:
+        return replace(self, merge=merge)
+
     @property
     def key(self) -> str:
         return self.fields[0].name
@@ -138,6 +151,12 @@ LAUNCHES = Table(
 DIMENSIONS = (ROCKETS, MISSIONS, LOCATIONS, PADS, STATUSES)
 STAR = (*DIMENSIONS, LAUNCHES)
 
+# The records whose launches were removed as duplicates. They still count as loaded.
+REMOVED_RECORDS = Table.of("removed_records", **{SOURCE_SEQ: "bigint", SOURCE_STAMP: "timestamp_ntz"})
+
+# A star whose writer enforced no key and no length. `row_no` is the order in which it wrote.
+UNCHECKED = {t: t.extended(f"unchecked_{t.name}", row_no="bigint") for t in STAR}
+
 # A record may lack a mission, but none of these ids.
 REQUIRED = (ROCKET_ID, LOCATION_ID, PAD_ID, STATUS_ID)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ from launchyard.sources.tables import fits_broadcast
 _SKETCH_ERROR = 3.5
 # Sketches are merged in this many groups first, so that no task has to read those of all others.
 _MERGE_GROUPS = 512
-# Bounds the list of hot keys, whatever the number of shuffle partitions.
-_LEAST_HOT_SHARE = 0.001
+# The least share that Spark's largest sketch can find: half of one in 25,000 partitions.
+_LEAST_HOT_SHARE = 2e-5
+# Several salts for each partition that a key would fill, since hashing does not deal them evenly.
+_SALTS_PER_PARTITION = 4
+
+# For the hash of each hot key, how many shuffle partitions its rows would fill.
+HotKeys = dict[int, float]
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: float) -> DataFrame:
@@ -25,6 +31,10 @@ def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: flo
     One pass builds a fixed-size sketch, so no values are shuffled. Counts are off by at most
     `tolerance` times the row count, and values that fall short by no more than that may appear.
     """
+    return _frequent(rows, value, share, tolerance).drop("total")
+
+
+def _frequent(rows: DataFrame, value: Column, share: float, tolerance: float) -> DataFrame:
     error = tolerance / 2
     most = math.ceil(1 / (share - tolerance))
     tracked = max(most, math.ceil(_SKETCH_ERROR / error))
@@ -42,11 +52,26 @@ def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: flo
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"),
         F.expr("sum(counted) AS total"),
     )
-    return (
-        merged.selectExpr("inline(top) AS (value, approx_rows)", "total")
-        .where(f"approx_rows >= total * {share - error}D")
-        .drop("total")
-    )
+    counted = merged.selectExpr("inline(top) AS (value, approx_rows)", "total")
+    return counted.where(f"approx_rows >= total * {share - error}D")
+
+
+def _key_hash(key: Sequence[str]) -> str:
+    """Tells keys apart by their columns as well as their values."""
+    return f"xxhash64('{' '.join(key)}', {', '.join(key)})"
+
+
+def _is_among(key: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"{_key_hash(key)} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> HotKeys:
+    """Find, in one pass, the values of several keys that would alone fill half a partition."""
+    partitions = shuffle_partitions(rows.sparkSession) * len(keys)
+    share = max(0.5 / partitions, _LEAST_HOT_SHARE)
+    hashes = F.expr(f"explode(array({', '.join(map(_key_hash, keys))}))")
+    found = _frequent(rows, hashes, share, share / 2).collect()
+    return {value: partitions * count / total for value, count, total in found}
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -54,10 +79,17 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     A null counts as a key. The test applies to any frame with the same key columns and types.
     """
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_HOT_SHARE)
-    key_hash = f"xxhash64({', '.join(key)})"
-    hot = frequent_values(rows, F.expr(key_hash), share, share / 2).collect()
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})") if hot else None
+    hot = hot_keys(rows, key)
+    return F.expr(_is_among(key, hot)) if hot else None
+
+
+def _salt_count(key: Sequence[str], hot: HotKeys) -> str:
+    """How many salts a row's key gets: a power of two that follows its weight, or else one."""
+    by_count = defaultdict(list)
+    for value, partitions in hot.items():
+        by_count[2 ** int(_SALTS_PER_PARTITION * partitions).bit_length()].append(value)
+    cases = (f"WHEN {_is_among(key, values)} THEN {count}" for count, values in by_count.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def lookup(
@@ -67,24 +99,23 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a `table` with one row per key.
 
     The table is broadcast if its size allows. Otherwise each hot key is salted: its rows are
-    dealt over all partitions by the expression `spread_by`, and its table row is copied to each.
-    Hot keys are looked for in `keys_from`, if that has the same keys and is cheaper to read.
+    dealt over as many partitions as they need by the expression `spread_by`, and its table row is
+    copied to each. Hot keys are looked for in `keys_from`, if that has the same keys and is cheaper
+    to read. It may also be a function that gives them, so that several joins share one search.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), [*key], how)
-    is_hot = hot_key_test(rows if keys_from is None else keys_from, key)
-    if is_hot is None:
+    source = rows if keys_from is None else keys_from
+    hot = hot_keys(source, key) if isinstance(source, DataFrame) else source()
+    if not hot:
         return rows.join(table, [*key], how)
-    # Several salts per partition, since hashing does not deal them out evenly.
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    one_salt = F.when(is_hot, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows = rows.withColumn("_salt", one_salt)
-    salted_table = table.withColumn("_salt", every_salt)
+    salts = _salt_count(key, hot)
+    salted_rows = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    salted_table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted_rows.join(salted_table, [*key, "_salt"], how).drop("_salt")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.model import DIMENSIONS, LAUNCHES, Table
-from launchyard.operators.skew import lookup
+from launchyard.operators.skew import hot_keys, lookup
+from launchyard.sources.tables import fits_broadcast
 
 Reader = Callable[[Table], DataFrame]
 
@@ -53,10 +54,15 @@ def count_keys(**sources: DataFrame) -> DataFrame:
 def launches_with(read: Reader, attributes: Sequence[str]) -> DataFrame:
     """Every launch, with the named columns of its dimensions; null where a key finds no row."""
     wide = launches = read(LAUNCHES)
-    for dimension in DIMENSIONS:
-        if wanted := [column for column in attributes if column in dimension.columns]:
-            rows = read(dimension).select(dimension.key, *wanted)
-            wide = lookup(wide, rows, [dimension.key], spread_by="launch_id", keys_from=launches)
+    tables = {
+        dimension.key: read(dimension).select(dimension.key, *wanted)
+        for dimension in DIMENSIONS
+        if (wanted := [column for column in attributes if column in dimension.columns])
+    }
+    shuffled = [[key] for key, rows in tables.items() if not fits_broadcast(rows)]
+    hot = cache(lambda: hot_keys(launches, *shuffled))
+    for key, rows in tables.items():
+        wide = lookup(wide, rows, [key], spread_by="launch_id", keys_from=hot)
     return wide.select(*LAUNCHES.columns, *attributes)
 
 

@@ -14,8 +14,10 @@ from launchyard.model import (
     LOCATIONS,
     MISSIONS,
     PADS,
+    REMOVED_RECORDS,
     ROCKETS,
     SOURCE_SEQ,
+    SOURCE_STAMP,
     STATUSES,
     Table,
 )
@@ -25,7 +27,7 @@ from launchyard.operators.picking import first_per_key
 from launchyard.plans.screening import keep_rejected_records, screen_records
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch
-from launchyard.sources.tables import read_table
+from launchyard.sources.tables import empty_table, read_table
 from launchyard.sources.warehouse import Warehouse
 
 Mode = Literal["replace", "append"]
@@ -42,16 +44,27 @@ def launch_facts(records: DataFrame) -> DataFrame:
     return records.selectExpr(*LAUNCHES.columns[1:], f"seq AS {SOURCE_SEQ}")
 
 
-def unseen_launches(records: DataFrame, stored: DataFrame) -> DataFrame:
+def source_records(launches: DataFrame) -> DataFrame:
+    """The ordinal and the load stamp of the record that each traced launch was loaded from."""
+    stamp = f"coalesce({SOURCE_STAMP}, last_updated_db) AS {SOURCE_STAMP}"
+    return launches.where(f"{SOURCE_SEQ} IS NOT NULL").selectExpr(SOURCE_SEQ, stamp)
+
+
+def unseen_launches(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """`launch_facts` for each record that was not loaded before, even if it repeats a launch.
 
     Ordinals start again with each crawl, so a record is recognised by its ordinal together with
     the time at which it was fetched. Launches from before the batch thus stay out of the join.
     """
+    loaded = source_records(warehouse.read_traced(LAUNCHES)).union(warehouse.read(REMOVED_RECORDS))
     earliest = records.agg(F.min("last_updated_db")).scalar()
-    since = stored.where(F.col("last_updated_db") >= earliest)
-    facts = launch_facts(records).distinct()
-    return facts.join(since, [SOURCE_SEQ, "last_updated_db"], "left_anti")
+    since = loaded.where(F.col(SOURCE_STAMP) >= earliest).toDF(SOURCE_SEQ, "last_updated_db")
+    return launch_facts(records).distinct().join(since, since.columns, "left_anti")
+
+
+def emptied(warehouse: Warehouse, *tables: Table) -> dict[Table, DataFrame]:
+    """Empty contents for those of the tables that the warehouse holds, for a fresh start."""
+    return {t: empty_table(warehouse.spark, t) for t in tables if warehouse.folder(t)}
 
 
 def launches_by_ordinal(records: DataFrame) -> DataFrame:
@@ -71,11 +84,12 @@ def greatest_launch_id(launches: DataFrame) -> int:
 
 def replace_table(warehouse: Warehouse, table: Table, records: DataFrame, scratch: Scratch) -> None:
     """Drop and create a star table, holding just what the records give."""
-    if table is LAUNCHES:
-        rows = launches_in_series(launch_facts(records).distinct(), scratch)
-    else:
-        rows = dimension_rows(records, table)
-    warehouse.replace(table, rows)
+    if table is not LAUNCHES:
+        warehouse.replace(table, dimension_rows(records, table))
+        return
+    launches = launches_in_series(launch_facts(records).distinct(), scratch)
+    with warehouse.replacing() as write:
+        write({LAUNCHES: launches, **emptied(warehouse, REMOVED_RECORDS)})
 
 
 def rows_to_add(
@@ -84,7 +98,7 @@ def rows_to_add(
     """The keys or launches among the records that a star table does not hold yet."""
     stored = warehouse.read_traced(table)
     if table is LAUNCHES:
-        unseen = unseen_launches(records, stored)
+        unseen = unseen_launches(records, warehouse)
         return launches_in_series(unseen, scratch, after=greatest_launch_id(stored))
     return absent_from(dimension_rows(records, table), stored, [table.key], scratch)
 

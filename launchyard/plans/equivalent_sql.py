@@ -1,7 +1,7 @@
 """What the loads, merges and deletes return, stated in DuckDB SQL. Tests compare the two."""
 
 from launchyard.feed.equivalent_sql import PAGES, RECORDS
-from launchyard.model import DIMENSIONS, LAUNCHES, STAR
+from launchyard.model import DIMENSIONS, LAUNCHES, STAR, Table
 from launchyard.reports.equivalent_sql import LEADING_COUNTRY, ROCKET_FAMILY_STATS
 
 _FACTS = ", ".join(LAUNCHES.columns[1:])
@@ -174,3 +174,87 @@ FROM launches WHERE launch_name IS NOT NULL AND rocket_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY launch_name, rocket_id
                            ORDER BY last_updated_api DESC NULLS LAST, launch_id DESC) = 1
 """
+
+FEED_TO_DATABASE = f"{_new_star(PAGES, 'row_number() OVER (ORDER BY seq)')} {_launches_with(_NAMES)}"
+
+DATABASE_VIEWS = f"""
+{_FROM_RECORDS}
+SELECT 'leading_country_per_year_vw' AS view_name, year, leading_country AS label, total_launches
+FROM ({LEADING_COUNTRY_VIEW})
+UNION ALL BY NAME
+SELECT 'rocket_family_stats_vw' AS view_name, * RENAME (rocket_family AS label)
+FROM ({ROCKET_FAMILY_STATS})
+"""
+
+_VIEWS = {
+    "leading_country_per_year_vw": LEADING_COUNTRY_VIEW,
+    "rocket_family_stats_vw": ROCKET_FAMILY_STATS,
+}
+_FIGURES = " UNION ALL ".join(
+    [f"SELECT '{table.name}', count(*), NULL FROM {table.name}" for table in STAR]
+    + [
+        f"SELECT '{name}', count(*), coalesce(sum(total_launches), 0)::bigint FROM ({query})"
+        for name, query in _VIEWS.items()
+    ]
+)
+_GROWN_STAR = ", ".join(f"{table.name} AS (FROM grown_{table.name})" for table in STAR)
+PUBLISH_WAREHOUSE = f"""
+WITH {RECORDS}, {_FIRST_ROWS}, {_GROWN_DIMENSIONS}, grown_launches AS (
+    SELECT * FROM launches UNION ALL SELECT {_NEXT_ID}, {_FACTS} FROM loaded
+)
+SELECT object_name, rows_before, rows_after, launches_before, launches_after
+FROM ({_FIGURES}) earlier (object_name, rows_before, launches_before)
+JOIN (WITH {_GROWN_STAR} {_FIGURES}) later (object_name, rows_after, launches_after)
+USING (object_name)
+"""
+
+
+def _judged(table: Table) -> str:
+    too_long = (f"length(rtrim({f.name}, ' ')) > {f.limit}" for f in table.fields if f.limit)
+    unknown = [
+        f"{parent.key} IS NOT NULL AND {parent.key} NOT IN"
+        f" (SELECT key_value FROM judged_{parent.name} WHERE outcome = 'kept')"
+        for parent in DIMENSIONS
+        if table is LAUNCHES
+    ]
+    return f"""judged_{table.name} AS (
+        SELECT '{table.name}' AS table_name, row_no, key_value, coalesce(fault,
+               CASE WHEN row_no = min(row_no) OVER (PARTITION BY key_value, fault)
+                    THEN 'kept' ELSE 'repeated_key' END) AS outcome
+        FROM (SELECT row_no, {table.key} AS key_value,
+                     CASE WHEN {table.key} IS NULL THEN 'null_key'
+                          WHEN {" OR ".join(too_long)} THEN 'too_long'
+                          WHEN {" OR ".join(unknown) or "false"} THEN 'unknown_key' END AS fault
+              FROM unchecked_{table.name}))"""
+
+
+ENFORCE_CONSTRAINTS = f"""
+WITH {", ".join(map(_judged, STAR))}
+{" UNION ALL ".join(f"FROM judged_{table.name}" for table in STAR)}
+"""
+
+_MENTION = """
+    CASE WHEN regexp_full_match(trim(mention ->> '$.id', ' '), '[+-]?[0-9]+')
+         THEN try_cast(mention ->> '$.id' AS bigint) END AS id,
+    nullif(mention ->> '$.name', '') AS name"""
+LOAD_PROVIDERS_AND_PROGRAMS = f"""
+WITH {PAGES}, accepted AS (
+    SELECT (page_no - 1) * 100 + position AS launch_id, entry
+    FROM entries JOIN verdicts USING (page_no) WHERE reason IS NULL
+), mentions AS (
+    SELECT launch_id, place, kind, {_MENTION} FROM (
+        SELECT launch_id, 0 AS place, 'provider' AS kind, entry -> '$.provider' AS mention
+        FROM accepted
+        UNION ALL
+        SELECT launch_id, generate_subscripts(listed, 1), 'program', unnest(listed)
+        FROM (SELECT launch_id, json_extract(entry, '$.program[*]') AS listed FROM accepted))
+), named AS (
+    SELECT DISTINCT launch_id, kind, id,
+           first_value(name) OVER (PARTITION BY kind, id ORDER BY launch_id, place) AS name
+    FROM mentions WHERE id IS NOT NULL
+)
+SELECT launch_id, g.id AS program_id, g.name AS program_name, p.id provider_id, p.name provider_name
+FROM accepted
+LEFT JOIN (FROM named WHERE kind = 'program') g USING (launch_id)
+LEFT JOIN (FROM named WHERE kind = 'provider') p USING (launch_id)
+"""

@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchyard.feed.records import newest_versions, sound_records
-from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, LAUNCHES, LOCATIONS, SOURCE_SEQ
+from launchyard.model import (
+    LAUNCH_IDENTITY,
+    LAUNCH_RECORDS,
+    LAUNCHES,
+    LOCATIONS,
+    REMOVED_RECORDS,
+    SOURCE_SEQ,
+    SOURCE_STAMP,
+)
 from launchyard.operators.batches import absent_from
 from launchyard.operators.picking import last_per_key
 from launchyard.operators.skew import lookup
-from launchyard.plans.entities import greatest_launch_id, launch_facts, launches_in_series
+from launchyard.plans.entities import (
+    greatest_launch_id,
+    launch_facts,
+    launches_in_series,
+    source_records,
+)
 from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
@@ -44,6 +57,7 @@ def upsert_launches(
     """Apply newer facts, such as outcomes and moved dates, to stored launches and add unknown ones.
 
     A launch's newest record replaces each of its stored rows that was last updated before it.
+    That loads no record in the sense of an append, and makes an append forget none.
     """
     warehouse = Warehouse(spark, warehouse_dir, seed=data_dir)
     stored = warehouse.read_traced(LAUNCHES)
@@ -55,9 +69,10 @@ def upsert_launches(
         unknown = absent_from(newest, known, LAUNCH_IDENTITY, scratch)
         inserted = launches_in_series(unknown, scratch, after=greatest_launch_id(stored))
         merged = _apply_newer(stored, newest).unionByName(
-            inserted.withColumn("action", F.lit("inserted"))
+            inserted.drop(SOURCE_SEQ).withColumn("action", F.lit("inserted")),
+            allowMissingColumns=True,
         )
-        return warehouse.replace(LAUNCHES, merged).drop(SOURCE_SEQ)
+        return warehouse.replace(LAUNCHES, merged).drop(SOURCE_SEQ, SOURCE_STAMP)
 
 
 def _apply_newer(stored: DataFrame, newest: DataFrame) -> DataFrame:
@@ -68,8 +83,10 @@ def _apply_newer(stored: DataFrame, newest: DataFrame) -> DataFrame:
     return lookup(stored, offered, LAUNCH_IDENTITY, spread_by="launch_id").selectExpr(
         *(
             f"IF({is_newer}, record.{column}, {column}) AS {column}" if column in facts else column
-            for column in stored.columns
+            for column in LAUNCHES.columns
         ),
+        SOURCE_SEQ,
+        f"coalesce({SOURCE_STAMP}, IF({is_newer}, last_updated_db, NULL)) AS {SOURCE_STAMP}",
         f"IF({is_newer}, 'updated', 'unchanged') AS action",
     )
 
@@ -79,14 +96,21 @@ def remove_duplicate_launches(
 ) -> DataFrame:
     """Keep only the most recently updated row of each launch, since repeats inflate every report.
 
-    A row without a name or rocket cannot be matched to another, so it always stays.
+    A row without a name or rocket cannot be matched to another, so it always stays. The records
+    of removed rows are remembered, so that appending their batch again does not bring them back.
     """
     warehouse = Warehouse(spark, warehouse_dir, seed=data_dir)
     own_id = F.expr("IF(launch_name IS NULL OR rocket_id IS NULL, launch_id, NULL)")
+    stored = warehouse.read_traced(LAUNCHES)
     kept = last_per_key(
-        warehouse.read_traced(LAUNCHES).withColumn("own_id", own_id),
+        stored.withColumn("own_id", own_id),
         [*LAUNCH_IDENTITY, "own_id"],
         ["last_updated_api", "launch_id"],
         copies=F.count("*"),
-    )
-    return warehouse.replace(LAUNCHES, kept.drop("own_id")).drop(SOURCE_SEQ)
+    ).drop("own_id")
+    with warehouse.replacing() as write:
+        write({LAUNCHES: kept})
+        written = spark.read.schema(kept.schema).parquet(write.drafts[LAUNCHES])
+        removed = source_records(stored.join(written, "launch_id", "left_anti"))
+        write({REMOVED_RECORDS: warehouse.read(REMOVED_RECORDS).union(removed)})
+    return written.drop(SOURCE_SEQ, SOURCE_STAMP)

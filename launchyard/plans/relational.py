@@ -3,23 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchyard.model import DIMENSIONS, LAUNCH_RECORDS, LAUNCHES, STAR
-from launchyard.operators.star import summarise_tables
+from launchyard.operators.star import launches_with, union_all
 from launchyard.plans.append import append_records
+from launchyard.plans.refresh import NAMING_ATTRIBUTES, refresh
+from launchyard.plans.relational_views import FAMILY_STATS_VIEW, VIEW_QUERIES
 from launchyard.session import side_by_side
 from launchyard.sources.database import Database, trial_database
 from launchyard.sources.folders import Scratch
-from launchyard.sources.tables import on_all_cores, read_table
+from launchyard.sources.tables import empty_table, on_all_cores, read_table
 from launchyard.sources.warehouse import Warehouse
 
 JDBC_SETTINGS = "spark.launchyard.jdbc."
 
 
+def open_database(
+    spark: SparkSession, jdbc_options: Mapping[str, str] | None
+) -> AbstractContextManager[Database]:
+    """The database that the options name, or else the session's `spark.launchyard.jdbc.*` settings.
+
+    Without either it is a trial database in this process's memory, which needs local mode.
+    """
+    options = jdbc_options or {
+        name.removeprefix(JDBC_SETTINGS): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(JDBC_SETTINGS)
+    }
+    return nullcontext(Database(spark, options)) if options else trial_database(spark)
+
+
+def define_views(database: Database) -> None:
+    for view, query in VIEW_QUERIES.items():
+        database.define_view(view, query)
+
+
 def copy_to_database(warehouse: Warehouse, database: Database) -> None:
     """Insert the warehouse's rows that the database lacks, dimensions before launches."""
     database.create_missing_tables()
@@ -39,17 +62,63 @@ def database_load(
     """Load raw records into a relational database, safely repeatable, and summarise its tables.
 
     Records pass through the warehouse, which validates them and hands out the launch ids, so use
-    the same `warehouse_dir` for all batches of one database. `jdbc_options` default to the
-    session's `spark.launchyard.jdbc.*` settings. Without any, the load is a trial run against a
-    database in this process's memory, which is only possible in local mode.
+    the same `warehouse_dir` for all batches of one database. A batch whose ids the database has
+    given to other launches is refused. Without JDBC settings the load is a trial run.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    with open_database(spark, jdbc_options) as database:
+        append_records(warehouse, read_table(spark, data_dir, LAUNCH_RECORDS))
+        copy_to_database(warehouse, database)
+        return database.summarise_tables()
+
+
+def database_views(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load records as `database_load` does, define both report views there, and read them.
+
+    The rows of the two views are stacked, with the country or the rocket family as `label`.
     """
-    options = jdbc_options or {
-        name.removeprefix(JDBC_SETTINGS): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(JDBC_SETTINGS)
-    }
     warehouse = Warehouse(spark, warehouse_dir)
-    with nullcontext(Database(spark, options)) if options else trial_database(spark) as database:
+    with open_database(spark, jdbc_options) as database:
         append_records(warehouse, read_table(spark, data_dir, LAUNCH_RECORDS))
         copy_to_database(warehouse, database)
-        return Scratch(spark).keep(summarise_tables(database.read, STAR))
+        define_views(database)
+        stacked = union_all(
+            database.read_view(view)
+            .withColumnsRenamed({"leading_country": "label", "rocket_family": "label"})
+            .withColumn("view_name", F.lit(view.name))
+            for view in VIEW_QUERIES
+        )
+        columns = ["view_name", "year", "label", *FAMILY_STATS_VIEW.columns[1:]]
+        return Scratch(spark).keep(stacked.select(*columns))
+
+
+def feed_to_database(
+    spark: SparkSession,
+    source: str,
+    warehouse_dir: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Go from landed pages to a rebuilt relational database with both views, and list its launches.
+
+    The crawl is backed up, validated and loaded into the warehouse first, with serial launch ids,
+    so the database's tables are dropped only once their successors are ready. An empty feed changes
+    nothing. Later batches of records can follow with `database_load` and the same `warehouse_dir`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    with open_database(spark, jdbc_options) as database:
+        if not refresh(warehouse, source, serial_ids=True):
+            return launches_with(partial(empty_table, spark), NAMING_ATTRIBUTES)
+        for view in VIEW_QUERIES:
+            database.drop_view(view)
+        database.drop_tables()
+        copy_to_database(warehouse, database)
+        define_views(database)
+        scratch, shown = Scratch(spark), {*LAUNCHES.columns, *NAMING_ATTRIBUTES}
+        tables = (database.read(t).select([c for c in t.columns if c in shown]) for t in STAR)
+        copies = side_by_side(spark, [partial(scratch.keep, rows) for rows in tables])
+    return launches_with(dict(zip(STAR, copies)).get, NAMING_ATTRIBUTES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchyard.feed.pages import validate
-from launchyard.feed.records import convert, without_copies
+from launchyard.feed.records import convert, read_distinct_records, without_copies
 from launchyard.functions.conversions import fault_reasons, is_faulty
 from launchyard.functions.paging import first_ordinal
 from launchyard.model import FEED_PAGES, LAUNCH_RECORDS
@@ -45,11 +45,17 @@ class ScreenedRecords(NamedTuple):
 
 
 class ScreenedPages(NamedTuple):
-    """Accepted pages' converted `records`, the `rejected` pages, and all pages' `verdicts`."""
+    """Accepted pages' converted `records`, the `rejected` pages, and all pages' `verdicts`.
+
+    `ordinals` is the lowest and highest of the records; None if there are none.
+    """
 
     records: DataFrame
     rejected: DataFrame
     verdicts: DataFrame
+    ordinals: tuple[int, int] | None
+    has_pages: bool
+    has_rejected: bool
 
 
 def screen_records(
@@ -92,8 +98,13 @@ def screen_pages(pages: DataFrame, scratch: Scratch) -> ScreenedPages:
     records = staged.where("seq IS NOT NULL").drop(*carried)
     rejected = staged.where("reason IS NOT NULL").select(*REJECTED_PAGES.columns)
     verdicts = staged.where("index IS NULL OR index = 0").select("page_no", "fetched_at", "reason")
+    lowest, highest, *found = staged.selectExpr(
+        "min(seq)", "max(seq)", "count(*) > 0", "count(reason) > 0"
+    ).first()
+    ordinals = None if lowest is None else (lowest, highest)
     # These two are a sliver of each staged file, and would be written as just as many tiny ones.
-    return ScreenedPages(records, rejected.hint("rebalance"), verdicts.hint("rebalance"))
+    slivers = rejected.hint("rebalance"), verdicts.hint("rebalance")
+    return ScreenedPages(records, *slivers, ordinals, *found)
 
 
 def keep_rejected_records(warehouse: Warehouse, rejected: DataFrame) -> None:
@@ -134,7 +145,7 @@ def quarantine_bad_records(
     One pass writes the records unchanged to the `screened_records` table, whose `accepted=false`
     folder is the quarantine.
     """
-    records = without_copies(read_table(spark, data_dir, LAUNCH_RECORDS))
+    records = read_distinct_records(spark, data_dir)
     judged = records.selectExpr("*", f"{fault_reasons()} AS faults").selectExpr(
         *LAUNCH_RECORDS.columns, "nullif(faults, '') AS reasons", "faults = '' AS accepted"
     )

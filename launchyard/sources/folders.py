@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _COMPLETE = "_COMPLETE"
+_COMMITS = "_commits"
 _VERSION_DIGITS = 9
-_VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS + "-*"
+_VERSION_NAME = re.compile(rf"v(\d{{{_VERSION_DIGITS}}})-\w+")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -24,9 +26,16 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str) -> Any:
-    files, location = _locate(spark, pattern)
-    return files.globStatus(location) or []
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a pattern, last first. A folder that is absent has none."""
+    files, location = _locate(spark, f"{folder}/{pattern}")
+    return (entry.getPath().getName() for entry in reversed(files.globStatus(location) or []))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless it is there already."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -100,13 +109,13 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = root
+        self._root = root.rstrip("/")
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for marker in reversed(_glob(self._spark, f"{self._root}/{_VERSION_PATTERN}/{_COMPLETE}")):
-            name = marker.getPath().getParent().getName()
-            yield Version(int(name[1 : 1 + _VERSION_DIGITS]), f"{self._root}/{name}")
+        for name in names_in(self._spark, self._root, "v*"):
+            if (match := _VERSION_NAME.fullmatch(name)) and self._is_complete(name):
+                yield Version(int(match[1]), f"{self._root}/{name}")
 
     def newest(self) -> Version | None:
         return next(self.history(), None)
@@ -116,16 +125,15 @@ class VersionedFolder:
         newest = self.newest()
         return newest.path if newest else None
 
-    def draft(self, number: int | None = None) -> str:
+    def draft(self, number: int | None = None, tag: str | None = None) -> str:
         """A path at which to write the next version. Readers ignore it until it is completed."""
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 0
-        return f"{self._root}/v{number:0{_VERSION_DIGITS}d}-{uuid4().hex[:8]}"
+        return f"{self._root}/v{number:0{_VERSION_DIGITS}d}-{tag or _new_tag()}"
 
     def complete(self, draft: str) -> None:
-        files, marker = _locate(self._spark, f"{draft}/{_COMPLETE}")
-        files.create(marker, False).close()
+        touch(self._spark, f"{draft}/{_COMPLETE}")
 
     @contextmanager
     def next_version(self, number: int | None = None) -> Iterator[str]:
@@ -133,3 +141,29 @@ class VersionedFolder:
         path = self.draft(number)
         yield path
         self.complete(path)
+
+    def _is_complete(self, name: str) -> bool:
+        version, commits = f"{self._root}/{name}", f"{self._root.rpartition('/')[0]}/{_COMMITS}"
+        return exists(self._spark, f"{version}/{_COMPLETE}") or exists(
+            self._spark, f"{commits}/{name.partition('-')[2]}"
+        )
+
+
+class VersionSet:
+    """New versions of several folders under one parent, which all become current at one moment.
+
+    Their names end alike, and one marker of that name completes them all.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._tag = spark, parent, _new_tag()
+
+    def draft(self, name: str) -> str:
+        return VersionedFolder(self._spark, f"{self._parent}/{name}").draft(tag=self._tag)
+
+    def complete(self) -> None:
+        touch(self._spark, f"{self._parent}/{_COMMITS}/{self._tag}")
+
+
+def _new_tag() -> str:
+    return uuid4().hex[-16:]

@@ -1,8 +1,9 @@
 """Folders of raw pages, one JSON file each.
 
 A folder written here spreads the files over subfolders, and keeps each page's arrival time in an
-index. Any other folder of page files can be read too; its pages count as fetched when their files
-were last modified.
+index. Any other page file counts as fetched when it was last modified. Tasks list and open the
+files, so the same reader serves folders of every size. Of several fetches of a page, the latest
+counts.
 """
 
 from __future__ import annotations
@@ -18,57 +19,129 @@ from pyspark.sql import functions as F
 from launchyard.functions.clock import utc_clock
 from launchyard.functions.paging import FILE_NAME_GLOB, page_file_name, page_of_file
 from launchyard.model import FEED_PAGES
+from launchyard.operators.picking import last_per_key
+from launchyard.operators.sieve import last_of_repeated
 from launchyard.session import side_by_side
-from launchyard.sources.folders import exists, qualified
+from launchyard.sources.folders import Scratch, VersionedFolder, exists, qualified
 from launchyard.sources.named_files import Batches, open_folder, write_texts
-from launchyard.sources.tables import KEEP_LATE_FILES, fits_broadcast, read_table, table_path
+from launchyard.sources.tables import KEEP_LATE_FILES, read_table, table_path
+
+# The folders of a warehouse that hold versions of page files.
+ARCHIVE = "page_archive"
+EXPORT = "page_export"
 
 # About 200 MB of pages: a fair share for one task, and few enough entries for any file system.
 _PAGES_PER_SUBFOLDER = 2_000
 _INDEX = "_index/pages"
 _INDEX_SCHEMA = "page_no bigint, fetched_at timestamp_ntz"
 
+_ENTRIES = "path string, is_file boolean, size bigint, millis bigint"
+_ENTRY_SCHEMA = pa.schema(
+    {"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "millis": pa.int64()}
+)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": FILE_NAME_GLOB}
-# Taking the name from the metadata lets a filter on page numbers skip files without opening them.
 _FILE_COLUMNS = ["_metadata.file_name", "modificationTime AS modified", "string(content) AS body"]
 
 
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
-    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files."""
+    """A crawl's pages: the folder's `feed_pages` table if it has one, else its page files.
+
+    Rows with the same number are copies.
+    """
     if has_page_table(spark, source):
         return read_table(spark, source, FEED_PAGES)
-    return read_page_files(spark, source).select(*FEED_PAGES.columns)
+    return read_page_files(spark, page_folder(spark, source)).select(*FEED_PAGES.columns)
 
 
 def read_distinct_pages(spark: SparkSession, source: str) -> DataFrame:
-    """`read_pages` with one row per page. Rows with the same number are taken to be copies."""
-    return read_pages(spark, source).dropDuplicates(["page_no"])
+    """`read_pages` with one row per page."""
+    pages = read_pages(spark, source)
+    return latest_fetches(pages) if has_page_table(spark, source) else pages
+
+
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """One row per page. Only the bodies of pages that have several are shuffled."""
+    return last_of_repeated(pages, ["page_no"], ["fetched_at"])
 
 
 def has_page_table(spark: SparkSession, source: str) -> bool:
     return exists(spark, table_path(spark, source, FEED_PAGES))
 
 
+def page_folder(spark: SparkSession, source: str) -> str:
+    """The current version of a warehouse's pages or of a versioned folder; else `source` itself."""
+    roots = (f"{source}/{ARCHIVE}", f"{source}/{EXPORT}", qualified(spark, source))
+    return next(filter(None, (VersionedFolder(spark, root).current() for root in roots)), source)
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row `(page_no, fetched_at, body, file_name)` per page file, empty files included."""
-    index = _read_index(spark, folder)
-    if index is not None and not fits_broadcast(index):
-        return _read_by_index(index, qualified(spark, folder))
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder, **_FILE_OPTIONS)
-    return _as_pages(files.selectExpr(*_FILE_COLUMNS), folder, index)
+    """One row `(page_no, fetched_at, body, file_name)` per page, empty files included."""
+    return open_page_files(list_page_files(spark, folder), folder)
+
+
+def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`(page_no, fetched_at, file_name, path, size)` of each page's latest file.
+
+    One task lists the folder itself, and then all tasks share its subfolders.
+    """
+    folder = qualified(spark, folder)
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+
+    def expand(batches: Batches) -> Batches:
+        files, root = open_folder(folder)
+        for batch in batches:
+            yield batch.filter(batch["is_file"]).cast(_ENTRY_SCHEMA)
+            for entry in batch.to_pylist():
+                if not entry["is_file"]:
+                    yield from _entries(files, root, entry["path"]).to_batches(_PAGES_PER_SUBFOLDER)
+
+    top = spark.sql("SELECT '' AS path, false AS is_file, 0L AS size, 0L AS millis")
+    shared_out = top.mapInArrow(expand, _ENTRIES).repartition(_cores(spark), "path")
+    found = shared_out.mapInArrow(expand, _ENTRIES).selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "timestamp_millis(millis) AS modified",
+        "path",
+        "size",
+    )
+    return last_per_key(_as_pages(found, folder), ["page_no"], ["fetched_at", "modified", "path"])
+
+
+def open_page_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The pages in some of `list_page_files`. A file is opened only if its body is used."""
+    spark, folder = listed.sparkSession, qualified(listed.sparkSession, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        files, root = open_folder(folder)
+        bodies = []
+        for path in paths.to_pylist():
+            with files.open_input_stream(f"{root}/{path}") as stream:
+                bodies.append(stream.read())
+        return pa.array(bodies, pa.binary())
+
+    listed = Scratch(spark).keep(listed)
+    tasks = max(_cores(spark), listed.count() // _PAGES_PER_SUBFOLDER)
+    return listed.repartition(tasks, "page_no").select(
+        "page_no", "fetched_at", content("path").cast("string").alias("body"), "file_name"
+    )
 
 
 def stream_page_files(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
-    """A stream of a folder's page files, oldest first. Pass each batch to `pages_of_batch`."""
+    """A stream of a folder's page files, oldest first. Pass each batch to `pages_of_batch`.
+
+    Spark's file streams pass over empty files, and over new contents under a name already seen.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(**_FILE_OPTIONS, **KEEP_LATE_FILES, maxFilesPerTrigger=pages_per_batch)
     return reader.load(folder).selectExpr(*_FILE_COLUMNS)
 
 
 def pages_of_batch(files: DataFrame, folder: str) -> DataFrame:
-    """The pages in one batch of `stream_page_files`, plus all those whose files are empty."""
-    return _as_pages(files, folder, _read_index(files.sparkSession, folder))
+    """The pages in one batch of `stream_page_files`, which may hold several fetches of one."""
+    return _as_pages(files, folder).select(*FEED_PAGES.columns)
 
 
 def write_page_files(pages: DataFrame, folder: str) -> None:
@@ -90,61 +163,29 @@ def path_in_folder() -> Column:
     return F.concat_ws("/", subfolder, page_file_name()).alias("path")
 
 
-def _read_index(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = f"{folder}/{_INDEX}"
-    if not exists(spark, path):
-        return None
-    return spark.read.schema(_INDEX_SCHEMA).parquet(path).dropDuplicates(["page_no"])
-
-
-def _as_pages(files: DataFrame, folder: str, index: DataFrame | None) -> DataFrame:
-    pages = (
-        files.unionByName(_empty_files(files.sparkSession, qualified(files.sparkSession, folder)))
-        .withColumn("page_no", page_of_file(F.col("file_name")))
-        .where("page_no IS NOT NULL")
-    )
-    fetched_at = utc_clock("modified")
-    if index is not None:
-        pages = pages.join(index, "page_no", "left")
-        fetched_at = f"coalesce(fetched_at, {fetched_at})"
-    return pages.selectExpr("page_no", f"{fetched_at} AS fetched_at", "body", "file_name")
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file sources pass over empty files, so tasks look for them subfolder by subfolder."""
-
-    def search(batches: Batches) -> Batches:
-        files, root = open_folder(folder)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for file in files.get_file_info(fs.FileSelector(path, recursive=path != root)):
-                if file.size == 0 and fnmatchcase(file.base_name, FILE_NAME_GLOB):
-                    yield pa.record_batch({"file_name": [file.base_name], "modified": [file.mtime]})
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
-    files, root = open_folder(folder)
-    entries = files.get_file_info(fs.FileSelector(root))
-    subfolders = [e.path for e in entries if not e.is_file and e.base_name[0] not in "_."]
-    paths = spark.createDataFrame(pa.table({"path": [root, *subfolders]}))
-    empty = paths.mapInArrow(search, "file_name string, modified timestamp")
-    return empty.withColumn("body", F.lit(""))
 
+def _entries(files: fs.FileSystem, root: str, subfolder: str) -> pa.Table:
+    """The page files at any depth below a subfolder; for the root, its own and its subfolders."""
+    selector = fs.FileSelector(f"{root}/{subfolder}".rstrip("/"), recursive=bool(subfolder))
+    rows = []
+    for entry in files.get_file_info(selector):
+        path = entry.path.removeprefix(f"{root}/")
+        wanted = fnmatchcase(entry.base_name, FILE_NAME_GLOB) if entry.is_file else not subfolder
+        if wanted and not any(name.startswith(("_", ".")) for name in path.split("/")):
+            rows.append((path, entry.is_file, entry.size, (entry.mtime_ns or 0) // 10**6))
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_ENTRY_SCHEMA)))
 
-def _read_by_index(index: DataFrame, folder: str) -> DataFrame:
-    """Have tasks open the files that the index names, which are too many to list in one place."""
 
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        files, root = open_folder(folder)
-        bodies = []
-        for path in paths.to_pylist():
-            with files.open_input_stream(f"{root}/{path}") as stream:
-                bodies.append(stream.read())
-        return pa.array(bodies, pa.binary())
-
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, index.count() // _PAGES_PER_SUBFOLDER)
-    return index.repartition(tasks, "page_no").select(
-        "page_no",
-        "fetched_at",
-        content(path_in_folder()).cast("string").alias("body"),
-        page_file_name().alias("file_name"),
-    )
+def _as_pages(files: DataFrame, folder: str) -> DataFrame:
+    """Add `page_no` and `fetched_at` to the files whose names are those of pages."""
+    spark, index = files.sparkSession, f"{folder}/{_INDEX}"
+    pages = files.withColumn("page_no", page_of_file(F.col("file_name"))).dropna(subset="page_no")
+    fetched_at = utc_clock("modified")
+    if exists(spark, index):
+        times = spark.read.schema(_INDEX_SCHEMA).parquet(index).groupBy("page_no")
+        pages = pages.join(times.agg(F.max("fetched_at").alias("fetched_at")), "page_no", "left")
+        fetched_at = f"coalesce(fetched_at, {fetched_at})"
+    return pages.withColumn("fetched_at", F.expr(fetched_at))

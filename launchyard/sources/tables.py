@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchyard.model import Table
-from launchyard.sources.folders import VersionedFolder
+from launchyard.sources.folders import Version, VersionedFolder
 
 # Input per micro-batch and core: enough to keep every core busy for several tasks.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -25,8 +28,24 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return rows if rows.columns == table.columns else rows.select(*table.columns)
 
 
+def changes_to(spark: SparkSession, path: str) -> VersionedFolder:
+    """Where later rows of the table at `path` are kept until it is next written whole."""
+    return VersionedFolder(spark, f"{path}/_changes")
+
+
+def changes_before(spark: SparkSession, path: str, before: float = math.inf) -> list[Version]:
+    return [change for change in changes_to(spark, path).history() if change.number < before]
+
+
+def read_stored(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The table at `path`, with any changes that are stored beside it merged in."""
+    changes = [change.path for change in changes_before(spark, path)] if table.merge else []
+    rows = read_parquet(spark, table, path, *changes)
+    return table.merge(rows).select(*table.columns) if changes else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parquet(spark, table, table_path(spark, data_dir, table))
+    return read_stored(spark, table, table_path(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -60,7 +79,15 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if has_few_splits(scan) else scan
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+    # PySpark has no public call for the estimate.
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(rows.sparkSession)

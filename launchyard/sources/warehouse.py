@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,37 +9,65 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchyard.model import SOURCE_SEQ, STAR, Table
+from launchyard.model import LAUNCHES, REMOVED_RECORDS, SOURCE_SEQ, SOURCE_STAMP, STAR, Table
 from launchyard.session import side_by_side
-from launchyard.sources.folders import Scratch, VersionedFolder, exists, path_digest, qualified
-from launchyard.sources.tables import empty_table, read_parquet, table_path
+from launchyard.sources.catalog import CatalogDatabase
+from launchyard.sources.folders import (
+    Scratch,
+    VersionedFolder,
+    VersionSet,
+    exists,
+    names_in,
+    qualified,
+    touch,
+)
+from launchyard.sources.tables import empty_table, read_stored, table_path
 
+# Holds an empty file for each name under which the warehouse was published.
+_DATABASES = "_databases"
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+class Replacement:
+    """New contents for several of a warehouse's folders, which no reader sees yet."""
 
-def _database_name(spark: SparkSession, root: str) -> str:
-    """The folder's name plus a digest of its path, so that two warehouses do not share a name."""
-    name = re.sub("[^a-z0-9]+", "_", root.rpartition("/")[2].lower())
-    return f"{name}_{path_digest(spark, root)}"
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self.versions = VersionSet(spark, root)
+        self.drafts: dict[Table, str] = {}
+
+    def __call__(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Write tables side by side."""
+        self.drafts |= {table: self.versions.draft(table.name) for table in contents}
+        writes = [partial(contents[table].write.parquet, self.drafts[table]) for table in contents]
+        side_by_side(self._spark, writes)
 
 
 class Warehouse:
     """Reads, replaces and appends to the tables under `root`.
 
     The folders are the state, so a new session carries on from them with or without a metastore.
-    The six star tables are also external tables of the catalog database `database`. Without a
-    root, the warehouse lies in scratch space and lasts as long as the application.
+    Without a root, the warehouse lies in scratch space and lasts as long as the application.
+
+    The six star tables are also external tables of the catalog database `database`, which by
+    default is named after the folder. The warehouse remembers every name that it was published
+    under, and each later write keeps all of them current.
 
     `seed` is a data folder with star tables to start from. It is only ever read: a seeded table
     is copied under the root when it first changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, seed: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        seed: str | None = None,
+        database: str | None = None,
+    ):
         self.spark = spark
         self.root = qualified(spark, root or Scratch(spark).path("warehouse"))
-        self.database = _database_name(spark, self.root)
+        self._catalog = CatalogDatabase(spark, self.root, database)
+        self.database = self._catalog.name
+        self._is_named = database is not None
         self._seed = seed and qualified(spark, seed)
 
     def versions(self, name: str) -> VersionedFolder:
@@ -49,7 +76,7 @@ class Warehouse:
     def folder(self, table: Table) -> str | None:
         """Where the table's rows are now; None if it was never written."""
         written = self.versions(table.name).current()
-        if written or not self._seed or table not in STAR:
+        if written or not self._seed or table not in (*STAR, REMOVED_RECORDS):
             return written
         seeded = table_path(self.spark, self._seed, table)
         return seeded if exists(self.spark, seeded) else None
@@ -59,8 +86,9 @@ class Warehouse:
         return self._read(self.folder(table), table)
 
     def read_traced(self, table: Table) -> DataFrame:
-        """`read`, with each row's `source_seq`, which is null for rows loaded elsewhere."""
-        return self._read(self.folder(table), table.extended(table.name, **{SOURCE_SEQ: "bigint"}))
+        """`read`, with the columns that say which record a row came from, where that is known."""
+        trace = {SOURCE_SEQ: "bigint"} | ({SOURCE_STAMP: "timestamp_ntz"} if table is LAUNCHES else {})
+        return self._read(self.folder(table), table.extended(table.name, **trace))
 
     def replace(
         self,
@@ -81,26 +109,21 @@ class Warehouse:
         written = self.spark.read.schema(rows.schema).parquet(draft)
         if verify:
             verify(written)
-        self._switch_to(table, draft)
+        self.versions(table.name).complete(draft)
+        self._announce({table: draft})
         return written
 
     @contextmanager
-    def replacing(self) -> Iterator[Callable[[Mapping[Table, DataFrame]], None]]:
-        """Give a function that writes new contents for several tables side by side.
+    def replacing(self) -> Iterator[Replacement]:
+        """Give a function that writes tables. They all replace the old ones when the block ends."""
+        replacement = Replacement(self.spark, self.root)
+        yield replacement
+        self.switch_to(replacement)
 
-        The old tables stay in use until the block ends without an error. They are then replaced in
-        the order in which they were written.
-        """
-        drafts: dict[Table, str] = {}
-
-        def write(contents: Mapping[Table, DataFrame]) -> None:
-            drafts.update({table: self.versions(table.name).draft() for table in contents})
-            writes = [partial(contents[table].write.parquet, drafts[table]) for table in contents]
-            side_by_side(self.spark, writes)
-
-        yield write
-        for table, draft in drafts.items():
-            self._switch_to(table, draft)
+    def switch_to(self, replacement: Replacement) -> None:
+        """Make everything in a replacement current, with one marker."""
+        replacement.versions.complete()
+        self._announce(replacement.drafts)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if there is none."""
@@ -111,49 +134,31 @@ class Warehouse:
         # Under the default attempt id, a commit would also publish what a killed append left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         rows.write.options(**attempt).parquet(folder, mode="append")
-        if table in STAR:
-            self.spark.catalog.refreshTable(self.register(table))
+        self._announce({table: folder})
 
     def name_of(self, name: str) -> str:
         """The name under which SQL finds one of this warehouse's tables or views."""
-        return f"`{self.database}`.{name}"
+        return self._catalog.name_of(name)
 
     def register(self, table: Table) -> str:
-        """Make sure that the catalog knows a star table, and return its name there."""
-        name = self.name_of(table.name)
-        if not self.spark.catalog.tableExists(name):
-            folder = self.folder(table)
-            if folder is None:
-                self.replace(table, empty_table(self.spark, table))
-            else:
-                self._create_table(table, folder)
-        return name
+        """Make sure that the catalog has a star table as it is now, and return its name there."""
+        if self._is_named:
+            touch(self.spark, f"{self.root}/{_DATABASES}/{self.database}")
+        if self.folder(table) is None:
+            self.replace(table, empty_table(self.spark, table))
+        self._catalog.point(table, self.folder(table))
+        return self.name_of(table.name)
 
     def _read(self, folder: str | None, table: Table) -> DataFrame:
         if folder is None:
             return empty_table(self.spark, table)
-        return read_parquet(self.spark, table, folder)
-
-    def _switch_to(self, table: Table, draft: str) -> None:
-        self.versions(table.name).complete(draft)
-        if table in STAR:
-            self._drop_table(table)
-            self._create_table(table, draft)
-
-    def _drop_table(self, table: Table) -> None:
-        """Drop a catalog entry. Only external tables qualify, since their files are kept."""
-        name = self.name_of(table.name)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and does not belong to this warehouse.")
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def _create_table(self, table: Table, folder: str) -> None:
-        if not self.spark.catalog.databaseExists(f"`{self.database}`"):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_text(self.root)}"
-            )
-        self.spark.sql(
-            f"CREATE TABLE {self.name_of(table.name)} ({table.schema})"
-            f" USING parquet LOCATION {_sql_text(folder)}"
-        )
+        return read_stored(self.spark, table, folder)
+
+    def _announce(self, folders: Mapping[Table, str]) -> None:
+        """Bring the catalog entries of changed star tables up to date, in every database."""
+        changed = [table for table in folders if table in STAR]
+        names = [None, *names_in(self.spark, f"{self.root}/{_DATABASES}")] if changed else []
+        for name in names:
+            database = CatalogDatabase(self.spark, self.root, name)
+            for table in changed:
+                database.point(table, folders[table], only_if_held=name is not None)

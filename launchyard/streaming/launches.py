@@ -18,6 +18,11 @@ from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.runner import LiveTable, follow_table
 
+
+def _add_up_countries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year", "country_code").agg(*sums("country_launches"))
+
+
 FAMILY_STATS = Table.of(
     "live_family_stats",
     rocket_family="string",
@@ -25,23 +30,19 @@ FAMILY_STATS = Table.of(
     successful_launches="bigint",
     failed_launches="bigint",
     success_rate="bigint",
-)
+).merged_by(family_stats)
 COUNTRY_YEARS = Table.of(
     "live_country_years", year="int", country_code="string", country_launches="bigint"
-)
+).merged_by(_add_up_countries)
 LEADING_COUNTRIES = COUNTRY_YEARS.extended("live_leading_countries")
 
 
-def _add_up_countries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("year", "country_code").agg(*sums("country_launches"))
-
-
 def stream_family_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the rocket family statistics current in `live_family_stats`."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stats = LiveTable(warehouse, FAMILY_STATS, family_stats)
+    stats = LiveTable(warehouse, FAMILY_STATS)
 
     def on_batch(launches: DataFrame, batch_id: int) -> None:
         families = read_table(spark, data_dir, ROCKETS).select("rocket_id", "rocket_family")
@@ -51,7 +52,7 @@ def stream_family_stats(
 
     job, stream = follow_table(warehouse, FAMILY_STATS.name, data_dir, LAUNCHES, every)
     job.run(stream.select("rocket_id", "status_id"), on_batch)
-    return stats.read()
+    return warehouse.read(FAMILY_STATS)
 
 
 def stream_leading_country(
@@ -62,11 +63,11 @@ def stream_leading_country(
     Any country may yet take the lead, so the counts of all are kept in `live_country_years`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    counts = LiveTable(warehouse, COUNTRY_YEARS, _add_up_countries)
+    counts = LiveTable(warehouse, COUNTRY_YEARS)
 
     def on_batch(launches: DataFrame, batch_id: int) -> None:
         counts.upsert(batch_id, country_years(launches, read_table(spark, data_dir, LOCATIONS)))
-        warehouse.replace(LEADING_COUNTRIES, yearly_leaders(counts.read()))
+        warehouse.replace(LEADING_COUNTRIES, yearly_leaders(warehouse.read(COUNTRY_YEARS)))
 
     job, stream = follow_table(warehouse, LEADING_COUNTRIES.name, data_dir, LAUNCHES, every)
     job.run(stream.select("launch_id", "location_id", "status_id", "launch_time"), on_batch)

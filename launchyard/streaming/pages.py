@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchyard.feed.pages import validate
 from launchyard.functions.clock import start_of_hour
+from launchyard.functions.outcomes import sums
 from launchyard.model import FEED_PAGES, Table
 from launchyard.operators.star import launches_with
 from launchyard.plans.append import SAMPLE_ATTRIBUTES
-from launchyard.plans.paged import load_pages, settle_late_rows
+from launchyard.plans.paged import PAGE_LOG, load_pages, settle_late_rows, unfinished
 from launchyard.plans.views import publish_views
-from launchyard.session import overriding
-from launchyard.sources.page_files import pages_of_batch, stream_page_files
+from launchyard.session import overriding, side_by_side
+from launchyard.sources.folders import Scratch
+from launchyard.sources.page_files import (
+    latest_fetches,
+    list_page_files,
+    open_page_files,
+    pages_of_batch,
+    stream_page_files,
+)
 from launchyard.sources.tables import has_few_splits, read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import REWRITE_EVERY, StreamJob, follow_table
+from launchyard.streaming.runner import LiveTable, SeenNumbers, StreamJob, follow_table
 
+_HEALTH_COUNTS = ["pages", "unreadable_pages", "records", "faulty_records"]
 FEED_HEALTH = Table.of(
-    "live_feed_health",
-    hour_start="timestamp_ntz",
-    pages="bigint",
-    unreadable_pages="bigint",
-    records="bigint",
-    faulty_records="bigint",
-)
+    "live_feed_health", hour_start="timestamp_ntz", **dict.fromkeys(_HEALTH_COUNTS, "bigint")
+).merged_by(lambda rows: rows.groupBy("hour_start").agg(*sums(*_HEALTH_COUNTS)))
 
 # About 10 GB of JSON.
 PAGES_PER_BATCH = 100_000
@@ -33,22 +39,59 @@ PAGES_PER_BATCH = 100_000
 # Spark looks a batch's files up again in a job of its own, by default with one task per file.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# How often a stream that keeps running looks for the files that Spark passes over.
+_SWEEP_SECONDS = 3600
+
+
+class _Ingestion:
+    """One run of loading a landing folder."""
+
+    def __init__(self, warehouse: Warehouse, landing_dir: str):
+        self._warehouse, self._landing_dir = warehouse, landing_dir
+        self._is_settled = False
+        self._sweep()
+
+    def load_batch(self, files: DataFrame, _: int) -> None:
+        pages = pages_of_batch(files, self._landing_dir)
+        if self._passed_over is not None:
+            pages = pages.union(self._passed_over)
+        self._load(latest_fetches(pages))
+
+    def catch_up(self) -> None:
+        """Load the files that no batch has taken along, and put late rows in their place."""
+        if time.monotonic() - self._swept_at > _SWEEP_SECONDS:
+            self._sweep()
+        if self._passed_over is not None:
+            self._load(self._passed_over)
+        if not self._is_settled:
+            settle_late_rows(self._warehouse)
+            self._is_settled = True
+
+    def _load(self, pages: DataFrame) -> None:
+        load_pages(self._warehouse, pages)
+        self._passed_over, self._is_settled = None, False
+
+    def _sweep(self) -> None:
+        """Find the empty files and the pages fetched again, which the stream may never deliver."""
+        warehouse = self._warehouse
+        pending = unfinished(warehouse, list_page_files(warehouse.spark, self._landing_dir))
+        known = warehouse.read(PAGE_LOG).selectExpr("page_no", "true AS is_known").distinct()
+        wanted = pending.join(known, "page_no", "left").where("size = 0 OR is_known")
+        pages = open_page_files(wanted, self._landing_dir).select(*FEED_PAGES.columns)
+        self._passed_over = None if pages.select("page_no").isEmpty() else pages
+        self._swept_at = time.monotonic()
+
 
 def ingest_pages(
     warehouse: Warehouse, landing_dir: str, every: str | None, pages_per_batch: int
 ) -> None:
     """Load a folder's page files in micro-batches, carrying on from the saved progress."""
-
-    def on_batch(files: DataFrame, batch_id: int) -> None:
-        load_pages(warehouse, pages_of_batch(files, landing_dir))
-        if (batch_id + 1) % REWRITE_EVERY == 0:
-            settle_late_rows(warehouse)
-
-    spark = warehouse.spark
+    spark, job = warehouse.spark, StreamJob(warehouse, "ingest", landing_dir, every)
+    ingestion = _Ingestion(warehouse, landing_dir)
     with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         stream = stream_page_files(spark, landing_dir, pages_per_batch)
-        StreamJob(warehouse, "ingest", landing_dir, every).run(stream, on_batch)
-    settle_late_rows(warehouse)
+        job.run(stream, ingestion.load_batch, ingestion.catch_up)
+    ingestion.catch_up()
 
 
 def stream_ingest(
@@ -61,8 +104,8 @@ def stream_ingest(
     """Load page files into the star schema as they land, and return all launches loaded so far.
 
     Restarts, repeated pages and pages out of order all lead to the tables of a full refresh. The
-    dimension rows of a late page take their place when the run ends, or within 32 batches. An
-    empty file starts no batch of its own, and is rejected as part of the next one.
+    dimension rows of a late page take their place as soon as the stream has caught up. Empty files,
+    and pages that were fetched again under the same name, are looked for once per run or hour.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if every:
@@ -78,32 +121,28 @@ def stream_feed_health(
 ) -> DataFrame:
     """Monitor a running crawl: pages, unreadable pages, records and faulty records per hour.
 
-    A page shrinks to a few numbers before copies are dropped. A stream drops them only after a
-    shuffle, so a salted first step spreads the copies of one page over the tasks. There is no
-    watermark, since a copy or a late page may come at any time; the state is two keys per page.
+    A page shrinks to a few numbers before copies are dropped. A copy or a late page may come at
+    any time, so the number of every counted page is kept in a table, and none in memory.
     """
-    warehouse, cores = Warehouse(spark, warehouse_dir), spark.sparkContext.defaultParallelism
+    warehouse = Warehouse(spark, warehouse_dir)
+    hours = LiveTable(warehouse, FEED_HEALTH)
+    seen = SeenNumbers(warehouse, f"{FEED_HEALTH.name}_seen", "page_no")
+
+    def on_batch(counts: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            fresh = seen.unseen(batch_id, scratch.keep(counts.dropDuplicates(["page_no"])))
+            side_by_side(spark, [partial(table.upsert, batch_id, fresh) for table in (seen, hours)])
+
     job, pages = follow_table(warehouse, FEED_HEALTH.name, data_dir, FEED_PAGES, every)
     if has_few_splits(read_table(spark, data_dir, FEED_PAGES)):
-        pages = pages.repartition(cores)
-    hourly = (
-        validate(pages)
-        .select("page_no", "fetched_at", "records", "faulty_records")
-        .withColumn("salt", F.spark_partition_id() % cores)
-        .dropDuplicates(["page_no", "salt"])
-        .dropDuplicates(["page_no"])
-        .groupBy(F.expr(start_of_hour("fetched_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("pages"),
-            F.count_if(F.col("records").isNull()).alias("unreadable_pages"),
-            F.expr("coalesce(sum(records), 0) AS records"),
-            F.expr("coalesce(sum(faulty_records), 0) AS faulty_records"),
-        )
+        pages = pages.repartition(spark.sparkContext.defaultParallelism)
+    counts = validate(pages).selectExpr(
+        "page_no",
+        f"{start_of_hour('fetched_at')} AS hour_start",
+        "1L AS pages",
+        "bigint(records IS NULL) AS unreadable_pages",
+        "coalesce(records, 0L) AS records",
+        "coalesce(faulty_records, 0L) AS faulty_records",
     )
-
-    def on_batch(all_hours: DataFrame, _: int) -> None:
-        warehouse.replace(FEED_HEALTH, all_hours)
-
-    # Every state partition is committed in every batch, and this little state needs few of them.
-    job.run(hourly, on_batch, "complete", {"spark.sql.shuffle.partitions": str(cores)})
+    job.run(counts, on_batch)
     return warehouse.read(FEED_HEALTH)

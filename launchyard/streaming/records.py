@@ -12,11 +12,23 @@ from launchyard.functions.outcomes import is_completed, launch_year, outcome_cou
 from launchyard.model import LAUNCH_IDENTITY, LAUNCH_RECORDS, MISSIONS, Table
 from launchyard.operators.batches import absent_from
 from launchyard.operators.picking import first_per_key
+from launchyard.operators.sieve import sieve
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
-from launchyard.streaming.runner import REWRITE_EVERY, LiveTable, follow_table
+from launchyard.streaming.runner import REWRITE_EVERY, LiveTable, SeenNumbers, follow_table
+
+_OUTCOMES = ["successful_launches", "failed_launches", "other_launches"]
+
+
+def _add_up_years(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year").agg(*sums(*_OUTCOMES)).where(F.greatest(*_OUTCOMES) > 0)
+
+
+def _first_mentions(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["mission_id"], ["first_seq"], records=F.sum("records"))
+
 
 LAUNCH_STATES = Table.of(
     "live_launch_states",
@@ -27,39 +39,14 @@ LAUNCH_STATES = Table.of(
     pad_id="bigint",
     launch_time="timestamp_ntz",
     last_updated_api="timestamp_ntz",
-)
-COUNTED_STATES = LAUNCH_STATES.extended("live_yearly_counted_states")
+).merged_by(newest_versions)
+COUNTED_STATES = LAUNCH_STATES.extended("live_yearly_counted_states").merged_by(newest_versions)
 YEARLY_COUNTS = Table.of(
-    "live_yearly_counts",
-    year="int",
-    successful_launches="bigint",
-    failed_launches="bigint",
-    other_launches="bigint",
-)
-NEW_MISSIONS = MISSIONS.extended("live_new_missions", first_seq="bigint", records="bigint")
-SEEN_RECORDS = Table.of("live_new_missions_seen", seq="bigint")
-
-_OUTCOMES = YEARLY_COUNTS.columns[1:]
-
-
-def launch_states(warehouse: Warehouse) -> LiveTable:
-    """The table that `stream_latest_launch_state` keeps."""
-    return LiveTable(warehouse, LAUNCH_STATES, newest_versions, REWRITE_EVERY)
-
-
-def new_missions(warehouse: Warehouse) -> LiveTable:
-    """The table that `stream_new_missions` keeps."""
-    return LiveTable(warehouse, NEW_MISSIONS, _first_mentions, REWRITE_EVERY)
-
-
-def _first_mentions(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["mission_id"], ["first_seq"], records=F.sum("records"))
-
-
-def _unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """Ordinals mostly rise from batch to batch, so their range rules out most files of `seen`."""
-    lowest, highest = records.agg(F.min("seq"), F.max("seq")).first()
-    return records.join(seen.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    "live_yearly_counts", year="int", **dict.fromkeys(_OUTCOMES, "bigint")
+).merged_by(_add_up_years)
+NEW_MISSIONS = MISSIONS.extended(
+    "live_new_missions", first_seq="bigint", records="bigint"
+).merged_by(_first_mentions)
 
 
 def _count_by_year(states: DataFrame, sign: int) -> DataFrame:
@@ -69,23 +56,19 @@ def _count_by_year(states: DataFrame, sign: int) -> DataFrame:
     return counts.withColumns({outcome: F.col(outcome) * sign for outcome in _OUTCOMES})
 
 
-def _add_up_years(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("year").agg(*sums(*_OUTCOMES)).where(F.greatest(*_OUTCOMES) > 0)
-
-
 def stream_latest_launch_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every launch's current status and planned time; a late, older version never wins."""
     warehouse = Warehouse(spark, warehouse_dir)
-    states = launch_states(warehouse)
+    states = LiveTable(warehouse, LAUNCH_STATES, REWRITE_EVERY)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         states.upsert(batch_id, records)
 
     job, stream = follow_table(warehouse, LAUNCH_STATES.name, data_dir, LAUNCH_RECORDS, every)
     job.run(sound_records(stream).select(*LAUNCH_STATES.columns), on_batch)
-    return states.read()
+    return warehouse.read(LAUNCH_STATES)
 
 
 def stream_launches_per_year(
@@ -94,15 +77,17 @@ def stream_launches_per_year(
     """Keep yearly launch counts that correct themselves when an outcome or a date changes.
 
     For the launches that a batch mentions, the counted state is taken out and the newest put in.
+    The states of other launches are neither merged nor shuffled.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    states = LiveTable(warehouse, COUNTED_STATES, newest_versions, REWRITE_EVERY)
-    counts = LiveTable(warehouse, YEARLY_COUNTS, _add_up_years)
+    states = LiveTable(warehouse, COUNTED_STATES, REWRITE_EVERY)
+    counts = LiveTable(warehouse, YEARLY_COUNTS)
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             arrived = scratch.keep(newest_versions(records))
-            counted = states.read(before=batch_id).join(arrived, LAUNCH_IDENTITY, "left_semi")
+            likely, _ = sieve(states.rows_before(batch_id), arrived, LAUNCH_IDENTITY)
+            counted = scratch.keep(newest_versions(likely).join(arrived, LAUNCH_IDENTITY, "semi"))
             newest = newest_versions(arrived.unionByName(counted))
             changes = _count_by_year(newest, 1).unionByName(_count_by_year(counted, -1))
             side_by_side(
@@ -115,7 +100,7 @@ def stream_launches_per_year(
 
     job, stream = follow_table(warehouse, YEARLY_COUNTS.name, data_dir, LAUNCH_RECORDS, every)
     job.run(sound_records(stream).select(*COUNTED_STATES.columns), on_batch)
-    return counts.read()
+    return warehouse.read(YEARLY_COUNTS)
 
 
 def stream_new_missions(
@@ -126,12 +111,12 @@ def stream_new_missions(
     The ordinals seen so far are stored too, so that a copy counts once however late it comes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    missions = new_missions(warehouse)
-    seen = LiveTable(warehouse, SEEN_RECORDS, lambda rows: rows, REWRITE_EVERY)
+    missions = LiveTable(warehouse, NEW_MISSIONS, REWRITE_EVERY)
+    seen = SeenNumbers(warehouse, f"{NEW_MISSIONS.name}_seen", "seq")
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            fresh = _unseen(scratch.keep(without_copies(records)), seen.read(before=batch_id))
+            fresh = seen.unseen(batch_id, scratch.keep(without_copies(records)))
             mentions = _first_mentions(fresh.selectExpr("*", "seq AS first_seq", "1L AS records"))
             stored = read_table(spark, data_dir, MISSIONS)
             unknown = absent_from(mentions, stored, ["mission_id"], scratch)
@@ -146,4 +131,4 @@ def stream_new_missions(
     job, stream = follow_table(warehouse, NEW_MISSIONS.name, data_dir, LAUNCH_RECORDS, every)
     with_mission = sound_records(stream).where("mission_id IS NOT NULL")
     job.run(with_mission.select("seq", *MISSIONS.columns), on_batch)
-    return missions.read()
+    return warehouse.read(NEW_MISSIONS)

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from launchyard.model import Table
-from launchyard.session import overriding
-from launchyard.sources.folders import Version, VersionedFolder, exists, path_digest
-from launchyard.sources.tables import empty_table, read_parquet, stream_table, table_path
+from launchyard.operators.sieve import sieve
+from launchyard.sources.folders import Version, exists, path_digest
+from launchyard.sources.tables import (
+    changes_before,
+    changes_to,
+    empty_table,
+    read_parquet,
+    stream_table,
+    table_path,
+)
 from launchyard.sources.warehouse import Warehouse
 
 # A table that grows with the feed is rewritten whole only once in this many batches.
 REWRITE_EVERY = 32
 
+_POLL_SECONDS = 1
+
 
 class StreamJob:
     """A stream over one source path, whose progress the warehouse saves under the job's name.
@@ -27,6 +38,7 @@ class StreamJob:
     def __init__(self, warehouse: Warehouse, name: str, source: str, every: str | None):
         spark, home = warehouse.spark, f"{warehouse.root}/_progress/{name}"
         self._progress = f"{home}/{path_digest(spark, source)}"
+        self._keeps_running = bool(every)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         # A rewritten table has a new path and all new files, which would be counted a second time.
         if exists(spark, home) and not exists(spark, self._progress):
@@ -36,15 +48,25 @@ class StreamJob:
         self,
         stream: DataFrame,
         on_batch: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        on_idle: Callable[[], None] | None = None,
     ) -> None:
-        """Hand each micro-batch and its number to `on_batch`. `settings` apply to this run only."""
-        writer = stream.writeStream.foreachBatch(on_batch).trigger(**self._trigger)
-        with overriding(stream.sparkSession, settings or {}):
-            query = writer.start(outputMode=mode, checkpointLocation=self._progress)
+        """Hand each micro-batch and its number to `on_batch`.
+
+        `on_idle` is called again and again while the stream waits for its next interval.
+        """
+        busy = Lock()
+
+        def guarded(rows: DataFrame, batch_id: int) -> None:
+            with busy:
+                on_batch(rows, batch_id)
+
+        writer = stream.writeStream.foreachBatch(guarded).trigger(**self._trigger)
+        query = writer.start(checkpointLocation=self._progress)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_POLL_SECONDS):
+                if on_idle and self._keeps_running and not query.status["isTriggerActive"]:
+                    with busy:
+                        on_idle()
         finally:
             query.stop()
 
@@ -60,32 +82,23 @@ def follow_table(
 class LiveTable:
     """A warehouse table into which each micro-batch is merged exactly once.
 
-    `merge` reduces any rows of the table to one per key. A batch's write is stored under the
-    batch's number, so a batch that Spark replays after a restart is recognised and skipped.
+    A batch's write is stored under the batch's number, so a batch that Spark replays after a
+    restart is recognised and skipped.
 
     Every `rewrite_every` batches the whole merged table is written as a new version. In between,
-    only a batch's own rows are, in that version's `_changes` folder, and `read` merges them in.
-    This spares a large table a rewrite per batch.
+    only a batch's own rows are, which spares a large table a rewrite per batch. The warehouse's
+    readers merge those in, so they see every batch at once.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        table: Table,
-        merge: Callable[[DataFrame], DataFrame],
-        rewrite_every: int = 1,
-    ):
+    def __init__(self, warehouse: Warehouse, table: Table, rewrite_every: int = 1):
         self._spark = warehouse.spark
         self._versions = warehouse.versions(table.name)
         self._table = table
-        self._merge = merge
         self._rewrite_every = rewrite_every
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        parts = self._parts(before)
-        rows = self._rows(parts)
-        return self._merge(rows).select(*self._table.columns) if len(parts) > 1 else rows
+    def rows_before(self, batch_id: int) -> DataFrame:
+        """What earlier batches stored, not yet merged, so that a caller can filter it first."""
+        return self._rows(self._parts(batch_id))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         parts = self._parts()
@@ -95,24 +108,39 @@ class LiveTable:
             return
         rows = rows.select(*self._table.columns)
         if 0 < len(parts) < self._rewrite_every:
-            target = self._changes_to(parts[-1])
+            target = changes_to(self._spark, parts[-1].path)
         else:
             target, rows = self._versions, rows.unionByName(self._rows(parts))
         with target.next_version(batch_id) as folder:
-            self._merge(rows).write.parquet(folder)
-
-    def _changes_to(self, whole: Version) -> VersionedFolder:
-        return VersionedFolder(self._spark, f"{whole.path}/_changes")
+            self._table.merge(rows).write.parquet(folder)
 
     def _parts(self, before: float = math.inf) -> list[Version]:
         """The writes that make the table up, from the newest back to the last whole one."""
         for whole in self._versions.history():
             if whole.number < before:
-                changes = self._changes_to(whole).history()
-                return [*(change for change in changes if change.number < before), whole]
+                return [*changes_before(self._spark, whole.path, before), whole]
         return []
 
     def _rows(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._table)
         return read_parquet(self._spark, self._table, *(part.path for part in parts))
+
+
+class SeenNumbers(LiveTable):
+    """The ordinals or page numbers that a stream has counted, so that a late copy counts no more."""
+
+    def __init__(self, warehouse: Warehouse, name: str, column: str):
+        table = Table.of(name, **{column: "bigint"}).merged_by(lambda rows: rows)
+        super().__init__(warehouse, table, REWRITE_EVERY)
+        self._column = column
+
+    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The rows whose number no earlier batch had.
+
+        Numbers mostly rise from batch to batch, so their range rules out most of the stored files.
+        """
+        span = rows.agg(F.min(self._column), F.max(self._column)).first()
+        in_range = self.rows_before(batch_id).where(F.col(self._column).between(*span))
+        likely, _ = sieve(in_range, rows, [self._column])
+        return rows.join(likely, self._column, "left_anti")

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from launchyard.model import DIMENSIONS
+from launchyard.model import DIMENSIONS, UNCHECKED
 from tests.support.builders import entry, link_to, page, raw_page, record
 
 # Settings that make small input take the paths of a large one: no broadcasts, and many partitions.
@@ -145,6 +145,16 @@ def _launch(pick, launch_id):
     }
 
 
+def _unchecked(pick, table, rows):
+    """The rows and half of them again, with some null keys, a hot key and some overlong text."""
+    limited = next(field for field in table.fields if field.limit)
+    fits = "🚀" * limited.limit
+    flaws = [{table.key: None}, {limited.name: fits + "x"}, {limited.name: fits + "  "}]
+    flaws += [{table.key: 1}] * 4 + [{}] * 9
+    rows = pick.sample(rows + rows[::2], len(rows) + len(rows[::2]))
+    return [row | pick.choice(flaws) | {"row_no": -n} for n, row in enumerate(rows)]
+
+
 def awkward_tables(seed=0):
     """Rows for every input table."""
     pick = random.Random(seed)
@@ -154,7 +164,7 @@ def awkward_tables(seed=0):
 
     degrees = [None, float("nan"), 0.0, -0.0, -0.1, 5.0, 45.5, 90.0, -90.0, 180.0, 200.0]
     asked = [None, None, None, 1, 2, 28, 38, 100, 777]
-    return {
+    tables = {
         "feed_pages": _pages(pick),
         "launch_records": _records(pick),
         "launches": [_launch(pick, launch_id) for launch_id in pick.sample(range(5000), 1500)],
@@ -173,3 +183,4 @@ def awkward_tables(seed=0):
             "request_id", range(60), **{dimension.key: asked for dimension in DIMENSIONS}
         ),
     }
+    return tables | {u.name: _unchecked(pick, t, tables[t.name]) for t, u in UNCHECKED.items()}

@@ -9,9 +9,11 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from launchyard.model import DELETE_REQUESTS, FEED_PAGES, LAUNCH_RECORDS, LEAVES, STAR
+from launchyard.model import DELETE_REQUESTS, FEED_PAGES, LAUNCH_RECORDS, LEAVES, STAR, UNCHECKED
 
-INPUT_TABLES = {t.name: t for t in (FEED_PAGES, LAUNCH_RECORDS, DELETE_REQUESTS, *STAR)}
+INPUT_TABLES = {
+    t.name: t for t in (FEED_PAGES, LAUNCH_RECORDS, DELETE_REQUESTS, *STAR, *UNCHECKED.values())
+}
 FETCHED_AT = datetime(2026, 3, 1, 12, 0, 0, 250_000)
 
 _SOUND_LEAVES = {

@@ -47,6 +47,20 @@ def test_paths_that_get_no_column_are_kept_in_a_map(spark, data):
     ]
 
 
+def test_every_path_gets_a_column_unless_a_limit_is_given(spark, data):
+    record = {f"f{n}": n for n in range(1200)} | {"F0": "other case", "position": "top"}
+    (row,) = flatten_all_fields(spark, data(feed_pages=[page(1, [record])])).collect()
+    assert len(row) == 2 + len(record)
+    assert (row.f1199, row.F0, row["f0~2"], row["position~2"]) == (1199, "other case", 0, "top")
+
+
+def test_extreme_depth_and_very_long_integers_are_read(spark, data):
+    digits, nested = "7" * 5000, "[" * 30_000 + "]" * 30_000
+    body = f'{{"results": [{{"long": {digits}, "nested": {nested}}}]}}'
+    wide = flatten_all_fields(spark, data(feed_pages=[raw_page(1, body)]))
+    assert tuples(wide) == [(1, 1, digits, nested)]
+
+
 def test_the_wide_table_holds_every_filled_value_of_the_sample(spark, sample_dir):
     expected = {}
     for row in pq.read_table(f"{sample_dir}/feed_pages.parquet").to_pylist():

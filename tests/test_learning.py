@@ -125,6 +125,14 @@ def test_a_thousand_examples_suffice_and_useless_text_does_no_harm(
     assert accuracy(classify_mission_type(spark, folder)) >= least
 
 
+def test_any_number_of_types_can_be_predicted(spark, data):
+    missions = [
+        {"mission_id": n, "type": f"T{n % 400}", "mission_description": f"A flight of kind{n % 400}"}
+        for n in range(2400)
+    ]
+    assert accuracy(classify_mission_type(spark, data(missions=missions))) > 0.98
+
+
 def test_no_mission_is_predicted_by_a_model_that_saw_it(spark, data):
     # Types are random and each description is unique, so only memory could beat a coin toss.
     pick = random.Random(0)

@@ -4,13 +4,18 @@ from datetime import datetime
 
 import pytest
 
+from launchyard.feed.crawl import page_manifest
 from launchyard.model import LAUNCHES, MISSIONS, ROCKETS, STAR
+from launchyard.plans import paged
 from launchyard.plans.append import incremental_append, strict_append
 from launchyard.plans.entities import insert_if_absent, load_launches, load_rockets
+from launchyard.plans.merges import remove_duplicate_launches, upsert_launches
 from launchyard.plans.paged import PAGE_LOG, load_in_batches, load_pages, settle_late_rows
 from launchyard.plans.refresh import feed_to_leading_country, full_refresh, restore_from_archive
 from launchyard.plans.screening import FAULTY_PAGE, REJECTED_PAGES, REJECTED_RECORDS
 from launchyard.plans.views import LEADING_COUNTRY, read_view
+from launchyard.sources.catalog import CatalogDatabase
+from launchyard.sources.folders import VersionSet
 from launchyard.sources.page_files import read_pages
 from launchyard.sources.warehouse import Warehouse
 from launchyard.streaming.pages import stream_ingest
@@ -74,6 +79,73 @@ def test_an_empty_feed_leaves_the_old_tables(spark, data, warehouse, pages):
     assert warehouse.read(LAUNCHES).count() == 1
 
 
+def test_an_empty_feed_returns_no_old_rows_and_keeps_the_backup(spark, data, warehouse):
+    full_refresh(spark, data(feed_pages=CRAWL), warehouse.root)
+    empty = data(feed_pages=[page(1, [], count=0)])
+    assert feed_to_leading_country(spark, empty, warehouse.root).count() == 0
+    assert set(tuples(restore_from_archive(spark, empty, warehouse.root), "row_count")) == {(0,)}
+    restore_from_archive(spark, warehouse.root, warehouse.root)
+    assert_crawl_is_loaded(warehouse)
+
+
+def test_a_rejected_crawl_replaces_tables_and_backup_alike(spark, data, warehouse):
+    full_refresh(spark, data(feed_pages=CRAWL), warehouse.root)
+    rejected = data(feed_pages=[raw_page(1, "{")])
+    assert feed_to_leading_country(spark, rejected, warehouse.root).count() == 0
+    assert not any(contents(warehouse).values())
+    assert tuples(read_pages(spark, warehouse.root), "body") == [("{",)]
+
+
+def test_a_stop_at_the_switch_leaves_one_whole_crawl(spark, data, warehouse, monkeypatch):
+    def outage(*_, **__):
+        raise OSError("made-up outage")
+
+    full_refresh(spark, data(feed_pages=[page(1, [entry()])]), warehouse.root)
+    later = data(feed_pages=[page(2, [entry(rocket_id=2)])])
+    for owner, step, current in [(VersionSet, "complete", 1), (CatalogDatabase, "point", 2)]:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(owner, step, outage)
+            full_refresh(spark, later, warehouse.root)
+        for table in (ROCKETS, LAUNCHES):
+            assert tuples(warehouse.read(table), "rocket_id") == [(current,)]
+        assert tuples(read_pages(spark, warehouse.root), "page_no") == [(current,)]
+
+
+@pytest.mark.parametrize("load", [full_refresh, load_in_batches, stream_ingest])
+def test_the_latest_fetch_of_a_page_counts(spark, warehouse, tmp_path, load):
+    landing = tmp_path / "landing"
+    land(landing / "a", [page(1, [entry()] * 2, datetime(2026, 4, 1), count=2)])
+    land(landing / "b", [raw_page(1, '{"detail": "busy"}')])
+    load(spark, str(landing), warehouse.root)
+    assert warehouse.read(LAUNCHES).count() == 2
+    assert tuples(page_manifest(spark, str(landing)), "state") == [("complete",)]
+
+
+def test_a_stream_loads_a_page_that_was_fetched_again_in_place(spark, warehouse, tmp_path):
+    for fetch in (raw_page(1, '{"detail": "busy"}'), page(1, [entry()], datetime(2026, 4, 1))):
+        launches = stream_ingest(spark, land(tmp_path / "landing", [fetch]), warehouse.root)
+    assert launches.count() == 1
+
+
+def test_a_batch_writes_only_the_tables_that_gain_rows(spark, data, warehouse, monkeypatch):
+    first, second = (read_pages(spark, data(feed_pages=[page(n, [entry()])])) for n in (1, 2))
+    load_pages(warehouse, first)
+    written = []
+    monkeypatch.setattr(Warehouse, "append", lambda _, table, rows: written.append(table))
+    for pages in (first, second):
+        load_pages(warehouse, pages)
+    assert written == [LAUNCHES, PAGE_LOG]
+
+
+def test_the_rehearsal_stops_between_dimensions_and_launches(spark, data, warehouse, monkeypatch):
+    monkeypatch.setattr(paged, "load_in_batches", lambda *_, **__: None)
+    pages = [page(n, [entry(rocket_id=n)]) for n in (1, 2, 3)]
+    paged.resume_interrupted_load(spark, data(feed_pages=pages), warehouse.root)
+    assert_rows(warehouse.read(ROCKETS).select("rocket_id"), [(1,), (2,)])
+    assert tuples(warehouse.read(LAUNCHES), "rocket_id") == [(1,)]
+    assert tuples(warehouse.read(PAGE_LOG), "page_no") == [(1,)]
+
+
 def test_refreshing_one_view_leaves_no_stale_dimension(spark, data, warehouse):
     load_rockets(spark, data(launch_records=[record(1, rocket_id=99)]), warehouse.root)
     feed_to_leading_country(spark, data(feed_pages=CRAWL), warehouse.root)
@@ -171,6 +243,29 @@ def test_a_later_crawl_may_reuse_ordinals(spark, data, warehouse):
     assert load_launches(spark, later, warehouse.root, mode="replace").count() == 1
 
 
+def test_an_upsert_neither_hides_records_from_an_append_nor_forgets_any(spark, data, warehouse):
+    old = data(launch_records=[record(1, launch_name="A"), record(2, launch_name="B")])
+    later = datetime(2026, 4, 1)
+    new = data(
+        launch_records=[
+            record(1, later, launch_name="B"),
+            record(2, later, launch_name="A", last_updated_api="2021-01-01T00:00:00"),
+            record(3, later, launch_name="C"),
+        ]
+    )
+    steps = [(incremental_append, old), (upsert_launches, new)]
+    steps += [(incremental_append, new), (incremental_append, old)]
+    assert [job(spark, folder, warehouse.root).count() for job, folder in steps] == [2, 3, 6, 6]
+
+
+def test_removed_duplicates_stay_removed_until_the_table_is_replaced(spark, data, warehouse):
+    folder = data(launch_records=[record(1), record(2)])
+    jobs = [incremental_append, remove_duplicate_launches, incremental_append]
+    assert [job(spark, folder, warehouse.root).count() for job in jobs] == [2, 1, 1]
+    load_launches(spark, data(), warehouse.root)
+    assert incremental_append(spark, folder, warehouse.root).count() == 2
+
+
 def test_merging_rockets_again_inserts_nothing(spark, data, warehouse):
     folder = data(launch_records=BATCH, **STORED)
     for is_new in (True, False):

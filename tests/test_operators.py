@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from launchyard.operators.batches import absent_from
 from launchyard.operators.ordered import exact_median, numbered, streaks, successive_values
 from launchyard.operators.periods import periods
-from launchyard.operators.skew import hot_key_test, lookup
+from launchyard.operators.sieve import last_of_repeated, sieve
+from launchyard.operators.skew import hot_key_test, hot_keys, lookup
 from launchyard.session import overriding
 from tests.support.compare import assert_rows
 
@@ -108,3 +109,31 @@ def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, scratch,
 
 def test_even_keys_are_not_salted(spark):
     assert hot_key_test(spark.range(10_000), ["id"]) is None
+
+
+def test_what_counts_as_hot_follows_the_partition_count(spark):
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("IF(id < 20, -1, id) AS key")
+    settings = {
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with overriding(spark, settings):
+        assert list(hot_keys(rows, ["key"]).values()) == [pytest.approx(4)]
+
+
+@pytest.mark.parametrize("limit, most_let_through", [("10MB", 110), ("256b", 2000), ("-1", 10_000)])
+def test_a_sieve_of_any_size_lets_all_wanted_rows_through(spark, limit, most_let_through):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        sides = sieve(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+        likely, rest = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(likely + rest) == [*range(10_000)]
+    assert {*range(0, 10_000, 100)} <= {*likely} and len(likely) <= most_let_through
+
+
+def test_only_repeated_rows_leave_the_task_that_read_them(spark):
+    rows = spark.range(0, 1002, 1, 3).selectExpr("id % 1000 AS key", "id", "id div 334 AS read_by")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        latest = last_of_repeated(rows, ["key"], ["id"])
+        found = latest.withColumn("held_by", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == [*range(2, 1002)]
+    assert {row.key for row in found if row.held_by != row.read_by} == {0, 1}

@@ -21,7 +21,7 @@ from launchyard.session import overriding
 from launchyard.sources.named_files import write_lists
 from launchyard.sources.page_files import read_pages
 from launchyard.sources.tables import read_table
-from tests.support.builders import land, local, raw_page, record
+from tests.support.builders import entry, land, local, page, raw_page, record
 from tests.support.compare import assert_rows, tuples
 
 # Made-up bodies, chosen for bytes that a text writer would change.
@@ -54,6 +54,17 @@ def test_a_new_archive_holds_no_earlier_page(spark, data, warehouse):
     listed = archive_pages(spark, data(feed_pages=[raw_page(3, "new")]), warehouse.root)
     assert tuples(listed, "page_no") == [(3,)]
     assert files_in(warehouse.versions(ARCHIVE).current()) == {"ids_201-300.json": b"new"}
+    for source in (warehouse.root, f"{warehouse.root}/{ARCHIVE}"):
+        assert tuples(read_pages(spark, source), "page_no") == [(3,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_file_added_to_an_archive_is_restored(spark, data, warehouse, broadcast_limit):
+    folder = back_up(warehouse, read_pages(spark, data(feed_pages=[page(1, [entry()])])))
+    land(local(folder) / "added", [page(2, [entry()] * 2)])
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        summary = restore_from_archive(spark, warehouse.root)
+    assert tuples(summary.where("table_name = 'launches'"), "row_count") == [(3,)]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])

@@ -17,6 +17,7 @@ MALFORMED_BODIES = [
     *['{"results": [{"name": "cut', '{"results": [{}', '{"results": [{},]}', "{'results': []}"],
     *['{"results": [{"name": NaN}]}', '{"results": [{"id": 01.5}]}', '{"results": ["a\nb"]}'],
     *['{"results": [], "unused": [1 2]}', '\ufeff{"results": []}', '{"results": [] // note\n}'],
+    '{"results": []},{"_end_of_text":true}',
 ]
 BODIES_WITHOUT_RESULTS = [
     *["{}", '{"Results": []}', '{"detail": {"results": []}}'],
@@ -29,6 +30,8 @@ ODD_ENTRIES = [
     '{"name": true, "pad": {"latitude" :\n -28.50, "longitude": 1E-7, "id": -0.0}}',
     r'{"name": "a \"latitude\": 1.50, \u661f\ud83d\ude80\n", "Name": "other", "net": ""}',
     '{"name": "kept", "pad": "nowhere", "rocket": {"id": 3, "configuration": [1]}}',
+    '{"name"' + " " * 65 + ': 1.10, "net": ": 1.10"}',
+    r'{"n\u0061me": 1.10, "last\u005Fupdated": 2e0}',
     '{"mission": "", "status": [{"id": 1}], "name": "after"}',
     r'{"name": "kept", "pad": "{\"id\": 1}"}',
     '{"name": "first", "name": "last", "rocket": {"id": 1, "id": 2}}',
@@ -96,7 +99,7 @@ def test_randomly_damaged_pages(spark, data):
 
 
 def test_an_array_or_object_in_a_leaf_gives_its_json(spark, data):
-    values = [[1, "two", None], {"id": 5, "ratio": 1.5}]
+    values = [[1, "two", None], {"id": 5, "ratio": 1.5}, {"id": 1.5}, [{"name": -0.25}]]
     folder = data(feed_pages=[page(1, [entry(launch_name=value) for value in values])])
     names = flatten_records(spark, folder).orderBy("position").select("launch_name").collect()
     assert [json.loads(name) for (name,) in names] == values
@@ -126,3 +129,9 @@ def test_recrawl_plan_joins_neighbouring_bad_pages(spark, data):
     pages = [page(1, full, count=550), raw_page(3, "{"), page(4, full[:9]), page(5, full)]
     plan = recrawl_plan(spark, data(feed_pages=pages), requests_per_hour=2)
     assert_rows(plan, [(2, 4, 100, 300, 1.5), (6, 6, 500, 50, 0.5)])
+
+
+def test_recrawl_plan_needs_no_row_per_missing_page(spark, data):
+    pages = [page(2, [entry()] * 100, count=10**15)]
+    plan = recrawl_plan(spark, data(feed_pages=pages), requests_per_hour=1)
+    assert_rows(plan, [(1, 1, 0, 100, 1.0), (3, 10**13, 200, 10**15 - 200, 1e13 - 2)])

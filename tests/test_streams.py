@@ -6,21 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from launchyard.functions.outcomes import sums
-from launchyard.model import Table
+from launchyard.model import ROCKETS, Table
 from launchyard.plans.append import incremental_append
 from launchyard.plans.merges import remove_duplicate_launches
+from launchyard.sources.tables import read_table
 from launchyard.streaming import equivalent_sql
 from launchyard.streaming.launches import stream_family_stats, stream_leading_country
-from launchyard.streaming.pages import stream_feed_health
+from launchyard.streaming.pages import stream_feed_health, stream_ingest
 from launchyard.streaming.records import (
-    launch_states,
+    LAUNCH_STATES,
+    NEW_MISSIONS,
     stream_latest_launch_state,
     stream_launches_per_year,
     stream_new_missions,
 )
 from launchyard.streaming.runner import LiveTable
 from tests.support.awkward import awkward_tables
-from tests.support.builders import add_rows, forget_last_commit, record
+from tests.support.builders import add_rows, entry, forget_last_commit, land, page, record
 from tests.support.compare import assert_matches_sql, tuples
 
 STREAMED_TABLES = {
@@ -66,7 +68,7 @@ def test_a_moved_launch_leaves_its_old_year_and_an_older_version_does_not_move_i
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, data, warehouse):
     def wait_for(launches):
         deadline = time.monotonic() + 120
-        while launch_states(warehouse).read().count() != launches:
+        while warehouse.read(LAUNCH_STATES).count() != launches:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
@@ -96,10 +98,46 @@ def test_a_stream_follows_appends_but_refuses_a_rewritten_table(spark, data, war
 
 def test_a_live_table_merges_between_rewrites_and_ignores_replays(spark, warehouse):
     table = Table.of("totals", key="bigint", total="bigint")
-    live = LiveTable(warehouse, table, lambda rows: rows.groupBy("key").agg(*sums("total")), 3)
+    table = table.merged_by(lambda rows: rows.groupBy("key").agg(*sums("total")))
+    live = LiveTable(warehouse, table, 3)
     for batch_id in [0, 1, 1, 2, 3, 3, 4]:
         live.upsert(batch_id, spark.sql("SELECT 7L AS key, 10L AS total"))
-        assert tuples(live.read()) == [(7, 10 * (batch_id + 1))]
-    assert tuples(live.read(before=3)) == [(7, 30)]
+        assert tuples(warehouse.read(table)) == [(7, 10 * (batch_id + 1))]
+    assert tuples(table.merge(live.rows_before(3))) == [(7, 30)]
     with pytest.raises(RuntimeError, match="ahead"):
-        live.upsert(0, live.read())
+        live.upsert(0, warehouse.read(table))
+
+
+@pytest.mark.parametrize(
+    "job, table", [(stream_latest_launch_state, LAUNCH_STATES), (stream_new_missions, NEW_MISSIONS)]
+)
+def test_the_ordinary_readers_see_every_batch(spark, data, warehouse, job, table):
+    folder = data()
+    for seq in (1, 2):
+        add_rows(folder, "launch_records", [record(seq, rocket_id=seq, mission_id=seq)])
+        job(spark, folder, warehouse.root)
+    assert warehouse.read(table).count() == read_table(spark, warehouse.root, table).count() == 2
+
+
+def test_a_running_stream_settles_a_late_page_once_it_has_caught_up(spark, warehouse, tmp_path):
+    def arrive(page_no, family):
+        # Files appear whole, as a crawler's must.
+        land(tmp_path / "draft", [page(page_no, [entry(rocket_family=family)])])
+        (tmp_path / "draft").rename(landing / family)
+        deadline = time.monotonic() + 120
+        while tuples(warehouse.read(ROCKETS), "rocket_family") != [(family,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_ingest, spark, str(landing), warehouse.root, "1 second")
+        try:
+            arrive(2, "Later")
+            arrive(1, "First")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2

@@ -8,11 +8,20 @@ import pytest
 from launchyard.model import LAUNCHES, STATUSES
 from launchyard.plans.append import incremental_append
 from launchyard.plans.merges import remove_duplicate_launches
-from launchyard.plans.views import ROCKET_FAMILY_STATS, drop_view, publish_views, read_view
+from launchyard.plans.publishing import publish_warehouse
+from launchyard.plans.refresh import full_refresh
+from launchyard.plans.views import (
+    ROCKET_FAMILY_STATS,
+    drop_view,
+    leading_country_view,
+    publish_views,
+    read_view,
+    rocket_family_stats_view,
+)
 from launchyard.sources.folders import SHARED_FOLDER_SETTING, Scratch, shared_folder
 from launchyard.sources.tables import read_table
 from launchyard.sources.warehouse import Warehouse
-from tests.support.builders import record
+from tests.support.builders import entry, page, record
 from tests.support.compare import assert_rows, tuples
 
 
@@ -88,6 +97,39 @@ def test_views_follow_appends_and_rewrites(spark, data, warehouse):
     assert not spark.catalog.tableExists(warehouse.name_of(ROCKET_FAMILY_STATS.name))
 
 
+def test_views_under_a_chosen_name_follow_later_loads(spark, data, warehouse):
+    def totals():
+        views = ("chosen.leading_country_per_year_vw", "chosen.rocket_family_stats_vw")
+        return [spark.sql(f"SELECT total_launches FROM {view}").first()[0] for view in views]
+
+    full_refresh(spark, data(feed_pages=[page(1, [entry()] * 2)]), warehouse.root)
+    for publish in (leading_country_view, rocket_family_stats_view):
+        publish(spark, warehouse.root, database="chosen")
+    assert totals() == [2, 2]
+    incremental_append(spark, data(launch_records=[record(9)]), warehouse.root)
+    assert totals() == [3, 3]
+    full_refresh(spark, data(feed_pages=[page(1, [entry()] * 5)]), warehouse.root)
+    assert totals() == [5, 5]
+
+
+def test_a_name_stays_with_the_warehouse_that_was_published_last(spark, data, warehouse):
+    publish_warehouse(spark, data(), warehouse.root, "contested")
+    spark.sql("CREATE VIEW contested.mine AS SELECT 1")
+    publish_warehouse(spark, data(launch_records=[record(1)]), database="contested")
+    warehouse.append(STATUSES, statuses(spark, 8))
+    assert tuples(spark.table("contested.statuses"), "status_id") == [(3,)]
+    assert spark.table("contested.mine").count() == 1
+
+
+def test_a_table_that_someone_else_made_is_never_dropped(spark, warehouse):
+    spark.sql("CREATE DATABASE theirs")
+    spark.sql("CREATE TABLE theirs.statuses USING parquet AS SELECT 1 AS one")
+    with pytest.raises(ValueError, match="does not belong"):
+        Warehouse(spark, warehouse.root, database="theirs").register(STATUSES)
+    warehouse.append(STATUSES, statuses(spark, 8))
+    assert tuples(spark.table("theirs.statuses")) == [(1,)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(shared.iterdir())
