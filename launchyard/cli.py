@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchyard.jobs import GROUPS, JOBS, Job
+from launchyard.jobs import GROUPS, Job
 from launchyard.plans.views import publish_all
 from launchyard.session import build_session
 from launchyard.sources.folders import exists
@@ -24,13 +24,13 @@ _OPTION_HINTS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, groups: Mapping[str, list[Job]] = GROUPS) -> None:
+    given = _parser(groups).parse_args(arguments)
     spark = build_session(given.master, dict(given.conf))
     if given.command == "sql":
         result = _query(spark, given.input, given.statement)
     else:
-        job = JOBS[given.command]
+        job = given.job
         result = job(spark, given.input, **{name: getattr(given, name) for name in _options(job)})
     if given.output:
         result.write.parquet(given.output)
@@ -66,15 +66,15 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _job_list() -> str:
+def _job_list(groups: Mapping[str, list[Job]]) -> str:
     lines = []
-    for title, jobs in GROUPS.items():
+    for title, jobs in groups.items():
         lines.append(f"\n{title}:")
         lines += [f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(groups: Mapping[str, list[Job]]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", help="write the result to this new Parquet folder")
     shared.add_argument("--rows", type=int, default=20, help="or else show this many rows")
@@ -82,14 +82,15 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
-    parser = argparse.ArgumentParser("launchyard", None, __doc__, _job_list(), **layout)
+    parser = argparse.ArgumentParser("launchyard", None, __doc__, _job_list(groups), **layout)
     commands = parser.add_subparsers(dest="command", required=True, metavar="{JOB,sql}")
     sql = commands.add_parser("sql", parents=[shared], description="Query tables and views.")
     sql.add_argument("input", help="a warehouse, or a folder with the six tables")
     sql.add_argument("statement")
-    for name, job in JOBS.items():
+    for job in (job for jobs in groups.values() for job in jobs):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], description=about, **layout)
+        command = commands.add_parser(job.__name__, parents=[shared], description=about, **layout)
+        command.set_defaults(job=job)
         command.add_argument("input", help="the folder to read")
         for option, keywords in _options(job).items():
             hint = _OPTION_HINTS.get(option, "default: %(default)s")

@@ -201,7 +201,9 @@ def flatten_all_fields(
     )
     found = ranked.collect() if max_columns is None else ranked.take(max_columns + 1)
     names = _column_names([field.path for field in found])
-    fields = sorted(f for f in found[:max_columns] if max_columns is None or names[f.path] == f.path)
+    fields = sorted(found[:max_columns])
+    if max_columns is not None:
+        fields = [field for field in fields if names[field.path] == field.path]
     rows = _bodies(read_distinct_pages(spark, source)).mapInArrow(
         partial(_spread_leaves, [field.path for field in fields]),
         "page_no bigint, position int, leaves array<string>, other_fields map<string, string>",

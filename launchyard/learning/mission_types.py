@@ -29,7 +29,8 @@ def _terms(missions: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "mission_name", "mission_description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
     terms = F.array_append(words, F.concat_ws(":", F.lit("orbit"), "orbit_name"))
-    return on_all_cores(missions).select("mission_id", "fold", "type", F.explode(terms).alias("term"))
+    term = F.explode(terms).alias("term")
+    return on_all_cores(missions).select("mission_id", "fold", "type", term)
 
 
 def _counts_outside_fold(rows: DataFrame, *key: str) -> DataFrame:
@@ -52,7 +53,8 @@ def _weights(terms: DataFrame, priors: DataFrame, scratch: Scratch) -> DataFrame
         lookup(together, priors, ["fold", "type"], spread_by="term")
         .join(uses, ["fold", "term"])
         .withColumn("chance", F.expr("uses * prior"))
-        .where(f"count > chance AND count * ln(count / chance) - count + chance >= {_LEAST_EVIDENCE}")
+        .where("count > chance")
+        .where(f"count * ln(count / chance) - count + chance >= {_LEAST_EVIDENCE}")
         .groupBy("fold", "term")
         .agg(F.expr(f"collect_list(struct(type, prior, {weight} AS weight)) AS votes"))
     )

@@ -152,7 +152,9 @@ DIMENSIONS = (ROCKETS, MISSIONS, LOCATIONS, PADS, STATUSES)
 STAR = (*DIMENSIONS, LAUNCHES)
 
 # The records whose launches were removed as duplicates. They still count as loaded.
-REMOVED_RECORDS = Table.of("removed_records", **{SOURCE_SEQ: "bigint", SOURCE_STAMP: "timestamp_ntz"})
+REMOVED_RECORDS = Table(
+    "removed_records", (Field(SOURCE_SEQ, "bigint"), Field(SOURCE_STAMP, "timestamp_ntz"))
+)
 
 # A star whose writer enforced no key and no length. `row_no` is the order in which it wrote.
 UNCHECKED = {t: t.extended(f"unchecked_{t.name}", row_no="bigint") for t in STAR}

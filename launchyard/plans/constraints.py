@@ -74,5 +74,5 @@ def enforce_constraints(
             kept = {t: judged[t].where(_KEPT).select(*t.columns) for t in tables}
             write(kept | {QUARANTINE[t]: judged[t].where(f"NOT {_KEPT}") for t in tables})
     return by_table(
-        {t: rows.selectExpr("row_no", f"{t.key} AS key_value", "outcome") for t, rows in judged.items()}
+        {t: judged[t].selectExpr("row_no", f"{t.key} AS key_value", "outcome") for t in STAR}
     )

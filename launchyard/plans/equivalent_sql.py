@@ -34,7 +34,8 @@ def _launches_with(attributes: str, prefix: str = "") -> str:
 
 
 _FROM_PAGES = _new_star(PAGES, "seq")
-_FROM_RECORDS = _new_star(RECORDS, "row_number() OVER (ORDER BY seq)")
+_SERIAL = "row_number() OVER (ORDER BY seq)"
+_FROM_RECORDS = _new_star(RECORDS, _SERIAL)
 _NAMES = "rocket_family, mission_name, country_code, pad_name, status_name"
 _SAMPLES = "rocket_family, mission_name, total_launch_count, pad_name, status_description"
 _NEXT_ID = "(SELECT coalesce(max(launch_id), 0) FROM launches) + row_number() OVER (ORDER BY seq)"
@@ -175,7 +176,7 @@ QUALIFY row_number() OVER (PARTITION BY launch_name, rocket_id
                            ORDER BY last_updated_api DESC NULLS LAST, launch_id DESC) = 1
 """
 
-FEED_TO_DATABASE = f"{_new_star(PAGES, 'row_number() OVER (ORDER BY seq)')} {_launches_with(_NAMES)}"
+FEED_TO_DATABASE = f"{_new_star(PAGES, _SERIAL)} {_launches_with(_NAMES)}"
 
 DATABASE_VIEWS = f"""
 {_FROM_RECORDS}

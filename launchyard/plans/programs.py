@@ -90,7 +90,8 @@ def load_providers_and_programs(
                 LAUNCH_PROGRAMS: flown_for.select(*LAUNCH_PROGRAMS.columns).dropna().distinct(),
             }
         )
-    links = warehouse.read(LAUNCH_PROVIDERS).join(warehouse.read(LAUNCH_PROGRAMS), "launch_id", "left")
+    launches = warehouse.read(LAUNCH_PROVIDERS)
+    links = launches.join(warehouse.read(LAUNCH_PROGRAMS), "launch_id", "left")
     for table in (PROGRAMS, PROVIDERS):
         links = lookup(links, warehouse.read(table), [table.key], spread_by="launch_id")
     return links.select("launch_id", *PROGRAMS.columns, *PROVIDERS.columns)

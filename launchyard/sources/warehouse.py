@@ -87,7 +87,9 @@ class Warehouse:
 
     def read_traced(self, table: Table) -> DataFrame:
         """`read`, with the columns that say which record a row came from, where that is known."""
-        trace = {SOURCE_SEQ: "bigint"} | ({SOURCE_STAMP: "timestamp_ntz"} if table is LAUNCHES else {})
+        trace = {SOURCE_SEQ: "bigint"}
+        if table is LAUNCHES:
+            trace[SOURCE_STAMP] = "timestamp_ntz"
         return self._read(self.folder(table), table.extended(table.name, **trace))
 
     def replace(

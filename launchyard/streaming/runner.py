@@ -128,7 +128,7 @@ class LiveTable:
 
 
 class SeenNumbers(LiveTable):
-    """The ordinals or page numbers that a stream has counted, so that a late copy counts no more."""
+    """The ordinals or page numbers that a stream has counted, so that no late copy counts."""
 
     def __init__(self, warehouse: Warehouse, name: str, column: str):
         table = Table.of(name, **{column: "bigint"}).merged_by(lambda rows: rows)

@@ -19,10 +19,9 @@ from tests.support.builders import entry, page, raw_page, record
 from tests.support.compare import assert_rows, tuples
 
 JUNE = datetime(2020, 6, 1, 12)
-_KEYS = ["launch_id", "launch_name", "rocket_id", "mission_id", "location_id", "pad_id", "status_id"]
 STAR_ROWS = {
     "launches": [
-        dict(zip(_KEYS, keys), launch_time=JUNE)
+        dict(zip(LAUNCHES.columns, keys), launch_time=JUNE)
         for keys in [
             (1, "Same", 1, 1, 1, 1, 3),
             (2, "Moved", 1, 1, 2, 1, 4),

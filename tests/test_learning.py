@@ -127,7 +127,7 @@ def test_a_thousand_examples_suffice_and_useless_text_does_no_harm(
 
 def test_any_number_of_types_can_be_predicted(spark, data):
     missions = [
-        {"mission_id": n, "type": f"T{n % 400}", "mission_description": f"A flight of kind{n % 400}"}
+        {"mission_id": n, "type": f"T{n % 400}", "mission_description": f"Flight of kind{n % 400}"}
         for n in range(2400)
     ]
     assert accuracy(classify_mission_type(spark, data(missions=missions))) > 0.98

@@ -8,17 +8,19 @@ from tests.support.compare import assert_rows, tuples
 
 def test_first_loaded_mentions_win_and_unusable_ones_are_ignored(spark, data, warehouse):
     unusable = [None, 5, '{"id": 8}', [{"id": 8}], {"id": 1.5}, {"id": ""}, {"name": "No id"}]
+    twice = [{"id": "07", "name": ""}, {"id": 7, "name": "B"}]
+    two = [{"id": 7}, {"id": 3, "name": "C"}]
     pages = [
         page(1, [entry(pad_id=None) | {"provider": {"id": 1, "name": "Rejected"}}]),
         page(
             2,
             [
-                entry() | {"program": [*unusable, {"id": "07", "name": ""}, {"id": 7, "name": "B"}]},
+                entry() | {"program": unusable + twice},
                 entry() | {"provider": {"id": 1, "name": 2.5}, "program": {"id": 9}},
                 entry() | {"provider": '{"id": 2}', "program": '[{"id": 9}]'},
             ],
         ),
-        page(3, [entry() | {"provider": {"id": 1}, "program": [{"id": 7}, {"id": 3, "name": "C"}]}]),
+        page(3, [entry() | {"provider": {"id": 1}, "program": two}]),
     ]
     assert_rows(
         load_providers_and_programs(spark, data(feed_pages=pages * 2), warehouse.root),
