@@ -126,7 +126,8 @@ def test_a_running_stream_settles_a_late_page_once_it_has_caught_up(spark, wareh
         (tmp_path / "draft").rename(landing / family)
         deadline = time.monotonic() + 120
         while tuples(warehouse.read(ROCKETS), "rocket_family") != [(family,)]:
-            assert time.monotonic() < deadline and not running.done()
+            assert not running.done(), str(running.exception())
+            assert time.monotonic() < deadline
             time.sleep(0.5)
 
     landing = tmp_path / "landing"
