@@ -192,7 +192,8 @@ def top_inner_products(
             .repartition("shard", "block")
             .mapInArrow(search, _HITS)
         )
-        ranked = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
+        known = hits.unionByName(best.drop("rank"))
+        ranked = known.withColumn("rank", F.row_number().over(ranking))
         best, searched = scratch.keep(ranked.where(f"rank <= {k}")), upto
     return best.select("query_id", "rank", "vec_id", "score")
 

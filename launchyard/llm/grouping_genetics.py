@@ -36,7 +36,7 @@ class Island:
         return packings
 
     def evolve(self, packings: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """Breed children, each of which replaces the worst if it is better. Gives the best first."""
+        """Breed children, which replace the worst packing if better. Gives the best first."""
         # Keeping one packing per cost keeps copies from taking over.
         population = {self.cost(packing): packing for packing in packings}
         for _ in range(children):
@@ -52,7 +52,7 @@ class Island:
         return [population[cost] for cost in sorted(population)[:size]]
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
-        """Fewer bins are better, and then more uneven ones, since those are closer to losing one."""
+        """Fewer bins are better, and then more uneven ones, which are closer to losing one."""
         loads = self._loads(packing)
         return len(loads), -int(loads @ loads)
 
@@ -88,7 +88,7 @@ class Island:
     def _best_fit(self, packing: np.ndarray, loose: np.ndarray) -> np.ndarray:
         """Put each loose item, in the order given, into the fullest bin that has room for it."""
         rooms = self._capacity - self._loads(packing)
-        usable = np.flatnonzero((rooms >= self._sizes[loose].min(initial=self._capacity)))
+        usable = np.flatnonzero(rooms >= self._sizes[loose].min(initial=self._capacity))
         open_bins = sorted(zip(rooms[usable].tolist(), usable.tolist()))
         count, chosen = len(rooms), []
         for size in self._sizes[loose].tolist():

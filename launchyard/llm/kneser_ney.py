@@ -103,7 +103,7 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`weights` holds the discounted share of each n-gram, and `backoffs` what its context has left."""
+    """`weights` holds each n-gram's discounted share, and `backoffs` what a context has left."""
 
     alphabet: Alphabet
     weights: Broadcast[HashArrays]

@@ -159,7 +159,8 @@ def _chains(matches: list[Span], max_gap: int) -> list[Span]:
     for match in matches:
         best = match
         for earlier in reversed(chains):
-            gap, template_gap = match.first - earlier.end, match.template_first - earlier.template_end
+            gap = match.first - earlier.end
+            template_gap = match.template_first - earlier.template_end
             if gap > max_gap:
                 break
             added = match.covered + min(0, gap, template_gap)

@@ -26,6 +26,7 @@ _SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = bytes(byte in _SYMBOLS for byte in range(256))
 _REPEAT_WINDOW = 5
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper")
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -82,7 +83,7 @@ def judge_quality(
         lookup(measured, bands, ["language"], spread_by="doc_id")
         .selectExpr("*", f"exp(middle - {reach}) AS lower", f"exp(middle + {reach}) AS upper")
         .withColumn("kept", F.expr("NOT base_failed AND perplexity BETWEEN lower AND upper"))
-        .select("doc_id", *_MEASURES, "base_failed", "kept", "perplexity", "lower", "upper", "content")
+        .select("doc_id", *_MEASURES, *_VERDICTS, "content")
     )
 
 

@@ -19,7 +19,7 @@ CANDIDATE_PATTERN = "|".join(
         # A value that is assigned to a telling name.
         r"""(?i:password|passwd|pwd|secret|token|key)["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})""",
         # A JSON web token.
-        r"(eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})",
+        r"\b(eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})",
     )
 )
 # Any other long run of the characters that keys are written in.
@@ -32,8 +32,10 @@ KEY_PREFIXES = (
 )
 
 # Words beside a candidate, or in its path, that speak for or against a secret.
-SECRET_CUES = "access api auth authorization bearer credentials key passwd password private pwd secret token"
-HARMLESS_CUES = "build checksum commit digest etag hash id integrity md public request revision sha trace uuid"
+SECRET_CUES = """
+    access api auth authorization bearer credentials key passwd password private pwd secret token"""
+HARMLESS_CUES = """
+    build checksum commit digest etag hash id integrity md public request revision sha trace uuid"""
 SECRET_PATHS = "config credentials deploy env prod secrets settings"
 HARMLESS_PATHS = "docs example examples fixtures lock mock readme sample test tests"
 
@@ -80,7 +82,8 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _runs(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    return (run.span() for run in _RUN.finditer(text, start, end) if not _ONE_WORD.fullmatch(run[0]))
+    runs = _RUN.finditer(text, start, end)
+    return (run.span() for run in runs if not _ONE_WORD.fullmatch(run[0]))
 
 
 def finding_at(text: str, start: int, end: int, path: str) -> Finding:

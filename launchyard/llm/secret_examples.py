@@ -25,7 +25,7 @@ _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 
 # Names that secrets are assigned to, and names of values that are as random but harmless.
-_SECRET_NAMES = "password passwd pwd DB_PASSWORD secret client_secret token authToken api_key".split()
+_SECRET_NAMES = "password pwd DB_PASSWORD secret client_secret token authToken api_key".split()
 _HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id trace_id public_key revision".split()
 _ASSIGNMENTS = ("{}={}", '{} = "{}"', "{}: {}", '"{}": "{}",', "{}='{}'")
 

@@ -41,7 +41,7 @@ class SuffixAutomaton:
             yield state, length
 
     def matches(self, state: int, length: int, at_least: int) -> dict[tuple[int, int], int]:
-        """Where in the sequences a match or a suffix of it ends, with the length that it has there."""
+        """Where in the sequences a match or a suffix of it ends, with its length there."""
         found = {}
         while length >= at_least:
             for place in self.ends[state]:

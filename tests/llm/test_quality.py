@@ -43,13 +43,14 @@ def test_measures_are_those_by_hand(spark, corpus):
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    judged = jobs.quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("NOT base_failed")
+    passed = jobs.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+    judged = passed.join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
 def textbook_kneser_ney(sequences, size):
-    """Interpolated modified Kneser-Ney of order two, as a function of a symbol and the one before."""
+    """Interpolated modified Kneser-Ney of order two, as a function of two successive symbols."""
 
     def smoothed(counts):
         n = Counter(counts.values())

@@ -45,9 +45,8 @@ def test_tiny_blocks_and_batches_change_nothing(spark, documents, window, first_
 
 
 def test_spans_white_space_and_odd_ids(documents):
-    docs = documents(
-        [(1, "a b c a b c"), (1, "a b c a b c"), (2, " x\na b\tc y\n\na b c"), (None, "a b c z"), (3,)]
-    )
+    first = (1, "a b c a b c")
+    docs = documents([first, first, (2, " x\na b\tc y\n\na b c"), (None, "a b c z"), (3,)])
     cut = remove_repeated_passages(docs, window=3, first_window=1).collect()
     assert bag((row.doc_id, row.text, tuple(map(tuple, row.removed))) for row in cut) == bag(
         [

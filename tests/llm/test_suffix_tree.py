@@ -69,7 +69,8 @@ def test_the_probabilities_after_any_history_add_up_to_one(tree):
         for word, count in vocabulary.items():
             tokens, offsets = np.append(before, word), np.array([0, len(before) + 1])
             places = suffix_tree._walk(tokens, offsets, tree.levels)
-            total += (count + 1) / scale * 10 ** suffix_tree._lifts(places, offsets, tree.levels)[-1]
+            lift = suffix_tree._lifts(places, offsets, tree.levels)[-1]
+            total += (count + 1) / scale * 10**lift
         assert total == pytest.approx(1)
 
 
