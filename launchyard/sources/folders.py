@@ -87,10 +87,10 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write rows and read them back, which cuts their lineage and makes their size known."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -71,8 +71,10 @@ def has_page_table(spark: SparkSession, source: str) -> bool:
 
 
 def page_folder(spark: SparkSession, source: str) -> str:
-    """The current version of a warehouse's pages or of a versioned folder; else `source` itself."""
-    roots = (f"{source}/{ARCHIVE}", f"{source}/{EXPORT}", qualified(spark, source))
+    """The current version of a warehouse's archive or export; else `source` itself."""
+    roots = [f"{source}/{ARCHIVE}", f"{source}/{EXPORT}"]
+    if source.rstrip("/").endswith((ARCHIVE, EXPORT)):
+        roots = [source]
     return next(filter(None, (VersionedFolder(spark, root).current() for root in roots)), source)
 
 
