@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +53,15 @@ def cut_pieces(
     little-endian 32-bit numbers. A null text is just the end. Every row is a document, also if it
     is repeated or has no id. Other columns are ignored, and no rows give none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": read_tokenizer(tokenizer_path)})
 
     def cut(batches: Batches) -> Batches:
-        encoder = cache(lambda: Encoder(definition.value))
+        # A worker keeps its copy of a broadcast from task to task, and so the encoder's memory too.
+        own = shared.value
+        encoder = own["encoder"] = own.get("encoder") or Encoder(own["file"])
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
-                ids, offsets = encoder().encode(batch["text"][rows])
+                ids, offsets = encoder.encode(batch["text"][rows])
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 first_pieces = offsets_of(-(-sizes // capacity))
                 doc = owners(first_pieces)

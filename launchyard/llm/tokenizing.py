@@ -1,8 +1,9 @@
-"""Turning texts into token ids, encoding each different word only once per task."""
+"""Turning texts into token ids, encoding each different word only once per worker."""
 
 from __future__ import annotations
 
 import os
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -18,10 +19,12 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 # The memory of encoded words starts afresh at this size.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 1_000
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_LETTERS = tuple(string.ascii_letters.encode())
+_CLOSING_MARKS = tuple(b".,;:!?)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -89,8 +92,8 @@ class Encoder:
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -107,7 +110,8 @@ class Encoder:
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer is sure to start a new token, whatever lies around.
 
-    These are the bounds of the texts, white space after a visible character, and a space before one.
+    These are the bounds of the texts, white space after a visible character, a space before one,
+    and a mark that ends a word of letters.
     """
     spaces = np.flatnonzero(is_space(data))
     edge = np.zeros(len(data) + 1, bool)
@@ -116,4 +120,6 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     after_visible = (before > 0x20) & (before < 0x7F)
     before_visible = (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS) & ~edge[spaces + 1]
     edge[spaces[after_visible | (before_visible & (data[spaces] == 0x20))]] = True
+    marks = spaces[np.isin(before, _CLOSING_MARKS) & (spaces > 1)] - 1
+    edge[marks[np.isin(data[marks - 1], _LETTERS)]] = True
     return np.flatnonzero(edge)

@@ -18,7 +18,7 @@ from launchyard.llm.packing import Evolution, assemble_sequences, cut_pieces, pa
 from launchyard.llm.tokenizing import Encoder, read_tokenizer
 from tests.support.compare import bag
 
-FRAGMENTS = [*" \t\n\r\v\x1c\x85\xa0 　'.é星🚀a1", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\v\x1c\x85\xa0 　'.é星🚀a1", "  ", "'s", "word", "d,", ")", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
