@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchyard.llm.arrays import distinct, offsets_of, pair_hash, sums, unpack
+from launchyard.llm.arrays import distinct, offsets_of, owners, pair_hash, runs, sums, unpack
 from launchyard.llm.batching import word_count
 from launchyard.llm.counting import count_keys
 from launchyard.llm.words import Words, hash_values
@@ -121,11 +121,17 @@ class KneserNey:
             chance += _values(self.weights.value, _entry_hash(language, order, gram), absent=0.0)
         return chance
 
-    def perplexities(self, words: Words, langs: pa.Array) -> np.ndarray:
-        """The perplexity of each text per symbol, its end included."""
-        grams, places = distinct(self.alphabet.grams(words, langs))
-        surprise = -np.log(self.probabilities(grams))[places]
-        return np.exp(sums(surprise, offsets_of(words.counts + 1)) / (words.counts + 1))
+    def perplexities(self, words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's perplexity under the model, and under its own frequencies of symbols."""
+        grams, sizes = self.alphabet.grams(words, langs), words.counts + 1
+        different, places = distinct(grams)
+        surprise = sums(-np.log(self.probabilities(different))[places], offsets_of(sizes))
+
+        bits, symbols = self.alphabet.bits, grams & self.alphabet.mask(1)
+        used, cuts = runs(np.sort(owners(offsets_of(sizes)) << bits | symbols))
+        text, uses = used >> bits, np.diff(cuts)
+        own_surprise = np.bincount(text, uses * np.log(sizes[text] / uses))
+        return np.exp(surprise / sizes), np.exp(own_surprise / sizes)
 
 
 def _values(table: HashArrays, keys: np.ndarray, absent: float) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Quality rules: counts of repetition and symbols, then a band of perplexity for each language.
 
 Text above its language's band is noise. Text below it is too predictable to be prose, as are
-menus, tables and spam.
+menus, tables and spam, unless the model has merely learnt it by heart from its copies.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = bytes(byte in _SYMBOLS for byte in range(256))
 _REPEAT_WINDOW = 5
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper")
+_VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper", "monotonous")
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -40,6 +40,7 @@ def judge_quality(
     max_repeat_percent: int = 20,
     deviations: float = 4.5,
     least_factor: float = 2.0,
+    monotony_factor: float = 1.5,
 ) -> DataFrame:
     """One row of measures and verdicts for each row of `(doc_id, text, lang)`.
 
@@ -51,7 +52,9 @@ def judge_quality(
     - `lower`, `upper`: the language's band. It reaches `deviations` robust standard deviations
       from the median, and at least `least_factor`. It widens for texts shorter than usual, whose
       perplexity is less certain. Copies count once towards it, so that they cannot narrow it.
-    - `kept`: the text passes the base rules and lies within its band.
+    - `monotonous`: by its own word frequencies, the text's perplexity is below its language's
+      median by `monotony_factor`. Only then does the lower end apply, so copied prose stays.
+    - `kept`: the text passes the base rules and its band.
 
     A null text is empty and so fails. A null language has a band of its own, and a language in
     which all texts fail has none. Null and repeated ids pass through, `content` being a hash of
@@ -63,10 +66,10 @@ def judge_quality(
     def columns(batch: pa.RecordBatch) -> tuple:
         words = Words(batch["text"])
         passed = batch.select(["doc_id", "lang", "content"]).columns
-        return *passed, *_measure(batch["text"], words), model.perplexities(words, batch["lang"])
+        return *passed, *_measure(batch["text"], words), *model.perplexities(words, batch["lang"])
 
     counts = ", ".join(f"{name} bigint" for name in _MEASURES)
-    schema = f"doc_id bigint, lang string, content bigint, {counts}, perplexity double"
+    schema = f"doc_id bigint, lang string, content bigint, {counts}, perplexity double, own double"
     scratch = Scratch(docs.sparkSession)
     measured = map_texts(texts.withColumn("content", F.xxhash64("text", "lang")), columns, schema)
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
@@ -79,10 +82,12 @@ def judge_quality(
         f"greatest({deviations} * spread, {math.log(least_factor)})"
         " * sqrt(greatest(1, usual_words / (n_words + 1)))"
     )
+    in_band = "perplexity <= upper AND (perplexity >= lower OR NOT monotonous)"
     return (
         lookup(measured, bands, ["language"], spread_by="doc_id")
         .selectExpr("*", f"exp(middle - {reach}) AS lower", f"exp(middle + {reach}) AS upper")
-        .withColumn("kept", F.expr("NOT base_failed AND perplexity BETWEEN lower AND upper"))
+        .withColumn("monotonous", F.expr(f"own * {monotony_factor} < usual_own"))
+        .withColumn("kept", F.expr(f"NOT base_failed AND {in_band}"))
         .select("doc_id", *_MEASURES, *_VERDICTS, "content")
     )
 
@@ -101,17 +106,19 @@ def drop_low_quality(docs: DataFrame, model: KneserNey | None = None, **rules: f
 def _bands(passed: DataFrame) -> DataFrame:
     """The median and the robust standard deviation of each language's log perplexity."""
     return (
-        passed.select("language", "n_words", "perplexity")
+        passed.select("language", "n_words", "perplexity", "own")
         .distinct()
         .groupBy("language")
         .agg(
             # Rounding leaves some thousand different values, so exact quantiles take little memory.
             F.expr("percentile(round(ln(perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
             F.expr("exp(median(round(ln(n_words + 1), 2))) AS usual_words"),
+            F.expr("exp(median(round(ln(own), 2))) AS usual_own"),
         )
         .selectExpr(
             "language",
             "usual_words",
+            "usual_own",
             "quartiles[1] AS middle",
             f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE} AS spread",
         )

@@ -82,7 +82,7 @@ def test_each_language_gets_the_textbook_model(documents):
             math.exp(-np.mean([math.log(chance(*pair)) for pair in zip([START, *s], s)]))
             for s in sequences
         ]
-        found = model.perplexities(Words(pa.array(own)), pa.array([lang] * len(own)))
+        found, _ = model.perplexities(Words(pa.array(own)), pa.array([lang] * len(own)))
         assert found == pytest.approx(expected)
 
 
@@ -101,7 +101,7 @@ def test_both_ends_of_a_band_reject_and_odd_rows_are_told_apart(documents):
     # Made-up junk: text in the wrong language, and a table.
     noise = (1, prose(pick, 300, "x"), "de")
     table = (None, " | ".join(str(pick.getrandbits(20)) for _ in range(300)), "de")
-    kept_rows = [*clean, clean[0], (None, *clean[2][1:])]
+    kept_rows = [*clean, *[clean[0]] * 40, (None, *clean[2][1:])]
     docs = documents([*kept_rows, noise, table, (5, None, "de"), (6, "too short", "lone")])
     model = fit_kneser_ney(docs)
     outside = judge_quality(docs, model).where("NOT kept AND NOT base_failed")
