@@ -82,22 +82,23 @@ def _short_names(words: Words, length: int, shards: int) -> np.ndarray:
 
 
 def _candidates(
-    words: Words, heard: pa.Table, half: int | None, length: int, shards: int
-) -> np.ndarray:
-    """Which words start a window of `length` whose first and last `half` words are repeated."""
+    block: pa.Table, heard: pa.Table, half: int | None, length: int, shards: int
+) -> tuple[Words, np.ndarray]:
+    """A block's words, and which start a window whose first and last `half` words are repeated."""
+    # Once none of its candidates survives, a block takes no part in further levels.
+    words = Words(block["text"] if half is None or len(heard) else block["text"][:0])
     if half is None:
-        return words.fits(length)
+        return words, words.fits(length)
     keys, offsets = arrays.unpack(heard["keys"], np.uint32)
     shard = np.repeat(heard["shard"].to_numpy().astype(np.uint64), np.diff(offsets))
     repeated = arrays.is_in(_short_names(words, half, shards), shard << 32 | keys)
-    return words.fits(length) & repeated & np.roll(repeated, half - length)
+    return words, words.fits(length) & repeated & np.roll(repeated, half - length)
 
 
 def _ask_if_repeated(
     block: pa.Table, heard: pa.Table, half: int | None, length: int, shards: int
 ) -> pa.Table:
-    words = Words(block["text"])
-    wanted = _candidates(words, heard, half, length, shards)
+    words, wanted = _candidates(block, heard, half, length, shards)
     names = np.sort(_short_names(words, length, shards)[wanted])
     names = np.append(names[:2], names[2:][names[2:] != names[:-2]])
     return _questions(block, names >> 32, names.astype(np.uint32))
@@ -106,8 +107,7 @@ def _ask_if_repeated(
 def _ask_if_first(
     block: pa.Table, heard: pa.Table, half: int | None, length: int, shards: int
 ) -> pa.Table:
-    words = Words(block["text"])
-    wanted = _candidates(words, heard, half, length, shards)
+    words, wanted = _candidates(block, heard, half, length, shards)
     keys, places = arrays.distinct(words.windows(length)[wanted])
     lowest = _lowest(_ids(block)[words.texts[wanted]], places, len(keys))
     shard = np.empty(len(keys), np.uint64)
