@@ -31,9 +31,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mask, and bring `n_chars` up to date. Every row stays."""
+    """Replace each secret by a mask, and change `n_chars` by as much as the text's length."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    docs = docs.withColumn("n_chars", F.col("n_chars") - length)
     masked = redact_secrets(docs, fit_secret_filter(starter_findings(spark)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
