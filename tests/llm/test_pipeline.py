@@ -12,7 +12,8 @@ def test_stages_catch_what_was_planted_and_keep_the_rest(spark, documents, scrat
     clean = rows_of([prose(pick, pick.randint(200, 400)) for _ in range(120)])
     first = clean[1][1]
     # A made-up password.
-    leak = (200, f"{prose(pick, 300)} password=9f3b7c1d5e8a2046bd", "en", "b")
+    leaky = f"{prose(pick, 300)} password=9f3b7c1d5e8a2046bd"
+    leak = (200, leaky, "en", "b", len(leaky))
     copies = [(201, first, "en", "b"), (202, edited(pick, first, 2), "en", "b"), clean[2]]
     junk = [(300 + n, text, "en", "b") for n, text in enumerate([*ODD_TEXTS[:7], "spam " * 99])]
     nameless = (None, prose(pick, 300), "en", None)
@@ -29,7 +30,7 @@ def test_stages_catch_what_was_planted_and_keep_the_rest(spark, documents, scrat
     assert unique == masked == Counter(row[0] for row in [*clean, leak, nameless])
     texts = {row[0]: row[1] for row in [*clean, nameless]} | {200: leak[1][:-18] + "<SECRET>"}
     assert {(r.doc_id, r.text, r.n_chars) for r in after[2]} == {
-        (doc_id, text, len(text)) for doc_id, text in texts.items()
+        (doc_id, text, None if doc_id is None else len(text)) for doc_id, text in texts.items()
     }
     assert mixed.keys() <= masked.keys() and max(mixed.values()) == 2
     assert 1.4 < mixed.total() / masked.total() < 1.6
