@@ -83,7 +83,7 @@ def cut_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, effort: Evolution = Evolution()) -> DataFrame:
-    """Add to each row with a `length` its `sequence_id` and its `offset` there, from 0 without gaps.
+    """Add to each row with a `length` its `sequence_id` and its `offset` there, gapless from 0.
 
     No sequence holds more than `capacity`, and no lot needs more sequences than best-fit decreasing
     would. Only lengths take part in the search. Repeated rows are each packed, columns with the
@@ -172,5 +172,5 @@ def _places(lot: pa.Table, best: pa.Table) -> pa.Table:
     lot = _in_order(lot).take(order)
     _, cuts = runs(packing[order])
     first, before = cuts[owners(cuts)], offsets_of(lot["length"].to_numpy())
-    rows = lot["row"].to_numpy()
-    return pa.table({"row": rows, "sequence_id": rows[first], "offset": before[:-1] - before[first]})
+    rows, offsets = lot["row"].to_numpy(), before[:-1] - before[first]
+    return pa.table({"row": rows, "sequence_id": rows[first], "offset": offsets})
