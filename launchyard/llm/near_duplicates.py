@@ -31,8 +31,11 @@ from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 
 _PERMUTATIONS_PER_BAND = 3
-# However long its documents are, a chunk is planned to hold this many.
+# The documents that a chunk is planned to hold, however long or short they are. Tiles take larger
+# chunks than neighbourhoods, since a document is sent to one tile for every other chunk.
 _FEWEST_PER_CHUNK = 8
+_MOST_NEIGHBOURS = 100
+_MOST_PER_TILE_SIDE = 2000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +199,7 @@ class _Linker:
         self._sets = sets
         self._percent = percent
         self._scratch = scratch
-        self._chunk_share = f"least(n_shingles / {chunk_shingles}, 1 / {_FEWEST_PER_CHUNK})"
+        self._chunk_shingles = chunk_shingles
 
     def components(self, members: DataFrame) -> DataFrame:
         """`(doc_id, label)` for all members of shared buckets."""
@@ -214,7 +217,7 @@ class _Linker:
         heads = docs.join(docs.selectExpr("family AS doc_id").distinct(), "doc_id")
         seated = docs.unionByName(heads.withColumn("family", F.col("doc_id"))).distinct()
         chunks = "array(pmod(xxhash64(doc_id, 1), chunks), pmod(xxhash64(doc_id, 2), chunks))"
-        return self._with_chunk_counts(seated, chunks="true").selectExpr(
+        return self._with_chunk_counts(seated, _MOST_NEIGHBOURS, chunks="true").selectExpr(
             "family",
             f"explode(array_distinct({chunks})) AS tile",
             "doc_id",
@@ -257,8 +260,9 @@ class _Linker:
         docs = unsettled.select("family", "doc_id", "n_shingles", "label").distinct()
         own = "IF(label = family, outside + pmod(draw, inside), pmod(draw, outside))"
         others = "sequence(0L, outside - 1 + IF(label = family, 0, inside))"
+        sides = {"inside": "label = family", "outside": "label <> family"}
         return (
-            self._with_chunk_counts(docs, inside="label = family", outside="label <> family")
+            self._with_chunk_counts(docs, _MOST_PER_TILE_SIDE, **sides)
             .withColumn("draw", F.xxhash64("doc_id"))
             .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
             .selectExpr(
@@ -270,11 +274,13 @@ class _Linker:
             )
         )
 
-    def _with_chunk_counts(self, docs: DataFrame, **conditions: str) -> DataFrame:
+    def _with_chunk_counts(self, docs: DataFrame, most: int, **conditions: str) -> DataFrame:
         """Add, for each condition, how many chunks the family's documents that meet it fill."""
         docs = self._scratch.keep(docs)
+        share = f"greatest(n_shingles / {self._chunk_shingles}, 1 / {most})"
+        share = f"least({share}, 1 / {_FEWEST_PER_CHUNK})"
         counts = [
-            F.expr(f"ceil(sum(IF({condition}, {self._chunk_share}, 0))) AS {name}")
+            F.expr(f"ceil(sum(IF({condition}, {share}, 0))) AS {name}")
             for name, condition in conditions.items()
         ]
         families = self._scratch.keep(docs.groupBy("family").agg(*counts))
