@@ -27,6 +27,7 @@ from launchyard.llm.carrying import stow, unstow
 from launchyard.llm.words import LOWER_CASE, Words
 from launchyard.operators.graph import connected_components
 from launchyard.operators.picking import first_per_key
+from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 
@@ -106,16 +107,18 @@ def find_near_duplicates(
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     with Scratch(spark) as scratch:
         sketches = scratch.keep(_sketch(texts, shingle_words, bands_needed(percent, miss), seed))
-        named = first_per_key(sketches.where("doc_id IS NOT NULL"), ["doc_id"], ["version"])
-        nodes = scratch.keep(first_per_key(named.where("n_shingles > 0"), ["digest"], ["doc_id"]))
+        linkable = _one_per_id(sketches).where("n_shingles > 0")
+        nodes = scratch.keep(first_per_key(linkable, ["digest"], ["doc_id"]))
         members = _shared_buckets(nodes, scratch)
         candidates = nodes.join(members.select("doc_id").distinct(), "doc_id")
+        candidates = scratch.keep(candidates.select("doc_id", "version"))
         sets = scratch.keep(_full_sets(texts, candidates, shingle_words))
         components = _Linker(sets, percent, chunk_shingles, scratch).components(members)
         by_set = nodes.join(components, "doc_id", "left").selectExpr(
             "digest", "coalesce(label, doc_id) AS label"
         )
-        labelled = lookup(named.drop("bands"), scratch.keep(by_set), ["digest"], spread_by="doc_id")
+        named, by_set = _one_per_id(sketches.drop("bands")), scratch.keep(by_set)
+        labelled = lookup(named, by_set, ["digest"], spread_by="doc_id", keys_from=sketches)
         result = labelled.unionByName(sketches.where("doc_id IS NULL"), True).selectExpr(
             "doc_id",
             "n_shingles",
@@ -127,10 +130,17 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns: one of each group."""
-    kept = find_near_duplicates(docs, **options).where("kept").select("doc_id")
-    rows = stow(docs, doc_id=F.col("doc_id"), version=F.xxhash64(F.col("text").cast("string")))
-    once = first_per_key(rows, ["doc_id"], ["version"]).join(kept, "doc_id", "left_semi")
-    return unstow(once.unionByName(rows.where("doc_id IS NULL")))
+    dropped = find_near_duplicates(docs, **options).where("NOT kept").select("doc_id")
+    version = F.xxhash64(F.col("text").cast("string"))
+    rows = stow(docs, doc_id=F.col("doc_id").cast("bigint"), version=version)
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    suspect, clear = sieve(rows, dropped.union(repeated), ["doc_id"])
+    staying = _one_per_id(suspect).join(dropped, "doc_id", "left_anti")
+    return unstow(clear.unionByName(staying).unionByName(suspect.where("doc_id IS NULL")))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows.where("doc_id IS NOT NULL"), ["doc_id"], ["version"])
 
 
 def _sketch(texts: DataFrame, shingle_words: int, bands: int, seed: int) -> DataFrame:
@@ -168,7 +178,8 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
         return batch["doc_id"], lists(shingles.view(np.int64), offsets)
 
     key = ["doc_id", "version"]
-    chosen = texts.join(wanted, key, "left_semi").dropDuplicates(key)
+    likely, _ = sieve(texts, wanted, key)
+    chosen = likely.join(wanted, key, "left_semi").dropDuplicates(key)
     return map_texts(chosen, columns, "doc_id bigint, shingles array<bigint>")
 
 
@@ -243,8 +254,8 @@ class _Linker:
         This exact bound clears, in linear time, the large buckets that a common passage makes.
         """
         docs = unsettled.select("doc_id", "n_shingles", "label").distinct()
-        held = docs.join(self._sets, "doc_id").withColumn("shingle", F.explode("shingles"))
-        held = held.drop("shingles")
+        docs = self._scratch.keep(docs.join(self._sets, "doc_id"))
+        held = docs.withColumn("shingle", F.explode("shingles")).drop("shingles")
         spread = held.groupBy("shingle").agg(F.expr("min(label) < max(label) AS shared"))
         shared = self._scratch.keep(spread.where("shared").select("shingle"))
         return (
