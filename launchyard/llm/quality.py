@@ -19,6 +19,7 @@ from launchyard.llm.batching import map_texts, texts_of
 from launchyard.llm.carrying import stow, unstow
 from launchyard.llm.kneser_ney import KneserNey, fit_kneser_ney
 from launchyard.llm.words import Words
+from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
 
@@ -100,7 +101,8 @@ def drop_low_quality(docs: DataFrame, model: KneserNey | None = None, **rules: f
     content = F.xxhash64(F.col("text").cast("string"), F.col("lang").cast("string"))
     doc_id = F.col("doc_id").cast("bigint")
     rows = stow(docs, key=F.struct(doc_id.alias("doc_id"), content.alias("content")))
-    return unstow(rows.join(rejected, "key", "left_anti"))
+    suspect, clear = sieve(rows, rejected, ["key"])
+    return unstow(clear.unionByName(suspect.join(rejected, "key", "left_anti")))
 
 
 def _bands(passed: DataFrame) -> DataFrame:
