@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,18 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from a text take some thirty times its size.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches from now on, unless its owner has chosen a size.
+
+    Every task holds several copies of a batch outside the heap, and with texts Spark's default
+    batches reach tens of megabytes. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just `doc_id`, `text` and the given columns, so that no other column's name can clash."""
@@ -61,6 +73,7 @@ def map_texts(
             for rows in slices(batch["text"]):
                 yield pa.record_batch(list(columns_of(batch[rows])), schema=arrow_schema)
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(apply, schema)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from launchyard.llm.arrays import distinct, pack, pair_hash, runs, unpack
-from launchyard.llm.batching import Batches, gathered, slices
+from launchyard.llm.batching import Batches, gathered, limit_batches, slices
 
 # A shard gets the keys of this much text, and a task holds this many bytes of keys at a time.
 _TEXT_PER_SHARD = 8 * 1024 * 1024
@@ -55,5 +55,6 @@ def count_keys(
         wanted = totals >= at_least
         yield pa.record_batch({"key": keys[wanted], "count": totals[wanted].astype(np.int64)})
 
+    limit_batches(docs.sparkSession)
     tallies = docs.mapInArrow(tally, "shard bigint, keys binary, counts binary")
     return tallies.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")

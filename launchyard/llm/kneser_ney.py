@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.llm.arrays import distinct, offsets_of, owners, pair_hash, runs, sums, unpack
-from launchyard.llm.batching import word_count
+from launchyard.llm.batching import limit_batches, word_count
 from launchyard.llm.counting import count_keys
 from launchyard.llm.words import Words, hash_values
 from launchyard.sources.folders import Scratch
@@ -160,6 +160,7 @@ def fit_kneser_ney(
     if order < 1 or bits * (order + 1) > 63:
         raise ValueError("The n-grams do not fit 63 bits: lower order or raise word_share.")
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    limit_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         sized = texts.select(
             "lang", F.octet_length("text").alias("bytes"), word_count(texts.text).alias("words")

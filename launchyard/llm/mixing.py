@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchyard.llm.batching import word_count
+from launchyard.llm.batching import limit_batches, word_count
 from launchyard.llm.carrying import stow, unstow
 from launchyard.operators.ordered import numbered
 from launchyard.operators.skew import lookup
@@ -89,6 +89,7 @@ def fill_to_caps(sources: DataFrame, total: float) -> DataFrame:
 def _planned(
     docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int
 ) -> DataFrame:
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession)
     rows = stow(docs, key=_source_key(), doc_id=F.col("doc_id"), size=word_count(F.col("text")))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))

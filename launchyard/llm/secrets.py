@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from launchyard.llm.batching import Batches
+from launchyard.llm.batching import Batches, limit_batches
 from launchyard.llm.carrying import stow, unstow
 from launchyard.llm.secret_candidates import (
     CANDIDATE_PATTERN,
@@ -143,6 +143,7 @@ def scan_secrets(
             results[row] = scan_text(texts[row].as_py(), paths[row].as_py() or "")
         return pa.array(results, arrow_type)
 
+    limit_batches(docs.sparkSession)
     text, path = (F.col(name).cast("string") for name in ("text", path_column))
     rows = stow(docs, text=text, scanned=scan(F.make_valid_utf8(text), F.make_valid_utf8(path)))
     redacted = F.col("carried").withField("text", F.coalesce("scanned.redacted", "text"))
