@@ -34,6 +34,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker would else hold its peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just `doc_id`, `text` and the given columns, so that no other column's name can clash."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
@@ -72,6 +78,7 @@ def map_texts(
         for batch in batches:
             for rows in slices(batch["text"]):
                 yield pa.record_batch(list(columns_of(batch[rows])), schema=arrow_schema)
+            release_memory()
 
     limit_batches(docs.sparkSession)
     return docs.mapInArrow(apply, schema)

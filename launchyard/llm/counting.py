@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from launchyard.llm.arrays import distinct, pack, pair_hash, runs, unpack
-from launchyard.llm.batching import Batches, gathered, limit_batches, slices
+from launchyard.llm.batching import Batches, gathered, limit_batches, release_memory, slices
 
 # A shard gets the keys of this much text, and a task holds this many bytes of keys at a time.
 _TEXT_PER_SHARD = 8 * 1024 * 1024
@@ -46,6 +46,7 @@ def count_keys(
                 [shard.astype(np.int64), pack(keys[order], cuts), pack(counts[order], cuts)],
                 ["shard", "keys", "counts"],
             )
+            release_memory()
 
     def add_up(batches: Batches) -> Batches:
         keys, totals = np.empty(0, np.int64), np.empty(0)

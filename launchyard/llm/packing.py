@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.llm.arrays import offsets_of, owners, pack, runs, unpack
-from launchyard.llm.batching import Batches, limit_batches, slices, texts_of
+from launchyard.llm.batching import Batches, limit_batches, release_memory, slices, texts_of
 from launchyard.llm.carrying import stow, unstow
 from launchyard.llm.grouping_genetics import Island
 from launchyard.llm.tokenizing import Encoder, read_tokenizer
@@ -25,7 +25,7 @@ from launchyard.session import shuffle_partitions
 from launchyard.sources.folders import Scratch
 
 # Larger slices than usual, because every slice is compared with all remembered words.
-_SLICE_BYTES = 8 * 1024 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PACKINGS = "lot bigint, island bigint, sizes binary, packing binary, bins bigint, evenness bigint"
@@ -77,6 +77,7 @@ def cut_pieces(
                         "ids": pack(ids, cuts),
                     }
                 )
+                release_memory()
 
     limit_batches(docs.sparkSession)
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))

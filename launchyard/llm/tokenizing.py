@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -19,7 +20,7 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 # The memory of encoded words starts afresh at this size.
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 1_000
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -99,10 +100,10 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = [spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        encoded = self._tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), TOKEN_TYPE)
+        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), TOKEN_TYPE)
         token_starts = offsets_of(self._token_bytes[ids])
         return pack(ids, np.searchsorted(token_starts, unpack(words, np.uint8)[1]))
 
