@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from launchyard.llm.batching import limit_batches, word_count
 from launchyard.llm.carrying import stow, unstow
+from launchyard.llm.copies import number_copies
 from launchyard.operators.ordered import numbered
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
@@ -48,8 +49,8 @@ def plan_mix(
 
     Adds `size` (words), `source_size`, `target`, `copies` and `taken` (words times copies), which
     replace columns of the same names. A null text has no words, and a null source is a source. One
-    without a positive weight is not taken. Rows with the same id and size are drawn together, and
-    no rows give none.
+    without a positive weight is not taken. Every row is drawn on its own, also if it is repeated or
+    has no id, and no rows give none.
     """
     rows = _planned(docs, weights, budget, max_epochs, seed)
     taken = rows.withColumn("taken", F.expr("size * copies"))
@@ -91,8 +92,14 @@ def _planned(
 ) -> DataFrame:
     limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession)
-    rows = stow(docs, key=_source_key(), doc_id=F.col("doc_id"), size=word_count(F.col("text")))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    version = F.xxhash64(F.col("text").cast("string"))
+    rows = stow(docs, key=_source_key(), doc_id=F.col("doc_id"), version=version)
+    rows = number_copies(rows, "key", "version").select(
+        "carried",
+        "key",
+        word_count(F.col("carried.text")).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "copy").alias("draw"),
+    )
     sizes = scratch.keep(rows.select("key", "size", "draw"))
     weighed = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").alias("given"))
     sources = scratch.keep(

@@ -68,5 +68,13 @@ def test_a_budget_beyond_all_caps_takes_every_row_to_its_cap(documents):
     assert_rows(mixed.select("doc_id"), [(1,)] * 4 + [(None,)] * 2)
 
 
+def test_a_source_of_repeated_or_nameless_rows_still_meets_its_target(documents):
+    rows = [(1, "a b", "en", "repeated")] * 100 + [(None, "c d", "en", "nameless")] * 100
+    docs = documents(rows)
+    plan = plan_mix(docs, cycling_weights(docs, [1]), budget=1.5, max_epochs=2).collect()
+    assert len(plan) == len(rows)
+    assert_meets_targets(plan, {"repeated": 300, "nameless": 300}, 2)
+
+
 def test_no_rows_give_none(spark, write_table):
     assert jobs.source_mix(spark, write_table([])).count() == 0
