@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from launchyard.llm import arrays
 from launchyard.llm.batching import Batches, gathered, text_bytes, texts_of
+from launchyard.llm.copies import number_copies
 from launchyard.llm.words import Words
 
 _QUESTIONS = "shard bigint, block bigint, keys binary, ids binary"
@@ -57,12 +58,12 @@ def remove_repeated_passages(
     if min(window, first_window) < 1:
         raise ValueError("A window must have at least one word.")
     spark = docs.sparkSession
-    texts = texts_of(docs)
+    texts = number_copies(texts_of(docs))
     shards = max(text_bytes(texts) // block_bytes, spark.sparkContext.defaultParallelism)
 
     def with_answers(step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         # Spark sees that every level deals the texts alike, and reuses the first shuffle.
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(shards)))
         both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return both.applyInArrow(lambda block, heard: step(block, heard), schema)
 

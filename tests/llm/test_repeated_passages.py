@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchyard.llm import jobs
 from launchyard.llm.repeated_passages import remove_repeated_passages, window_lengths
@@ -58,6 +60,14 @@ def test_spans_white_space_and_odd_ids(documents):
     )
 
 
+def test_a_row_that_is_repeated_very_often_is_shared_among_tasks(documents, as_if_large):
+    docs = documents([(1, "a b c d")] * 600 + [(0, "b c d")])
+    cut = remove_repeated_passages(docs, window=3, block_bytes=100)
+    found = cut.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in found) == {(1, "a "): 600, (0, "b c d"): 1}
+    assert max(Counter(row.task for row in found).values()) < 200
+
+
 def test_lengths_double_up_to_the_window():
     assert window_lengths(4, 50) == [4, 8, 16, 32, 50]
 
