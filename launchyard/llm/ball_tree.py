@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchyard.llm.batching import Batches
+from launchyard.llm.batching import Batches, limit_batches
 from launchyard.sources.folders import Scratch
 
 _LEAF_SIZE = 256
@@ -162,9 +162,10 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = candidates.sparkSession
+    limit_batches(spark)
     scratch = Scratch(spark)
     candidates, shards = _dealt(candidates, "shard", shard_rows, scratch)
-    queries, _ = _dealt(queries, "block", block_rows, scratch)
+    queries, blocks = _dealt(queries, "block", block_rows, scratch)
     queries = queries.withColumnRenamed("vec_id", "query_id")
     trees = scratch.keep(
         candidates.groupBy("shard").applyInArrow(_stored_tree, "shard bigint, tree binary")
@@ -183,13 +184,15 @@ def top_inner_products(
         bars = best.where(f"rank = {k}").selectExpr(
             "query_id", "score AS bar_score", "vec_id AS bar_id"
         )
+        wave = trees.where(F.col("shard").between(searched, upto - 1))
+        wave = wave.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
         hits = (
             queries.join(bars, "query_id", "left")
             .groupBy("block")
             .agg(F.expr("collect_list(struct(query_id, vector, bar_score, bar_id)) AS queries"))
             .withColumn("shard", F.expr(f"explode(sequence({searched}L, {upto - 1}L))"))
-            .join(trees.where(F.col("shard").between(searched, upto - 1)), "shard")
-            .repartition("shard", "block")
+            # Spark's size estimates leave out the copies, so it must not broadcast either side.
+            .join(wave.hint("merge"), ["shard", "block"])
             .mapInArrow(search, _HITS)
         )
         known = hits.unionByName(best.drop("rank"))
