@@ -179,7 +179,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
 
     key = ["doc_id", "version"]
     likely, _ = sieve(texts, wanted, key)
-    chosen = likely.join(wanted, key, "left_semi").dropDuplicates(key)
+    chosen = likely.dropDuplicates(key).join(wanted, key, "left_semi")
     return map_texts(chosen, columns, "doc_id bigint, shingles array<bigint>")
 
 
