@@ -1,4 +1,4 @@
-"""Turning texts into token ids, encoding each different word only once per worker."""
+"""Turning texts into token ids, with a memory of the words that a worker has encoded."""
 
 from __future__ import annotations
 
@@ -19,8 +19,8 @@ from launchyard.llm.words import is_space
 TOKEN_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-# The memory of encoded words starts afresh at this size.
-_REMEMBERED_WORDS = 1_000_000
+# Beyond this many encoded words, those that were not needed for longest are forgotten.
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 1_000
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -86,16 +86,16 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of different words, encoding those that are not remembered."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words = self._ids = pa.array([], pa.binary())
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)]).take(places)
+        older = np.flatnonzero(asked_at < 0)[: max(0, _REMEMBERED_WORDS - len(words))]
+        self._words = pa.concat_arrays([words, self._words.take(older)])
+        self._ids = pa.concat_arrays([ids, self._ids.take(older)])
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

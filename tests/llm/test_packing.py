@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from launchyard.llm import jobs
+from launchyard.llm import jobs, tokenizing
 from launchyard.llm.grouping_genetics import Island
 from launchyard.llm.packing import Evolution, assemble_sequences, cut_pieces, pack_pieces
 from launchyard.llm.tokenizing import Encoder, read_tokenizer
@@ -39,6 +39,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, ids_of, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(ids_of, texts))
 
 
+def test_forgotten_words_are_encoded_again(ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 3)
+    encoder = Encoder(read_tokenizer())
+    for text in ["a bb", "a ccc", "", "dddd e f g h", "a bb h", "a ccc bb"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Tokenizer.from_str(definition).encode("Two  Words", add_special_tokens=False).ids
