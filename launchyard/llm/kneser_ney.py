@@ -1,30 +1,27 @@
-"""A modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998).
+"""A modified Kneser-Ney model of word n-grams per language (Chen and Goodman, 1998).
 
-Spark counts the n-grams of all documents and estimates the model. It is then stored as sorted
-arrays of hashes, which tasks search. Two shares of the corpus bound its size, so that it can be
-broadcast however large the corpus is:
+Spark counts the n-grams of all documents and estimates the model. It stays in tables, to which the
+hashes of texts are joined, so its size has no bound. The only threshold is a fixed `min_count`:
 
-- A word below `word_share` of all tokens stands for its shape, and a language below it is modelled
-  together with the other rare ones.
-- An n-gram below `gram_share` hands its whole count to the next lower order, as in revised Kneser
-  pruning (Siivola et al., 2007). No order keeps more than 1 / `gram_share` entries.
+- A rarer word is predicted in two steps: its shape from the context, and then the word among the
+  rare ones of that shape, by its own count plus one.
+- A rarer n-gram hands its whole count to the next lower order, as in revised Kneser pruning
+  (Siivola et al., 2007).
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.llm.arrays import distinct, offsets_of, owners, pair_hash, runs, sums, unpack
-from launchyard.llm.batching import limit_batches, word_count
-from launchyard.llm.counting import count_keys
+from launchyard.llm.blocks import Block, Blocks, store
 from launchyard.llm.words import Words, hash_values
 from launchyard.sources.folders import Scratch
 
@@ -39,186 +36,233 @@ _SHAPE_OF_BYTE = np.array(
     [sum(1 << n for n, kind in enumerate(_KINDS) if byte in kind) for byte in range(256)], np.uint8
 )
 
-# Symbols number the shapes, then the two marks, then the words of the vocabulary.
-START = 2 ** len(_KINDS)
-END = START + 1
-_FIRST_WORD = END + 1
+# A symbol is the hash of a word or of a shape, or one of the two marks around each text.
+START, END = 0, 1
+SHAPES = 2 ** len(_KINDS)
+
+# N-grams are tagged with the hash of their language, except those made of start marks alone.
+_PADDING, _NULL_LANGUAGE = 0, 1
 
 # For counts of 1, 2 and more, where the counts of counts give no valid discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-HashArrays = tuple[np.ndarray, np.ndarray]
-
-
-def _find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key in a sorted array; -1 if it is absent."""
-    if not len(ordered):
-        return np.full(len(keys), -1)
-    places = np.searchsorted(ordered, keys).clip(max=len(ordered) - 1)
-    return np.where(ordered[places] == keys, places, -1)
-
-
-def _entry_hash(language: np.ndarray, order: np.ndarray | int, gram: np.ndarray) -> np.ndarray:
-    table = pair_hash(language.astype(np.uint64), np.asarray(order, np.uint64))
-    return pair_hash(table, gram.astype(np.uint64))
-
 
 @dataclass(frozen=True)
-class Alphabet:
-    """Numbers words and languages, and packs a language and an n-gram into one integer."""
-
-    order: int
-    bits: int
-    words: np.ndarray
-    languages: list[str]
-
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def mask(self, symbols: int) -> int:
-        return (1 << self.bits * symbols) - 1
-
-    def symbols(self, words: Words) -> np.ndarray:
-        """The symbols of all words, with an end mark after each text."""
-        different, places = words.vocabulary
-        letters, offsets = unpack(different, np.uint8)
-        shapes = np.bitwise_or.reduceat(_SHAPE_OF_BYTE[letters], offsets[:-1])
-        known = _find(self.words, hash_values(different))
-        symbols = np.where(known >= 0, _FIRST_WORD + known, shapes)
-        return np.insert(symbols[places], words.offsets[1:], END)
-
-    def grams(self, words: Words, langs: pa.Array) -> np.ndarray:
-        """The language and the n-gram that ends at each symbol. Start marks pad each text."""
-        language = pc.index_in(langs, pa.array(self.languages, langs.type))
-        language = language.fill_null(len(self.languages)).to_numpy().astype(np.int64)
-        symbols, firsts = self.symbols(words), offsets_of(words.counts + 1)[:-1]
-        grams = np.repeat(language << self.bits * self.order, words.counts + 1)
-        for back in range(self.order):
-            grams |= symbols << self.bits * back
-            symbols = np.roll(symbols, 1)
-            symbols[firsts] = START
-        return grams
+class KneserNey:
+    """A fitted model, as two tables with a row for each hash `key`.
 
+    `vocabulary` has each word's `count`, and for each shape the add-one total of its rare words.
+    `grams` has each n-gram's discounted `weight`, and the `backoff` that it has left as a context.
+    A language is the n-gram of no words, and its weight is that of the uniform distribution.
+    """
 
-@dataclass(frozen=True)
-class KneserNey:
-    """`weights` holds each n-gram's discounted share, and `backoffs` what a context has left."""
-
-    alphabet: Alphabet
-    weights: Broadcast[HashArrays]
-    backoffs: Broadcast[HashArrays]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each packed n-gram's last symbol, interpolated over all orders."""
-        alphabet = self.alphabet
-        language = grams >> alphabet.bits * alphabet.order
-        chance = np.full(len(grams), 1 / alphabet.size)
-        for order in range(1, alphabet.order + 1):
-            gram = grams & alphabet.mask(order)
-            context = _entry_hash(language, order, gram >> alphabet.bits)
-            chance *= _values(self.backoffs.value, context, absent=1.0)
-            chance += _values(self.weights.value, _entry_hash(language, order, gram), absent=0.0)
-        return chance
-
-    def perplexities(self, words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's perplexity under the model, and under its own frequencies of symbols."""
-        grams, sizes = self.alphabet.grams(words, langs), words.counts + 1
-        different, places = distinct(grams)
-        surprise = sums(-np.log(self.probabilities(different))[places], offsets_of(sizes))
-
-        bits, symbols = self.alphabet.bits, grams & self.alphabet.mask(1)
-        used, cuts = runs(np.sort(owners(offsets_of(sizes)) << bits | symbols))
-        text, uses = used >> bits, np.diff(cuts)
-        own_surprise = np.bincount(text, uses * np.log(sizes[text] / uses))
-        return np.exp(surprise / sizes), np.exp(own_surprise / sizes)
-
-
-def _values(table: HashArrays, keys: np.ndarray, absent: float) -> np.ndarray:
-    hashes, values = table
-    different, places = distinct(keys)
-    found = _find(hashes, different)
-    result = np.full(len(different), absent)
-    result[found >= 0] = values[found[found >= 0]]
-    return result[places]
-
-
-def fit_kneser_ney(
-    docs: DataFrame,
-    *,
-    order: int = 3,
-    word_share: float = 2e-4,
-    gram_share: float = 1e-6,
-    min_count: int = 3,
-) -> KneserNey:
+    order: int
+    min_count: int
+    vocabulary: DataFrame
+    grams: DataFrame
+
+    def perplexities(
+        self,
+        texts: DataFrame,
+        columns_of: Callable[[pa.RecordBatch, Words], Sequence],
+        schema: str,
+    ) -> DataFrame:
+        """For each row of `(text, lang)`, the columns of `schema` and then two perplexities.
+
+        `perplexity` is that under the model, and `own` that under the text's own frequencies of
+        symbols. `columns_of` makes the other columns from a slice of the rows and its words.
+        """
+        spark, order = texts.sparkSession, self.order
+
+        def block_of(batch: pa.RecordBatch) -> Block:
+            words = Words(batch["text"])
+            rows = pa.record_batch({str(n): c for n, c in enumerate(columns_of(batch, words))})
+            return _spell(words, batch["lang"]) | {"rows": rows.to_struct_array()}
+
+        with Scratch(spark) as scratch:
+            with Scratch(spark) as working:
+                spelt = Blocks.of(texts, block_of, working)
+                encode = partial(_encode, self.min_count)
+                coded = spelt.recode(self.vocabulary, _word_keys, encode, scratch)
+            return coded.join(
+                self.grams,
+                lambda block: np.concatenate([block["language"], *_gram_keys(block, order)]),
+                _score,
+                f"{schema}, perplexity double, own double",
+                Scratch(spark),
+            ).drop("block")
+
+
+def fit_kneser_ney(docs: DataFrame, *, order: int = 3, min_count: int = 3) -> KneserNey:
     """Count and estimate a model over every row of `(text, lang)`.
 
-    Words and n-grams also need `min_count` occurrences, so that a small corpus is not learnt by
-    heart. A null language is one of the rare ones, and no rows give a uniform model.
+    Words and n-grams need `min_count` occurrences, so that the corpus is not learnt by heart. No
+    language's model depends on the texts of another. A null language is one of its own, and a
+    language without rows gets a uniform model.
     """
-    bits = (_FIRST_WORD + int(1 / word_share)).bit_length()
-    if order < 1 or bits * (order + 1) > 63:
-        raise ValueError("The n-grams do not fit 63 bits: lower order or raise word_share.")
+    if order < 1 or min_count < 1:
+        raise ValueError("order and min_count must be at least 1.")
+    spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    limit_batches(docs.sparkSession)
-    with Scratch(docs.sparkSession) as scratch:
-        sized = texts.select(
-            "lang", F.octet_length("text").alias("bytes"), word_count(texts.text).alias("words")
-        )
-        languages = scratch.keep(
-            sized.groupBy("lang").agg(F.expr("sum(bytes) AS bytes"), F.expr("sum(words + 1) AS n"))
-        )
-        size, tokens = (total or 0 for total in languages.agg(F.sum("bytes"), F.sum("n")).first())
-        least = max(min_count, math.ceil(word_share * tokens))
-        words = count_keys(texts, lambda batch: Words(batch["text"]).hashes, size, least).toArrow()
-        common = languages.where(f"n >= {least} AND lang IS NOT NULL").collect()
-        alphabet = Alphabet(
-            order,
-            bits,
-            np.sort(words["key"].to_numpy().view(np.uint64)),
-            sorted(row.lang for row in common),
-        )
-        counted = count_keys(texts, lambda b: alphabet.grams(Words(b["text"]), b["lang"]), size)
-        least = max(min_count, math.ceil(gram_share * tokens))
-        entries = _estimate(counted, alphabet, least, scratch).toArrow()
-    share = docs.sparkSession.sparkContext.broadcast
-    return KneserNey(alphabet, *map(share, _hash_arrays(entries, bits)))
-
-
-def _estimate(counted: DataFrame, alphabet: Alphabet, least: int, scratch: Scratch) -> DataFrame:
-    """`(language, n, gram, weight)` for the n-grams of all orders that have `least` counts."""
-    grams = counted.selectExpr(
-        f"shiftright(key, {alphabet.bits * alphabet.order}) AS language",
-        f"key & {alphabet.mask(alphabet.order)} AS gram",
-        "count",
+    lasting = Scratch(spark)
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as coding:
+            with Scratch(spark) as working:
+                spelt = Blocks.of(texts, lambda b: _spell(Words(b["text"]), b["lang"]), working)
+                words = store(spelt.count(_word_pairs).drop("suffix"), lasting)
+                rare = words.where(f"count < {min_count}").groupBy(F.col("prefix").alias("key"))
+                shapes = store(rare.agg(F.expr("sum(count + 1) + 1 AS count")), lasting)
+                vocabulary = words.select("key", "count").union(shapes)
+                coded = spelt.recode(vocabulary, _word_keys, partial(_encode, min_count), coding)
+            counted = [
+                store(coded.count(partial(_gram_pairs, n), min_count), scratch)
+                for n in range(1, order + 1)
+            ]
+        grams = store(_estimate(counted, words, min_count, scratch), lasting)
+    return KneserNey(order, min_count, vocabulary, grams)
+
+
+def shapes_of(words: pa.Array) -> np.ndarray:
+    """Each word's shape, as a number below `SHAPES`."""
+    letters, offsets = unpack(words, np.uint8)
+    return np.bitwise_or.reduceat(_SHAPE_OF_BYTE[letters], offsets[:-1])
+
+
+def _spell(words: Words, langs: pa.Array) -> Block:
+    """Each language's different words with their shapes, and every word's place among them."""
+    named = hash_values(langs.fill_null("").cast(pa.binary()))
+    language = np.where(langs.is_null().to_numpy(zero_copy_only=False), _NULL_LANGUAGE, named)
+    languages, language_of = distinct(language)
+    different, places = words.vocabulary
+    used, places = distinct(np.repeat(language_of.astype(np.int64) << 32, words.counts) | places)
+    tags, word = languages[used >> 32], used & 0xFFFFFFFF
+    return {
+        "language": language,
+        "offsets": words.offsets,
+        "places": places,
+        "tags": tags,
+        "shapes": pair_hash(tags, shapes_of(different)[word]),
+        "words": hash_values(different)[word],
+    }
+
+
+def _word_pairs(block: Block) -> tuple:
+    return block["tags"], block["shapes"], block["words"], np.bincount(block["places"])
+
+
+def _word_keys(block: Block) -> np.ndarray:
+    return np.append(pair_hash(block["shapes"], block["words"]), block["shapes"])
+
+
+def _encode(least: int, block: Block, found: np.ndarray) -> Block:
+    """Each text's symbols between its marks, and its surprise at rare words given their shapes."""
+    count, total = np.nan_to_num(found).reshape(2, -1)
+    rare, offsets = count < least, block["offsets"]
+    word, shape = _word_keys(block).reshape(2, -1)
+    symbols, symbol_of = distinct(np.where(rare, shape, word))
+    surprise = np.where(rare, np.log(total.clip(1) / (count + 1)), 0)
+    ended = np.insert(symbol_of[block["places"]] + END + 1, offsets[1:], END)
+    return {name: block[name] for name in ("language", "rows") if name in block} | {
+        "offsets": offsets_of(np.diff(offsets) + 2),
+        "places": np.insert(ended, offsets_of(np.diff(offsets) + 1)[:-1], START),
+        "symbols": np.append(np.array([START, END], np.uint64), symbols),
+        "surprise": sums(surprise[block["places"]], offsets),
+    }
+
+
+def _before(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The value at the previous symbol. Before a start mark there are only more start marks."""
+    previous = np.roll(values, 1)
+    previous[offsets[:-1]] = values[offsets[:-1]]
+    return previous
+
+
+def _gram_keys(block: Block, order: int) -> list[np.ndarray]:
+    """For each order, the hash of the n-gram that ends at each symbol."""
+    keys = [pair_hash(*_gram_pairs(1, block)[1:3])]
+    while len(keys) < order:
+        keys.append(pair_hash(_before(keys[-1], block["offsets"]), keys[-1]))
+    return keys
+
+
+def _gram_pairs(order: int, block: Block) -> tuple:
+    """The n-gram that ends at each symbol, as its context and the n-gram of the order below."""
+    language = np.repeat(block["language"], np.diff(block["offsets"]))
+    tags = np.where(block["places"] == START, _PADDING, language)
+    if order == 1:
+        return tags, language, block["symbols"][block["places"]], 1
+    shorter = _gram_keys(block, order - 1)[-1]
+    return tags, _before(shorter, block["offsets"]), shorter, 1
+
+
+def _probabilities(offsets: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Each symbol's probability, from the entries for the languages and then for every order."""
+    sizes = np.diff(offsets)
+    (uniform, left), (weights, backoffs) = np.split(found, [len(sizes)], axis=1)
+    chance = np.repeat(np.nan_to_num(uniform, nan=1 / (SHAPES + 1)), sizes)
+    left = np.repeat(left, sizes)
+    for weight, backoff in zip(weights.reshape(-1, len(left)), backoffs.reshape(-1, len(left))):
+        chance = chance * np.fmin(left, 1) + np.fmax(weight, 0)
+        left = _before(backoff, offsets)
+    chance[offsets[:-1]] = 1
+    return chance
+
+
+def _score(block: Block, found: np.ndarray) -> tuple:
+    offsets, places = block["offsets"], block["places"]
+    sizes = np.diff(offsets) - 1
+    surprise = block["surprise"] + sums(-np.log(_probabilities(offsets, found)), offsets)
+
+    used, cuts = runs(np.sort((owners(offsets) << 32 | places)[places != START]))
+    text, uses = used >> 32, np.diff(cuts)
+    own_surprise = np.bincount(text, uses * np.log(sizes[text] / uses))
+    return *block["rows"].flatten(), np.exp(surprise / sizes), np.exp(own_surprise / sizes)
+
+
+def _estimate(
+    counted: list[DataFrame], words: DataFrame, least: int, scratch: Scratch
+) -> DataFrame:
+    """`(key, weight, backoff)` for the languages, and the n-grams that have `least` counts."""
+    tokens = counted[0].where(f"tag != {_PADDING}").groupBy("tag").agg(F.expr("sum(count) AS n"))
+    sizes = words.where(f"count >= {least}").groupBy("tag").agg(F.expr("count(*) AS size"))
+    languages = tokens.join(sizes, "tag", "left").selectExpr(
+        "tag AS key", "n AS count", f"1 / (coalesce(size, 0) + {SHAPES + 1}) AS weight"
     )
-    entries = None
-    for order in range(alphabet.order, 0, -1):
-        grams = scratch.keep(grams).withColumn("context", F.shiftright("gram", alphabet.bits))
-        contexts = grams.groupBy("language", "context").agg(F.sum("count").alias("total"))
-        weights = (
-            grams.where(f"count >= {least}")
-            .join(contexts.where(f"total >= {least}"), ["language", "context"])
-            # One row for each language of the alphabet.
-            .join(F.broadcast(_discounts(grams)), "language")
-            .selectExpr(
-                "language",
-                f"{order} AS n",
-                "gram",
-                "(count - discounts[int(least(count, 3)) - 1]) / total AS weight",
+    weights, backoffs, longer = [languages.select("key", "weight")], [], None
+    for shorter, level in reversed(list(zip([languages, *counted], counted))):
+        level = level.where(f"tag != {_PADDING}").withColumn("seen", F.col("count"))
+        grams = level.where("key IS NOT NULL")
+        if longer is not None:
+            # A kept n-gram is one more context for its suffix. A pruned one passes on its count.
+            held = longer.groupBy(F.col("suffix").alias("key")).agg(
+                F.expr(f"sum(seen - IF(count >= {least}, 1, count)) AS held")
             )
+            grams = grams.join(held, "key", "left")
+            grams = grams.withColumn("count", F.expr("seen - coalesce(held, 0)")).drop("held")
+            grams = store(grams, scratch)
+        discounts = _discounts(grams.unionByName(level.where("key IS NULL")))
+        # One row for each language.
+        kept = grams.join(F.broadcast(store(discounts, scratch)), "tag").withColumn(
+            "kept", F.expr(f"IF(count >= {least}, count - discounts[int(least(count, 3)) - 1], 0)")
         )
-        entries = weights if entries is None else entries.unionByName(weights)
-        # A kept n-gram is one more context for its suffix. A pruned one passes on all its count.
-        grams = grams.groupBy("language", F.expr(f"gram & {alphabet.mask(order - 1)} AS gram")).agg(
-            F.expr(f"sum(IF(count >= {least}, 1, count)) AS count")
+        contexts = (
+            kept.groupBy("prefix")
+            .agg(F.expr("sum(seen - count) AS held"), F.expr("sum(kept) AS given"))
+            .join(shorter.selectExpr("key AS prefix", "count"), "prefix")
+            .selectExpr("prefix", "count - held AS total", "given")
         )
-    return entries
+        contexts = store(contexts, scratch)
+        listed = kept.where(f"count >= {least}").join(contexts, "prefix")
+        weights.append(listed.selectExpr("key", "kept / total AS weight"))
+        backoffs.append(contexts.selectExpr("prefix AS key", "1 - given / total AS backoff"))
+        longer = grams
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), weights + backoffs)
+    return entries.groupBy("key").agg(*(F.max(name).alias(name) for name in ("weight", "backoff")))
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
     """Each language's three discounts, from how many n-grams were seen one to four times."""
-    seen = [F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)]
+    seen = [F.expr(f"sum(IF(count = {k}, pairs, 0)) AS n{k}") for k in (1, 2, 3, 4)]
     estimates = [
         f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k}) AS d{k}"
         for k in (1, 2, 3)
@@ -226,17 +270,8 @@ def _discounts(grams: DataFrame) -> DataFrame:
     valid = " AND ".join(f"d{k} > 0 AND d{k} < {k}" for k in (1, 2, 3))
     fallback = ", ".join(f"{discount}D" for discount in _FALLBACK_DISCOUNTS)
     return (
-        grams.groupBy("language")
+        grams.groupBy("tag")
         .agg(*seen)
-        .selectExpr("language", *estimates)
-        .selectExpr("language", f"IF({valid}, array(d1, d2, d3), array({fallback})) AS discounts")
+        .selectExpr("tag", *estimates)
+        .selectExpr("tag", f"IF({valid}, array(d1, d2, d3), array({fallback})) AS discounts")
     )
-
-
-def _hash_arrays(entries: pa.Table, bits: int) -> tuple[HashArrays, HashArrays]:
-    language, order, gram, weight = (column.to_numpy() for column in entries.columns)
-    hashes = _entry_hash(language, order, gram)
-    ordered = np.argsort(hashes)
-    contexts = _entry_hash(language, order, gram >> bits)[ordered]
-    contexts, places = np.unique(contexts, return_inverse=True)
-    return (hashes[ordered], weight[ordered]), (contexts, 1 - np.bincount(places, weight[ordered]))

@@ -2,6 +2,9 @@
 
 Text above its language's band is noise. Text below it is too predictable to be prose, as are
 menus, tables and spam, unless the model has merely learnt it by heart from its copies.
+
+A table or spam made of rare words is both at once, and can land inside the band. So the forms of a
+text's words, such as having symbols or repeating the word before, must be usual too.
 """
 
 from __future__ import annotations
@@ -15,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.llm import arrays
-from launchyard.llm.batching import map_texts, texts_of
+from launchyard.llm.batching import texts_of
 from launchyard.llm.carrying import stow, unstow
-from launchyard.llm.kneser_ney import KneserNey, fit_kneser_ney
+from launchyard.llm.kneser_ney import SHAPES, KneserNey, fit_kneser_ney, shapes_of
 from launchyard.llm.words import Words
 from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
@@ -27,7 +30,10 @@ _SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = bytes(byte in _SYMBOLS for byte in range(256))
 _REPEAT_WINDOW = 5
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper", "monotonous")
+_VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper", "monotonous", "odd_forms")
+
+# A word's form is its shape, and whether it repeats the word before.
+_FORMS = 2 * SHAPES
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -54,8 +60,11 @@ def judge_quality(
       from the median, and at least `least_factor`. It widens for texts shorter than usual, whose
       perplexity is less certain. Copies count once towards it, so that they cannot narrow it.
     - `monotonous`: by its own word frequencies, the text's perplexity is below its language's
-      median by `monotony_factor`. Only then does the lower end apply, so copied prose stays.
-    - `kept`: the text passes the base rules and its band.
+      median, scaled down for a short text, by `monotony_factor`. Only then does the lower end
+      apply, so copied prose stays.
+    - `odd_forms`: by its language's frequencies of word forms, the text's perplexity is above a
+      band that is made in the same way.
+    - `kept`: the text passes the base rules and both bands.
 
     A null text is empty and so fails. A null language has a band of its own, and a language in
     which all texts fail has none. Null and repeated ids pass through, `content` being a hash of
@@ -64,31 +73,38 @@ def judge_quality(
     model = model or fit_kneser_ney(docs)
     texts = texts_of(docs, F.col("lang").cast("string"))
 
-    def columns(batch: pa.RecordBatch) -> tuple:
-        words = Words(batch["text"])
+    def columns(batch: pa.RecordBatch, words: Words) -> tuple:
         passed = batch.select(["doc_id", "lang", "content"]).columns
-        return *passed, *_measure(batch["text"], words), *model.perplexities(words, batch["lang"])
+        return *passed, *_measure(batch["text"], words), _count_forms(words)
 
     counts = ", ".join(f"{name} bigint" for name in _MEASURES)
-    schema = f"doc_id bigint, lang string, content bigint, {counts}, perplexity double, own double"
+    schema = f"doc_id bigint, lang string, content bigint, {counts}, forms array<bigint>"
     scratch = Scratch(docs.sparkSession)
-    measured = map_texts(texts.withColumn("content", F.xxhash64("text", "lang")), columns, schema)
+    texts = texts.withColumn("content", F.xxhash64("text", "lang"))
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     # Within a struct, a null language equals itself.
-    measured = scratch.keep(measured).selectExpr(
+    measured = model.perplexities(texts, columns, schema).selectExpr(
         "*", f"{fails} AS base_failed", "struct(lang) AS language"
     )
+    costs = scratch.keep(_form_costs(measured.where("NOT base_failed")))
+    cost = "aggregate(zip_with(forms, costs, (n, each) -> n * each), 0D, (a, b) -> a + b)"
+    measured = lookup(measured, costs, ["language"], spread_by="doc_id").withColumn(
+        "oddness", F.expr(f"{cost} / greatest(n_words, 1)")
+    )
     bands = scratch.keep(_bands(measured.where("NOT base_failed")))
-    reach = (
-        f"greatest({deviations} * spread, {math.log(least_factor)})"
-        " * sqrt(greatest(1, usual_words / (n_words + 1)))"
+    widening = "sqrt(greatest(1, usual_words / (n_words + 1)))"
+    reach, form_reach = (
+        f"greatest({deviations} * {spread}, {math.log(least_factor)}) * {widening}"
+        for spread in ("spread", "form_spread")
     )
+    expected_own = "pow(usual_own, least(1, try_divide(ln(n_words + 1), ln(usual_words))))"
     in_band = "perplexity <= upper AND (perplexity >= lower OR NOT monotonous)"
     return (
         lookup(measured, bands, ["language"], spread_by="doc_id")
         .selectExpr("*", f"exp(middle - {reach}) AS lower", f"exp(middle + {reach}) AS upper")
-        .withColumn("monotonous", F.expr(f"own * {monotony_factor} < usual_own"))
-        .withColumn("kept", F.expr(f"NOT base_failed AND {in_band}"))
+        .withColumn("monotonous", F.expr(f"own * {monotony_factor} < {expected_own}"))
+        .withColumn("odd_forms", F.expr(f"oddness > form_middle + {form_reach}"))
+        .withColumn("kept", F.expr(f"NOT base_failed AND {in_band} AND NOT odd_forms"))
         .select("doc_id", *_MEASURES, *_VERDICTS, "content")
     )
 
@@ -105,15 +121,28 @@ def drop_low_quality(docs: DataFrame, model: KneserNey | None = None, **rules: f
     return unstow(clear.unionByName(suspect.join(rejected, "key", "left_anti")))
 
 
+def _form_costs(passed: DataFrame) -> DataFrame:
+    """Each language's surprise at each form, by add-one counts in which copies count once."""
+    counts = ", ".join(f"sum(forms[{form}]) + 1" for form in range(_FORMS))
+    return (
+        passed.select("language", "content", "n_words", "forms")
+        .distinct()
+        .groupBy("language")
+        .agg(F.expr(f"array({counts}) AS counts"), F.expr(f"sum(n_words) + {_FORMS} AS total"))
+        .selectExpr("language", "transform(counts, n -> ln(total / n)) AS costs")
+    )
+
+
 def _bands(passed: DataFrame) -> DataFrame:
-    """The median and the robust standard deviation of each language's log perplexity."""
+    """The medians and the robust standard deviations of each language's log perplexities."""
     return (
-        passed.select("language", "n_words", "perplexity", "own")
+        passed.select("language", "n_words", "perplexity", "own", "oddness")
         .distinct()
         .groupBy("language")
         .agg(
             # Rounding leaves some thousand different values, so exact quantiles take little memory.
             F.expr("percentile(round(ln(perplexity), 3), array(0.25, 0.5, 0.75)) AS quartiles"),
+            F.expr("percentile(round(oddness, 3), array(0.25, 0.5, 0.75)) AS form_quartiles"),
             F.expr("exp(median(round(ln(n_words + 1), 2))) AS usual_words"),
             F.expr("exp(median(round(ln(own), 2))) AS usual_own"),
         )
@@ -123,6 +152,8 @@ def _bands(passed: DataFrame) -> DataFrame:
             "usual_own",
             "quartiles[1] AS middle",
             f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE} AS spread",
+            "form_quartiles[1] AS form_middle",
+            f"(form_quartiles[2] - form_quartiles[0]) / {_QUARTILE_RANGE} AS form_spread",
         )
     )
 
@@ -144,6 +175,15 @@ def _measure(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
     )
 
 
+def _count_forms(words: Words) -> pa.Array:
+    """How many words of each form each text has."""
+    different, places = words.vocabulary
+    repeats = (np.diff(places, prepend=-1) == 0) & (np.diff(words.texts, prepend=-1) == 0)
+    forms = words.texts * _FORMS + repeats * SHAPES + shapes_of(different)[places]
+    offsets = np.arange(len(words.offsets)) * _FORMS
+    return arrays.lists(np.bincount(forms, minlength=offsets[-1]), offsets)
+
+
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     lines, text_of = pc.list_flatten(split), pc.list_parent_indices(split)

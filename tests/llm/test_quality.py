@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from launchyard.llm import jobs
-from launchyard.llm.kneser_ney import END, START, fit_kneser_ney
+from launchyard.llm import jobs, kneser_ney
+from launchyard.llm.arrays import pair_hash
+from launchyard.llm.kneser_ney import END, SHAPES, START, fit_kneser_ney
 from launchyard.llm.quality import drop_low_quality, judge_quality
 from launchyard.llm.words import Words
 from tests.llm.corpora import prose, words
@@ -69,30 +70,63 @@ def textbook_kneser_ney(sequences, size):
     return lambda before, symbol: bigram((before, symbol), unigram((symbol,), 1 / size))
 
 
-def test_each_language_gets_the_textbook_model(documents):
+@pytest.mark.parametrize("count", [30, 600])
+def test_each_language_gets_the_textbook_model(documents, count):
     pick = random.Random(0)
-    texts = {lang: [prose(pick, 80, lang) for _ in range(30)] for lang in ("de", "fr")}
-    rows = [(0, text, lang) for lang in texts for text in texts[lang]]
-    model = fit_kneser_ney(documents(rows), order=2, min_count=1)
+    texts = {lang: [prose(pick, 80, lang) for _ in range(count)] for lang in ("de", "fr")}
+    docs = documents((n, text, lang) for lang in texts for n, text in enumerate(texts[lang]))
+    model = fit_kneser_ney(docs, order=2, min_count=1)
+    scored = model.perplexities(
+        docs.select("doc_id", "text", "lang"),
+        lambda batch, _: (batch["doc_id"], batch["lang"]),
+        "doc_id bigint, lang string",
+    )
+    found = sorted(scored.collect())
     for lang, own in texts.items():
-        sequences = [model.alphabet.symbols(Words(pa.array([text]))).tolist() for text in own]
-        assert sequences[0][-1] == END
-        chance = textbook_kneser_ney(sequences, model.alphabet.size)
+        sequences = [[*words(text), END] for text in own]
+        chance = textbook_kneser_ney(sequences, len(set().union(*sequences)) + SHAPES)
         expected = [
             math.exp(-np.mean([math.log(chance(*pair)) for pair in zip([START, *s], s)]))
             for s in sequences
         ]
-        found, _ = model.perplexities(Words(pa.array(own)), pa.array([lang] * len(own)))
-        assert found == pytest.approx(expected)
+        assert [row.perplexity for row in found if row.lang == lang] == pytest.approx(expected)
 
 
 def test_a_pruned_model_is_still_a_distribution(documents):
     texts = [prose(random.Random(n), 200) for n in range(40)]
-    model = fit_kneser_ney(documents((0, t, "en") for t in texts), word_share=2e-3, gram_share=1e-3)
-    alphabet = model.alphabet
-    for gram in alphabet.grams(Words(pa.array([texts[0][:99], "? ?"])), pa.array(["en", None])):
-        followers = gram >> alphabet.bits << alphabet.bits | np.arange(alphabet.size)
-        assert model.probabilities(followers).sum() == pytest.approx(1)
+    model = fit_kneser_ney(documents((0, t, "en") for t in texts))
+    vocabulary, grams = (t.toPandas().set_index("key") for t in (model.vocabulary, model.grams))
+
+    def entries(table, keys):
+        return table.reindex(keys.view(np.int64)).to_numpy(float).T
+
+    for lang in ("en", None):
+        text = Words(pa.array([" ".join(texts)]))
+        spelt = kneser_ney._spell(text, pa.array([lang], pa.string()))
+        counts = entries(vocabulary, kneser_ney._word_keys(spelt))
+        coded = kneser_ney._encode(model.min_count, spelt, counts)
+        shapes = pair_hash(coded["language"].repeat(SHAPES), np.arange(SHAPES, dtype=np.uint64))
+        symbols = np.append(coded["symbols"], np.setdiff1d(shapes, coded["symbols"]))
+        followers = range(END, len(symbols))
+        for length in range(1, 40):
+            block = {
+                "language": coded["language"].repeat(len(followers)),
+                "offsets": np.arange(len(followers) + 1) * (length + 1),
+                "places": np.concatenate([[*coded["places"][:length], n] for n in followers]),
+                "symbols": symbols,
+            }
+            keys = np.concatenate([block["language"], *kneser_ney._gram_keys(block, model.order)])
+            chances = kneser_ney._probabilities(block["offsets"], entries(grams, keys))
+            assert chances[block["offsets"][1:] - 1].sum() == pytest.approx(1)
+
+
+def test_nonsense_words_reach_the_upper_end(documents):
+    pick = random.Random(3)
+    clean = [(n, prose(pick, 300), "en") for n in range(100)]
+    # Made-up junk: prose whose words are random letters.
+    noise = re.sub("[a-j]+", lambda _: "".join(pick.choices("klmnopqrstuv", k=7)), prose(pick, 300))
+    rejected = judge_quality(documents([*clean, (-1, noise, "en")])).where("NOT kept")
+    assert_rows(rejected.selectExpr("doc_id", "perplexity > upper"), [(-1, True)])
 
 
 def test_both_ends_of_a_band_reject_and_odd_rows_are_told_apart(documents):
