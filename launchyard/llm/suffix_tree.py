@@ -1,65 +1,65 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), and scoring with it.
 
-The root is the add-one distribution over the whole vocabulary, which stays a table. The tree grows
-a level per pass over the corpus. A context is retained if the words that follow it diverge from
-those that follow its suffix. It then has its own, discounted probabilities for its significant
-followers, and spreads the rest of its mass as its suffix does.
+The root is the add-one distribution over the whole vocabulary. The tree grows a level per pass over
+the corpus. A context is retained if the words that follow it diverge from those that follow its
+suffix. It then has its own, discounted probabilities for its significant followers, and spreads the
+rest of its mass as its suffix does.
 
-As in the published method, a sequence is significant if it has at least a set share of all tokens.
-No level can have more than 1 / share of those, which is what allows the tree to be broadcast.
+A sequence is significant if it occurs a fixed number of times, however large the corpus is. All
+levels stay tables, to which the hashes of texts are joined, so the tree's size has no bound.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchyard.llm.arrays import count_true, lists, offsets_of, sums
-from launchyard.llm.batching import map_texts, text_bytes, texts_of
-from launchyard.llm.counting import count_keys
-from launchyard.llm.words import LOWER_CASE, Words
-from launchyard.operators.skew import lookup
+from launchyard.llm.arrays import count_true, offsets_of, owners, pair_hash, sums
+from launchyard.llm.batching import texts_of
+from launchyard.llm.blocks import Block, Blocks, store
+from launchyard.llm.words import LOWER_CASE, Words, hash_values
 from launchyard.sources.folders import Scratch
 
 # Stands where a word's hash would, at the end of each text.
 END = 0
 
+# Stands where a prefix's hash would, for single words.
+_ROOT = 1
 _DISCOUNT = 0.75
-_WORD_BITS = 32
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: the `(key, count)` of every word, and a frame per length of sequence.
-
-    A level's index is a word's hash, or the place of the sequence's prefix in the level before
-    joined with that of its last word in the first. Its columns are:
+    """A fitted model: a table per length of sequence, of which the first has every word.
 
+    - `key`: the sequence's hash;
     - `count`: occurrences in the training texts;
     - `retained`: whether the sequence is a context of the tree;
     - `escape`: as a context, log10 of the factor on its suffix's probability of other followers;
-    - `lift`: log10 of the last word's probability after the prefix, over that at the root.
+    - `gain`: log10 of the last word's probability after the prefix, over what an escape would give.
+
+    Both are 0 unless that context is retained. Adding to a word's log10 probability at the root the
+    escapes of the sequences that end before it, and the gains of those that end with it, thus gives
+    that in its longest retained context.
     """
 
-    vocabulary: DataFrame
     tokens: int
     different_tokens: int
-    levels: list[pd.DataFrame]
+    levels: list[DataFrame]
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        return self.levels[0].select("key", "count")
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    *,
-    max_depth: int = 3,
-    min_share: float = 1e-6,
-    min_count: int = 5,
-    penalty: float = 0.5,
+    docs: DataFrame, *, max_depth: int = 3, min_count: int = 5, penalty: float = 0.5
 ) -> SuffixTree:
     """Learn from the `text` of every row: its words, with A to Z in lower case, and then an end.
 
@@ -68,17 +68,17 @@ def fit_suffix_tree(
     default is the Bayesian information criterion. So are the suffixes of retained contexts.
     A null text is just an end, a repeated row counts each time, and no rows give an empty model.
     """
-    texts = docs.select(F.col("text").cast("string"))
-    size = text_bytes(texts)
-    words = count_keys(texts, lambda batch: _tokens(batch["text"])[0], size)
-    vocabulary = Scratch(docs.sparkSession).keep(words)
-    tokens, different = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    least = max(min_count, math.ceil(min_share * tokens))
-    levels = [_level(vocabulary.where(F.col("count") >= least))]
-    while len(levels) <= max_depth and len(levels[-1]):
-        levels.append(_next_level(texts, levels, size, least))
-    _estimate(levels, tokens, different, penalty)
-    return SuffixTree(vocabulary, tokens, different, levels)
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as working:
+            blocks = Blocks.of(texts, lambda batch: _tokens(batch["text"]), working)
+            counted = [store(blocks.count(_word_pairs).select("key", "count"), scratch)]
+            for depth in range(1, max_depth + 1):
+                level = blocks.count(partial(_sequence_pairs, depth), min_count)
+                counted.append(store(level.where("key IS NOT NULL").drop("tag", "pairs"), scratch))
+        tokens, different, lasting = blocks.tokens, counted[0].count(), Scratch(spark)
+        levels = _estimate(counted, tokens, different, min_count, penalty, scratch)
+        return SuffixTree(tokens, different, [store(level, lasting) for level in levels])
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -89,141 +89,121 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     the tokens seen in training. A null text is just an end. Null and repeated ids pass through,
     other columns are ignored, and no rows give none.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tree.levels)
-
-    def columns(batch: pa.RecordBatch) -> tuple:
-        levels = shared.value
-        tokens, offsets = _tokens(batch["text"])
-        places = _walk(tokens, offsets, levels)
-        rare = places[0] < 0
-        # A place of -1 reads the appended value.
-        weights = np.append(np.log10(levels[0]["count"].to_numpy() + 1), 0)[places[0]]
-        return (
-            batch["doc_id"],
-            np.diff(offsets),
-            sums(weights, offsets),
-            sums(_lifts(places, offsets, levels), offsets),
-            lists(tokens[rare], offsets_of(count_true(rare, offsets))),
-        )
-
-    schema = "doc_id bigint, n_tokens bigint, weight double, lift double, rare array<bigint>"
-    walked = map_texts(texts_of(docs), columns, schema)
-    walked = Scratch(spark).keep(walked.withColumn("row", F.monotonically_increasing_id()))
-    # Only words that are too rare for the tree need the vocabulary table.
-    rare = walked.select("row", F.explode("rare").alias("key"))
-    found = (
-        lookup(rare, tree.vocabulary, ["key"], "inner", spread_by="row")
-        .groupBy("row")
-        .agg(F.expr("count(*) AS found"), F.expr("sum(log10(count + 1)) AS rare_weight"))
-    )
+    spark, longest = docs.sparkSession, len(tree.levels)
     scale = math.log10(tree.tokens + tree.different_tokens + 1)
-    base_score = f"weight + coalesce(rare_weight, 0) - n_tokens * {scale!r}D"
-    totals = walked.withColumn("n_frequent", F.expr("n_tokens - size(rare)")).drop("rare")
-    return totals.join(found, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_frequent + coalesce(found, 0) AS n_known",
-        f"{base_score} AS base_score",
-        f"{base_score} + lift AS score",
-    )
 
+    def block_of(batch: pa.RecordBatch) -> Block:
+        return _tokens(batch["text"]) | {"rows": batch.select(["doc_id"]).to_struct_array()}
+
+    def keys_of(block: Block) -> np.ndarray:
+        return np.stack(_sequences(block, longest))[_fits(block, longest)]
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def columns(block: Block, found: np.ndarray) -> tuple:
+        offsets, fits = block["offsets"], _fits(block, longest)
+        sizes, counts = np.diff(offsets), np.nan_to_num(found[0, : offsets[-1]])
+        base_score = sums(np.log10(counts + 1), offsets) - sizes * scale
+        text = np.broadcast_to(owners(offsets), fits.shape)[fits]
+        score = base_score + np.bincount(text, np.nan_to_num(found[1]))
+        return *block["rows"].flatten(), sizes, count_true(counts > 0, offsets), base_score, score
+
+    table = reduce(DataFrame.union, tree.levels).selectExpr("key", "count", "escape + gain AS lift")
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    with Scratch(spark) as working:
+        blocks = Blocks.of(texts_of(docs), block_of, working)
+        return blocks.join(table, keys_of, columns, schema, Scratch(spark)).drop("block")
+
+
+def _tokens(texts: pa.Array) -> Block:
     words = Words(texts, LOWER_CASE)
-    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], END)
-    return tokens, offsets_of(words.counts + 1)
-
-
-def _before(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The place that the previous token has; -1 at the start of a text."""
-    previous = np.roll(places, 1)
-    previous[offsets[:-1]] = -1
-    return previous
-
-
-def _longer(places: list[np.ndarray], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ends and keys of the next longer sequences whose prefix and suffix are significant."""
-    prefix = _before(places[-1], offsets)
-    ends = np.flatnonzero((prefix >= 0) & (places[-1] >= 0))
-    return ends, prefix[ends] << _WORD_BITS | places[0][ends]
-
-
-def _walk(tokens: np.ndarray, offsets: np.ndarray, levels: list[pd.DataFrame]) -> list[np.ndarray]:
-    """For each level, the place in it of the sequence that ends at each token; else -1."""
-    places = [levels[0].index.get_indexer(tokens)]
-    for level in levels[1:]:
-        ends, keys = _longer(places, offsets)
-        places.append(np.full(len(tokens), -1))
-        places[-1][ends] = level.index.get_indexer(keys)
-    return places
-
-
-def _lifts(places: list[np.ndarray], offsets: np.ndarray, levels: list[pd.DataFrame]) -> np.ndarray:
-    """How much likelier each token is in its longest retained context than at the root."""
-    lifts = np.zeros(offsets[-1])
-    for depth in range(1, len(levels)):
-        contexts, context = levels[depth - 1], _before(places[depth - 1], offsets)
-        in_tree = np.append(contexts["retained"].to_numpy(), False)[context]
-        listed, other = in_tree & (places[depth] >= 0), in_tree & (places[depth] < 0)
-        lifts[listed] = levels[depth]["lift"].to_numpy()[places[depth][listed]]
-        lifts[other] += contexts["escape"].to_numpy()[context[other]]
-    return lifts
-
-
-def _level(significant: DataFrame) -> pd.DataFrame:
-    return significant.toArrow().to_pandas().set_index("key").sort_index()
-
-
-def _next_level(
-    texts: DataFrame, levels: list[pd.DataFrame], size: int, least: int
-) -> pd.DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, offsets = _tokens(batch["text"])
-        return _longer(_walk(tokens, offsets, shared.value), offsets)[1]
-
-    level = _level(count_keys(texts, keys, size, least))
-    shared.unpersist()
-    return level
-
-
-def _divergence(rate: np.ndarray, suffix_rate: np.ndarray) -> np.ndarray:
-    """The terms of a Kullback-Leibler divergence. A rate that rounds to nothing adds nothing."""
-    tiny = np.finfo(float).eps
-    return rate * np.log(rate.clip(tiny) / suffix_rate.clip(tiny))
-
-
-def _estimate(levels: list[pd.DataFrame], tokens: int, different: int, penalty: float) -> None:
-    """Fill in the levels' `retained`, `escape` and `lift` from their counts."""
-    for level in levels:
-        level["retained"], level["escape"], level["lift"] = False, 0.0, 0.0
-    counts = levels[0]["count"].to_numpy()
-    root = (counts + 1) / (tokens + different + 1)
-    shorter_rate, shorter_smooth, suffixes = counts / max(tokens, 1), root, []
-    for contexts, level in zip(levels, levels[1:]):
-        context, word = np.divmod(level.index.to_numpy(), 2**_WORD_BITS)
-        suffix = word
-        if suffixes:
-            suffix = contexts.index.get_indexer(suffixes[-1][context] << _WORD_BITS | word)
-        suffixes.append(suffix)
-
-        # Keys are sorted, so each context's followers stand together.
-        followers = np.searchsorted(context, np.arange(len(contexts) + 1))
-        seen, counts = contexts["count"].to_numpy(), level["count"].to_numpy()
-        rate, smooth = counts / seen[context], (counts - _DISCOUNT) / seen[context]
-        # All insignificant followers are one outcome, which can only understate the divergence.
-        divergence = sums(_divergence(rate, shorter_rate[suffix]), followers) + _divergence(
-            1 - sums(rate, followers), 1 - sums(shorter_rate[suffix], followers)
-        )
-        contexts["retained"] = seen * divergence > penalty * math.log(tokens) * np.diff(followers)
-        contexts["escape"] = np.log10(
-            (1 - sums(smooth, followers)) / (1 - sums(shorter_smooth[suffix], followers))
-        )
-        level["lift"] = np.log10(smooth / root[word])
-        shorter_rate, shorter_smooth = rate, smooth
+    different, places = words.vocabulary
+    return {
+        "words": np.append(hash_values(different), np.uint64(END)),
+        "places": np.insert(places, words.offsets[1:], len(different)),
+        "offsets": offsets_of(words.counts + 1),
+    }
+
+
+def _sequences(block: Block, longest: int) -> list[np.ndarray]:
+    """For each length, the hash of the sequence that ends at each token, if one fits there."""
+    keys = [pair_hash(np.full_like(block["words"], _ROOT), block["words"])[block["places"]]]
+    while len(keys) < longest:
+        keys.append(pair_hash(np.roll(keys[-1], 1), keys[-1]))
+    return keys
 
-    for shorter, level, suffix in reversed(list(zip(levels, levels[1:], suffixes))):
-        needed = suffix[level["retained"].to_numpy()]
-        shorter["retained"] |= np.bincount(needed, minlength=len(shorter)) > 0
+
+def _fits(block: Block, longest: int) -> np.ndarray:
+    """For each length, which tokens end a sequence that starts within their own text."""
+    offsets = block["offsets"]
+    earlier = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    return earlier >= np.arange(longest)[:, None]
+
+
+def _word_pairs(block: Block) -> tuple:
+    return 0, _ROOT, block["words"], np.bincount(block["places"])
+
+
+def _sequence_pairs(depth: int, block: Block) -> tuple:
+    """Every sequence of `depth` words and a follower, as its prefix and its suffix."""
+    shorter, ends = _sequences(block, depth)[-1], np.flatnonzero(_fits(block, depth + 1)[-1])
+    return 0, shorter[ends - 1], shorter[ends], 1
+
+
+def _divergence(rate: str, suffix_rate: str) -> str:
+    """A term of a Kullback-Leibler divergence. A rate that rounds to nothing adds nothing."""
+    tiny = f"{np.finfo(float).eps}D"
+    return f"({rate}) * ln(greatest({rate}, {tiny}) / greatest({suffix_rate}, {tiny}))"
+
+
+def _rates(level: DataFrame, shorter: DataFrame) -> DataFrame:
+    """How often each sequence's prefix is followed by its last word, and likewise its suffix's."""
+    suffixes = shorter.selectExpr("key AS suffix", "rate AS suffix_rate", "smooth AS suffix_smooth")
+    return (
+        level.join(suffixes, "suffix")
+        .join(shorter.selectExpr("key AS prefix", "count AS seen"), "prefix")
+        .selectExpr("*", "count / seen AS rate", f"(count - {_DISCOUNT}D) / seen AS smooth")
+    )
+
+
+def _contexts(followers: DataFrame, cost: float) -> DataFrame:
+    """`(key, escape, diverges)` for each prefix of the sequences."""
+    # All insignificant followers are one outcome, which can only understate the divergence.
+    others = _divergence("1 - sum(count) / seen", "1 - sum(suffix_rate)")
+    divergence = f"sum({_divergence('rate', 'suffix_rate')}) + {others}"
+    tested = followers.groupBy(F.col("prefix").alias("key"), "seen").agg(
+        F.expr("log10((1 - sum(smooth)) / (1 - sum(suffix_smooth))) AS escape"),
+        F.expr(f"seen * ({divergence}) > {cost!r}D * count(*) AS diverges"),
+    )
+    return tested.drop("seen")
+
+
+def _estimate(
+    counted: list[DataFrame],
+    tokens: int,
+    different: int,
+    least: int,
+    penalty: float,
+    scratch: Scratch,
+) -> list[DataFrame]:
+    """The levels of the tree, from the counts of the words and the significant sequences."""
+    root = f"(count + 1) / {tokens + different + 1} AS smooth"
+    words = counted[0].where(f"count >= {least}")
+    rated = [words.selectExpr("*", f"count / {max(tokens, 1)} AS rate", root)]
+    for level in counted[1:]:
+        rated.append(store(_rates(level, rated[-1]), scratch))
+
+    columns = "key", "count", "escape IS NOT NULL AS retained", "coalesce(escape, 0D) AS escape"
+    levels, retained = [], words.selectExpr("key", "0D AS escape").limit(0)
+    for level in reversed(rated[1:]):
+        needed = level.join(retained, "key").selectExpr("suffix AS key", "true AS needed")
+        contexts = _contexts(level, penalty * math.log(max(tokens, 1)))
+        contexts = contexts.join(needed.distinct(), "key", "left").where("diverges OR needed")
+        contexts = store(contexts.select("key", "escape"), scratch)
+        levels.append(
+            level.join(retained, "key", "left")
+            .join(contexts.toDF("prefix", "escaped"), "prefix", "left")
+            .where("escape IS NOT NULL OR escaped IS NOT NULL")
+            .selectExpr(*columns, "coalesce(log10(smooth / suffix_smooth) - escaped, 0D) AS gain")
+        )
+        retained = contexts
+    levels.append(counted[0].join(retained, "key", "left").selectExpr(*columns, "0D AS gain"))
+    return levels[::-1]

@@ -5,7 +5,6 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -48,8 +47,8 @@ def tree(documents):
 
 
 def test_only_contexts_that_tell_something_are_retained(tree):
-    assert [level["retained"].sum() for level in tree.levels[2:]] == [0, 0]
-    assert 2 <= tree.levels[1]["retained"].sum() <= 5
+    assert [level.where("retained").count() for level in tree.levels[2:]] == [0, 0]
+    assert 2 <= tree.levels[1].where("retained").count() <= 5
 
 
 def test_the_longest_retained_context_predicts(documents, tree):
@@ -61,19 +60,30 @@ def test_the_longest_retained_context_predicts(documents, tree):
 
 
 def test_the_probabilities_after_any_history_add_up_to_one(tree):
-    vocabulary = dict(tree.vocabulary.collect()) | {12345: 0}
+    rows = [row for level in tree.levels for row in level.collect()]
+    count, escape, gain = (
+        Counter({row.key % 2**64: row[name] for row in rows})
+        for name in ("count", "escape", "gain")
+    )
     scale = tree.tokens + tree.different_tokens + 1
     for history in ["a", "x", "a x", "q b x", "rare x", "x x x"]:
-        before = suffix_tree._tokens(pa.array([history]))[0][:-1]
-        total = 0
-        for word, count in vocabulary.items():
-            tokens, offsets = np.append(before, word), np.array([0, len(before) + 1])
-            places = suffix_tree._walk(tokens, offsets, tree.levels)
-            lift = suffix_tree._lifts(places, offsets, tree.levels)[-1]
-            total += (count + 1) / scale * 10**lift
+        at, total = len(words(history)), 0
+        # Without a further word, the end follows.
+        for word in [*"abxpq", "rare", "unseen", ""]:
+            block = suffix_tree._tokens(pa.array([f"{history} {word}"]))
+            keys = [level.tolist() for level in suffix_tree._sequences(block, len(tree.levels))]
+            lift = sum(escape[k[at - 1]] for k in keys[:at]) + sum(gain[k[at]] for k in keys)
+            total += (count[keys[0][at]] + 1) / scale * 10**lift
         assert total == pytest.approx(1)
 
 
+def test_a_context_outlasts_any_amount_of_unrelated_text(documents):
+    tree = fit_suffix_tree(documents(enumerate(["north star"] * 5 + ["z " * 100_000] * 60)))
+    (scored,) = score_texts(documents([(1, "north star")]), tree).collect()
+    first = (5 + 1) / (tree.tokens + tree.different_tokens + 1)
+    assert scored.score == pytest.approx(math.log10(first * ((5 - 0.75) / 5) ** 2))
+
+
 def test_repeated_rows_and_null_ids_are_each_scored(documents, tree):
     docs = documents([(1, "rare b"), (1, "rare b"), (1, "new"), (None, None)])
     counts = score_texts(docs, tree).select("doc_id", "n_tokens", "n_known")
