@@ -83,7 +83,12 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
 
 def _runs(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     runs = _RUN.finditer(text, start, end)
-    return (run.span() for run in runs if not _ONE_WORD.fullmatch(run[0]))
+    return (run.span() for run in runs if not _is_plain_word(run[0]))
+
+
+def _is_plain_word(run: str) -> bool:
+    """A key can be all letters by chance, so a run with a service's prefix is never just a word."""
+    return bool(_ONE_WORD.fullmatch(run)) and not run.startswith(KEY_PREFIXES)
 
 
 def finding_at(text: str, start: int, end: int, path: str) -> Finding:

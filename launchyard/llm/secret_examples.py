@@ -27,6 +27,8 @@ _BASE62 = string.ascii_letters + string.digits
 # Names that secrets are assigned to, and names of values that are as random but harmless.
 _SECRET_NAMES = "password pwd DB_PASSWORD secret client_secret token authToken api_key".split()
 _HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id trace_id public_key revision".split()
+# Names of keys that end as those of harmless values do.
+_KEY_ID_NAMES = "aws_access_key_id AWS_ACCESS_KEY_ID accessKeyId key_id".split()
 _ASSIGNMENTS = ("{}={}", '{} = "{}"', "{}: {}", '"{}": "{}",', "{}='{}'")
 
 
@@ -57,11 +59,14 @@ class _Maker:
     def _secret(self) -> tuple[str, str]:
         assigned = self._assignment(_SECRET_NAMES)
         anywhere = self._pick(["{}", "{}", assigned])
+        as_id = self._pick([anywhere, anywhere, self._assignment(_KEY_ID_NAMES)])
         key_block = "PRIVATE KEY-----\n{}\n-----END PRIVATE KEY"
         return self._pick(
             [
                 (anywhere, self._pick(KEY_PREFIXES) + self._noise(_BASE62, 20, 60)),
-                (anywhere, self._pick(KEY_PREFIXES[:2]) + self._noise(_BASE62[26:], 16, 16)),
+                (as_id, self._pick(KEY_PREFIXES[:2]) + self._noise(_BASE62[26:], 16, 16)),
+                # Too few such keys have no digit by chance for a model to learn them from those.
+                (as_id, self._pick(KEY_PREFIXES[:2]) + self._noise(_BASE62[26:52], 16, 16)),
                 (assigned, self._noise(_HEX, 12, 24)),
                 (assigned, self._digest()),
                 (assigned, self._noise(_BASE62 + "+/", 16, 64)),
