@@ -39,6 +39,7 @@ _SHAPE_OF_BYTE = np.array(
 # A symbol is the hash of a word or of a shape, or one of the two marks around each text.
 START, END = 0, 1
 SHAPES = 2 ** len(_KINDS)
+HAS_SYMBOLS = _SHAPE_OF_BYTE[ord("#")]
 
 # N-grams are tagged with the hash of their language, except those made of start marks alone.
 _PADDING, _NULL_LANGUAGE = 0, 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from launchyard.llm import arrays
 from launchyard.llm.batching import texts_of
 from launchyard.llm.carrying import stow, unstow
-from launchyard.llm.kneser_ney import SHAPES, KneserNey, fit_kneser_ney, shapes_of
+from launchyard.llm.kneser_ney import HAS_SYMBOLS, KneserNey, fit_kneser_ney, shapes_of
 from launchyard.llm.words import Words
 from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
@@ -32,8 +32,9 @@ _REPEAT_WINDOW = 5
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICTS = ("base_failed", "kept", "perplexity", "lower", "upper", "monotonous", "odd_forms")
 
-# A word's form is its shape, and whether it repeats the word before.
-_FORMS = 2 * SHAPES
+# A word's form is whether it has symbols, and whether it repeats the word before. Capitals, digits
+# and stops play no part, as a few names and numbers would make any short text look odd.
+_FORMS = 4
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -47,6 +48,7 @@ def judge_quality(
     max_repeat_percent: int = 20,
     deviations: float = 4.5,
     least_factor: float = 2.0,
+    most_widening: float = 2.0,
     monotony_factor: float = 1.5,
 ) -> DataFrame:
     """One row of measures and verdicts for each row of `(doc_id, text, lang)`.
@@ -57,8 +59,9 @@ def judge_quality(
     - `base_failed`: the text has too few words, or too many of them are repeated.
     - `perplexity`: under `model`, which by default is fitted on all of `docs`.
     - `lower`, `upper`: the language's band. It reaches `deviations` robust standard deviations
-      from the median, and at least `least_factor`. It widens for texts shorter than usual, whose
-      perplexity is less certain. Copies count once towards it, so that they cannot narrow it.
+      from the median, and at least `least_factor`. The deviation grows, by up to `most_widening`,
+      for texts shorter than usual, whose perplexity is less certain. Copies count once towards the
+      band, so that they cannot narrow it.
     - `monotonous`: by its own word frequencies, the text's perplexity is below its language's
       median, scaled down for a short text, by `monotony_factor`. Only then does the lower end
       apply, so copied prose stays.
@@ -92,9 +95,9 @@ def judge_quality(
         "oddness", F.expr(f"{cost} / greatest(n_words, 1)")
     )
     bands = scratch.keep(_bands(measured.where("NOT base_failed")))
-    widening = "sqrt(greatest(1, usual_words / (n_words + 1)))"
+    widening = f"least({most_widening}, sqrt(greatest(1, usual_words / (n_words + 1))))"
     reach, form_reach = (
-        f"greatest({deviations} * {spread}, {math.log(least_factor)}) * {widening}"
+        f"greatest({deviations} * {spread} * {widening}, {math.log(least_factor)})"
         for spread in ("spread", "form_spread")
     )
     expected_own = "pow(usual_own, least(1, try_divide(ln(n_words + 1), ln(usual_words))))"
@@ -179,7 +182,8 @@ def _count_forms(words: Words) -> pa.Array:
     """How many words of each form each text has."""
     different, places = words.vocabulary
     repeats = (np.diff(places, prepend=-1) == 0) & (np.diff(words.texts, prepend=-1) == 0)
-    forms = words.texts * _FORMS + repeats * SHAPES + shapes_of(different)[places]
+    has_symbols = (shapes_of(different) & HAS_SYMBOLS) > 0
+    forms = words.texts * _FORMS + 2 * repeats + has_symbols[places]
     offsets = np.arange(len(words.offsets)) * _FORMS
     return arrays.lists(np.bincount(forms, minlength=offsets[-1]), offsets)
 

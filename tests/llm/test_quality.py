@@ -50,6 +50,21 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
+def test_junk_goes_and_prose_stays_at_every_length(documents):
+    pick = random.Random(4)
+    lengths = [16, 30, 60, 120, 300]
+    clean = [prose(pick, length) for length in [300] * 100 + lengths * 4]
+    # Made-up junk: symbol spam, tables and stuttered words.
+    junk = [
+        " ".join(pattern.format(word) for word in words(prose(pick, length // len(words(pattern)))))
+        for pattern in ("{}###", "{} |", "{0} {0}")
+        for length in lengths
+    ]
+    verdicts = judge_quality(documents((n, text, "en") for n, text in enumerate(clean + junk)))
+    expected = [(n, False, n < len(clean)) for n in range(len(clean + junk))]
+    assert_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
+
+
 def textbook_kneser_ney(sequences, size):
     """Interpolated modified Kneser-Ney of order two, as a function of two successive symbols."""
 
