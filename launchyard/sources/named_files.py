@@ -1,4 +1,4 @@
-"""Writing files whose names and bytes the data decides.
+"""Writing and reading files whose names and bytes the data decides.
 
 Spark's writers can neither name a file nor leave its text untouched, so tasks write these through
 Arrow's file systems.
@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchyard.session import overriding
 from launchyard.sources.folders import Scratch, qualified
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,6 +26,10 @@ _Files = Iterator[tuple[str, Iterable[bytes]]]
 
 _COPY_BYTES = 8 * 1024 * 1024
 
+# How much of the files' contents passes between Spark and a Python worker at a time.
+BATCH_BYTES = 2 * 1024 * 1024
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a folder as Hadoop spells it."""
@@ -34,6 +39,20 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
+def read_files(store: fs.FileSystem, paths: Iterable[str]) -> Iterator[pa.Array]:
+    """The files' contents in order, in arrays no larger than `BATCH_BYTES` plus one file."""
+    held, held_bytes = [], 0
+    for path in paths:
+        with store.open_input_stream(path) as stream:
+            held.append(stream.read())
+        held_bytes += len(held[-1])
+        if held_bytes >= BATCH_BYTES:
+            yield pa.array(held, pa.binary())
+            held, held_bytes = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def write_texts(texts: DataFrame, folder: str) -> None:
     """Write one file per `(path, text)` row. Rows with the same path must have the same text."""
 
@@ -120,4 +139,5 @@ def _write(rows: DataFrame, folder: str, files: Callable[[_Rows], _Files]) -> No
         yield from ()
 
     as_bytes = rows.toDF("path", "text").selectExpr("path", "binary(coalesce(text, '')) AS bytes")
-    as_bytes.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()
+    with overriding(rows.sparkSession, _SMALL_BATCHES):
+        as_bytes.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()

@@ -8,6 +8,7 @@ counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -23,7 +24,7 @@ from launchyard.operators.picking import last_per_key
 from launchyard.operators.sieve import last_of_repeated
 from launchyard.session import side_by_side
 from launchyard.sources.folders import Scratch, VersionedFolder, exists, qualified
-from launchyard.sources.named_files import Batches, open_folder, write_texts
+from launchyard.sources.named_files import Batches, open_folder, read_files, write_texts
 from launchyard.sources.tables import KEEP_LATE_FILES, read_table, table_path
 
 # The folders of a warehouse that hold versions of page files.
@@ -116,13 +117,10 @@ def open_page_files(listed: DataFrame, folder: str) -> DataFrame:
     spark, folder = listed.sparkSession, qualified(listed.sparkSession, folder)
 
     @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         files, root = open_folder(folder)
-        bodies = []
-        for path in paths.to_pylist():
-            with files.open_input_stream(f"{root}/{path}") as stream:
-                bodies.append(stream.read())
-        return pa.array(bodies, pa.binary())
+        for paths in batches:
+            yield from read_files(files, (f"{root}/{path}" for path in paths.to_pylist()))
 
     listed = Scratch(spark).keep(listed)
     tasks = max(_cores(spark), listed.count() // _PAGES_PER_SUBFOLDER)
