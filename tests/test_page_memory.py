@@ -55,3 +55,8 @@ def watched_workers(monkeypatch):
 def test_a_full_refresh_holds_few_pages(spark, data, warehouse, pages):
     launches = full_refresh(spark, data(feed_pages=pages), warehouse.root)
     assert_rows(launches.select("launch_id"), [(100 * n + 1,) for n in range(len(pages))])
+
+
+def test_a_view_from_landed_files_holds_few_pages(spark, tmp_path, warehouse, pages):
+    leaders = feed_to_leading_country(spark, land(tmp_path / "landing", pages), warehouse.root)
+    assert_rows(leaders, [(2020, len(pages), "XAA")])
