@@ -60,3 +60,9 @@ def test_a_full_refresh_holds_few_pages(spark, data, warehouse, pages):
 def test_a_view_from_landed_files_holds_few_pages(spark, tmp_path, warehouse, pages):
     leaders = feed_to_leading_country(spark, land(tmp_path / "landing", pages), warehouse.root)
     assert_rows(leaders, [(2020, len(pages), "XAA")])
+
+
+def test_archiving_holds_few_pages(spark, data, warehouse, pages):
+    listed = archive_pages(spark, data(feed_pages=pages), warehouse.root)
+    expected = [(row["page_no"], len(row["body"])) for row in pages]
+    assert_rows(listed.select("page_no", "body_bytes"), expected)
