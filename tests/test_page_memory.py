@@ -66,3 +66,10 @@ def test_archiving_holds_few_pages(spark, data, warehouse, pages):
     listed = archive_pages(spark, data(feed_pages=pages), warehouse.root)
     expected = [(row["page_no"], len(row["body"])) for row in pages]
     assert_rows(listed.select("page_no", "body_bytes"), expected)
+
+
+def test_a_scan_holds_few_pages_and_gives_each_its_own_body(spark, tmp_path, pages):
+    numbers = [row["page_no"] for row in pages]
+    counted = [page(n, [], count=n, padding="x" * PAGE_BYTES) for n in numbers]
+    scanned = scan_pages(spark, land(tmp_path, counted))
+    assert_rows(scanned.select("page_no", "feed_count"), [(n, n) for n in numbers])
