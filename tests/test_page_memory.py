@@ -73,3 +73,10 @@ def test_a_scan_holds_few_pages_and_gives_each_its_own_body(spark, tmp_path, pag
     counted = [page(n, [], count=n, padding="x" * PAGE_BYTES) for n in numbers]
     scanned = scan_pages(spark, land(tmp_path, counted))
     assert_rows(scanned.select("page_no", "feed_count"), [(n, n) for n in numbers])
+
+
+def test_landing_and_streaming_hold_few_pages(spark, data, tmp_path, warehouse, pages):
+    landing = str(tmp_path / "landing")
+    page_files.write_page_files(page_files.read_pages(spark, data(feed_pages=pages)), landing)
+    launches = stream_ingest(spark, landing, warehouse.root)
+    assert_rows(launches.select("launch_id"), [(100 * n + 1,) for n in range(len(pages))])
