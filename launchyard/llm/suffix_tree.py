@@ -72,12 +72,9 @@ def fit_suffix_tree(
     with Scratch(spark) as scratch:
         with Scratch(spark) as working:
             blocks = Blocks.of(texts, lambda batch: _tokens(batch["text"]), working)
-            counted = [store(blocks.count(_word_pairs).select("key", "count"), scratch)]
-            for depth in range(1, max_depth + 1):
-                level = blocks.count(partial(_sequence_pairs, depth), min_count)
-                counted.append(store(level.where("key IS NOT NULL").drop("tag", "pairs"), scratch))
+            counted = _count(blocks, max_depth, min_count, scratch)
         tokens, different, lasting = blocks.tokens, counted[0].count(), Scratch(spark)
-        levels = _estimate(counted, tokens, different, min_count, penalty, scratch)
+        levels = _estimate(counted, tokens, different, penalty, scratch)
         return SuffixTree(tokens, different, [store(level, lasting) for level in levels])
 
 
@@ -148,19 +145,41 @@ def _sequence_pairs(depth: int, block: Block) -> tuple:
     return 0, shorter[ends - 1], shorter[ends], 1
 
 
+def _count(blocks: Blocks, max_depth: int, least: int, scratch: Scratch) -> list[DataFrame]:
+    """The counts of all words, and then of the significant sequences of each length.
+
+    A sequence also has how often its prefix was `seen`, and both numbers of its suffix.
+    """
+    count = partial(blocks.count, at_least=least, without=["tag", "pairs"])
+    unused = ["tag", "prefix", "suffix", "pairs"]
+    counted = [blocks.count(_word_pairs, scratch, without=unused, most_waves=1)]
+    shorter = counted[0].where(f"count >= {least}").withColumn("seen", F.lit(blocks.tokens))
+    for depth in range(1, max_depth + 1):
+        suffixes = shorter.select("key", "count", "seen").toDF(
+            "suffix", "suffix_count", "suffix_seen"
+        )
+        prefixes = shorter.selectExpr("key AS prefix", "count AS seen")
+        with Scratch(blocks.rows.sparkSession) as working:
+            level = count(partial(_sequence_pairs, depth), working).where("key IS NOT NULL")
+            shorter = store(level.join(suffixes, "suffix").join(prefixes, "prefix"), scratch)
+        counted.append(shorter)
+    return counted
+
+
 def _divergence(rate: str, suffix_rate: str) -> str:
     """A term of a Kullback-Leibler divergence. A rate that rounds to nothing adds nothing."""
     tiny = f"{np.finfo(float).eps}D"
     return f"({rate}) * ln(greatest({rate}, {tiny}) / greatest({suffix_rate}, {tiny}))"
 
 
-def _rates(level: DataFrame, shorter: DataFrame) -> DataFrame:
+def _rates(level: DataFrame, suffix_smooth: str) -> DataFrame:
     """How often each sequence's prefix is followed by its last word, and likewise its suffix's."""
-    suffixes = shorter.selectExpr("key AS suffix", "rate AS suffix_rate", "smooth AS suffix_smooth")
-    return (
-        level.join(suffixes, "suffix")
-        .join(shorter.selectExpr("key AS prefix", "count AS seen"), "prefix")
-        .selectExpr("*", "count / seen AS rate", f"(count - {_DISCOUNT}D) / seen AS smooth")
+    return level.selectExpr(
+        "*",
+        "count / seen AS rate",
+        f"(count - {_DISCOUNT}D) / seen AS smooth",
+        "suffix_count / suffix_seen AS suffix_rate",
+        f"{suffix_smooth} AS suffix_smooth",
     )
 
 
@@ -177,23 +196,16 @@ def _contexts(followers: DataFrame, cost: float) -> DataFrame:
 
 
 def _estimate(
-    counted: list[DataFrame],
-    tokens: int,
-    different: int,
-    least: int,
-    penalty: float,
-    scratch: Scratch,
+    counted: list[DataFrame], tokens: int, different: int, penalty: float, scratch: Scratch
 ) -> list[DataFrame]:
     """The levels of the tree, from the counts of the words and the significant sequences."""
-    root = f"(count + 1) / {tokens + different + 1} AS smooth"
-    words = counted[0].where(f"count >= {least}")
-    rated = [words.selectExpr("*", f"count / {max(tokens, 1)} AS rate", root)]
-    for level in counted[1:]:
-        rated.append(store(_rates(level, rated[-1]), scratch))
+    root = f"(suffix_count + 1) / {tokens + different + 1}"
+    discounted = f"(suffix_count - {_DISCOUNT}D) / suffix_seen"
+    rated = [_rates(level, discounted if n else root) for n, level in enumerate(counted[1:])]
 
     columns = "key", "count", "escape IS NOT NULL AS retained", "coalesce(escape, 0D) AS escape"
-    levels, retained = [], words.selectExpr("key", "0D AS escape").limit(0)
-    for level in reversed(rated[1:]):
+    levels, retained = [], counted[0].selectExpr("key", "0D AS escape").limit(0)
+    for level in reversed(rated):
         needed = level.join(retained, "key").selectExpr("suffix AS key", "true AS needed")
         contexts = _contexts(level, penalty * math.log(max(tokens, 1)))
         contexts = contexts.join(needed.distinct(), "key", "left").where("diverges OR needed")
