@@ -73,7 +73,6 @@ def judge_quality(
     which all texts fail has none. Null and repeated ids pass through, `content` being a hash of
     text and language that tells such rows apart. Other columns are ignored. No rows give none.
     """
-    model = model or fit_kneser_ney(docs)
     texts = texts_of(docs, F.col("lang").cast("string"))
 
     def columns(batch: pa.RecordBatch, words: Words) -> tuple:
@@ -85,10 +84,11 @@ def judge_quality(
     scratch = Scratch(docs.sparkSession)
     texts = texts.withColumn("content", F.xxhash64("text", "lang"))
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    with Scratch(docs.sparkSession) as working:
+        model = model or fit_kneser_ney(docs, scratch=working)
+        scored = model.perplexities(texts, columns, schema)
     # Within a struct, a null language equals itself.
-    measured = model.perplexities(texts, columns, schema).selectExpr(
-        "*", f"{fails} AS base_failed", "struct(lang) AS language"
-    )
+    measured = scored.selectExpr("*", f"{fails} AS base_failed", "struct(lang) AS language")
     costs = scratch.keep(_form_costs(measured.where("NOT base_failed")))
     cost = "aggregate(zip_with(forms, costs, (n, each) -> n * each), 0D, (a, b) -> a + b)"
     measured = lookup(measured, costs, ["language"], spread_by="doc_id").withColumn(

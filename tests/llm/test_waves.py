@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from launchyard.llm import blocks
-from launchyard.llm.quality import judge_quality
+from launchyard.llm.quality import drop_low_quality, judge_quality
 from launchyard.llm.suffix_tree import fit_suffix_tree, score_texts
+from launchyard.sources import folders
 from tests.llm.corpora import prose
 
 
@@ -52,3 +54,10 @@ def test_quality_counts_a_share_at_a_time_and_judges_the_same(docs, monkeypatch)
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in at_once]
     assert sum(longer) == 2 * symbols
     assert max(longer) < symbols / 2
+
+
+def test_the_quality_filter_leaves_no_model_of_its_own_on_disk(docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
+    assert drop_low_quality(docs).count() == docs.count()
+    left = [set(pq.read_schema(path).names) for path in tmp_path.rglob("*.parquet")]
+    assert left and not any(names & {"count", "weight", "backoff"} for names in left)
