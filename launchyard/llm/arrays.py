@@ -71,6 +71,25 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.append(np.flatnonzero(first), len(values))
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in rising order, and the place that each came from.
+
+    A plain sort is much faster than `argsort`, so the places ride along in the lowest bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    marked = hashes & ~low
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    marked &= low
+    order = marked.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        # Some differ only in those bits. A stable sort is quick when nearly all are in order.
+        mended = np.argsort(hashes, kind="stable")
+        return hashes[mended], order[mended]
+    return hashes, order
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order of appearance, and each value's place among them."""
     encoded = pa.array(values).dictionary_encode()

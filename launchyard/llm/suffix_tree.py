@@ -93,17 +93,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         return _tokens(batch["text"]) | {"rows": batch.select(["doc_id"]).to_struct_array()}
 
     def keys_of(block: Block) -> np.ndarray:
-        return np.stack(_sequences(block, longest))[_fits(block, longest)]
+        words, fits = _word_keys(block), _fits(block, longest)
+        longer = (keys[fit] for keys, fit in zip(_sequences(block, longest)[1:], fits[1:]))
+        return np.concatenate([~words, words, *longer])
 
     def columns(block: Block, found: np.ndarray) -> tuple:
-        offsets, fits = block["offsets"], _fits(block, longest)
-        sizes, counts = np.diff(offsets), np.nan_to_num(found[0, : offsets[-1]])
-        base_score = sums(np.log10(counts + 1), offsets) - sizes * scale
+        offsets, places, words = block["offsets"], block["places"], len(block["words"])
+        numbers, sizes = np.where(np.isnan(found[0]), 0, found[0]), np.diff(offsets)
+        counts, word_lifts, lifts = np.split(numbers, [words, 2 * words])
+        base_score = sums(np.log10(counts + 1)[places], offsets) - sizes * scale
+        fits = _fits(block, longest)
         text = np.broadcast_to(owners(offsets), fits.shape)[fits]
-        score = base_score + np.bincount(text, np.nan_to_num(found[1]))
-        return *block["rows"].flatten(), sizes, count_true(counts > 0, offsets), base_score, score
+        score = base_score + np.bincount(text, np.append(word_lifts[places], lifts))
+        known = count_true((counts > 0)[places], offsets)
+        return *block["rows"].flatten(), sizes, known, base_score, score
 
-    table = reduce(DataFrame.union, tree.levels).selectExpr("key", "count", "escape + gain AS lift")
+    # Only words need their counts. These go under the inverted keys, so an entry is one number.
+    lifted = reduce(DataFrame.union, tree.levels).selectExpr("key", "escape + gain AS number")
+    table = lifted.where("number != 0").union(tree.vocabulary.selectExpr("~key", "double(count)"))
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     with Scratch(spark) as working:
         blocks = Blocks.of(texts_of(docs), block_of, working)
@@ -120,9 +127,13 @@ def _tokens(texts: pa.Array) -> Block:
     }
 
 
+def _word_keys(block: Block) -> np.ndarray:
+    return pair_hash(np.full_like(block["words"], _ROOT), block["words"])
+
+
 def _sequences(block: Block, longest: int) -> list[np.ndarray]:
     """For each length, the hash of the sequence that ends at each token, if one fits there."""
-    keys = [pair_hash(np.full_like(block["words"], _ROOT), block["words"])[block["places"]]]
+    keys = [_word_keys(block)[block["places"]]]
     while len(keys) < longest:
         keys.append(pair_hash(np.roll(keys[-1], 1), keys[-1]))
     return keys
@@ -160,7 +171,7 @@ def _count(blocks: Blocks, max_depth: int, least: int, scratch: Scratch) -> list
         )
         prefixes = shorter.selectExpr("key AS prefix", "count AS seen")
         with Scratch(blocks.rows.sparkSession) as working:
-            level = count(partial(_sequence_pairs, depth), working).where("key IS NOT NULL")
+            level = count(partial(_sequence_pairs, depth), working)
             shorter = store(level.join(suffixes, "suffix").join(prefixes, "prefix"), scratch)
         counted.append(shorter)
     return counted
