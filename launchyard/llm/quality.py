@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from launchyard.llm import arrays
 from launchyard.llm.batching import texts_of
 from launchyard.llm.carrying import stow, unstow
-from launchyard.llm.kneser_ney import HAS_SYMBOLS, KneserNey, fit_kneser_ney, shapes_of
+from launchyard.llm.kneser_ney import HAS_SYMBOLS, KneserNey, fit_and_score, shapes_of
 from launchyard.llm.words import Words
 from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
@@ -72,6 +72,7 @@ def judge_quality(
     A null text is empty and so fails. A null language has a band of its own, and a language in
     which all texts fail has none. Null and repeated ids pass through, `content` being a hash of
     text and language that tells such rows apart. Other columns are ignored. No rows give none.
+    `docs` is read several times, so store it first if it is costly to compute.
     """
     texts = texts_of(docs, F.col("lang").cast("string"))
 
@@ -84,9 +85,7 @@ def judge_quality(
     scratch = Scratch(docs.sparkSession)
     texts = texts.withColumn("content", F.xxhash64("text", "lang"))
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    with Scratch(docs.sparkSession) as working:
-        model = model or fit_kneser_ney(docs, scratch=working)
-        scored = model.perplexities(texts, columns, schema)
+    scored = (model.perplexities if model else fit_and_score)(texts, columns, schema)
     # Within a struct, a null language equals itself.
     measured = scored.selectExpr("*", f"{fails} AS base_failed", "struct(lang) AS language")
     costs = scratch.keep(_form_costs(measured.where("NOT base_failed")))

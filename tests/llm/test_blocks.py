@@ -46,3 +46,24 @@ def test_a_small_count_takes_one_task_whatever_the_session_would_use(spark, numb
         counted = numbers.count(lambda block: (7, 0, block["places"], 1), scratch)
     assert_rows(counted.select("suffix", "count"), list(COUNTS.items()))
     assert len(counted.inputFiles()) == 1
+
+
+def test_a_lookup_reads_its_table_in_place_and_leaves_no_name(spark, numbers, scratch, monkeypatch):
+    store, plans, names = blocks.store, [], spark.catalog.listTables()
+
+    def watched(rows, scratch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, scratch)
+
+    monkeypatch.setattr(blocks, "store", watched)
+    joined = numbers.join(
+        spark.range(1, 6).selectExpr("id AS key", "id / 2 AS half"),
+        lambda block: block["places"],
+        lambda block, found: (block["places"].view(np.int64), np.nan_to_num(found[0])),
+        "number bigint, half double",
+        scratch,
+    )
+    assert_rows(joined.drop("block"), [(n, n / 2 if n < 6 else 0.0) for n in COUNTS.elements()])
+    # Only the hashes, their answers and the blocks travel.
+    assert plans[-1].count("Exchange") == 3
+    assert spark.catalog.listTables() == names

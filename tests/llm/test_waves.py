@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from launchyard.llm import blocks
+from launchyard.llm.kneser_ney import fit_kneser_ney
 from launchyard.llm.quality import drop_low_quality, judge_quality
 from launchyard.llm.suffix_tree import fit_suffix_tree, score_texts
 from launchyard.sources import folders
@@ -61,3 +62,24 @@ def test_the_quality_filter_leaves_no_model_of_its_own_on_disk(docs, monkeypatch
     assert drop_low_quality(docs).count() == docs.count()
     left = [set(pq.read_schema(path).names) for path in tmp_path.rglob("*.parquet")]
     assert left and not any(names & {"count", "weight", "backoff"} for names in left)
+
+
+def test_quality_never_holds_the_corpus_twice_and_judges_as_a_kept_model_does(
+    docs, monkeypatch, tmp_path
+):
+    expected = sorted(judge_quality(docs, fit_kneser_ney(docs)).collect())
+    store, on_disk = blocks.store, []
+
+    def watched(rows, scratch):
+        stored = store(rows, scratch)
+        files = [pq.read_table(path) for path in tmp_path.rglob("*.parquet")]
+        sizes = [file["tokens"].to_pylist() for file in files if "tokens" in file.column_names]
+        on_disk.append(sum(map(sum, sizes)))
+        return stored
+
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(blocks, "store", watched)
+    monkeypatch.setattr(blocks, "_LEAST_WAVE_TOKENS", 5_000)
+    found = sorted(judge_quality(docs).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+    assert 1 <= max(on_disk) / sum(row.n_words for row in found) < 1.75
