@@ -10,24 +10,31 @@ from numpy.typing import DTypeLike
 # The constants of the SplitMix64 generator.
 _STEP, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# So many hashes stay in the processor's cache through all steps of mixing.
+_MIXED_AT_ONCE = 1 << 14
+
 
 def pair_hash(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A hash of each ordered pair of unsigned 64-bit numbers."""
     mixed = first * np.uint64(_STEP)
     mixed += second
-    mixed ^= mixed >> 30
-    mixed *= np.uint64(_FIRST_FACTOR)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(_SECOND_FACTOR)
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), _MIXED_AT_ONCE):
+        part = mixed[start : start + _MIXED_AT_ONCE]
+        part ^= part >> 30
+        part *= np.uint64(_FIRST_FACTOR)
+        part ^= part >> 27
+        part *= np.uint64(_SECOND_FACTOR)
+        part ^= part >> 31
     return mixed
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a binary or string column, and their offsets. A null holds none."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -66,9 +73,10 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value and the offsets of each run of equal neighbours."""
-    first = np.ones(len(values), bool)
-    first[1:] = values[1:] != values[:-1]
-    return values[first], np.append(np.flatnonzero(first), len(values))
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    offsets = np.flatnonzero(is_edge)
+    return values.take(offsets[:-1]), offsets
 
 
 def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

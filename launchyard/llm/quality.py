@@ -21,7 +21,7 @@ from launchyard.llm import arrays
 from launchyard.llm.batching import texts_of
 from launchyard.llm.carrying import stow, unstow
 from launchyard.llm.kneser_ney import HAS_SYMBOLS, KneserNey, fit_and_score, shapes_of
-from launchyard.llm.words import Words
+from launchyard.llm.words import Words, window_hashes
 from launchyard.operators.sieve import sieve
 from launchyard.operators.skew import lookup
 from launchyard.sources.folders import Scratch
@@ -165,7 +165,8 @@ def _measure(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
     continues_character = (words.data & 0xC0) == 0x80
     uncounted = arrays.count_true(~words.in_word | continues_character, words.bounds)
     is_symbol = np.frombuffer(words.data.tobytes().translate(_IS_SYMBOL), bool)
-    windows = arrays.pair_hash(words.windows(_REPEAT_WINDOW), words.texts.astype(np.uint64))
+    in_text = arrays.pair_hash(words.fingerprints, words.texts.astype(np.uint64))
+    windows = window_hashes(in_text, _REPEAT_WINDOW)
     repeated = words.fits(_REPEAT_WINDOW)
     repeated[repeated] = arrays.is_repeated(windows[repeated])
     return (
@@ -179,10 +180,9 @@ def _measure(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
 
 def _count_forms(words: Words) -> pa.Array:
     """How many words of each form each text has."""
-    different, places = words.vocabulary
-    repeats = (np.diff(places, prepend=-1) == 0) & (np.diff(words.texts, prepend=-1) == 0)
-    has_symbols = (shapes_of(different) & HAS_SYMBOLS) > 0
-    forms = words.texts * _FORMS + 2 * repeats + has_symbols[places]
+    hashes, texts = words.fingerprints, words.texts
+    forms = texts * _FORMS + ((shapes_of(words) & HAS_SYMBOLS) > 0)
+    forms[1:][(hashes[1:] == hashes[:-1]) & (texts[1:] == texts[:-1])] += 2
     offsets = np.arange(len(words.offsets)) * _FORMS
     return arrays.lists(np.bincount(forms, minlength=offsets[-1]), offsets)
 

@@ -16,6 +16,10 @@ LOWER_CASE = AS_WRITTEN.lower()
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# Masks for the first 0 to 8 bytes of a number, and the length beyond which a word is hashed alone.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG_WORD = 48
+
 
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -27,6 +31,16 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` hashes from each one on, going round at the end."""
+    reach = 1
+    while reach < length:
+        step = min(reach, length - reach)
+        hashes = pair_hash(hashes, np.roll(hashes, -step))
+        reach += step
+    return hashes
+
+
 class Words:
     """The words of several texts, end to end, after their bytes went through `spelling`.
 
@@ -36,7 +50,9 @@ class Words:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, spelling: bytes = AS_WRITTEN):
         data, self.bounds = unpack(texts, np.uint8)
-        self._bytes = data.tobytes().translate(spelling)
+        self._bytes = data.tobytes()
+        if spelling != AS_WRITTEN:
+            self._bytes = self._bytes.translate(spelling)
         self.data = np.frombuffer(self._bytes, np.uint8)
         self.in_word = ~is_space(self.data)
         # Whether a word goes on across the gap before each byte.
@@ -46,12 +62,17 @@ class Words:
         self.starts = np.flatnonzero(self.in_word & ~self._joined[:-1])
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
+        self._flags: dict[bytes, np.ndarray] = {}
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The number of bytes in each word."""
+        return np.flatnonzero(self.in_word & ~self._joined[1:]) + 1 - self.starts
 
     @cached_property
     def values(self) -> pa.Array:
-        ends = np.flatnonzero(self.in_word & ~self._joined[1:]) + 1
         letters = np.frombuffer(self._bytes.translate(None, WHITE_SPACE), np.uint8)
-        return pack(letters, offsets_of(ends - self.starts))
+        return pack(letters, offsets_of(self.lengths))
 
     @cached_property
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
@@ -64,20 +85,42 @@ class Words:
         different, places = self.vocabulary
         return hash_values(different)[places]
 
+    @cached_property
+    def fingerprints(self) -> np.ndarray:
+        """Another hash of each word, which is cheaper where the `vocabulary` is not needed."""
+        eights = np.ndarray(len(self.data), "<u8", self._bytes + bytes(8), strides=(1,))
+        starts, lengths = self.starts, self.lengths
+
+        def eight_bytes(words: np.ndarray | slice, done: int) -> np.ndarray:
+            mask = _FIRST_BYTES.take(lengths[words] - done, mode="clip")
+            return eights[starts[words] + done] & mask
+
+        hashes = pair_hash(lengths.astype(np.uint64), eight_bytes(slice(None), 0))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD, 8):
+            hashes[longer] = pair_hash(hashes[longer], eight_bytes(longer, done))
+            longer = longer[lengths[longer] > done + 8]
+        spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+        whole = (xxhash.xxh3_64_intdigest(self._bytes[at : at + size]) for at, size in spans)
+        hashes[longer] = np.fromiter(whole, np.uint64, len(longer))
+        return hashes
+
     @cached_property
     def texts(self) -> np.ndarray:
         """The number of each word's text."""
         return owners(self.offsets)
 
+    def flags(self, of_byte: bytes) -> np.ndarray:
+        """The bits that any byte of each word has in a translation table. Spaces must have none."""
+        if of_byte not in self._flags:
+            bits = np.frombuffer(self._bytes.translate(of_byte), np.uint8)
+            self._flags[of_byte] = np.bitwise_or.reduceat(bits, self.starts)
+        return self._flags[of_byte]
+
     def fits(self, length: int) -> np.ndarray:
         """Which words start a window of `length` words that ends within their own text."""
         return np.arange(len(self.starts)) <= np.repeat(self.offsets[1:] - length, self.counts)
 
     def windows(self, length: int, seed: int = 0) -> np.ndarray:
         """A hash of the `length` words from each word on. It has meaning only where they fit."""
-        hashes, reach = pair_hash(self.hashes, seed), 1
-        while reach < length:
-            step = min(reach, length - reach)
-            hashes = pair_hash(hashes, np.roll(hashes, -step))
-            reach += step
-        return hashes
+        return window_hashes(pair_hash(self.hashes, seed), length)
