@@ -12,7 +12,7 @@ from launchyard.plans.entities import insert_if_absent, load_launches, load_rock
 from launchyard.plans.merges import remove_duplicate_launches, upsert_launches
 from launchyard.plans.paged import PAGE_LOG, load_in_batches, load_pages, settle_late_rows
 from launchyard.plans.refresh import feed_to_leading_country, full_refresh, restore_from_archive
-from launchyard.plans.screening import FAULTY_PAGE, REJECTED_PAGES, REJECTED_RECORDS
+from launchyard.plans.screening import FAULTY_PAGE, REJECTED_PAGES, REJECTED_RECORDS, screen_pages
 from launchyard.plans.views import LEADING_COUNTRY, read_view
 from launchyard.sources.catalog import CatalogDatabase
 from launchyard.sources.folders import VersionSet
@@ -137,6 +137,32 @@ def test_a_batch_writes_only_the_tables_that_gain_rows(spark, data, warehouse, m
     assert written == [LAUNCHES, PAGE_LOG]
 
 
+def test_each_table_reads_only_its_own_rows_of_a_batch(spark, data, warehouse, monkeypatch):
+    scanned = {}
+
+    def append(_, table, rows):
+        scanned[table] = spark.read.parquet(*rows.inputFiles()).count()
+
+    monkeypatch.setattr(Warehouse, "append", append)
+    pages = [page(1, [entry(rocket_id=n % 3, mission_id=1) for n in range(100)]), raw_page(2, "")]
+    load_pages(warehouse, read_pages(spark, data(feed_pages=pages)))
+    assert [scanned[table] for table in STAR] == [3, 1, 1, 1, 1, 100]
+    assert scanned[PAGE_LOG] == scanned[REJECTED_PAGES] == len(pages)
+
+
+def test_every_page_gets_one_verdict_and_only_records_get_ordinals(spark, data, scratch):
+    odd = [page(1, []), raw_page(2, None), page(None, [entry()]), page(9, [entry(), None])]
+    reasons = [(1, None), (2, "unreadable"), (None, None), (9, "faulty_record")]
+    batch = screen_pages(read_pages(spark, data(feed_pages=[*odd, CRAWL[4]])), scratch)
+    assert_rows(batch.verdicts.select("page_no", "reason"), [*reasons, (11, None)])
+    assert_rows(batch.records.select("seq"), [(1001,), (1002,)])
+    assert batch.ordinals == (1001, 1002)
+    for pages in (odd[:2], []):
+        batch = screen_pages(read_pages(spark, data(feed_pages=pages)), scratch)
+        assert batch.records.isEmpty() and batch.ordinals is None
+        assert batch.has_pages == batch.has_rejected == bool(pages)
+
+
 def test_the_rehearsal_stops_between_dimensions_and_launches(spark, data, warehouse, monkeypatch):
     monkeypatch.setattr(paged, "load_in_batches", lambda *_, **__: None)
     pages = [page(n, [entry(rocket_id=n)]) for n in (1, 2, 3)]
