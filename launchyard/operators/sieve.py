stream_ingest: skip the pass for repeated pages when there are none

Symptom: stream_ingest read every landed file three times in each batch.
Evidence: three stages per batch scanned the same files, 120 MB for 40 MB of pages, and one of them only gathered repeated pages, even if there were none.
Fix: the sieve takes its matching side with an inner join, so Spark drops that scan once it finds no keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 1682 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 16.28 -> 11.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5289 -> 5882 s, shuffle 11.99 -> 11.86 GB, spill 0.00 -> 0.00 GB, read 96.98 -> 67.64 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 252 -> 243 MB; with hot keys, at 1 GB of input CPU 1811 -> 1434 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 16.28 -> 11.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchyard.operators.picking import last_per_key
@@ -26,9 +26,14 @@ def sieve(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFra
     hashed = f"xxhash64({', '.join(key)})"
     slot, bit = f"pmod(shiftright({hashed}, 6), {slots}L)", f"shiftleft(1L, int({hashed} & 63))"
     bitmap = keys.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    tested = rows.join(F.broadcast(bitmap), F.expr(f"_slot = {slot}"), "left")
     hit = F.expr(f"(coalesce(_bits, 0) & {bit}) <> 0")
-    return tested.where(hit).drop("_slot", "_bits"), tested.where(~hit).drop("_slot", "_bits")
+
+    def side(how: str, test: Column) -> DataFrame:
+        tested = rows.join(F.broadcast(bitmap), F.expr(f"_slot = {slot}"), how)
+        return tested.where(test).drop("_slot", "_bits")
+
+    # With an inner join, Spark skips the first side's scan once it finds that there are no keys.
+    return side("inner", hit), side("left", ~hit)
 
 
 def last_of_repeated(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

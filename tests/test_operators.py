@@ -137,3 +137,15 @@ def test_only_repeated_rows_leave_the_task_that_read_them(spark):
         found = latest.withColumn("held_by", F.spark_partition_id()).collect()
     assert sorted(row.id for row in found) == [*range(2, 1002)]
     assert {row.key for row in found if row.held_by != row.read_by} == {0, 1}
+
+
+@pytest.mark.parametrize("wanted", ["false", "key IS NULL", "key = 1"])
+def test_the_sides_of_a_sieve_share_a_bitmap_and_keep_null_and_repeated_keys(spark, wanted):
+    rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS key")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        likely, others = sieve(rows, rows.where(wanted), ["key"])
+    assert sorted(likely.collect()) == sorted(rows.where(wanted).collect())
+    both = likely.union(others)
+    assert sorted(both.collect()) == sorted(rows.collect())
+    final_plan = both._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("+- BroadcastExchange") <= 1

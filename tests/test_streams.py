@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from launchyard.functions.outcomes import sums
 from launchyard.model import ROCKETS, Table
@@ -22,7 +23,7 @@ from launchyard.streaming.records import (
 )
 from launchyard.streaming.runner import LiveTable
 from tests.support.awkward import awkward_tables
-from tests.support.builders import add_rows, entry, forget_last_commit, land, page, record
+from tests.support.builders import add_rows, entry, forget_last_commit, land, page, raw_page, record
 from tests.support.compare import assert_matches_sql, tuples
 
 STREAMED_TABLES = {
@@ -65,6 +66,21 @@ def test_a_moved_launch_leaves_its_old_year_and_an_older_version_does_not_move_i
     assert version(seq=3, day=1, year=2019, status_id=4) == [(2021, 1, 0, 0)]
 
 
+def test_a_batch_without_repeats_takes_no_pass_for_them(spark, warehouse, tmp_path, monkeypatch):
+    stop, read = StreamingQuery.stop, []
+
+    def watched(query):
+        read.extend(batch["numInputRows"] for batch in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", watched)
+    pages = [page(1, [entry()] * 2), page(2, [entry()]), raw_page(3, None)]
+    launches = stream_ingest(spark, land(tmp_path / "landing", pages), warehouse.root)
+    assert sorted(tuples(launches, "launch_id")) == [(1,), (2,), (101,)]
+    # The two files that are not empty are read for their page numbers, and then for their records.
+    assert sum(read) == 4
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, data, warehouse):
     def wait_for(launches):
         deadline = time.monotonic() + 120
